@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from highstreet.sources.json_lines import JSON_OPTIONS
+
 # What json_kind calls each kind of value. An integer is a number without fraction or exponent
 # that fits 64 bits.
 TEXT = "STRING"
@@ -28,7 +30,8 @@ def object_fields(line: Column) -> Column:
     a plain expression into every filter that uses it and parse the line each time.
     """
     seal = F.xxhash64(line)
-    sealed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), seal, F.lit("]")))
+    envelope = F.concat(F.lit('{"_sealed":['), line, F.lit(","), seal, F.lit("]}"))
+    sealed = F.from_json(envelope, "_sealed variant", JSON_OPTIONS)["_sealed"]
 
     def first_element(array: Column) -> Column:
         is_alone = F.try_variant_get(array, "$[1]", "bigint") == seal

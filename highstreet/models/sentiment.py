@@ -1,6 +1,5 @@
 """Praise and complaint, learned from the texts of reviews with high and low ratings."""
 
-import math
 from dataclasses import dataclass
 from datetime import date
 
@@ -37,11 +36,6 @@ class SentimentModel:
         """Read a saved model."""
         return cls(LogisticRegressionModel.load(path))
 
-    @property
-    def base_odds(self) -> float:
-        """The odds of praise for a text that says nothing."""
-        return math.exp(self.classifier.intercept)
-
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``positive_probability`` of each row's ``text``."""
         featured = _with_features(rows)

@@ -35,7 +35,7 @@ _ITERATIONS = 15
 _SEED = 1
 
 
-def count_words(texts: DataFrame, sentiment: SentimentModel) -> DataFrame:
+def count_words(texts: DataFrame, sentiment: SentimentModel, base_odds: float) -> DataFrame:
     """Per business and word: its mentions, those after "the", and those in praise and blame."""
     each_sentence = where_filled(texts, "business_id", "text").select(
         "business_id", F.explode(sentences("text")).alias("text")
@@ -44,7 +44,7 @@ def count_words(texts: DataFrame, sentiment: SentimentModel) -> DataFrame:
     lift, word = F.col("lift"), F.col("word")
     return (
         sentiment.score(each_sentence)
-        .withColumn("lift", odds / sentiment.base_odds)
+        .withColumn("lift", odds / base_odds)
         .withColumn(
             "word", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(f"(?:the )?{WORD}"), 0))
         )
@@ -131,8 +131,10 @@ def review_topics(spark: SparkSession, data_dir: str, output_dir: str | None = N
     reviews, tips = read_tables(spark, data_dir, "reviews", "tips")
     texts = reviews.select("business_id", "text").union(tips.select("business_id", "text"))
     root = f"{output_dir or new_folder(spark, 'models')}/topics"
-    sentiment = SentimentModel.train(labelled_reviews(reviews), f"{root}/sentiment")
-    words = materialize(count_words(texts, sentiment))
+    labelled = labelled_reviews(reviews)
+    sentiment = SentimentModel.train(labelled, f"{root}/sentiment")
+    (odds,) = labelled.selectExpr("(count_if(label = 1) + 1) / (count_if(label = 0) + 1)").first()
+    words = materialize(count_words(texts, sentiment, odds))
     themes = discover_themes(words)
     themes.write.parquet(f"{root}/themes", mode="overwrite")
     return judge_themes(words, themes)

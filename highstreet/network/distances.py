@@ -6,7 +6,6 @@ small, independent pockets, and tasks finish those side by side.
 """
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -90,14 +89,15 @@ def _finish_small_pockets(
         sized.rows.where("NOT is_large")
         .select(F.pmod(F.xxhash64("pocket"), F.lit(blocks)).alias("block"), "src", "dst", "origin")
         .groupBy("block")
-        .applyInArrow(partial(_search_block, hops), "node long, hops int, origin long")
+        .applyInArrow(_search_block, "node long, hops int, origin long")
+        .withColumns({"hops": F.col("hops") + hops, "is_frontier": F.lit(False)})
     )
-    reached.advance(reached.rows.unionByName(finished.withColumn("is_frontier", F.lit(False))))
+    reached.advance(reached.rows.unionByName(finished))
     return sized.rows.where("is_large").select("src", "dst") if sized.figures["large"] else None
 
 
-def _search_block(hops: int, block: pa.Table) -> pa.Table:
-    """Continue the search through whole pockets, from the edges that carry an origin."""
+def _search_block(block: pa.Table) -> pa.Table:
+    """Search whole pockets from the edges that carry an origin, counting the hops from there."""
     block = block.sort_by("src")
     ends = np.stack([block["src"].to_numpy(), block["dst"].to_numpy()])
     nodes, codes = np.unique(ends, return_inverse=True)
@@ -107,7 +107,7 @@ def _search_block(hops: int, block: pa.Table) -> pa.Table:
     origin[sources] = block["origin"].fill_null(unreached).to_numpy()
     distance = np.zeros(len(nodes), np.int32)
 
-    frontier = np.flatnonzero(origin != unreached)
+    hops, frontier = 0, np.flatnonzero(origin != unreached)
     while frontier.size:
         hops += 1
         outward = rows_of(sources, frontier)

@@ -92,7 +92,7 @@ class Report:
 
     def read(self, spark: SparkSession, root: str) -> DataFrame:
         """Read the report under ``root`` back, in rank order."""
-        return read_csv(spark, f"{root}/{self.folder}", self.columns)
+        return read_csv(spark, f"{root}/{self.folder}", self.columns, keep_empty=True)
 
 
 _LISTING_COLUMNS = (

@@ -15,7 +15,14 @@ def write_csv(frame: DataFrame, path: str, escape: str = BACKSLASH) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType | str, escape: str = BACKSLASH
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | str,
+    escape: str = BACKSLASH,
+    keep_empty: bool = False,
 ) -> DataFrame:
-    """Read what :func:`write_csv` wrote. Fields may span lines; empty text comes back null."""
-    return spark.read.csv(path, schema, escape=escape, multiLine=True, lineSep="\n")
+    """Read what :func:`write_csv` wrote. Empty text comes back null unless ``keep_empty``."""
+    # Written text is trimmed, so a blank can stand for null without hiding any value.
+    null_marker = " " if keep_empty else ""
+    reader = spark.read.options(escape=escape, nullValue=null_marker, multiLine=True, lineSep="\n")
+    return reader.csv(path, schema)

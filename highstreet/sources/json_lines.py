@@ -12,26 +12,36 @@ from pyspark.sql import types as T
 from highstreet.session import session_settings
 from highstreet.sources.schemas import Dataset
 
-# The parser's own limit is 20 million characters. A busy business's check-in list is longer, and
-# would silently become a row of nulls.
+_FAULTY_LINE = "_faulty_line"
+
+# Standard JSON only. The parser's own limit on a text is 20 million characters; a busy business's
+# check-in list is longer, and would silently become a row of nulls.
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
     "maxStringLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": _FAULTY_LINE,
 }
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read JSON lines with a declared schema. Field names are case-sensitive."""
-    return spark.read.schema(schema).options(**JSON_OPTIONS).json(path)
+    """Read JSON lines with a declared schema. Field names are case-sensitive.
+
+    Spark takes a line that is cut off inside a map for one with a mistyped field, and keeps its
+    first fields. So the few lines with any fault are checked once more, and emptied if broken.
+    """
+    with_faults = T.StructType([*schema, T.StructField(_FAULTY_LINE, T.StringType())])
+    rows = spark.read.schema(with_faults).options(**JSON_OPTIONS).json(path)
+    is_whole = f"{_FAULTY_LINE} IS NULL OR json_object_keys({_FAULTY_LINE}) IS NOT NULL"
+    return rows.selectExpr(*(f"if({is_whole}, `{it}`, NULL) AS `{it}`" for it in schema.names))
 
 
 def infer_json_schema(spark: SparkSession, path: str) -> T.StructType:
     """Find the schema of JSON lines from all of them, at the cost of one pass over the files."""
     with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
         found = spark.read.options(**JSON_OPTIONS).json(path).schema
-    unreadable = spark.conf.get("spark.sql.columnNameOfCorruptRecord")
-    return T.StructType([field for field in found if field.name != unreadable])
+    return T.StructType([field for field in found if field.name != _FAULTY_LINE])
 
 
 def write_json_lines(frame: DataFrame, path: str) -> None:
