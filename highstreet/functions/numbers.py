@@ -1,5 +1,6 @@
-"""Arithmetic on counters."""
+"""Arithmetic on counters, and tables of constants."""
 
+import json
 from collections.abc import Iterable
 from functools import reduce
 from operator import add
@@ -16,3 +17,8 @@ def add_counters(names: Iterable[str]) -> Column:
 def log_count(count: Column | str) -> Column:
     """``ln(1 + count)``, taking a null or negative count as 0."""
     return F.log1p(F.greatest(count, F.lit(0)))
+
+
+def constant_array(values: Iterable[float]) -> Column:
+    """An array literal. It is passed as one text, where ``lit`` would make a call per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<double>")

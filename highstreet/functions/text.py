@@ -3,14 +3,23 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[\p{L}\p{N}][\p{L}\p{N}\p{M}']*"
-_NEGATION = r"(?:not|no|never|\p{L}{2,6}n't) "
+_WORD = r"[\p{L}\p{N}][\p{L}\p{N}\p{M}']*"
+_TERM = rf"(?:(?:not|no|never) )?{_WORD}(?:(?<=n't) {_WORD})?"
 
 
 def terms(text: Column | str) -> Column:
     """The lower-cased words of a text, a negation staying with its word: ``not bad`` is one."""
-    found = F.regexp_extract_all(F.lower(text), F.lit(f"(?:{_NEGATION})?{WORD}"), 0)
-    return F.coalesce(found, F.array())
+    return F.coalesce(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0), F.array())
+
+
+def without_negation(term: Column | str) -> Column:
+    """The plain word of one of the :func:`terms`."""
+    return F.substring_index(term, " ", -1)
+
+
+def words_after_article(text: Column | str) -> Column:
+    """The lower-cased words of a text that follow "the"."""
+    return F.regexp_extract_all(F.lower(text), F.lit(rf"the (?<!\p{{L}}the )({_WORD})"), 1)
 
 
 def sentences(text: Column | str) -> Column:

@@ -5,15 +5,15 @@ monthly totals. The level is an exponentially weighted mean with the season take
 plain aggregations, and no series is ever gathered in one place.
 """
 
-from collections.abc import Iterable
 from datetime import date
 from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from highstreet.features.checkins import checkin_events
+from highstreet.functions.numbers import constant_array
 from highstreet.functions.times import month_number
 from highstreet.sources.scratch import materialize
 from highstreet.sources.tables import read_table
@@ -45,7 +45,7 @@ def forecast_checkins(
     months_known = F.least(F.max("age"), F.lit(_SEASON_MONTHS - 1))
     weighted = F.sum(F.pow(MONTHLY_DECAY, "age") * F.col("count"))
     levels = past.groupBy("business_id").agg(
-        (weighted / _constants(exposure)[months_known]).alias("level")
+        (weighted / constant_array(exposure)[months_known]).alias("level")
     )
     return (
         levels.withColumn("age", F.explode(F.sequence(F.lit(-1), F.lit(-horizon))))
@@ -54,7 +54,7 @@ def forecast_checkins(
             "business_id",
             F.add_months(F.lit(starts.replace(day=1)), -1 - F.col("age")).alias("month_start"),
             F.zeroifnull("count").alias("actual_count"),
-            (F.col("level") * _constants(season)[F.pmod("age", 12)]).alias("forecast_count"),
+            (F.col("level") * constant_array(season)[F.pmod("age", 12)]).alias("forecast_count"),
         )
     )
 
@@ -70,10 +70,6 @@ def seasonal_factors(totals_by_age: dict[int, int]) -> list[float]:
     return (seen / expected).tolist()
 
 
-def _constants(values: Iterable[float]) -> Column:
-    return F.expr(f"array({', '.join(f'{value!r}D' for value in values)})")
-
-
 def checkin_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each business's check-ins for July to December 2023, beside the real counts."""
     return forecast_checkins(read_table(spark, data_dir, "checkins"))

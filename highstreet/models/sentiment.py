@@ -3,54 +3,79 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from highstreet.functions.numbers import constant_array
 from highstreet.functions.text import terms
 from highstreet.models import training
 from highstreet.operators.joins import where_filled
-from highstreet.sources.scratch import new_folder, temporary_table
-from highstreet.sources.tables import read_tables
+from highstreet.sources.scratch import new_folder
+from highstreet.sources.tables import read_tables, use_all_cores
 
-_HASHED_TERMS = 2**18
-_PENALTY = 0.02
+_TERM_BUCKETS = 2**15
+# One more bucket, in which every text counts once.
+_TEXT_BUCKET = _TERM_BUCKETS
+_COUNTS = "bucket int, label int, count bigint"
+# A weight is shrunk as if its term had also been seen this often without taking a side.
+_PRIOR_MENTIONS = 20
 
 
 @dataclass(frozen=True)
 class SentimentModel:
-    """A logistic regression on hashed terms, so its size does not grow with the vocabulary."""
+    """Naive Bayes on hashed terms, so the model's size does not grow with the vocabulary.
 
-    classifier: LogisticRegressionModel
+    Training is one counting pass over the texts, and the saved model is the table of counts.
+    """
+
+    base_log_odds: float
+    weights: list[float]
 
     @classmethod
     def train(cls, examples: DataFrame, path: str) -> "SentimentModel":
         """Learn from rows of ``text`` and ``label``, and save the model."""
-        examples = training.with_even_prior(examples.select("text", "label"))
-        with temporary_table(_with_features(examples).drop("text")) as vectors:
-            return cls(training.fit_classifier(vectors, _PENALTY, path))
+        terms_and_end = F.array_append(terms("text"), F.lit(None).cast("string"))
+        bucket = F.when(F.isnull("term"), _TEXT_BUCKET).otherwise(_bucket(F.col("term")))
+        counts = (
+            examples.select("label", F.explode(terms_and_end).alias("term"))
+            .groupBy(bucket.alias("bucket"), "label")
+            .count()
+        )
+        counts.write.parquet(path, mode="overwrite")
+        return cls.load(path)
 
     @classmethod
     def load(cls, path: str) -> "SentimentModel":
-        """Read a saved model."""
-        return cls(LogisticRegressionModel.load(path))
+        """Read a saved model, which has at most two rows per bucket."""
+        saved = SparkSession.active().read.schema(_COUNTS).parquet(path).toArrow()
+        counts = np.zeros((2, _TERM_BUCKETS + 1))
+        counts[saved["label"].to_numpy(), saved["bucket"].to_numpy()] = saved["count"].to_numpy()
+
+        complaints, praises = counts[:, _TEXT_BUCKET] + 1
+        mentions = counts[:, :_TERM_BUCKETS]
+        totals = mentions.sum(axis=1, keepdims=True) + 1
+        in_complaints, in_praise = mentions / totals + _PRIOR_MENTIONS / totals.sum()
+        return cls(np.log(praises / complaints).item(), np.log(in_praise / in_complaints).tolist())
+
+    def evidence(self, found_terms: Column | str) -> Column:
+        """By how much an array of terms moves the log odds of praise."""
+        weights = constant_array(self.weights)
+        return F.aggregate(found_terms, F.lit(0.0), lambda total, it: total + weights[_bucket(it)])
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add the ``positive_probability`` of each row's ``text``."""
-        featured = _with_features(rows)
-        return training.with_probability(self.classifier, featured, "positive_probability")
+        """Add the ``positive_probability`` of each row's ``text``, without a shuffle."""
+        log_odds = self.base_log_odds + self.evidence(terms("text"))
+        return rows.withColumn("positive_probability", 1 / (1 + F.exp(-log_odds)))
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    hashing = HashingTF(numFeatures=_HASHED_TERMS, binary=True, inputCol="terms")
-    split = rows.withColumn("terms", terms("text"))
-    return hashing.setOutputCol("features").transform(split).drop("terms")
+def _bucket(term: Column) -> Column:
+    return F.pmod(F.hash(term), _TERM_BUCKETS)
 
 
 def labelled_reviews(reviews: DataFrame) -> DataFrame:
     """The reviews that clearly praise (``label`` 1, four or five stars) or complain (0)."""
-    clear = where_filled(reviews, "review_id", "text", "date").where("stars IN (1, 2, 4, 5)")
+    clear = where_filled(reviews, "text").where("stars IN (1, 2, 4, 5)")
     return clear.withColumn("label", (F.col("stars") > 3).cast("int"))
 
 
@@ -61,7 +86,8 @@ def score_sentiment(
     holdout_starts: date = training.HOLDOUT_STARTS,
 ) -> DataFrame:
     """Learn from earlier reviews, save the model, and score the later reviews and all tips."""
-    labelled, is_earlier = labelled_reviews(reviews), training.dated_before(holdout_starts)
+    labelled = labelled_reviews(where_filled(reviews, "review_id", "date"))
+    is_earlier = training.dated_before(holdout_starts)
     model = SentimentModel.train(labelled.where(is_earlier), model_path)
     texts = (
         labelled.where(~is_earlier)
@@ -80,4 +106,5 @@ def review_sentiment_model(
 ) -> DataFrame:
     """Learn sentiment from reviews before 2023, and score later reviews and the starless tips."""
     path = f"{output_dir or new_folder(spark, 'models')}/sentiment"
-    return score_sentiment(*read_tables(spark, data_dir, "reviews", "tips"), path)
+    reviews, tips = read_tables(spark, data_dir, "reviews", "tips")
+    return score_sentiment(use_all_cores(reviews), tips, path)

@@ -60,7 +60,8 @@ class RatingModel:
         return self.spark.read.schema("stars double").parquet(f"{self.path}/mean").first()["stars"]
 
     def _saved_offsets(self, key: str) -> DataFrame:
-        return self.spark.read.schema(f"{key} string, shift double").parquet(f"{self.path}/by_{key}")
+        reader = self.spark.read.schema(f"{key} string, shift double")
+        return reader.parquet(f"{self.path}/by_{key}")
 
 
 def _offsets(residuals: DataFrame, key: str) -> DataFrame:

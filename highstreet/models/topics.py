@@ -4,110 +4,126 @@
    That leaves out opinions and filler without any word list.
 2. Each sentence is judged by a sentiment model learned from the reviews' stars. Tips, which have
    none, count too, and one review can praise the food and blame the service.
-3. A topic model (LDA) groups the subjects that are mentioned for the same businesses into themes.
-   A subject that no topic dominates, such as the service, is a theme of its own.
+3. Subjects that are mentioned unusually often for the same businesses form a theme. One that is
+   mentioned everywhere alike, such as the service, is a theme of its own.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA
-from pyspark.ml.linalg import SparseVector, VectorUDT
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from highstreet.functions.text import WORD, sentences
+from highstreet.functions.text import sentences, terms, without_negation, words_after_article
 from highstreet.models.sentiment import SentimentModel, labelled_reviews
 from highstreet.operators.joins import where_filled
-from highstreet.sources.scratch import materialize, new_folder, temporary_table
-from highstreet.sources.tables import read_tables
+from highstreet.sources.scratch import materialize, new_folder
+from highstreet.sources.tables import read_tables, use_all_cores
 
-TOPICS = 12
 VOCABULARY_SIZE = 5_000
+MIN_SIMILARITY = 0.4
 
 _MIN_MENTIONS = 3
 _MIN_SHARE_AFTER_ARTICLE = 0.4
 _WORDS_IN_NAME = 3
-_DOMINANT_SHARE = 0.6
+# Unrelated subjects come out with a similarity of about one over the square root of this.
+_PROFILE_SIZE = 256
 # A sentence takes a side if it moves the odds of a good rating by this factor, and a theme has a
 # verdict if one side outnumbers the other by this factor.
 _CLEAR_FACTOR = 1.5
-_ITERATIONS = 15
-_SEED = 1
 
 
-def count_words(texts: DataFrame, sentiment: SentimentModel, base_odds: float) -> DataFrame:
-    """Per business and word: its mentions, those after "the", and those in praise and blame."""
-    each_sentence = where_filled(texts, "business_id", "text").select(
-        "business_id", F.explode(sentences("text")).alias("text")
+def count_words(texts: DataFrame, sentiment: SentimentModel) -> DataFrame:
+    """Per business and possible subject: its mentions, and those in praise and in blame.
+
+    The possible subjects are the ``VOCABULARY_SIZE`` words that most often follow "the", which
+    they do ``after_article`` times in all texts together.
+    """
+    texts = where_filled(texts, "business_id", "text")
+    vocabulary = (
+        texts.select(F.explode(words_after_article("text")).alias("word"))
+        .groupBy("word")
+        .agg(F.count("*").alias("after_article"))
+        .orderBy(F.desc("after_article"), "word")
+        .limit(VOCABULARY_SIZE)
     )
-    odds = F.expr("positive_probability / greatest(1 - positive_probability, 1e-12)")
-    lift, word = F.col("lift"), F.col("word")
+    evidence, clear = F.col("evidence"), math.log(_CLEAR_FACTOR)
     return (
-        sentiment.score(each_sentence)
-        .withColumn("lift", odds / base_odds)
-        .withColumn(
-            "word", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(f"(?:the )?{WORD}"), 0))
-        )
-        .groupBy("business_id", F.substring_index(word, " ", -1).alias("word"))
+        texts.select("business_id", F.explode(sentences("text")).alias("sentence"))
+        .withColumn("terms", terms("sentence"))
+        .withColumn("evidence", sentiment.evidence("terms"))
+        # For a plain explode, Spark would add a filter that splits each sentence a second time.
+        .withColumn("term", F.explode_outer("terms"))
+        .withColumn("word", without_negation("term"))
+        .join(F.broadcast(vocabulary), "word")
+        .groupBy("business_id", "word", "after_article")
         .agg(
             F.count("*").alias("mentions"),
-            F.count_if(word.startswith("the ")).alias("after_article"),
-            F.count_if(lift > _CLEAR_FACTOR).alias("praise_count"),
-            F.count_if(lift < 1 / _CLEAR_FACTOR).alias("blame_count"),
+            F.count_if(evidence > clear).alias("praise_count"),
+            F.count_if(evidence < -clear).alias("blame_count"),
         )
     )
 
 
-def discover_themes(words: DataFrame, topics: int = TOPICS) -> DataFrame:
-    """The ``theme`` of each subject ``word``; never more rows than ``VOCABULARY_SIZE``."""
-    spark = words.sparkSession
-    most_frequent = (
-        words.groupBy("word")
-        .agg(F.sum("mentions").alias("mentions"), F.sum("after_article").alias("after_article"))
+def discover_themes(words: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """The ``theme`` of each subject ``word``; never more rows than ``VOCABULARY_SIZE``.
+
+    A theme is named after its most frequent subjects.
+    """
+    subjects = (
+        words.groupBy("word", "after_article")
+        .agg(F.sum("mentions").alias("mentions"))
         .where(F.col("mentions") >= _MIN_MENTIONS)
         .where(F.col("after_article") >= _MIN_SHARE_AFTER_ARTICLE * F.col("mentions"))
-        .orderBy(F.desc("mentions"), "word")
-        .limit(VOCABULARY_SIZE)
+        .toArrow()
+        .sort_by([("mentions", "descending"), ("word", "ascending")])
     )
-    subjects = [row["word"] for row in most_frequent.collect()]
-    themes = _name_themes(subjects, _topic_weights(words, subjects, topics)) if subjects else []
+    rows = []
+    for members in _cluster(_profiles(words, subjects), min_similarity):
+        theme = subjects["word"].take(members).to_pylist()
+        rows += [{"word": word, "theme": ", ".join(theme[:_WORDS_IN_NAME])} for word in theme]
     schema = pa.schema({"word": pa.string(), "theme": pa.string()})
-    return spark.createDataFrame(pa.table([subjects, themes], schema=schema))
-
-
-def _topic_weights(words: DataFrame, subjects: list[str], topics: int) -> np.ndarray:
-    """Fit LDA on one document per business, as single texts are too short; subjects by topics."""
-    size = len(subjects)
-    indexes = words.sparkSession.createDataFrame(pa.table({"word": subjects, "index": range(size)}))
-    as_vector = F.udf(lambda counts: SparseVector(size, counts), VectorUDT())
-    documents = (
-        words.join(F.broadcast(indexes), "word")
-        .groupBy("business_id")
-        # The square root keeps a business with very many reviews from taking over the topics.
-        .agg(F.collect_list(F.struct("index", F.sqrt("mentions"))).alias("counts"))
-        .select(as_vector("counts").alias("features"))
-    )
-    model = LDA(
-        k=topics,
-        maxIter=_ITERATIONS,
-        seed=_SEED,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        learningDecay=0.1,
+    return words.sparkSession.createDataFrame(pa.Table.from_pylist(rows, schema))
+
+
+def _profiles(words: DataFrame, subjects: pa.Table) -> np.ndarray:
+    """Per subject, a unit vector of where it is mentioned more often than its overall share.
+
+    Each business is hashed to one coordinate and a sign. That keeps the angles between subjects
+    and makes the size independent of the number of businesses. Taking square roots of the counts
+    keeps one business with very many reviews from deciding all angles.
+    """
+    business = F.xxhash64("business_id")
+    cells = (
+        words.groupBy("word", F.pmod(business, _PROFILE_SIZE).alias("coordinate"))
+        .agg(F.sum(F.signum(business) * F.sqrt("mentions")).alias("value"))
+        .toArrow()
     )
-    with temporary_table(documents) as vectors:
-        return model.fit(vectors).topicsMatrix().toArray()
+    cells = cells.filter(pc.is_in(cells["word"], subjects["word"]))
+    sketches = np.zeros((subjects.num_rows, _PROFILE_SIZE))
+    subject = pc.index_in(cells["word"], subjects["word"])
+    sketches[subject.to_numpy(), cells["coordinate"].to_numpy()] = cells["value"].to_numpy()
+    everywhere = _unit(sketches.sum(axis=0))
+    return _unit(sketches - np.outer(sketches @ everywhere, everywhere))
+
+
+def _cluster(profiles: np.ndarray, min_similarity: float) -> list[list[int]]:
+    """Each profile in turn joins the most similar cluster, or begins one if none is close."""
+    clusters, totals = [], np.zeros_like(profiles)
+    for index, profile in enumerate(profiles):
+        similarities = _unit(totals[: len(clusters)]) @ profile
+        chosen = np.argmax([*similarities, min_similarity])
+        if chosen == len(clusters):
+            clusters.append([])
+        clusters[chosen].append(index)
+        totals[chosen] += profile
+    return clusters
 
 
-def _name_themes(subjects: list[str], weights: np.ndarray) -> list[str]:
-    """Name each topic after the most frequent subjects that it dominates."""
-    owner = weights.argmax(axis=1)
-    is_owned = weights.max(axis=1) >= _DOMINANT_SHARE * weights.sum(axis=1)
-    words = np.array(subjects, dtype=object)
-    names = {
-        topic: ", ".join(words[is_owned & (owner == topic)][:_WORDS_IN_NAME]) for topic in set(owner)
-    }
-    return [names[topic] if owned else word for word, topic, owned in zip(words, owner, is_owned)]
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-9)
 
 
 def judge_themes(words: DataFrame, themes: DataFrame) -> DataFrame:
@@ -129,12 +145,11 @@ def judge_themes(words: DataFrame, themes: DataFrame) -> DataFrame:
 def review_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Discover and write the themes of the texts; show what each business is known for."""
     reviews, tips = read_tables(spark, data_dir, "reviews", "tips")
+    reviews = use_all_cores(reviews)
     texts = reviews.select("business_id", "text").union(tips.select("business_id", "text"))
     root = f"{output_dir or new_folder(spark, 'models')}/topics"
-    labelled = labelled_reviews(reviews)
-    sentiment = SentimentModel.train(labelled, f"{root}/sentiment")
-    (odds,) = labelled.selectExpr("(count_if(label = 1) + 1) / (count_if(label = 0) + 1)").first()
-    words = materialize(count_words(texts, sentiment, odds))
+    sentiment = SentimentModel.train(labelled_reviews(reviews), f"{root}/sentiment")
+    words = materialize(count_words(texts, sentiment))
     themes = discover_themes(words)
     themes.write.parquet(f"{root}/themes", mode="overwrite")
     return judge_themes(words, themes)

@@ -20,7 +20,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into ``folder`` ran to its end."""
-    file_system, marker = locate(spark, f"{folder}/{SUCCESS_MARKER}")
-    return file_system.exists(marker)
+    return exists(spark, f"{folder}/{SUCCESS_MARKER}")

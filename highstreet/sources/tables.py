@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from highstreet.sources.files import exists
 from highstreet.sources.schemas import TABLE_SCHEMAS
 
 
@@ -20,7 +21,17 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def use_all_cores(table: DataFrame) -> DataFrame:
+    """Before costly work on each row, deal out a table that has fewer splits than there are cores.
+
+    A large table has enough splits, and is left as it is.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores)
+
+
 def register_views(spark: SparkSession, data_dir: str, *names: str) -> None:
-    """Offer tables, unfiltered, to SQL text under their own names; all six if none is named."""
-    for name in names or TABLE_SCHEMAS:
+    """Offer tables, unfiltered, to SQL text under their own names; by default all that exist."""
+    present = (name for name in TABLE_SCHEMAS if exists(spark, table_path(data_dir, name)))
+    for name in names or present:
         read_table(spark, data_dir, name).createOrReplaceTempView(name)

@@ -88,7 +88,7 @@ def test_rating_model_beats_the_mean(spark, sample_dir):
 def test_rating_model_has_an_answer_for_strangers(spark, tmp_path):
     earlier = [review("r", "u", "b", stars=4.0, date=at("2022-12-31 23:59:59"))]
     later = [review("r", "u", "b", stars=stars, date=HOLDOUT) for stars in (0.0, 1.0, 2.0)]
-    later += [review("r", *pair, date=HOLDOUT) for pair in (("new", "b"), ("u", "new"), (None, "b"))]
+    later += [review("r", *ids, date=HOLDOUT) for ids in (("new", "b"), ("u", "new"), (None, "b"))]
     reviews = table(spark, "reviews", *earlier, *later, review("undated", "u", "b"))
 
     scored = star_ratings.predict_later_ratings(reviews, str(tmp_path))
@@ -110,7 +110,7 @@ def visits_and_candidates(data_dir):
         else:
             later.add((row["user_id"], row["business_id"]))
     audience = Counter(business for visited in earlier.values() for business in visited)
-    trading = {row["business_id"] for row in load_rows(data_dir, "businesses") if row["is_open"] == 1}
+    trading = {it["business_id"] for it in load_rows(data_dir, "businesses") if it["is_open"] == 1}
     return earlier, later, sorted(audience.keys() & trading, key=lambda it: (-audience[it], it))
 
 
@@ -151,10 +151,12 @@ def test_closure_model_finds_closed_businesses(spark, sample_dir, tmp_path):
 
 
 def test_a_business_own_flag_has_no_part_in_its_score(spark, awkward_dir, tmp_path):
-    businesses, *activity = read_tables(spark, awkward_dir, "businesses", "reviews", "checkins", "tips")
+    businesses = read_table(spark, awkward_dir, "businesses")
+    activity = read_tables(spark, awkward_dir, "reviews", "checkins", "tips")
     scores = []
     for flag in (0, 1):
-        flagged = businesses.withColumn("is_open", F.expr(f"if(business_id = 'b0', {flag}, is_open)"))
+        is_open = F.expr(f"if(business_id = 'b0', {flag}, is_open)")
+        flagged = businesses.withColumn("is_open", is_open)
         profiles = closures.business_profiles(flagged, *activity)
         scored = closures.ClosureModel.train(profiles, str(tmp_path / str(flag))).score(profiles)
         scores.append(dict(scored.select("business_id", "closed_probability").collect()))
