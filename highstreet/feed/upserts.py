@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from highstreet.feed.records import typed_records, usable_lines
 from highstreet.features.reviews import MEASURES
+from highstreet.feed.records import typed_records, usable_lines
 from highstreet.operators.joins import skew_join, where_filled
 from highstreet.operators.ranking import top_k_per_group
 from highstreet.sources.schemas import BUSINESS, FEED_LINES, REVIEW, Dataset
@@ -45,7 +45,7 @@ class CurrentRecords:
             F.col("line_id").alias("source_line_id"),
             "delivered_at",
         )
-        challengers = materialize(delivered).withColumn("is_stored", F.lit(False))
+        challengers = materialize(self._newest(delivered)).withColumn("is_stored", F.lit(False))
         stored = skew_join(self.table.read(), challengers.select(self.key), self.key, "left_semi")
         versions = challengers.unionByName(stored.withColumn("is_stored", F.lit(True)))
         self.table.commit(self._newest(versions, "is_stored").where("NOT is_stored"))

@@ -7,6 +7,7 @@ from highstreet.functions.lists import TIME_SEPARATOR
 
 MINUTES_PER_DAY = 24 * 60
 MINUTES_PER_WEEK = 7 * MINUTES_PER_DAY
+MICROS_PER_DAY = MINUTES_PER_DAY * 60 * 10**6
 
 # The shape of yyyy-MM-dd HH:mm:ss. The cast that follows rejects times such as 30 February.
 _TIME_SHAPE = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
@@ -41,6 +42,11 @@ def day_number(time: Column) -> Column:
     return F.unix_date(time.cast("date"))
 
 
+def epoch_micros(time: str) -> Column:
+    """The microseconds from 1970-01-01 00:00 to the named column, on the same wall clock."""
+    return F.expr(f"(`{time}` - TIMESTAMP_NTZ '1970-01-01') div INTERVAL 1 MICROSECOND")
+
+
 def minute_of_day(time: Column | str) -> Column:
     """The whole minutes since midnight."""
     return F.hour(time) * 60 + F.minute(time)

@@ -96,12 +96,13 @@ def visits_around_reviews(
     )
     instants = (
         checkin_events(checkins)
-        .selectExpr("business_id", "checked_in_at AS at", "1 AS events")
-        .unionByName(asked.selectExpr("business_id", "at", "0 AS events"))
+        .withColumnRenamed("checked_in_at", "at")
+        .withColumn("is_asked", F.lit(False))
+        .unionByName(asked.select("business_id", "at", F.lit(True).alias("is_asked")))
         .groupBy("business_id", "at")
-        .agg(F.sum("events").alias("events"))
+        .agg(F.count_if(~F.col("is_asked")).alias("events"), F.max("is_asked").alias("is_asked"))
     )
-    counted = sliding_counts(instants, "business_id", days, look_ahead=True)
+    counted = sliding_counts(instants, "business_id", days, look_ahead=True).where("is_asked")
     answers = with_latest_event(counted, instants, "business_id", days)
     return skew_join(asked.distinct(), answers, ["business_id", "at"]).selectExpr(
         "review_id",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from highstreet.network.graph import FriendGraph
 from highstreet.operators.components import connected_components
-from highstreet.operators.edges import out_degrees
+from highstreet.operators.edges import EdgeIndex, out_degrees
 from highstreet.operators.joins import skew_join
 from highstreet.sources.scratch import WorkingTable, materialize
 from highstreet.sources.tables import read_table
@@ -28,43 +28,57 @@ def detect_communities(
     """
     graph = WorkingTable(edges.withColumn("weight", F.lit(1).cast("bigint")), weight=F.count("*"))
     total_weight = max(graph.figures["weight"], 1)
-    strengths = out_degrees(graph.rows).withColumnRenamed("degree", "strength")
+    links = graph.rows
+    strengths = out_degrees(links).withColumnRenamed("degree", "strength")
     assigned = None
     for level in range(levels):
         state = WorkingTable(strengths.withColumn("community", F.col("node")))
-        for sweep in range(sweeps_per_level):
-            seed = level * sweeps_per_level + sweep
-            state.advance(_sweep(graph.rows, state.rows, total_weight, seed))
+        graph.advance(skew_join(links, state.rows.selectExpr("node AS dst", "strength"), "dst"))
+        with EdgeIndex(graph.rows) as index:
+            for sweep in range(sweeps_per_level):
+                seed = level * sweeps_per_level + sweep
+                state.advance(_sweep(index, state.rows, total_weight, seed))
         moves = state.rows.select("node", "community")
         assigned = moves if assigned is None else _relabel(assigned, "community", moves)
-        if level + 1 < levels:
-            graph.advance(
-                _relabel(_relabel(graph.rows, "src", moves), "dst", moves)
-                .where("src != dst")
-                .groupBy("src", "dst")
-                .agg(F.sum("weight").alias("weight"))
-            )
-            strengths = _volumes(state.rows).toDF("node", "strength")
+        links = _contract(graph.rows, moves)
+        strengths = _volumes(state.rows).toDF("node", "strength")
     return assigned
 
 
-def _sweep(edges: DataFrame, state: DataFrame, total_weight: int, seed: int) -> DataFrame:
-    may_move = F.pmod(F.xxhash64("dst", F.lit(seed)), F.lit(_STAND_STILL_ONE_IN)) > 0
-    offers = skew_join(edges.where(may_move), state.selectExpr("node AS src", "community"), "src")
-    options = (
-        offers.selectExpr("dst AS node", "community", "weight")
-        .unionByName(state.selectExpr("node", "community", "0L AS weight"))
-        .groupBy("node", "community")
-        .agg(F.sum("weight").alias("ties"))
+def _sweep(index: EdgeIndex, state: DataFrame, total_weight: int, seed: int) -> DataFrame:
+    """Every node offers its community to its neighbours, and then takes the best one on offer.
+
+    An offer carries the community's volume and an edge its receiver's strength, so the offers are
+    only aggregated and never joined.
+    """
+    members = skew_join(state, _volumes(state), "community")
+    offers = (
+        index.send(members.drop("strength"))
+        .where(F.pmod(F.xxhash64("dst", F.lit(seed)), F.lit(_STAND_STILL_ONE_IN)) > 0)
+        .selectExpr("dst AS node", "strength", "community", "weight", "volume")
+    )
+    staying = members.selectExpr(
+        "node", "strength", "community", "0L AS weight", "volume - strength AS volume"
+    )
+    gain = F.sum("weight") - F.col("strength") / total_weight * F.min("volume")
+    best = F.max_by("community", F.struct("gain", F.xxhash64("community")))
+    return (
+        offers.unionByName(staying)
+        .groupBy("node", "strength", "community")
+        .agg(gain.alias("gain"))
+        .groupBy("node", "strength")
+        .agg(best.alias("community"))
+    )
+
+
+def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
+    """The weighted edges between different communities."""
+    return (
+        _relabel(_relabel(edges, "src", moves), "dst", moves)
+        .where("src != dst")
+        .groupBy("src", "dst")
+        .agg(F.sum("weight").alias("weight"))
     )
-    options = skew_join(options, _volumes(state), "community")
-    options = skew_join(options, state.withColumnRenamed("community", "current"), "node")
-
-    strength = F.col("strength")
-    own_part = F.when(F.col("community") == F.col("current"), strength).otherwise(0)
-    gain = F.col("ties") - strength / total_weight * (F.col("volume") - own_part)
-    best = F.max_by("community", F.struct(gain, F.xxhash64("community")))
-    return options.groupBy("node", "strength").agg(best.alias("community"))
 
 
 def _volumes(state: DataFrame) -> DataFrame:

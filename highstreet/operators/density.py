@@ -79,8 +79,8 @@ class DensityClustering:
             frame = frame.withColumn(axis, F.expr(f"explode(sequence({first}, {last}))"))
 
         def corner(offset: int) -> str:
-            fields = ", ".join(f"({axis} + {offset}) * {self._side}D AS {axis}" for axis in geo.AXES)
-            return f"struct({fields})"
+            fields = (f"({axis} + {offset}) * {self._side}D AS {axis}" for axis in geo.AXES)
+            return f"struct({', '.join(fields)})"
 
         from_centre = " + ".join(f"({axis} + 0.5D) * ({axis} + 0.5D)" for axis in geo.AXES)
         height = F.sqrt(F.expr(from_centre)) * self._side - geo.EARTH_RADIUS_METRES
@@ -138,7 +138,7 @@ class DensityClustering:
         return merged.select("cell", F.coalesce("merged", "component").alias("component"))
 
     def _touching(self, points: DataFrame, doubts: DataFrame) -> DataFrame:
-        """The clusters of doubtful cell pairs that do touch. Only their facing rims are compared."""
+        """The clusters of doubtful cell pairs that do touch, found from their facing rims."""
         pair = ["cell", "other_cell", "component", "other_component"]
 
         def rim(cell: str, facing: str, at: str) -> DataFrame:

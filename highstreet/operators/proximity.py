@@ -23,7 +23,8 @@ from highstreet.sources.scratch import materialize
 
 SITES_PER_TILE = 1024
 
-_TILES_PER_CHUNK = 64
+_TILES_PER_CHUNK = 8
+_FINDINGS = "site string, weight long, metres double, other string"
 # The curve runs through steps of this size, 21 bits of them per axis. Tiles find each other by the
 # region that they lie in, a cube of 512 steps.
 _STEP_METRES = 8
@@ -49,9 +50,8 @@ def nearby_matches(
         .agg(F.min("id").alias("site"), F.count("*").alias("weight"))
     )
     reach = geo.chord_metres(radius_metres)
-    findings = _close_tile_pairs(materialize(_tiles(sites, sites_per_tile)), reach).mapInArrow(
-        partial(_compare_tiles, reach=reach), "site string, weight long, metres double, other string"
-    )
+    tile_pairs = _close_tile_pairs(materialize(_tiles(sites, sites_per_tile)), reach)
+    findings = tile_pairs.mapInArrow(partial(_compare_tiles, reach=reach), _FINDINGS)
 
     members = skew_join(points, sites, place, "left").select("id", "site")
     twins = members.where("id != site").selectExpr("site", "0L", "0D", "id")
@@ -112,7 +112,7 @@ def _close_tile_pairs(tiles: DataFrame, reach: float) -> DataFrame:
         first, last = _region(f"box.low.{axis} - {reach}"), _region(f"box.high.{axis} + {reach}")
         regions = F.expr(f"explode(sequence({first}, {last}))")
         searching = searching.withColumn(f"region_{axis}", regions)
-    searched = tiles.withColumnsRenamed({name: f"other_{name}" for name in ("tile", "box", "sites")})
+    searched = tiles.withColumnsRenamed({it: f"other_{it}" for it in ("tile", "box", "sites")})
     sizes = group_sizes(tiles, *_REGION)
     pairs = chunked_join(
         skew_join(searching, sizes, _REGION),
@@ -194,8 +194,11 @@ def _compare_tiles(batches: Iterable[pa.RecordBatch], reach: float) -> Iterator[
                 total, best = np.zeros_like(tile.weights), np.full(len(tile.ids), reach**2)
                 # A tile's own sites are usually the nearest, and rule out most of the rest.
                 at_home = tile.search(tile, reach**2, best)
-            other = tile if other_name == name else _Tile(other_name, other_sites)
-            weights, rows, columns = at_home if other is tile else tile.search(other, reach**2, best)
+            if other_name == name:
+                other, (weights, rows, columns) = tile, at_home
+            else:
+                other = _Tile(other_name, other_sites)
+                weights, rows, columns = tile.search(other, reach**2, best)
             total += weights
             metres = _surface_metres(tile.degrees[rows], other.degrees[columns])
             no_weights = np.zeros(len(rows), np.int64)
@@ -208,7 +211,7 @@ def _compare_tiles(batches: Iterable[pa.RecordBatch], reach: float) -> Iterator[
 def _surface_metres(
     here: np.ndarray, there: np.ndarray, radius: float = geo.EARTH_RADIUS_METRES
 ) -> np.ndarray:
-    """The haversine distance. Subtracting in degrees first keeps mirror-image pairs exactly tied."""
+    """The haversine distance. Subtracting in degrees first keeps mirror images exactly tied."""
     north, east = np.sin(np.radians(there - here) / 2).T ** 2
     narrowing = np.cos(np.radians(here[:, 0])) * np.cos(np.radians(there[:, 0]))
     return 2 * radius * np.arcsin(np.sqrt(north + narrowing * east))

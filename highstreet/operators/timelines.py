@@ -1,14 +1,17 @@
 """Sliding counts and as-of lookups over timelines of which one may hold most of the events.
 
-A timeline is cut into slices as long as the sliding span, and windows run within one slice. Equal
-times are counted beforehand, so a window holds no more rows than its neighbourhood has distinct
-instants, however many events the key has. No event is ever paired with another.
+A timeline is cut into slices a few spans long, and windows run within one slice. Equal times are
+counted beforehand, so a window holds no more rows than its neighbourhood has distinct instants,
+however many events the key has. No event is ever paired with another.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from highstreet.functions.times import day_number
+from highstreet.functions.times import MICROS_PER_DAY, day_number, epoch_micros
+
+# Longer slices copy fewer events across their borders; shorter ones spread a hot key further.
+_SPANS_PER_SLICE = 4
 
 
 def sliding_counts(
@@ -24,33 +27,31 @@ def sliding_counts(
     * ``after``, with ``look_ahead``: the later events up to and including ``days`` after it.
     * ``slice`` and ``latest_in_slice``, from which :func:`with_latest_event` goes on.
 
-    Each event leaves a mark in the next slice, at the time when it drops out of the span, and one
-    in the previous slice, at the time when it comes into view. Running sums do the rest.
+    An event near a border is copied into the slice beyond it. A count is then the difference of
+    two running sums, which Spark keeps up row by row; a sliding frame it would add up afresh.
     """
-    at, home, events = F.col("at"), _slice(days), F.col("events")
-    span = F.expr(f"INTERVAL {days} DAYS")
-    grace = F.expr(f"INTERVAL {int(include_start)} MICROSECONDS")
-    marks = [_mark("own", home, at), _mark("leaving", home + 1, at + span + grace)]
-    if look_ahead:
-        marks.append(_mark("coming", home - 1, at - span))
-    own, leaving, coming = (
-        F.when(F.col("role") == role, events).otherwise(0) for role in ("own", "leaving", "coming")
-    )
+    has_events = F.col("events") > 0
+    seen_from = F.sequence(_slice(days, -days if look_ahead else 0), _slice(days, days))
+    slices = F.when(has_events, seen_from).otherwise(F.array(_slice(days)))
+    in_order = Window.partitionBy(key, "slice").orderBy("micros")
 
-    so_far = Window.partitionBy(key, "slice").orderBy("at")
-    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    def events_up_to(offset: int) -> Column:
+        frame = in_order.rangeBetween(Window.unboundedPreceding, offset)
+        return F.zeroifnull(F.sum("events").over(frame))
+
+    span = days * MICROS_PER_DAY
     counts = {
-        "before": F.sum(leaving).over(whole) + F.sum(own - leaving).over(so_far),
-        "latest_in_slice": F.max(F.when(own > 0, at)).over(so_far),
+        "before": events_up_to(0) - events_up_to(-span - 1 if include_start else -span),
+        "latest_in_slice": F.max(F.when(has_events, F.col("at"))).over(in_order),
     }
     if look_ahead:
-        counts["after"] = F.sum(own).over(whole) + F.sum(coming - own).over(so_far)
+        counts["after"] = events_up_to(span) - events_up_to(0)
     return (
-        instants.select(key, "events", F.inline(F.array(*marks)))
-        .where("role = 'own' OR events > 0")
+        instants.withColumn("micros", epoch_micros("at"))
+        .withColumn("slice", F.explode(slices))
         .withColumns(counts)
-        .where("role = 'own'")
-        .drop("role")
+        .where(F.col("slice") == _slice(days))
+        .drop("micros")
     )
 
 
@@ -72,9 +73,5 @@ def with_latest_event(counted: DataFrame, instants: DataFrame, key: str, days: i
     )
 
 
-def _slice(days: int) -> Column:
-    return F.floor(day_number(F.col("at")) / days)
-
-
-def _mark(role: str, slice_number: Column, at: Column) -> Column:
-    return F.struct(F.lit(role).alias("role"), slice_number.alias("slice"), at.alias("at"))
+def _slice(days: int, days_later: int = 0) -> Column:
+    return F.floor((day_number(F.col("at")) + days_later) / (days * _SPANS_PER_SLICE))

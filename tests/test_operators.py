@@ -53,7 +53,8 @@ def test_skew_join_splits_a_hot_key_between_two_aggregations(spark, how):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with session_settings(spark, small_tasks):
-        split, plain = totals(skew_join(rows, lookup, "key", how)), totals(rows.join(lookup, "key", how))
+        split = totals(skew_join(rows, lookup, "key", how))
+        plain = totals(rows.join(lookup, "key", how))
         assert sorted(split.collect()) == sorted(plain.collect())
     assert "skew=true" in plan_of(split)
     assert "skew=true" not in plan_of(plain)
@@ -121,7 +122,8 @@ def test_sliding_counts_agree_with_counting_by_hand(spark, include_start):
         times = [t for (k, t), count in events.items() if k == key for _ in range(count)]
         before = sum(time - span < t <= time or include_start and t == time - span for t in times)
         after = sum(time < t <= time + span for t in times)
-        expected.append((key, time, before, after, max((t for t in times if t <= time), default=None)))
+        latest = max((t for t in times if t <= time), default=None)
+        expected.append((key, time, before, after, latest))
 
     rows = [(*instant, count) for instant, count in events.items()]
     instants = spark.createDataFrame(rows, "key string, at timestamp_ntz, events long")
@@ -166,9 +168,11 @@ def test_overlap_search_is_exact_wherever_crowds_begin(spark, rules, crowd_size,
 
 def test_overlap_search_does_not_pair_the_members_of_huge_groups(spark):
     """Pairing would make 15 billion rows."""
-    memberships = spark.range(100_000).selectExpr("id AS member", "explode(array(1, 2, 3)) AS group")
+    members = spark.range(100_000)
+    memberships = members.selectExpr("id AS member", "explode(array(1, 2, 3)) AS group")
     found = OverlapSearch(k=2, measure=Measure.JACCARD, min_shared=2).run(memberships)
-    assert_rows(found.groupBy("partner", "shared").count(), [(0, 3, 99_999), (1, 3, 99_999), (2, 3, 2)])
+    expected = [(0, 3, 99_999), (1, 3, 99_999), (2, 3, 2)]
+    assert_rows(found.groupBy("partner", "shared").count(), expected)
 
 
 def test_components_of_long_chains_split_over_tasks(spark):
