@@ -52,13 +52,18 @@ def _files_per_batch(file_count: int) -> int:
 
 
 def _as_several_files(job: StreamJob, data_dir: str, table: str) -> _Source:
-    """A batch is made of whole files. A table in too few is split; any other is read in place."""
-    rows = read_table(job.spark, data_dir, table)
-    if len(rows.inputFiles()) < MIN_BATCHES:
-        data_dir = f"{job.root}/history"
-        if not is_complete(job.spark, table_path(data_dir, table)):
-            rows_per_file = min(math.ceil(rows.count() / MIN_BATCHES), _MAX_ROWS_PER_SPLIT_FILE)
-            writer = rows.write.option("maxRecordsPerFile", rows_per_file)
-            writer.parquet(table_path(data_dir, table), mode="overwrite")
+    """A batch is made of whole files. A table in too few is split; any other is read in place.
+
+    The checkpoint knows files by their paths. A job that began on a split copy therefore stays on
+    it, or it would take the same rows again from the table.
+    """
+    history_dir = f"{job.root}/history"
+    if not is_complete(job.spark, table_path(history_dir, table)):
         rows = read_table(job.spark, data_dir, table)
-    return _Source(table, table_path(data_dir, table), rows.inputFiles())
+        if len(files := rows.inputFiles()) >= MIN_BATCHES:
+            return _Source(table, table_path(data_dir, table), files)
+        rows_per_file = min(math.ceil(rows.count() / MIN_BATCHES), _MAX_ROWS_PER_SPLIT_FILE)
+        writer = rows.write.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(table_path(history_dir, table), mode="overwrite")
+    files = read_table(job.spark, history_dir, table).inputFiles()
+    return _Source(table, table_path(history_dir, table), files)

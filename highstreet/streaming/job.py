@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from highstreet.session import session_settings
 from highstreet.sources.schemas import TABLE_SCHEMAS
 from highstreet.sources.scratch import new_folder
+from highstreet.sources.tables import read_tables
 
 # Without a watermark, state only grows. RocksDB keeps it off the heap, and a change log makes the
 # cost of a checkpoint follow the batch and not the state.
@@ -17,6 +18,10 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state for the progress reports costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # This format keeps a join's state in one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -29,16 +34,24 @@ def watch_folder(spark: SparkSession, path: str, table: str, **options: str | in
 class StreamJob(ABC):
     """A streaming query and the tables that it maintains, all kept under ``root``.
 
+    ``inputs`` names the tables that it streams and ``lookups`` those that it is constructed with.
     Starting a job again on the same folder resumes it; no row is lost or counted twice.
     """
 
     name: str
     inputs: tuple[str, ...]
+    lookups: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark
         self.root = f"{output_dir or new_folder(spark, 'stream')}/{self.name}"
 
+    @classmethod
+    def for_tables(cls, spark: SparkSession, data_dir: str, output_dir: str | None) -> "StreamJob":
+        """The job, with any static table that it looks things up in taken from a data folder."""
+        lookups = read_tables(spark, data_dir, *cls.lookups)
+        return cls(spark, *lookups, output_dir)
+
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         """The query over one stream for each of ``inputs``, not yet started."""
@@ -47,6 +60,17 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The result for everything processed so far, read from what the job has stored."""
 
+    def watch(self, inbox: str) -> list[DataFrame]:
+        """For each input, the stream of the files that appear anywhere under ``<inbox>/<table>``.
+
+        Such a stream infers no partitions, which lets it take over a checkpoint that was made on
+        another folder, as a backfill's is.
+        """
+        return [
+            watch_folder(self.spark, f"{inbox}/{table}", table, recursiveFileLookup="true")
+            for table in self.inputs
+        ]
+
     def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job, with a trigger such as ``processingTime="1 minute"``."""
         writer = self.writer(*streams).option("checkpointLocation", f"{self.root}/checkpoint")

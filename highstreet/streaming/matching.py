@@ -56,12 +56,10 @@ class TipFollowUps(StreamJob):
             reviews.selectExpr("user_id", "business_id", "review_id", "date AS reviewed_at")
         )
         weeks_of_tip = F.explode(F.array(_week("tipped_at"), _week("tipped_at") + 1))
-        matches = (
-            tipped.withColumn("week", weeks_of_tip)
-            .join(
-                reviewed.withColumn("week", _week("reviewed_at")), ["user_id", "business_id", "week"]
-            )
-            .where(f"reviewed_at BETWEEN tipped_at AND tipped_at + INTERVAL {FOLLOW_UP_DAYS} DAYS")
+        tipped = tipped.withColumn("week", weeks_of_tip)
+        reviewed = reviewed.withColumn("week", _week("reviewed_at"))
+        matches = tipped.join(reviewed, ["user_id", "business_id", "week"]).where(
+            f"reviewed_at BETWEEN tipped_at AND tipped_at + INTERVAL {FOLLOW_UP_DAYS} DAYS"
         )
         return append_to(matches.drop("week"), f"{self.root}/matches")
 

@@ -17,7 +17,6 @@ from highstreet.operators.ranking import numbered_top_k
 from highstreet.plans.reports import TOP_BUSINESSES
 from highstreet.sources.scratch import materialize
 from highstreet.sources.stored_table import StoredTable
-from highstreet.sources.tables import read_table
 from highstreet.streaming.backfill import backfill
 from highstreet.streaming.job import StreamJob, for_each_batch
 
@@ -82,19 +81,26 @@ class BusinessLeaderboard(StreamJob):
 
     name = "business_leaderboard"
     inputs = ("reviews",)
+    lookups = ("businesses",)
 
     def __init__(
-        self, businesses: DataFrame, output_dir: str | None = None, k: int = TOP_BUSINESSES
+        self,
+        spark: SparkSession,
+        businesses: DataFrame,
+        output_dir: str | None = None,
+        k: int = TOP_BUSINESSES,
     ):
-        super().__init__(businesses.sparkSession, output_dir)
+        super().__init__(spark, output_dir)
         self.k = k
         self.contenders = categorized(businesses).select("business_id").distinct()
-        columns = "business_id string, total_users_reviewed bigint, total_rate_value_received double"
+        columns = (
+            "business_id string, total_users_reviewed bigint, total_rate_value_received double"
+        )
         self.scores = StoredTable(self.spark, f"{self.root}/scores", columns, ["business_id"])
         self.ranking = StoredTable(self.spark, f"{self.root}/ranking", f"position int, {columns}")
 
     def writer(self, reviews: DataFrame) -> DataStreamWriter:
-        """Count a review when it is first seen: the state has a key per review, not a set of them."""
+        """Count a review when first seen: the state has a key per review, not a set of them."""
         first_seen = (
             collapse_copies(reviews.select("business_id", "review_id"))
             .drop("copies")
@@ -125,9 +131,10 @@ class CityWindows(StreamJob):
 
     name = "city_windows"
     inputs = ("reviews",)
+    lookups = ("businesses",)
 
-    def __init__(self, businesses: DataFrame, output_dir: str | None = None):
-        super().__init__(businesses.sparkSession, output_dir)
+    def __init__(self, spark: SparkSession, businesses: DataFrame, output_dir: str | None = None):
+        super().__init__(spark, output_dir)
         self.businesses = businesses
         # State and city may be null, which a key must not be. The struct of both never is.
         columns = (
@@ -152,7 +159,8 @@ class CityWindows(StreamJob):
                 F.sum(F.when(stars <= LOW_RATING, copies).otherwise(0)).alias("low_count"),
                 (F.sum(stars * copies) / F.sum(copies)).alias("mean_stars"),
             )
-            .withColumns({"place": F.struct("state", "city"), "window_start": F.col("window.start")})
+            .withColumn("place", F.struct("state", "city"))
+            .withColumn("window_start", F.col("window.start"))
         )
         return for_each_batch(windows, self.table.commit)
 
@@ -178,12 +186,11 @@ def stream_top_businesses_by_reviews(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a live top 20 of businesses by reviews, stars and votes."""
-    businesses = read_table(spark, data_dir, "businesses")
-    return backfill(BusinessLeaderboard(businesses, output_dir), data_dir)
+    return backfill(BusinessLeaderboard.for_tables(spark, data_dir, output_dir), data_dir)
 
 
 def stream_city_review_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Monitor each city's review volume and low ratings over sliding seven-day windows."""
-    return backfill(CityWindows(read_table(spark, data_dir, "businesses"), output_dir), data_dir)
+    return backfill(CityWindows.for_tables(spark, data_dir, output_dir), data_dir)

@@ -52,9 +52,7 @@ def forget_the_last_batch(job):
 @pytest.mark.parametrize("kind", JOBS)
 def test_a_batch_repeated_after_a_stop_counts_once(spark, awkward_dir, tmp_path, kind):
     def restarted():
-        if kind in (totals.BusinessLeaderboard, totals.CityWindows):
-            return kind(read_table(spark, awkward_dir, "businesses"), str(tmp_path))
-        return kind(spark, str(tmp_path))
+        return kind.for_tables(spark, awkward_dir, str(tmp_path))
 
     rows = {name: load_rows(awkward_dir, name) for name in kind.inputs}
     for third in (2, 0, 1):
@@ -82,6 +80,14 @@ def test_backfill_reads_a_table_of_many_files_in_place(spark, awkward_dir, tmp_p
     assert not Path(job.root, "history").exists()
 
 
+def test_backfill_counts_nothing_twice_after_its_table_was_rewritten(spark, awkward_dir, tmp_path):
+    job = totals.AuthorScores(spark, str(tmp_path / "out"))
+    first = backfill(job, awkward_dir).collect()
+    reviews = read_table(spark, awkward_dir, "reviews")
+    reviews.repartition(4).write.parquet(str(tmp_path / "reviews.parquet"))
+    assert_rows(backfill(job, str(tmp_path)), first)
+
+
 def test_a_late_event_joins_two_sessions(spark, tmp_path):
     def events(*clock_times):
         return [{"user_id": "u", "date": at(f"2023-01-01 {time}")} for time in clock_times]
@@ -98,7 +104,7 @@ def test_a_late_event_joins_two_sessions(spark, tmp_path):
 
 def test_the_ranking_is_published_after_each_batch(spark, tmp_path):
     businesses = table(spark, "businesses", listing("a"), listing("b"))
-    job = totals.BusinessLeaderboard(businesses, str(tmp_path), k=1)
+    job = totals.BusinessLeaderboard(spark, businesses, str(tmp_path), k=1)
     deliver(job, reviews=[review("r1", "u", "a", useful=1), review("r2", "u", "b")])
     assert_rows(job.result(), [(1, "a", 1, 4.0)])
 
@@ -108,7 +114,8 @@ def test_the_ranking_is_published_after_each_batch(spark, tmp_path):
 
 def test_ingest_completes_a_batch_that_reached_only_some_tables(spark, tmp_path):
     job = ingest.FeedIngest(spark, str(tmp_path))
-    tip = {"user_id": "u", "business_id": "b", "date": "2024-01-01 09:00:00", "compliment_count": "x"}
+    tip = {"user_id": "u", "business_id": "b", "date": "2024-01-01 09:00:00"}
+    tip["compliment_count"] = "x"
     # The cut-off line is made up for the test.
     deliver(job, feed_lines=[feed_line(1, "tip", tip), feed_line(2, "tip", '{"user_id": ')])
     forget_the_last_batch(job)
