@@ -4,5 +4,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# The few functions that run inside tasks travel with them, so executors need no copy of the package.
+# The few functions that run inside tasks travel with them, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,11 +7,14 @@ DataFrame. A job that stores something also takes ``output_dir``.
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from importlib import resources
+from typing import Any
 
 from pyspark.sql import DataFrame
 
+from highstreet.streaming.job import StreamJob
+
 Job = Callable[..., DataFrame]
 
 JOB_PACKAGES = "plans features quality feed insights network models streaming".split()
@@ -19,13 +22,18 @@ JOB_PACKAGES = "plans features quality feed insights network models streaming".s
 
 def find_jobs() -> dict[str, Job]:
     """All jobs, by name."""
-    jobs = {}
-    for package_name in JOB_PACKAGES:
-        package = importlib.import_module(f"highstreet.{package_name}")
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            jobs.update(inspect.getmembers(module, _is_job))
-    return jobs
+    return {member.__name__: member for member in _public_members() if _is_job(member)}
+
+
+def find_stream_jobs() -> dict[str, type[StreamJob]]:
+    """The classes of all streaming jobs, by name."""
+    classes = filter(inspect.isclass, _public_members())
+    return {job.name: job for job in classes if StreamJob in job.__bases__}
+
+
+def stores_output(job: Job) -> bool:
+    """Whether a job keeps tables, models or files, and so takes an ``output_dir``."""
+    return "output_dir" in inspect.signature(job).parameters
 
 
 def defining_sql(job: Job) -> str | None:
@@ -35,10 +43,16 @@ def defining_sql(job: Job) -> str | None:
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
 
 
-def _is_job(member: object) -> bool:
-    return (
-        inspect.isfunction(member)
-        and member.__module__.split(".")[:2] != ["highstreet", "sources"]
-        and not member.__name__.startswith("_")
-        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
-    )
+def _public_members() -> Iterator[Any]:
+    for package_name in JOB_PACKAGES:
+        package = importlib.import_module(f"highstreet.{package_name}")
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, member in vars(importlib.import_module(found.name)).items():
+                if getattr(member, "__module__", None) == found.name and not name.startswith("_"):
+                    yield member
+
+
+def _is_job(member: Any) -> bool:
+    if not inspect.isfunction(member):
+        return False
+    return list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
