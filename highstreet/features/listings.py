@@ -17,6 +17,18 @@ def is_open() -> Column:
     return F.col("is_open") == 1
 
 
+def clean_city() -> Column:
+    """A listing row's city, trimmed of spaces and lower-cased."""
+    return F.lower(F.trim("city"))
+
+
+def has_usable_location() -> Column:
+    """Whether a listing row's coordinates are in range and not the placeholder (0, 0)."""
+    return F.expr(
+        "abs(latitude) <= 90 AND abs(longitude) <= 180 AND NOT (latitude = 0 AND longitude = 0)"
+    )
+
+
 def open_businesses(businesses: DataFrame) -> DataFrame:
     """The distinct ids that have a row saying that the business is trading."""
     trading = where_filled(businesses, "business_id").where(is_open())
@@ -35,7 +47,7 @@ def business_categories(businesses: DataFrame) -> DataFrame:
 
 def business_places(businesses: DataFrame) -> DataFrame:
     """One ``state`` and cleaned ``city`` per business: the least of its rows, nulls last."""
-    cleaned = where_filled(businesses, "business_id").withColumn("city", F.lower(F.trim("city")))
+    cleaned = where_filled(businesses, "business_id").withColumn("city", clean_city())
     place = F.struct(F.isnull("state"), "state", F.isnull("city"), "city")
     return (
         cleaned.groupBy("business_id")
@@ -45,16 +57,10 @@ def business_places(businesses: DataFrame) -> DataFrame:
 
 
 def business_locations(businesses: DataFrame) -> DataFrame:
-    """One ``latitude`` and ``longitude`` per business: the least usable pair of its rows.
-
-    Pairs out of range and the placeholder (0, 0) are not usable.
-    """
-    usable = (
-        "abs(latitude) <= 90 AND abs(longitude) <= 180 AND NOT (latitude = 0 AND longitude = 0)"
-    )
+    """One ``latitude`` and ``longitude`` per business: the least usable pair of its rows."""
     return (
         where_filled(businesses, "business_id")
-        .where(usable)
+        .where(has_usable_location())
         .groupBy("business_id")
         .agg(F.min(F.struct("latitude", "longitude")).alias("at"))
         .select(

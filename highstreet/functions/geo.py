@@ -24,9 +24,17 @@ def position() -> Column:
     )
 
 
-def chord_metres(surface_metres: float) -> float:
+def surface_metres(one: tuple[Column, Column], other: tuple[Column, Column]) -> Column:
+    """The great-circle distance between two pairs of latitude and longitude, in degrees."""
+    north, east = (F.sin(F.radians(there - here) / 2) ** 2 for here, there in zip(one, other))
+    haversine = north + F.cos(F.radians(one[0])) * F.cos(F.radians(other[0])) * east
+    half_angle = F.atan2(F.sqrt(F.abs(haversine)), F.sqrt(F.abs(1 - haversine)))
+    return 2 * EARTH_RADIUS_METRES * half_angle
+
+
+def chord_metres(along_surface: float) -> float:
     """The straight-line distance between two places that far apart along the surface."""
-    return 2 * EARTH_RADIUS_METRES * math.sin(surface_metres / (2 * EARTH_RADIUS_METRES))
+    return 2 * EARTH_RADIUS_METRES * math.sin(along_surface / (2 * EARTH_RADIUS_METRES))
 
 
 def bounding_box(positions: str) -> Column:

@@ -8,11 +8,37 @@ from highstreet.functions.lists import award_list, award_year
 from highstreet.functions.times import month_number, month_start
 from highstreet.operators.joins import where_filled
 from highstreet.operators.timelines import sliding_counts
+from highstreet.sources.scratch import WorkingTable
 from highstreet.sources.tables import read_table, read_tables
 
 TRAILING_MONTHS = 3
 BURST_DAYS = 2
 MIN_BURST_REVIEWS = 5
+PRIOR_RATERS = 10
+
+
+def weigh_ratings(reviews: DataFrame, prior_raters: float = PRIOR_RATERS) -> DataFrame:
+    """Per business: the mean of each author's latest rating, and that mean made safe to rank by.
+
+    Repeats, edits and prolific authors count once. ``weighted_stars`` adds ``prior_raters`` who
+    gave the site's mean, so that a single five-star review does not beat hundreds of good ones.
+    """
+    totals = (
+        where_filled(reviews.where(is_rated()), "business_id", "user_id")
+        .groupBy("business_id", "user_id")
+        .agg(F.max(F.struct("date", "stars"))["stars"].alias("stars"))
+        .groupBy("business_id")
+        .agg(F.count("*").alias("rater_count"), F.sum("stars").alias("stars"))
+    )
+    stars, raters = F.col("stars"), F.col("rater_count")
+    totals = WorkingTable(totals, site_mean=F.sum(stars) / F.sum(raters))
+    prior_stars = prior_raters * F.lit(totals.figures["site_mean"])
+    return totals.rows.select(
+        "business_id",
+        raters,
+        (stars / raters).alias("mean_stars"),
+        ((stars + prior_stars) / (raters + prior_raters)).alias("weighted_stars"),
+    )
 
 
 def rating_trends(reviews: DataFrame, trailing_months: int = TRAILING_MONTHS) -> DataFrame:
@@ -102,6 +128,11 @@ def compare_award_holders(users: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+def weighted_business_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate each business by quality and not by volume, with one voice for every author."""
+    return weigh_ratings(read_table(spark, data_dir, "reviews"))
+
+
 def monthly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each business's rating month by month, with a trailing and a lifetime mean."""
     return rating_trends(read_table(spark, data_dir, "reviews"))

@@ -12,7 +12,10 @@ from tests.support.building import feed_line
 
 BUSINESS_IDS = [f"b{number}" for number in range(60)] + ["", "B1", "b1 ", "é", "\uffff", "😀"]
 USER_IDS = [f"u{number}" for number in range(70)] + ["", "None", "U1", " u1", "\uffff", "😀"]
-NAMES = ["Plain", "A, B", 'Say "hi"', "back\\slash", "ends\\", '\\"', "two\nlines", " pad ", "", "ü"]
+NAMES = [
+    *("Plain", "A, B", 'Say "hi"', "back\\slash", "ends\\"),
+    *('\\"', "two\nlines", " pad ", "", "ü"),
+]
 CATEGORIES = ["Cafés", "CAFÉS", "Cafe\u0301s", "Pizza", " Pizza", "Books", "Pets", "a,b", ""]
 DAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday", "monday"]
 RANGES = [
@@ -32,7 +35,12 @@ DISTRICTS = [(48.0, 11.0), (48.0, 11.0), (-17.0, 179.999), (-17.0, -179.999), (8
 MOMENTS = ["2021-03-14 02:30", "2021-11-07 01:30", "2022-12-31 23:30", "1969-12-31 23:59"]
 # The lengths of sessions, bursts, follow-ups and visit windows.
 STEPS = [timedelta(minutes=30), timedelta(days=2), timedelta(days=7), timedelta(days=30)]
-BAD_TIMES = ["unknown", "2019-02-30 10:00:00", "2023-3-7 9:05:00", "2021-03-14", "", "2021-03-14T02:30:00"]
+BAD_TIMES = [
+    *("unknown", "2019-02-30 10:00:00", "2023-3-7 9:05:00"),
+    *("2021-03-14", "", "2021-03-14T02:30:00"),
+]
+AWARDS = [*[""] * 20, "2019,20,20,2021", "2018,2020,2021", " 2022,2022,", "x"]
+TEXTS = ["The soup was good.", "The staff was not good!", "", "a\nb", "寿司"]
 MISFITS = [None, "yes", "", True, 7, 4.0, 2.5, 2**31, -(2**31), [1, 2], {"a": 1}, {"a": None}]
 
 
@@ -85,7 +93,7 @@ class _Dice(random.Random):
             "name": self.choice(NAMES),
             "member_since": self.time_text(),
             "friends": self.choice([", ", ", ", ", ", ",", ",  "]).join(friends),
-            "elite": self.choice([*[""] * 20, "2019,20,20,2021", "2018,2020,2021", " 2022,2022,", "x"]),
+            "elite": self.choice(AWARDS),
             "average_stars": self.choice([1.0, 4.25]),
             **{name: self.choice([0, 1, 5, -1, 2**31 - 1]) for name in counters},
         }
@@ -94,7 +102,7 @@ class _Dice(random.Random):
         return {
             "user_id": self.hot([*USER_IDS, "stranger"]),
             "business_id": self.hot([*BUSINESS_IDS, "unlisted"]),
-            "text": self.choice(["The soup was good.", "The staff was not good!", "", "a\nb", "寿司"]),
+            "text": self.choice(TEXTS),
             "date": self.time() + timedelta(microseconds=self.choice([0] * 9 + [1])),
             "compliment_count": self.choice([0, 2]),
         }
@@ -111,7 +119,8 @@ class _Dice(random.Random):
 
     def checkin(self) -> dict:
         separators = [", ", ", ", ",", ",\t\v ", ",\u00a0", " ,"]
-        times = "".join(self.choice(separators) + self.time_text() for _ in range(self.randint(0, 8)))
+        more = self.randint(0, 8)
+        times = "".join(self.choice(separators) + self.time_text() for _ in range(more))
         return {
             "business_id": self.hot([*BUSINESS_IDS, "unlisted"]),
             "date": self.choice(["", "", " "]) + self.time_text() + times,

@@ -53,6 +53,7 @@ def test_later_jobs_get_categories_and_tags_as_lists(spark):
 
 
 def test_the_reports_shortcut_finds_the_enriched_businesses(spark, data_dir):
-    businesses, columns = read_table(spark, data_dir, "businesses"), ["business_id", "total_business_hours"]
+    businesses = read_table(spark, data_dir, "businesses")
+    columns = ["business_id", "total_business_hours"]
     enriched = enrich(businesses).select(columns).distinct().collect()
     assert_rows(complete_businesses(businesses).select(columns), enriched)

@@ -84,7 +84,8 @@ def test_a_misfit_spoils_only_its_own_field(spark, data_dir, job, dataset):
 
 def test_inferred_loading(spark, sample_dir):
     def value(record, name):
-        return float(record[name]) if name == "stars" and record.get(name) is not None else record.get(name)
+        found = record.get(name)
+        return float(found) if name == "stars" and found is not None else found
 
     expected = [
         [dataset, *(value(record, name) for name in loading.ACTIVITY_COLUMNS)]

@@ -119,7 +119,9 @@ def test_strict_time_ignores_the_sessions_zone(check):
     check(times.strict_time, cases)
 
 
-_LIST_PART = st.sampled_from([",", ", ", " ", "\n", "x", "2021-01-01 10:00:00", "2021-02-30 10:00:00"])
+_LIST_PART = st.sampled_from(
+    [",", ", ", " ", "\n", "x", "2021-01-01 10:00:00", "2021-02-30 10:00:00"]
+)
 
 
 @few_examples
@@ -142,7 +144,8 @@ def test_only_exactly_one_standard_object_has_fields(spark):
     lines += ['{"a":1}]', '{"a":1},0] x', '[{"a":1}]', "{'a':1}", '{"a":NaN}', '{"a":', "7", ""]
     values = spark.range(1).select(F.explode(F.lit(lines)).alias("line"))
     parsed = values.withColumn("fields", json_values.object_fields(F.col("line")))
-    assert [line for line, in parsed.where("fields IS NOT NULL").select("line").collect()] == lines[:3]
+    objects = parsed.where("fields IS NOT NULL").select("line").collect()
+    assert [row["line"] for row in objects] == lines[:3]
 
 
 def test_a_negation_stays_with_its_word(check):

@@ -65,7 +65,7 @@ def test_a_delivered_business_replaces_all_its_rows_as_a_whole(spark, tmp_path):
 
 def test_a_merge_writes_only_the_reviews_that_win(spark, tmp_path):
     current = CurrentReviews(spark, str(tmp_path))
-    exported = [review(name, "u", "b", date=at("2023-06-01")) for name in ("edited", "kept", "idle")]
+    exported = [review(it, "u", "b", date=at("2023-06-01")) for it in ("edited", "kept", "idle")]
     current.load(table(spark, "reviews", *exported))
     lines = table(
         spark,

@@ -187,10 +187,11 @@ def test_directory_is_standard_csv_and_a_rerun_replaces_it(spark, awkward_dir, t
 
 def test_every_checkin_piece_becomes_an_event_or_is_quarantined(spark, tmp_path):
     earlier = table(spark, "checkins", {"business_id": "old", "date": "1999-01-01 00:00:00, x"})
+    times = "2020-01-01 10:00:00,2021-01-01 10:00:00, 2021-02-30 10:00:00,"
     checkins = table(
         spark,
         "checkins",
-        {"business_id": "a", "date": "2020-01-01 10:00:00,2021-01-01 10:00:00, 2021-02-30 10:00:00,"},
+        {"business_id": "a", "date": times},
         {"date": "2020-01-01 10:00:00"},
         {"business_id": "b"},
     )

@@ -64,7 +64,10 @@ def test_heavy_keys(spark, data_dir):
 
 def test_heavy_keys_among_far_more_values_than_counters(spark):
     """Of a million filled rows, key 0 has exactly 0.2% and key 1 just under 0.1%."""
-    key = "CASE WHEN id >= 1e6 THEN NULL WHEN id % 500 = 0 THEN 0 WHEN id % 1002 = 1 THEN 1 ELSE id END"
+    key = (
+        "CASE WHEN id >= 1e6 THEN NULL WHEN id % 500 = 0 THEN 0"
+        " WHEN id % 1002 = 1 THEN 1 ELSE id END"
+    )
     rows = spark.range(0, 3_000_000, numPartitions=20).selectExpr(f"string({key}) AS key")
     ((_, value, estimate, filled),) = sketches.heavy_keys(rows, ["key"]).collect()
     assert (value, filled) == ("0", 1_000_000)

@@ -44,7 +44,9 @@ def test_csv_returns_every_mix_of_awkward_characters(spark, tmp_path, escape):
 
 
 def test_a_line_cut_off_anywhere_gives_a_row_of_nulls(spark, tmp_path):
-    line = '{"business_id":"b","stars":4.5,"attributes":{"a":"x","b":null,"c":{"d":true}},"name":""}'
+    line = (
+        '{"business_id":"b","stars":4.5,"attributes":{"a":"x","b":null,"c":{"d":true}},"name":""}'
+    )
     (tmp_path / "business.json").write_text("\n".join(line[:end] for end in range(1, len(line))))
     read = JsonExport(str(tmp_path)).read(spark, BUSINESS)
     assert_rows(read, [[None] * 14] * (len(line) - 1))
