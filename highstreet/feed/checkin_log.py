@@ -8,7 +8,7 @@ from highstreet.feed.records import text_field, usable_lines
 from highstreet.sources.schemas import CHECKIN
 from highstreet.sources.scratch import materialize, new_folder
 from highstreet.sources.stored_table import StoredTable
-from highstreet.sources.tables import read_table
+from highstreet.sources.tables import read_for_parsing
 
 _SCHEMA = "business_id string, checked_in_at timestamp_ntz, was_delivered boolean"
 _EVENT = ["business_id", "checked_in_at"]
@@ -58,6 +58,6 @@ def merge_checkins(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Add the delivered check-in lists to the stored check-ins without counting any twice."""
     log = CheckinLog(spark, output_dir or new_folder(spark, "store"))
     if not log.table.exists():
-        log.load(read_table(spark, data_dir, "checkins"))
-    log.merge(read_table(spark, data_dir, "feed_lines"))
+        log.load(read_for_parsing(spark, data_dir, "checkins"))
+    log.merge(read_for_parsing(spark, data_dir, "feed_lines"))
     return log.summary()

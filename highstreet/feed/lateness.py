@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from highstreet.feed.records import text_field, with_fields
 from highstreet.functions.times import strict_time
 from highstreet.sources.schemas import DATASETS
-from highstreet.sources.tables import read_table
+from highstreet.sources.tables import read_for_parsing
 
 LATE_AFTER_HOURS = 48
 
@@ -31,4 +31,4 @@ def measure_lateness(feed_lines: DataFrame, late_after_hours: int = LATE_AFTER_H
 
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure for each delivery how late its reviews and tips arrived."""
-    return measure_lateness(read_table(spark, data_dir, "feed_lines"))
+    return measure_lateness(read_for_parsing(spark, data_dir, "feed_lines"))

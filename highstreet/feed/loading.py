@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from highstreet.functions.json_values import is_blank
 from highstreet.session import run_side_by_side
-from highstreet.sources.json_lines import JsonExport, infer_json_schema, read_json_lines
+from highstreet.sources.json_lines import JsonExport, infer_json_schemas, read_json_lines
 from highstreet.sources.schemas import BUSINESS, CHECKIN, REVIEW, TIP, USER, Dataset
 from highstreet.sources.scratch import new_folder
 from highstreet.sources.tables import read_table
@@ -40,9 +40,11 @@ def load_declared(feed_lines: DataFrame, dataset: Dataset, export: JsonExport) -
     return export.read(feed_lines.sparkSession, dataset)
 
 
-def read_inferred(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
+def read_as(
+    spark: SparkSession, path: str, inferred: T.StructType, columns: dict[str, str]
+) -> DataFrame:
     """Read JSON lines with the schema found in them, as ``columns``; absent fields are null."""
-    found = T.StructType([each for each in infer_json_schema(spark, path) if each.name in columns])
+    found = T.StructType([field for field in inferred if field.name in columns])
 
     def value(name: str) -> Column:
         if name not in found.names:
@@ -56,14 +58,14 @@ def read_inferred(spark: SparkSession, path: str, columns: dict[str, str]) -> Da
 
 def load_activity(feed_lines: DataFrame, export: JsonExport) -> DataFrame:
     """Unpack reviews, check-ins and tips, infer the schema of each, and stack them."""
-    spark = feed_lines.sparkSession
-
-    def load(dataset: Dataset) -> DataFrame:
-        unpack_lines(feed_lines, dataset, export)
-        rows = read_inferred(spark, export.path(dataset), ACTIVITY_COLUMNS)
-        return rows.select(F.lit(dataset.name).alias("dataset"), "*")
-
-    return reduce(DataFrame.unionByName, run_side_by_side(spark, load, [REVIEW, CHECKIN, TIP]))
+    spark, datasets = feed_lines.sparkSession, [REVIEW, CHECKIN, TIP]
+    run_side_by_side(spark, lambda dataset: unpack_lines(feed_lines, dataset, export), datasets)
+    schemas = infer_json_schemas(spark, [export.path(dataset) for dataset in datasets])
+    loaded = []
+    for dataset, schema in zip(datasets, schemas):
+        rows = read_as(spark, export.path(dataset), schema, ACTIVITY_COLUMNS)
+        loaded.append(rows.select(F.lit(dataset.name).alias("dataset"), "*"))
+    return reduce(DataFrame.unionByName, loaded)
 
 
 def _map_as_text(entries: str) -> Column:

@@ -11,7 +11,7 @@ from highstreet.operators.joins import where_filled
 from highstreet.sources.schemas import REVIEW
 from highstreet.sources.scratch import materialize, new_folder
 from highstreet.sources.stored_table import StoredTable
-from highstreet.sources.tables import read_table
+from highstreet.sources.tables import read_for_parsing, read_table
 
 _SCORES = (
     "business_id string, reviews bigint, stars double, useful bigint, funny bigint, cool bigint,"
@@ -98,5 +98,5 @@ def incremental_review_scores(
     """Bring the stored review scores of businesses up to date with the deliveries."""
     scores = RunningScores(spark, output_dir or new_folder(spark, "store"))
     scores.load(read_table(spark, data_dir, "reviews"))
-    scores.merge(read_table(spark, data_dir, "feed_lines"))
+    scores.merge(read_for_parsing(spark, data_dir, "feed_lines"))
     return scores.read()

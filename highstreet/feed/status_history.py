@@ -7,7 +7,7 @@ from highstreet.feed.records import typed_records, usable_lines
 from highstreet.sources.schemas import BUSINESS
 from highstreet.sources.scratch import new_folder
 from highstreet.sources.stored_table import StoredTable
-from highstreet.sources.tables import read_table
+from highstreet.sources.tables import read_for_parsing
 
 _SIGHTINGS = (
     "business_id string, delivered_at timestamp_ntz, line_id bigint, is_open int, stars float"
@@ -70,5 +70,5 @@ def business_status_history(
 ) -> DataFrame:
     """Keep and show every version of each business's open flag and rating across deliveries."""
     history = StatusHistory(spark, output_dir or new_folder(spark, "store"))
-    history.merge(read_table(spark, data_dir, "feed_lines"))
+    history.merge(read_for_parsing(spark, data_dir, "feed_lines"))
     return history.versions.read()

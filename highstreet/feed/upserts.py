@@ -13,7 +13,7 @@ from highstreet.operators.ranking import top_k_per_group
 from highstreet.sources.schemas import BUSINESS, FEED_LINES, REVIEW, Dataset
 from highstreet.sources.scratch import materialize, new_folder
 from highstreet.sources.stored_table import StoredTable
-from highstreet.sources.tables import read_tables
+from highstreet.sources.tables import read_for_parsing, read_table
 
 
 class CurrentRecords:
@@ -50,11 +50,12 @@ class CurrentRecords:
         versions = challengers.unionByName(stored.withColumn("is_stored", F.lit(True)))
         self.table.commit(self._newest(versions, "is_stored").where("NOT is_stored"))
 
-    def refresh(self, exported: DataFrame, feed_lines: DataFrame) -> DataFrame:
-        """Load the export unless the table exists, merge the lines, and read the result."""
+    def refresh(self, data_dir: str) -> DataFrame:
+        """Load a data folder's export unless the table exists, merge its lines, and read it."""
+        spark = self.table.spark
         if not self.table.exists():
-            self.load(exported)
-        self.merge(feed_lines)
+            self.load(read_table(spark, data_dir, self.dataset.table))
+        self.merge(read_for_parsing(spark, data_dir, "feed_lines"))
         return self.table.read()
 
     def _to_keep(self, exported: DataFrame) -> DataFrame:
@@ -89,13 +90,11 @@ def upsert_businesses(
 ) -> DataFrame:
     """Merge delivered businesses into the stored table and show where each row came from."""
     current = CurrentBusinesses(spark, f"{output_dir or new_folder(spark, 'store')}/businesses")
-    merged = current.refresh(*read_tables(spark, data_dir, "businesses", "feed_lines"))
     shown = "business_id name city state postal_code stars review_count is_open source_line_id"
-    return merged.select(*shown.split())
+    return current.refresh(data_dir).select(*shown.split())
 
 
 def upsert_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge new and edited reviews into one current version each, ignoring stale edits."""
     current = CurrentReviews(spark, f"{output_dir or new_folder(spark, 'store')}/reviews")
-    merged = current.refresh(*read_tables(spark, data_dir, "reviews", "feed_lines"))
-    return merged.drop("delivered_at")
+    return current.refresh(data_dir).drop("delivered_at")

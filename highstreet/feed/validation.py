@@ -10,7 +10,7 @@ from highstreet.functions import json_values as kinds
 from highstreet.functions.json_values import is_blank, json_kind, member_values
 from highstreet.sources.schemas import BUSINESS, DATASETS
 from highstreet.sources.scratch import new_folder
-from highstreet.sources.tables import read_table
+from highstreet.sources.tables import read_for_parsing
 
 OPTIONAL_BUSINESS_FIELDS = ("state",)
 QUARANTINE = "quarantine"
@@ -108,7 +108,7 @@ def _lacks_business_field() -> Column:
 
 def infer_feed_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the fields that each delivered dataset really has, and which of them are new."""
-    return describe_fields(read_table(spark, data_dir, "feed_lines"))
+    return describe_fields(read_for_parsing(spark, data_dir, "feed_lines"))
 
 
 def validate_feed_lines(
@@ -116,5 +116,5 @@ def validate_feed_lines(
 ) -> DataFrame:
     """Give every delivered line a verdict, filing good lines by dataset and bad ones apart."""
     root = f"{output_dir or new_folder(spark, 'validated-feed')}/lines"
-    filed = sort_lines(read_table(spark, data_dir, "feed_lines"), root)
+    filed = sort_lines(read_for_parsing(spark, data_dir, "feed_lines"), root)
     return filed.select("line_id", "dataset", "status")

@@ -14,7 +14,7 @@ from highstreet.functions.times import (
 )
 from highstreet.operators.joins import skew_join, where_filled
 from highstreet.operators.timelines import sliding_counts, with_latest_event
-from highstreet.sources.tables import read_table, read_tables
+from highstreet.sources.tables import read_for_parsing, read_table
 
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 DAYS_AROUND_REVIEW = 30
@@ -116,14 +116,16 @@ def visits_around_reviews(
 
 def checkin_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each business's weekly profile of busy times and mark its peak hour."""
-    return busy_times(read_table(spark, data_dir, "checkins"))
+    return busy_times(read_for_parsing(spark, data_dir, "checkins"))
 
 
 def checkins_outside_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stale opening hours by counting the check-ins that fall outside them."""
-    return count_outside_hours(*read_tables(spark, data_dir, "businesses", "checkins"))
+    businesses = read_for_parsing(spark, data_dir, "businesses")
+    return count_outside_hours(businesses, read_for_parsing(spark, data_dir, "checkins"))
 
 
 def checkins_around_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relate each review to the last check-in before it and to the visits 30 days either side."""
-    return visits_around_reviews(*read_tables(spark, data_dir, "reviews", "checkins"))
+    reviews = read_table(spark, data_dir, "reviews")
+    return visits_around_reviews(reviews, read_for_parsing(spark, data_dir, "checkins"))

@@ -15,7 +15,7 @@ from highstreet.models import training
 from highstreet.operators.joins import where_filled
 from highstreet.session import run_side_by_side
 from highstreet.sources.scratch import materialize, new_folder
-from highstreet.sources.tables import read_tables
+from highstreet.sources.tables import read_for_parsing, read_tables
 
 FOLDS = 3
 
@@ -111,7 +111,8 @@ def closed_business_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Estimate for each business, without using its own flag, how likely it is to have closed."""
-    tables = read_tables(spark, data_dir, "businesses", "reviews", "checkins", "tips")
-    profiles = business_profiles(*tables)
+    businesses, reviews, tips = read_tables(spark, data_dir, "businesses", "reviews", "tips")
+    checkins = read_for_parsing(spark, data_dir, "checkins")
+    profiles = business_profiles(businesses, reviews, checkins, tips)
     model = ClosureModel.train(profiles, f"{output_dir or new_folder(spark, 'models')}/closures")
     return model.score(profiles).select("business_id", "label", "closed_probability")

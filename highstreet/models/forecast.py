@@ -16,7 +16,7 @@ from highstreet.features.checkins import checkin_events
 from highstreet.functions.numbers import constant_array
 from highstreet.functions.times import month_number
 from highstreet.sources.scratch import materialize
-from highstreet.sources.tables import read_table
+from highstreet.sources.tables import read_for_parsing
 
 FORECAST_STARTS = date(2023, 7, 1)
 HORIZON_MONTHS = 6
@@ -72,4 +72,4 @@ def seasonal_factors(totals_by_age: dict[int, int]) -> list[float]:
 
 def checkin_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each business's check-ins for July to December 2023, beside the real counts."""
-    return forecast_checkins(read_table(spark, data_dir, "checkins"))
+    return forecast_checkins(read_for_parsing(spark, data_dir, "checkins"))

@@ -12,7 +12,7 @@ from highstreet.functions.text import terms
 from highstreet.models import training
 from highstreet.operators.joins import where_filled
 from highstreet.sources.scratch import new_folder
-from highstreet.sources.tables import read_tables, use_all_cores
+from highstreet.sources.tables import read_for_parsing, read_table
 
 _TERM_BUCKETS = 2**15
 # One more bucket, in which every text counts once.
@@ -106,5 +106,5 @@ def review_sentiment_model(
 ) -> DataFrame:
     """Learn sentiment from reviews before 2023, and score later reviews and the starless tips."""
     path = f"{output_dir or new_folder(spark, 'models')}/sentiment"
-    reviews, tips = read_tables(spark, data_dir, "reviews", "tips")
-    return score_sentiment(use_all_cores(reviews), tips, path)
+    reviews = read_for_parsing(spark, data_dir, "reviews")
+    return score_sentiment(reviews, read_table(spark, data_dir, "tips"), path)

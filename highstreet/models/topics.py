@@ -20,7 +20,7 @@ from highstreet.functions.text import sentences, terms, without_negation, words_
 from highstreet.models.sentiment import SentimentModel, labelled_reviews
 from highstreet.operators.joins import where_filled
 from highstreet.sources.scratch import materialize, new_folder
-from highstreet.sources.tables import read_tables, use_all_cores
+from highstreet.sources.tables import read_for_parsing, read_table
 
 VOCABULARY_SIZE = 5_000
 MIN_SIMILARITY = 0.4
@@ -144,8 +144,8 @@ def judge_themes(words: DataFrame, themes: DataFrame) -> DataFrame:
 
 def review_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Discover and write the themes of the texts; show what each business is known for."""
-    reviews, tips = read_tables(spark, data_dir, "reviews", "tips")
-    reviews = use_all_cores(reviews)
+    reviews = read_for_parsing(spark, data_dir, "reviews")
+    tips = read_table(spark, data_dir, "tips")
     texts = reviews.select("business_id", "text").union(tips.select("business_id", "text"))
     root = f"{output_dir or new_folder(spark, 'models')}/topics"
     sentiment = SentimentModel.train(labelled_reviews(reviews), f"{root}/sentiment")

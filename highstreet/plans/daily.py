@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from highstreet.features.reviews import MEASURES
 from highstreet.plans.reports import REPORTS, Report
 from highstreet.quality.keys import profile_key
+from highstreet.session import run_side_by_side
 from highstreet.sources.json_lines import JsonExport
 from highstreet.sources.schemas import BUSINESS, CHECKIN, REVIEW, USER
 from highstreet.sources.scratch import materialize
@@ -30,8 +31,7 @@ def run_daily_job(
     Both roots may be local paths or any URI that Spark can reach.
     """
     inputs = stage_inputs(spark, export)
-    for report in REPORTS:
-        write_report(report, inputs, output_root)
+    run_side_by_side(spark, lambda report: write_report(report, inputs, output_root), REPORTS)
 
 
 def stage_inputs(spark: SparkSession, export: JsonExport | str) -> dict[str, DataFrame]:
@@ -44,13 +44,12 @@ def stage_inputs(spark: SparkSession, export: JsonExport | str) -> dict[str, Dat
     if not isinstance(export, JsonExport):
         export = JsonExport(export)
     businesses = export.read(spark, BUSINESS)
-    inputs = {
-        BUSINESS.table: materialize(businesses.select(*_REPORTED_BUSINESS_COLUMNS.split())),
-        REVIEW.table: materialize(export.read(spark, REVIEW).select(*REVIEW.ids, *MEASURES)),
-        USER.table: export.read(spark, USER),
-        CHECKIN.table: export.read(spark, CHECKIN),
-    }
-    inputs[BUSINESS.table].createOrReplaceTempView(_BUSINESS_VIEW)
+    reused = [
+        businesses.select(*_REPORTED_BUSINESS_COLUMNS.split()),
+        export.read(spark, REVIEW).select(*REVIEW.ids, *MEASURES),
+    ]
+    staged_businesses, staged_reviews = run_side_by_side(spark, materialize, reused)
+    staged_businesses.createOrReplaceTempView(_BUSINESS_VIEW)
     rows, distinct_ids = profile_key(spark, _BUSINESS_VIEW, "business_id").first()
     logger.info(
         "businesses: %d rows, %d distinct ids\n%s",
@@ -58,7 +57,12 @@ def stage_inputs(spark: SparkSession, export: JsonExport | str) -> dict[str, Dat
         distinct_ids,
         businesses.schema.treeString(),
     )
-    return inputs
+    return {
+        BUSINESS.table: staged_businesses,
+        REVIEW.table: staged_reviews,
+        USER.table: export.read(spark, USER),
+        CHECKIN.table: export.read(spark, CHECKIN),
+    }
 
 
 def write_report(report: Report, inputs: dict[str, DataFrame], root: str) -> None:

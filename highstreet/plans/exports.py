@@ -11,7 +11,7 @@ from highstreet.functions.times import month_start, strict_time
 from highstreet.sources.csv_files import DOUBLED_QUOTE, read_csv, write_csv
 from highstreet.sources.schemas import BUSINESSES
 from highstreet.sources.scratch import new_folder
-from highstreet.sources.tables import read_table
+from highstreet.sources.tables import read_for_parsing, read_table
 
 _DIRECTORY_COLUMNS = "business_id name address city state postal_code stars review_count is_open"
 DIRECTORY_SCHEMA = T.StructType([BUSINESSES[name] for name in _DIRECTORY_COLUMNS.split()])
@@ -70,7 +70,7 @@ def checkin_event_table(
 ) -> DataFrame:
     """Unpack the check-in lists into an event table and summarize it by business and month."""
     root = output_dir or new_folder(spark, "checkin-events")
-    write_checkin_events(read_table(spark, data_dir, "checkins"), root)
+    write_checkin_events(read_for_parsing(spark, data_dir, "checkins"), root)
     return (
         read_checkin_events(spark, root)
         .groupBy("business_id", month_start(F.col("checked_in_at")).alias("month_start"))

@@ -33,7 +33,10 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a ``with`` block and put the earlier values back afterwards."""
+    """Apply SQL settings inside a ``with`` block and put the earlier values back afterwards.
+
+    Settings belong to the whole session, so this must not be used from several threads at once.
+    """
     earlier = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():

@@ -4,12 +4,13 @@ Reading never stops at bad input: a blank line gives no row, an unreadable line
 nulls, and a value of the wrong type makes only its own field null.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from highstreet.session import session_settings
+from highstreet.session import run_side_by_side, session_settings
 from highstreet.sources.schemas import Dataset
 
 _FAULTY_LINE = "_faulty_line"
@@ -37,11 +38,15 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return rows.selectExpr(*(f"if({is_whole}, `{it}`, NULL) AS `{it}`" for it in schema.names))
 
 
-def infer_json_schema(spark: SparkSession, path: str) -> T.StructType:
-    """Find the schema of JSON lines from all of them, at the cost of one pass over the files."""
-    with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
+def infer_json_schemas(spark: SparkSession, paths: Sequence[str]) -> list[T.StructType]:
+    """Find the schema of each path from all its lines, at the cost of one pass over the files."""
+
+    def infer(path: str) -> T.StructType:
         found = spark.read.options(**JSON_OPTIONS).json(path).schema
-    return T.StructType([field for field in found if field.name != _FAULTY_LINE])
+        return T.StructType([field for field in found if field.name != _FAULTY_LINE])
+
+    with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
+        return run_side_by_side(spark, infer, paths)
 
 
 def write_json_lines(frame: DataFrame, path: str) -> None:

@@ -21,12 +21,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def use_all_cores(table: DataFrame) -> DataFrame:
-    """Before costly work on each row, deal out a table that has fewer splits than there are cores.
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose rows will take far longer to parse than to move.
 
-    A large table has enough splits, and is left as it is.
+    If it has fewer splits than there are cores, it is dealt out over all of them. A large table
+    has enough splits and is not shuffled.
     """
-    cores = table.sparkSession.sparkContext.defaultParallelism
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
     return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores)
 
 

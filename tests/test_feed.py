@@ -106,6 +106,7 @@ def test_inference_tells_cases_apart_and_needs_no_readable_line(spark, tmp_path)
     rows = loading.load_activity(lines, JsonExport(str(tmp_path)))
     expected = [("review", "lower", 4.0, None), ("tip", None, None, None)]
     assert_rows(rows.select("dataset", "text", "stars", "date"), expected)
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
 
 
 def test_inference_survives_mixed_types(spark, awkward_dir):
