@@ -1,14 +1,66 @@
 """Attribute tags and the clean business table."""
 
+import ast
+from collections import defaultdict
+
+from highstreet.catalog import defining_sql
 from highstreet.features.attributes import attribute_tags, attribute_true_keys
 from highstreet.features.enrichment import complete_businesses, enrich, enrich_businesses
+from highstreet.features.opening_hours import weekly_business_hours
 from highstreet.sources.tables import read_table
-from tests.support.building import listing, table, write_tables
-from tests.support.comparing import assert_rows
+from tests.support.building import listing, load_rows, table, write_tables
+from tests.support.comparing import assert_rows, open_tables
 
 PARKING = "{'Lot': True, 'street': False, 'garage': 1}"
 
 
+def true_keys_by_hand(value):
+    if not value or value[0] + value[-1] != "{}":
+        return None
+    try:
+        entries = ast.literal_eval(value)
+    except (SyntaxError, ValueError):
+        return None
+    if not isinstance(entries, dict) or set(map(type, entries)) - {str}:
+        return None
+    return ",".join(key for key in entries if entries[key] == 1)
+
+
+def is_present_by_hand(value):
+    for opening in ("u'", "'"):
+        if value and value.startswith(opening) and value[len(opening) :].endswith("'"):
+            value = value[len(opening) : -1]
+    return value not in (None, "False")
+
+
+def test_keys_tags_and_clean_rows_agree_with_working_them_out_by_hand(spark, data_dir):
+    rows = load_rows(data_dir, "businesses")
+    rows = [row for row in rows if None not in (row["business_id"], row["categories"])]
+    entries = [
+        (row["business_id"], key, value, true_keys_by_hand(value))
+        for row in rows
+        for key, value in (row["attributes"] or {}).items()
+    ]
+    assert_rows(attribute_true_keys(spark, data_dir), entries)
+
+    tags = defaultdict(list)
+    for business, key, value, keys in entries:
+        if is_present_by_hand(value):
+            tags[business].append((f"{key}:{keys}" if keys else key).lower())
+    joined = {business: "|".join(sorted(found)) for business, found in tags.items()}
+    assert_rows(attribute_tags(spark, data_dir), [(it, len(tags[it]), joined[it]) for it in tags])
+
+    weekly = open_tables(data_dir).sql(defining_sql(weekly_business_hours)).fetchall()
+    hours = {business: total for business, _, _, total, _ in weekly}
+    clean = []
+    for business, *plain, _, categories, _ in map(dict.values, rows):
+        if business in joined and business in hours:
+            pieces = categories.lower().split(", ")
+            derived = "|".join(pieces), len(pieces), joined[business], hours[business]
+            clean.append((business, *plain, *derived))
+    assert_rows(enrich_businesses(spark, data_dir), clean)
+
+
 def test_every_entry_of_a_categorized_row_is_decoded(spark, tmp_path):
     row = listing("a", attributes={"Parking": PARKING, "WiFi": None})
     rows = [row, row, listing("b", categories=None), listing(None), listing("c", attributes={})]
