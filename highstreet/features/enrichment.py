@@ -51,6 +51,10 @@ def enrich(businesses: DataFrame) -> DataFrame:
 
     Tags and hours are taken over all rows of an id, and every row of the id carries them.
     """
+    return _with_tags_and_hours(businesses, tag_lists(businesses))
+
+
+def _with_tags_and_hours(businesses: DataFrame, tags: DataFrame) -> DataFrame:
     hours = weekly_hours(businesses).select("business_id", "total_business_hours")
     listings = (
         categorized(businesses)
@@ -58,11 +62,15 @@ def enrich(businesses: DataFrame) -> DataFrame:
         .withColumn("categories", category_list("categories"))
         .withColumn("category_count", F.size("categories"))
     )
-    return skew_join(listings, tag_lists(businesses).join(hours, "business_id"), "business_id")
+    return skew_join(listings, tags.join(hours, "business_id"), "business_id")
+
+
+def _list_as_text(frame: DataFrame, name: str) -> DataFrame:
+    return frame.withColumn(name, F.array_join(name, "|"))
 
 
 def enrich_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the clean business table, with its two lists joined by ``|``."""
-    return enrich(read_table(spark, data_dir, "businesses")).withColumns(
-        {name: F.array_join(name, "|") for name in ("categories", "overall_attributes")}
-    )
+    businesses = read_table(spark, data_dir, "businesses")
+    tags = _list_as_text(tag_lists(businesses), "overall_attributes")
+    return _list_as_text(_with_tags_and_hours(businesses, tags), "categories")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from highstreet.features.reviews import HIGHEST_RATING, LOWEST_RATING, is_rated
 from highstreet.models.training import HOLDOUT_STARTS, dated_before
 from highstreet.operators.joins import skew_join, where_filled
-from highstreet.sources.scratch import new_folder
+from highstreet.sources.scratch import WorkingTable, new_folder
 from highstreet.sources.tables import read_table
 
 ALTERNATIONS = 2
@@ -31,18 +31,24 @@ class RatingModel:
 
     def train(self, ratings: DataFrame, alternations: int = ALTERNATIONS) -> None:
         """Fit the offsets by ridge regression, each kind in turn, and save them."""
-        middle = (LOWEST_RATING + HIGHEST_RATING) / 2
-        overall = ratings.agg(F.coalesce(F.avg("stars"), F.lit(middle)).alias("stars"))
-        overall.write.parquet(f"{self.path}/mean", mode="overwrite")
-        residuals = ratings.withColumn("residual", F.col("stars") - self._mean())
+        pairs = WorkingTable(
+            ratings.groupBy("user_id", "business_id").agg(
+                F.count("*").alias("ratings"), F.sum("stars").alias("stars")
+            ),
+            mean=F.sum("stars") / F.sum("ratings"),
+        )
+        mean = pairs.figures["mean"] or (LOWEST_RATING + HIGHEST_RATING) / 2
+        self._save(self.spark.sql("SELECT :mean AS stars", args={"mean": mean}), "mean")
+        residuals = pairs.rows.withColumn("residual", F.col("stars") - mean * F.col("ratings"))
 
         business_offsets = _offsets(residuals, "business_id")
         for _ in range(alternations - 1):
             user_offsets = _offsets(_without(residuals, business_offsets, "business_id"), "user_id")
             business_offsets = _offsets(_without(residuals, user_offsets, "user_id"), "business_id")
-        business_offsets.write.parquet(f"{self.path}/by_business_id", mode="overwrite")
+        self._save(business_offsets, "by_business_id")
         unexplained = _without(residuals, self._saved_offsets("business_id"), "business_id")
-        _offsets(unexplained, "user_id").write.parquet(f"{self.path}/by_user_id", mode="overwrite")
+        self._save(_offsets(unexplained, "user_id"), "by_user_id")
+        pairs.discard()
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``is_cold``, for a user or business never seen, and ``predicted_stars``."""
@@ -56,6 +62,9 @@ class RatingModel:
             *pairs.columns, is_cold.alias("is_cold"), on_scale.alias("predicted_stars")
         )
 
+    def _save(self, table: DataFrame, name: str) -> None:
+        table.write.parquet(f"{self.path}/{name}", mode="overwrite")
+
     def _mean(self) -> float:
         return self.spark.read.schema("stars double").parquet(f"{self.path}/mean").first()["stars"]
 
@@ -65,13 +74,13 @@ class RatingModel:
 
 
 def _offsets(residuals: DataFrame, key: str) -> DataFrame:
-    shift = F.sum("residual") / (F.count("*") + _PRIOR_RATINGS[key])
+    shift = F.sum("residual") / (F.sum("ratings") + _PRIOR_RATINGS[key])
     return residuals.groupBy(key).agg(shift.alias("shift"))
 
 
 def _without(residuals: DataFrame, offsets: DataFrame, key: str) -> DataFrame:
     joined = skew_join(residuals, offsets, key)
-    return joined.withColumn("residual", F.col("residual") - F.col("shift")).drop("shift")
+    return joined.withColumn("residual", F.expr("residual - ratings * shift")).drop("shift")
 
 
 def predict_later_ratings(

@@ -88,7 +88,7 @@ class FriendGraph:
         return skew_join(frame, names, node_column, "left")
 
     def _listed(self) -> DataFrame:
-        numbered = skew_join(self._lists, self.nodes.toDF("user_id", "src"), "user_id")
+        numbered = skew_join(self._lists.distinct(), self.nodes.toDF("user_id", "src"), "user_id")
         known = skew_join(listings(numbered), self.nodes.toDF("friend_id", "dst"), "friend_id")
         return known.select("src", "dst")
 

@@ -34,6 +34,9 @@ def skew_join(
     case of a lookup that was just aggregated by the key. Joining on the key's hash as well as the
     key changes no result and makes both hold. A lookup that Spark finds to be small is still
     broadcast. The keys must have the same types on both sides.
+
+    Partitions are split by their compressed size, which understates exact copies of a row. Where
+    the result allows it, combine such copies before the join.
     """
     keys = [on] if isinstance(on, str) else list(on)
     key_hash = F.hash(*keys)

@@ -16,13 +16,17 @@ _ROW_BITS = 33
 _ENTRIES_PER_PAGE = 16
 
 
-def top_k(frame: DataFrame, score: Column, k: int) -> DataFrame:
-    """The ``k`` rows with the highest score, in that order, null scores last.
+def best_first(frame: DataFrame, score: Column) -> list[Column]:
+    """An order by falling score, null scores last.
 
-    Ties go by the columns from left to right, so the rows at the cut never vary between runs.
+    Ties go by the columns from left to right, so the rows at a cut never vary between runs.
     """
-    ties = [F.asc_nulls_last(name) for name in frame.columns]
-    return frame.orderBy(score.desc_nulls_last(), *ties).limit(k)
+    return [score.desc_nulls_last(), *map(F.asc_nulls_last, frame.columns)]
+
+
+def top_k(frame: DataFrame, score: Column, k: int) -> DataFrame:
+    """The first ``k`` rows in the order of :func:`best_first`."""
+    return frame.orderBy(*best_first(frame, score)).limit(k)
 
 
 def numbered_top_k(frame: DataFrame, score: Column, k: int) -> DataFrame:

@@ -14,8 +14,7 @@ from highstreet.features.enrichment import complete_businesses
 from highstreet.features.listings import categorized, is_open
 from highstreet.features.reviews import ranking_score, score_authors, score_businesses
 from highstreet.features.users import profile_users
-from highstreet.operators.joins import skew_join
-from highstreet.operators.ranking import top_k
+from highstreet.operators.ranking import best_first, top_k, top_k_per_group
 from highstreet.sources.csv_files import read_csv, write_csv
 from highstreet.sources.scratch import checkpoint, new_folder
 from highstreet.sources.tables import read_tables
@@ -26,11 +25,16 @@ MIN_WEEKLY_HOURS = 40
 
 
 def best_connected_users(users: DataFrame, reviews: DataFrame, k: int = TOP_USERS) -> DataFrame:
-    """The ``k`` account rows with the most friends, among users who have written a review."""
+    """The ``k`` account rows with the most friends, among users who have written a review.
+
+    No id can fill more than ``k`` places, so only its best ``k`` rows go into the join.
+    """
+    profiles, friends = profile_users(users), F.col("friends_number")
+    contenders = top_k_per_group(profiles, ["user_id"], best_first(profiles, friends), k)
     scores = score_authors(reviews).select(
         "user_id", "total_review_counts", "total_rate_value_received"
     )
-    return top_k(skew_join(profile_users(users), scores, "user_id"), F.col("friends_number"), k)
+    return top_k(contenders.drop("position").join(scores, "user_id"), friends, k)
 
 
 def most_visited_businesses(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from highstreet.operators.joins import group_sizes, skew_join
+from highstreet.operators.joins import where_filled
 from highstreet.sources.tables import read_table
 
 TABLE_KEYS = {"businesses": "business_id", "site_users": "user_id", "reviews": "review_id"}
@@ -15,29 +15,28 @@ TABLE_KEYS = {"businesses": "business_id", "site_users": "user_id", "reviews": "
 def find_conflicts(rows: DataFrame, key: str) -> DataFrame:
     """Per repeated id: its rows, the different ones among them, and the columns that differ.
 
-    Null counts as a value. Only the ids are counted at first, so whole rows are shuffled for the
-    few repeated ids alone.
+    Null counts as a value. Values are compared by their 64-bit hashes, so no text is shuffled, and
+    the copies of a row are counted in the task that reads them.
     """
     fields = [field for field in rows.schema if field.name != key]
-    repeated = group_sizes(rows, key).where("group_size > 1")
-    versions = skew_join(rows, repeated, key).select(key, "group_size", *map(_comparable, fields))
+    versions = where_filled(rows, key).groupBy(key, *map(_fingerprint, fields)).count()
     differing = (F.when(F.min(it.name) != F.max(it.name), it.name) for it in fields)
     return (
-        versions.distinct()
-        .groupBy(F.col(key).alias("entity_id"), F.col("group_size").alias("row_count"))
+        versions.groupBy(F.col(key).alias("entity_id"))
         .agg(
+            F.sum("count").alias("row_count"),
             F.count("*").alias("version_count"),
             F.concat_ws("|", *differing).alias("conflicting_columns"),
         )
+        .where("row_count > 1")
     )
 
 
-def _comparable(field: T.StructField) -> Column:
-    """A value that is never null and can be ordered; a map becomes its sorted entries."""
+def _fingerprint(field: T.StructField) -> Column:
     value = F.col(field.name)
     if isinstance(field.dataType, T.MapType):
         value = F.sort_array(F.map_entries(value))
-    return F.struct(value.alias("value")).alias(field.name)
+    return F.xxhash64(F.isnull(field.name), value).alias(field.name)
 
 
 def conflicting_records(spark: SparkSession, data_dir: str) -> DataFrame:

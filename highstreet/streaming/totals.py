@@ -9,20 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from highstreet.features.checkins import summarize_checkins
-from highstreet.features.listings import business_places, categorized
-from highstreet.features.reviews import MEASURES, is_rated, ranking_score, value_received
+from highstreet.features.listings import categorized
+from highstreet.features.reviews import MEASURES, ranking_score, value_received
 from highstreet.operators.batches import collapse_copies
 from highstreet.operators.joins import where_filled
 from highstreet.operators.ranking import numbered_top_k
 from highstreet.plans.reports import TOP_BUSINESSES
-from highstreet.sources.scratch import materialize
 from highstreet.sources.stored_table import StoredTable
 from highstreet.streaming.backfill import backfill
 from highstreet.streaming.job import StreamJob, for_each_batch
 
-WINDOW_DAYS = 7
-LOW_RATING = 2
-
 
 class AuthorScores(StreamJob):
     """One current row per author: their number of reviews, their score and their latest review."""
@@ -126,48 +122,6 @@ class BusinessLeaderboard(StreamJob):
         return self.ranking.read()
 
 
-class CityWindows(StreamJob):
-    """Each city's ratings, and its low ones, in seven-day windows that start every midnight."""
-
-    name = "city_windows"
-    inputs = ("reviews",)
-    lookups = ("businesses",)
-
-    def __init__(self, spark: SparkSession, businesses: DataFrame, output_dir: str | None = None):
-        super().__init__(spark, output_dir)
-        self.businesses = businesses
-        # State and city may be null, which a key must not be. The struct of both never is.
-        columns = (
-            "place struct<state: string, city: string>, window_start date, rating_count bigint,"
-            " low_count bigint, mean_stars double"
-        )
-        key = ["place", "window_start"]
-        self.table = StoredTable(self.spark, f"{self.root}/windows", columns, key)
-
-    def writer(self, reviews: DataFrame) -> DataStreamWriter:
-        """Merge a business's equal ratings of one day first, so a hot one is small in the join."""
-        rated = where_filled(reviews.where(is_rated()), "business_id", "date").select(
-            "business_id", "stars", F.col("date").cast("date").cast("timestamp_ntz").alias("day")
-        )
-        stars, copies = F.col("stars"), F.col("copies")
-        windows = (
-            collapse_copies(rated)
-            .join(materialize(business_places(self.businesses)), "business_id")
-            .groupBy("state", "city", F.window("day", f"{WINDOW_DAYS} days", "1 day"))
-            .agg(
-                F.sum(copies).alias("rating_count"),
-                F.sum(F.when(stars <= LOW_RATING, copies).otherwise(0)).alias("low_count"),
-                (F.sum(stars * copies) / F.sum(copies)).alias("mean_stars"),
-            )
-            .withColumn("place", F.struct("state", "city"))
-            .withColumn("window_start", F.col("window.start"))
-        )
-        return for_each_batch(windows, self.table.commit)
-
-    def result(self) -> DataFrame:
-        return self.table.read().select("place.*", "*").drop("place")
-
-
 def stream_user_review_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -187,10 +141,3 @@ def stream_top_businesses_by_reviews(
 ) -> DataFrame:
     """Keep a live top 20 of businesses by reviews, stars and votes."""
     return backfill(BusinessLeaderboard.for_tables(spark, data_dir, output_dir), data_dir)
-
-
-def stream_city_review_windows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Monitor each city's review volume and low ratings over sliding seven-day windows."""
-    return backfill(CityWindows.for_tables(spark, data_dir, output_dir), data_dir)

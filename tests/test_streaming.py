@@ -8,7 +8,7 @@ import pytest
 from highstreet.catalog import defining_sql
 from highstreet.sources.files import SUCCESS_MARKER
 from highstreet.sources.tables import read_table
-from highstreet.streaming import ingest, matching, sessions, totals
+from highstreet.streaming import ingest, matching, sessions, totals, windows
 from highstreet.streaming.backfill import backfill
 from highstreet.streaming.job import watch_folder
 from tests.support.building import arrow_table, at, feed_line, listing, load_rows, review, table
@@ -18,7 +18,7 @@ JOBS = {
     totals.AuthorScores: totals.stream_user_review_scores,
     totals.CheckinTotals: totals.stream_checkin_stats,
     totals.BusinessLeaderboard: totals.stream_top_businesses_by_reviews,
-    totals.CityWindows: totals.stream_city_review_windows,
+    windows.CityWindows: windows.stream_city_review_windows,
     matching.UniqueReviews: matching.stream_unique_reviews,
     matching.TipFollowUps: matching.stream_tip_review_matches,
     sessions.WritingSessions: sessions.stream_user_sessions,
