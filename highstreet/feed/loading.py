@@ -31,7 +31,7 @@ ACTIVITY_COLUMNS = {
 def unpack_lines(feed_lines: DataFrame, dataset: Dataset, export: JsonExport) -> None:
     """Write a dataset's non-blank lines, unchanged, as its JSON-lines files in an export."""
     lines = feed_lines.where((F.col("dataset") == dataset.name) & ~is_blank(F.col("line")))
-    lines.select("line").write.mode("overwrite").text(export.path(dataset))
+    lines.select("line").write.text(export.path(dataset))
 
 
 def load_declared(feed_lines: DataFrame, dataset: Dataset, export: JsonExport) -> DataFrame:

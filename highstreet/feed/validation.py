@@ -70,8 +70,7 @@ def sort_lines(feed_lines: DataFrame, root: str) -> DataFrame:
     """
     destination = F.when(F.col("status") == "ok", F.col("dataset")).otherwise(QUARANTINE)
     judged = with_status(feed_lines).withColumn("destination", destination)
-    writer = judged.write.option("partitionOverwriteMode", "static")
-    writer.parquet(root, mode="overwrite", partitionBy="destination")
+    judged.write.parquet(root, partitionBy="destination")
     return feed_lines.sparkSession.read.schema(judged.schema).parquet(root)
 
 

@@ -138,5 +138,5 @@ def approx_reviewer_reach(
     """Store a sketch of each category's authors per year, and estimate their number from it."""
     path = f"{output_dir or new_folder(spark, 'sketches')}/authors_by_category_and_year"
     sketches = sketch_authors(*read_tables(spark, data_dir, "businesses", "reviews"))
-    sketches.write.parquet(path, mode="overwrite")
+    sketches.write.parquet(path)
     return estimate_reach(spark.read.schema(SKETCH_SCHEMA).parquet(path))

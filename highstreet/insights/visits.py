@@ -14,6 +14,7 @@ from highstreet.functions.times import (
 )
 from highstreet.operators.joins import skew_join, where_filled
 from highstreet.operators.timelines import sliding_counts, with_latest_event
+from highstreet.sources.scratch import materialize
 from highstreet.sources.tables import read_for_parsing, read_table
 
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
@@ -94,7 +95,7 @@ def visits_around_reviews(
     asked = where_filled(reviews, "review_id", "business_id", "date").select(
         "review_id", "business_id", F.col("date").alias("at")
     )
-    instants = (
+    instants = materialize(
         checkin_events(checkins)
         .withColumnRenamed("checked_in_at", "at")
         .withColumn("is_asked", F.lit(False))

@@ -91,5 +91,5 @@ def recommend_businesses(
     """Write ten open, unreviewed businesses for each user, learned from reviews before 2023."""
     path = f"{output_dir or new_folder(spark, 'models')}/recommendations"
     best = recommend(*read_tables(spark, data_dir, "reviews", "businesses"))
-    best.write.parquet(path, mode="overwrite")
+    best.write.parquet(path)
     return spark.read.schema(best.schema).parquet(path)

@@ -44,7 +44,7 @@ def segment_users(users: DataFrame, centres_path: str, segments: int = SEGMENTS)
     numbered = numbered_top_k(clusters, F.col("size"), segments).selectExpr(
         "position - 1 AS segment", "size", "centre", "cluster"
     )
-    numbered.write.parquet(centres_path, mode="overwrite")
+    numbered.write.parquet(centres_path)
 
     centres = users.sparkSession.read.schema(numbered.schema).parquet(centres_path)
     squared = " + ".join(f"pow({name} - centre.{name}, 2)" for name in COORDINATES)

@@ -42,7 +42,7 @@ class SentimentModel:
             .groupBy(bucket.alias("bucket"), "label")
             .count()
         )
-        counts.write.parquet(path, mode="overwrite")
+        counts.write.parquet(path)
         return cls.load(path)
 
     @classmethod

@@ -63,7 +63,7 @@ class RatingModel:
         )
 
     def _save(self, table: DataFrame, name: str) -> None:
-        table.write.parquet(f"{self.path}/{name}", mode="overwrite")
+        table.write.parquet(f"{self.path}/{name}")
 
     def _mean(self) -> float:
         return self.spark.read.schema("stars double").parquet(f"{self.path}/mean").first()["stars"]

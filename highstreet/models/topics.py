@@ -151,5 +151,5 @@ def review_topics(spark: SparkSession, data_dir: str, output_dir: str | None = N
     sentiment = SentimentModel.train(labelled_reviews(reviews), f"{root}/sentiment")
     words = materialize(count_words(texts, sentiment))
     themes = discover_themes(words)
-    themes.write.parquet(f"{root}/themes", mode="overwrite")
+    themes.write.parquet(f"{root}/themes")
     return judge_themes(words, themes)

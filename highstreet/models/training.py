@@ -37,7 +37,7 @@ def fit_classifier(examples: DataFrame, penalty: float, path: str) -> LogisticRe
     session, which cannot always be sent to the executors with it.
     """
     regression = LogisticRegression(regParam=penalty, tol=1e-4)
-    regression.fit(examples.select("features", "label")).write().overwrite().save(path)
+    regression.fit(examples.select("features", "label")).save(path)
     return LogisticRegressionModel.load(path)
 
 

@@ -36,7 +36,7 @@ class UsefulnessModel:
         for key in _RECORD_KEYS:
             records = where_filled(examples, key).groupBy(key)
             records = records.agg(F.count("*").alias("reviews"), F.sum("label").alias("hits"))
-            records.write.parquet(f"{path}/by_{key}", mode="overwrite")
+            records.write.parquet(f"{path}/by_{key}")
         featured = _with_features(training.with_even_prior(examples), path, F.col("label"))
         with temporary_table(featured.select("features", "label")) as vectors:
             return cls(path, training.fit_classifier(vectors, _PENALTY, f"{path}/classifier"))

@@ -4,7 +4,6 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 
 BYTES_PER_RUN = 64 * 2**20
 
@@ -23,7 +22,7 @@ def bounded_tables(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterato
 
 
 def collapse_copies(frame: DataFrame) -> DataFrame:
-    """Merge equal rows that lie in the same task into one, counting them in ``copies``.
+    """Merge equal rows that lie in the same task into one.
 
     This is the combining step that streaming joins and de-duplication lack. With it, a hot row
     reaches their shuffle a few times per task and not once per copy.
@@ -32,8 +31,6 @@ def collapse_copies(frame: DataFrame) -> DataFrame:
 
     def collapse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in bounded_tables(batches, BYTES_PER_RUN):
-            counted = rows.group_by(names, use_threads=False).aggregate([([], "count_all")])
-            yield from counted.rename_columns([*names, "copies"]).to_batches()
+            yield from rows.group_by(names, use_threads=False).aggregate([]).to_batches()
 
-    fields = [T.StructField(field.name, field.dataType) for field in frame.schema]
-    return frame.mapInArrow(collapse, T.StructType(fields).add("copies", T.LongType()))
+    return frame.mapInArrow(collapse, frame.schema.toNullable())

@@ -13,19 +13,21 @@ from highstreet.sources.schemas import BUSINESSES
 from highstreet.sources.scratch import new_folder
 from highstreet.sources.tables import read_for_parsing, read_table
 
+DIRECTORY_FOLDER = "businesses.csv"
 _DIRECTORY_COLUMNS = "business_id name address city state postal_code stars review_count is_open"
 DIRECTORY_SCHEMA = T.StructType([BUSINESSES[name] for name in _DIRECTORY_COLUMNS.split()])
 EVENT_SCHEMA = "business_id string, checked_in_at timestamp_ntz, year int"
 
 
-def write_directory(businesses: DataFrame, path: str) -> None:
-    """Write the categorized listing rows as standard CSV, one file per input partition."""
-    write_csv(categorized(businesses).select(*DIRECTORY_SCHEMA.names), path, DOUBLED_QUOTE)
+def write_directory(businesses: DataFrame, root: str) -> None:
+    """Replace the directory under ``root``: the categorized listing rows as standard CSV."""
+    rows = categorized(businesses).select(*DIRECTORY_SCHEMA.names)
+    write_csv(rows, f"{root}/{DIRECTORY_FOLDER}", DOUBLED_QUOTE)
 
 
-def read_directory(spark: SparkSession, path: str) -> DataFrame:
+def read_directory(spark: SparkSession, root: str) -> DataFrame:
     """Read what :func:`write_directory` wrote."""
-    return read_csv(spark, path, DIRECTORY_SCHEMA, DOUBLED_QUOTE)
+    return read_csv(spark, f"{root}/{DIRECTORY_FOLDER}", DIRECTORY_SCHEMA, DOUBLED_QUOTE)
 
 
 def rejected_checkins(checkins: DataFrame) -> DataFrame:
@@ -60,9 +62,9 @@ def export_businesses_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the business directory as headerless CSV and return what a reader of it gets."""
-    path = f"{output_dir or new_folder(spark, 'directory')}/businesses.csv"
-    write_directory(read_table(spark, data_dir, "businesses"), path)
-    return read_directory(spark, path)
+    root = output_dir or new_folder(spark, "directory")
+    write_directory(read_table(spark, data_dir, "businesses"), root)
+    return read_directory(spark, root)
 
 
 def checkin_event_table(

@@ -50,9 +50,9 @@ def infer_json_schemas(spark: SparkSession, paths: Sequence[str]) -> list[T.Stru
 
 
 def write_json_lines(frame: DataFrame, path: str) -> None:
-    """Write one JSON object per row, with times as the site writes them, replacing ``path``."""
+    """Write one JSON object per row into a new folder, with times as the site writes them."""
     writer = frame.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-    writer.json(path, mode="overwrite", ignoreNullFields=False)
+    writer.json(path, ignoreNullFields=False)
 
 
 @dataclass(frozen=True)

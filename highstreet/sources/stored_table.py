@@ -1,7 +1,8 @@
 """A Parquet table that changes in all-or-nothing steps."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,6 +16,8 @@ CHANGES_BEFORE_COMPACTION = 16
 
 _SNAPSHOT = "snapshot"
 _CHANGE = "change"
+# Some clusters turn the marker off, and no commit would ever count.
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class _Commit(NamedTuple):
@@ -40,24 +43,26 @@ class StoredTable:
         self.path = path
         self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
-        self._known_complete: set[str] = set()
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._commits())
+        return self.last_label() is not None
 
     def last_label(self) -> str | None:
         """The label of the latest commit, by which a restarted job sees how far it had come."""
-        commits = self._commits()
-        return commits[-1].label if commits else None
+        return next((commit.label for commit in self._newest_first()), None)
+
+    def last_folder(self) -> str | None:
+        """The folder that the latest commit wrote."""
+        return next((commit.path for commit in self._newest_first()), None)
 
     def read_last_commit(self) -> DataFrame:
         """Only the rows that the latest commit wrote."""
-        return self._scan(self._commits()[-1:])
+        return self._scan(islice(self._newest_first(), 1))
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing has been committed."""
-        commits = _since_snapshot(self._commits())
+        commits = self._since_snapshot()
         if not self.key or len(commits) < 2:
             return self._scan(commits)
         changed_keys = self._scan(commits[1:]).select(*self.key)
@@ -71,7 +76,7 @@ class StoredTable:
     def commit(self, rows: DataFrame, label: str = "merge") -> None:
         """Apply one change. A keyed table with many changes is folded into a new snapshot."""
         self._write(rows, _CHANGE, label)
-        if self.key and len(_since_snapshot(self._commits())) > CHANGES_BEFORE_COMPACTION:
+        if self.key and len(self._since_snapshot()) > CHANGES_BEFORE_COMPACTION:
             self.compact()
 
     def compact(self) -> None:
@@ -81,7 +86,8 @@ class StoredTable:
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         number = 1 + max((attempt.number for attempt in self._attempts()), default=0)
         typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        rows.select(*typed).write.parquet(f"{self.path}/{number:09d}.{kind}.{label}")
+        writer = rows.select(*typed).write.option(_MARK_SUCCESS, "true")
+        writer.parquet(f"{self.path}/{number:09d}.{kind}.{label}")
 
     def _attempts(self) -> list[_Commit]:
         attempts = []
@@ -91,13 +97,19 @@ class StoredTable:
                 attempts.append(_Commit(int(parts[0]), parts[1], parts[2], f"{self.path}/{name}"))
         return attempts
 
-    def _commits(self) -> list[_Commit]:
-        attempts = self._attempts()
-        unchecked = {attempt.path for attempt in attempts} - self._known_complete
-        self._known_complete.update(path for path in unchecked if is_complete(self.spark, path))
-        return [attempt for attempt in attempts if attempt.path in self._known_complete]
+    def _newest_first(self) -> Iterator[_Commit]:
+        return (it for it in reversed(self._attempts()) if is_complete(self.spark, it.path))
+
+    def _since_snapshot(self) -> list[_Commit]:
+        """The latest snapshot and the changes after it, oldest first."""
+        commits = []
+        for commit in self._newest_first():
+            commits.append(commit)
+            if commit.kind == _SNAPSHOT:
+                break
+        return commits[::-1]
 
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
+    def _scan(self, commits: Iterable[_Commit]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*(commit.path for commit in commits))
 
     def _newest_rows(self, changes: list[_Commit]) -> DataFrame:
@@ -113,8 +125,3 @@ class StoredTable:
             .where("_age = 1")
             .drop("_commit", "_age")
         )
-
-
-def _since_snapshot(commits: list[_Commit]) -> list[_Commit]:
-    snapshots = [index for index, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
-    return commits[max(snapshots, default=0) :]

@@ -4,9 +4,11 @@ import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from highstreet.session import session_settings, shuffle_partitions
-from highstreet.sources.files import is_complete
+from highstreet.sources.schemas import TABLE_SCHEMAS
+from highstreet.sources.stored_table import StoredTable
 from highstreet.sources.tables import read_table, table_path
 from highstreet.streaming.job import StreamJob, watch_folder
 
@@ -57,13 +59,13 @@ def _as_several_files(job: StreamJob, data_dir: str, table: str) -> _Source:
     The checkpoint knows files by their paths. A job that began on a split copy therefore stays on
     it, or it would take the same rows again from the table.
     """
-    history_dir = f"{job.root}/history"
-    if not is_complete(job.spark, table_path(history_dir, table)):
+    schema = T.StructType([it for it in TABLE_SCHEMAS[table] if it.name not in job.ignored_columns])
+    copy = StoredTable(job.spark, f"{job.root}/history/{table}", schema)
+    if not copy.exists():
         rows = read_table(job.spark, data_dir, table)
         if len(files := rows.inputFiles()) >= MIN_BATCHES:
             return _Source(table, table_path(data_dir, table), files)
         rows_per_file = min(math.ceil(rows.count() / MIN_BATCHES), _MAX_ROWS_PER_SPLIT_FILE)
-        writer = rows.write.option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(table_path(history_dir, table), mode="overwrite")
-    files = read_table(job.spark, history_dir, table).inputFiles()
-    return _Source(table, table_path(history_dir, table), files)
+        with session_settings(job.spark, {"spark.sql.files.maxRecordsPerFile": str(rows_per_file)}):
+            copy.replace(rows)
+    return _Source(table, copy.last_folder(), copy.read().inputFiles())

@@ -35,12 +35,15 @@ class StreamJob(ABC):
     """A streaming query and the tables that it maintains, all kept under ``root``.
 
     ``inputs`` names the tables that it streams and ``lookups`` those that it is constructed with.
+    ``ignored_columns`` are wide columns of the inputs that it never looks at.
+
     Starting a job again on the same folder resumes it; no row is lost or counted twice.
     """
 
     name: str
     inputs: tuple[str, ...]
     lookups: tuple[str, ...] = ()
+    ignored_columns: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark

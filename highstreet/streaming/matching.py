@@ -44,24 +44,24 @@ class TipFollowUps(StreamJob):
 
     name = "tip_follow_ups"
     inputs = ("tips", "reviews")
+    ignored_columns = ("text",)
 
     def writer(self, tips: DataFrame, reviews: DataFrame) -> DataStreamWriter:
         """Join the two streams by author, business and week.
 
-        Both sides lose their repeats first, so no match is made twice. With the week in the key, a
-        tip meets only the reviews of its own week and the next, and a busy pair is spread out.
+        With the week in the key, a tip meets only the reviews of its own week and the next, and a
+        busy pair is spread out. Repeats are dropped from the tips and from the matches, which are
+        both few; dropping them from the reviews would keep every review in the state twice.
         """
-        tipped = _distinct(tips.selectExpr("user_id", "business_id", "date AS tipped_at"))
-        reviewed = _distinct(
-            reviews.selectExpr("user_id", "business_id", "review_id", "date AS reviewed_at")
-        )
+        tipped = _filled(tips, "user_id", "business_id", "date AS tipped_at").dropDuplicates()
+        reviewed = _filled(reviews, "user_id", "business_id", "review_id", "date AS reviewed_at")
         weeks_of_tip = F.explode(F.array(_week("tipped_at"), _week("tipped_at") + 1))
         tipped = tipped.withColumn("week", weeks_of_tip)
         reviewed = reviewed.withColumn("week", _week("reviewed_at"))
         matches = tipped.join(reviewed, ["user_id", "business_id", "week"]).where(
             f"reviewed_at BETWEEN tipped_at AND tipped_at + INTERVAL {FOLLOW_UP_DAYS} DAYS"
         )
-        return append_to(matches.drop("week"), f"{self.root}/matches")
+        return append_to(matches.drop("week").dropDuplicates(), f"{self.root}/matches")
 
     def result(self) -> DataFrame:
         columns = (
@@ -71,8 +71,10 @@ class TipFollowUps(StreamJob):
         return self.spark.read.schema(columns).parquet(f"{self.root}/matches")
 
 
-def _distinct(stream: DataFrame) -> DataFrame:
-    return collapse_copies(where_filled(stream, *stream.columns)).drop("copies").dropDuplicates()
+def _filled(stream: DataFrame, *columns: str) -> DataFrame:
+    """The rows that have all the columns, with the copies that lie in one task merged."""
+    chosen = stream.selectExpr(*columns)
+    return collapse_copies(where_filled(chosen, *chosen.columns))
 
 
 def _week(time: str) -> Column:

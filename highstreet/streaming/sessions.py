@@ -29,6 +29,7 @@ class WritingSessions(StreamJob):
 
     name = "writing_sessions"
     inputs = ("reviews", "tips")
+    ignored_columns = ("text",)
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)

@@ -25,6 +25,7 @@ class AuthorScores(StreamJob):
 
     name = "author_scores"
     inputs = ("reviews",)
+    ignored_columns = ("text",)
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
@@ -78,6 +79,7 @@ class BusinessLeaderboard(StreamJob):
     name = "business_leaderboard"
     inputs = ("reviews",)
     lookups = ("businesses",)
+    ignored_columns = ("text",)
 
     def __init__(
         self,
@@ -97,11 +99,7 @@ class BusinessLeaderboard(StreamJob):
 
     def writer(self, reviews: DataFrame) -> DataStreamWriter:
         """Count a review when first seen: the state has a key per review, not a set of them."""
-        first_seen = (
-            collapse_copies(reviews.select("business_id", "review_id"))
-            .drop("copies")
-            .dropDuplicates()
-        )
+        first_seen = collapse_copies(reviews.select("business_id", "review_id")).dropDuplicates()
         rows = reviews.select("business_id", *MEASURES).unionByName(
             first_seen, allowMissingColumns=True
         )

@@ -37,6 +37,7 @@ class CityWindows(StreamJob):
     name = "city_windows"
     inputs = ("reviews",)
     lookups = ("businesses",)
+    ignored_columns = ("text",)
 
     def __init__(self, spark: SparkSession, businesses: DataFrame, output_dir: str | None = None):
         super().__init__(spark, output_dir)

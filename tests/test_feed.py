@@ -82,6 +82,13 @@ def test_a_misfit_spoils_only_its_own_field(spark, data_dir, job, dataset):
     assert_rows(job(spark, data_dir), expected)
 
 
+def test_loading_never_overwrites_an_export(spark, awkward_dir, tmp_path):
+    (tmp_path / "user.json").write_text("{}")
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        loading.load_user_lines(spark, awkward_dir, str(tmp_path))
+    assert (tmp_path / "user.json").read_text() == "{}"
+
+
 def test_inferred_loading(spark, sample_dir):
     def value(record, name):
         found = record.get(name)

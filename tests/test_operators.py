@@ -202,4 +202,4 @@ def test_edge_index_spreads_hubs_and_shuffles_only_the_state(spark):
 
 def test_collapse_copies_counts_nulls_as_equal(spark):
     rows = spark.range(0, 9, numPartitions=1).selectExpr("nullif(id % 3, 0) AS key", "'x' AS text")
-    assert_rows(collapse_copies(rows), [(None, "x", 3), (1, "x", 3), (2, "x", 3)])
+    assert_rows(collapse_copies(rows), [(None, "x"), (1, "x"), (2, "x")])

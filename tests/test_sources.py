@@ -92,6 +92,13 @@ def test_a_failed_change_leaves_the_table_as_it_was(spark, tmp_path):
     assert_rows(StoredTable(spark, str(tmp_path), COLUMNS).read(), [("a", 1), ("b", 2)])
 
 
+def test_a_commit_counts_where_success_markers_are_turned_off(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), COLUMNS)
+    with session_settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        stored.commit(rows(spark, a=1))
+    assert_rows(stored.read(), [("a", 1)])
+
+
 def test_many_changes_are_folded_into_a_snapshot(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_table, "CHANGES_BEFORE_COMPACTION", 2)
     stored = StoredTable(spark, str(tmp_path), COLUMNS, ["key"])
