@@ -18,26 +18,27 @@ def rank_influence(
     """Each user's ``influence`` after a fixed number of iterations, and who lists them.
 
     A user's influence is what they ``received`` along links plus a part that is equal for all.
-    Influence always adds up to 1, so that part follows from the total received, which is measured
-    while the state is written. Users without links need neither state nor a pass of their own.
+    Influence always adds up to 1, so that part follows from the total received. The totals that
+    are measured while the state is written settle it for two iterations, which so share a write.
     """
     graph = FriendGraph(users)
     user_count = max(graph.nodes.count(), 1)
     links = materialize(graph.links())
+    is_sender = F.col("degree") > 0
+    totals = {
+        "received": F.zeroifnull(F.sum("received")),
+        "received_by_senders": F.zeroifnull(F.sum(F.when(is_sender, F.col("received")))),
+        "senders": F.count_if(is_sender),
+    }
     equal_part = 1 / user_count
     with EdgeIndex(links) as index:
-        senders = index.degrees.withColumn("received", F.lit(0.0))
-        state = WorkingTable(senders)
-        for _ in range(iterations):
-            share = damping * (F.col("received") + equal_part) / F.col("degree")
-            shares = state.rows.where("degree > 0").select("node", share.alias("received"))
-            sent = index.send(shares).selectExpr("dst AS node", "0L AS degree", "received")
-            state.advance(
-                sent.unionByName(senders)
-                .groupBy("node")
-                .agg(F.max("degree").alias("degree"), F.sum("received").alias("received")),
-                received=F.zeroifnull(F.sum("received")),
-            )
+        state = WorkingTable(_nothing_received(index), **totals)
+        for iterations_left in range(iterations, 0, -2):
+            following = _pass_on(index, state.rows, equal_part, damping)
+            if iterations_left > 1:
+                held = state.figures["received_by_senders"] + state.figures["senders"] * equal_part
+                following = _pass_on(index, following, (1 - damping * held) / user_count, damping)
+            state.advance(following, **totals)
             equal_part = (1 - state.figures["received"]) / user_count
 
     listed_by = links.groupBy(F.col("dst").alias("node")).count()
@@ -48,6 +49,23 @@ def rank_influence(
     )
 
 
+def _nothing_received(index: EdgeIndex) -> DataFrame:
+    return index.degrees.withColumn("received", F.lit(0.0))
+
+
+def _pass_on(index: EdgeIndex, state: DataFrame, equal_part: float, damping: float) -> DataFrame:
+    """One iteration. A user who neither lists nor is listed needs no row in the state."""
+    share = damping * (F.col("received") + equal_part) / F.col("degree")
+    shares = state.where("degree > 0").select("node", share.alias("received"))
+    return (
+        index.send(shares)
+        .selectExpr("dst AS node", "0L AS degree", "received")
+        .unionByName(_nothing_received(index))
+        .groupBy("node")
+        .agg(F.max("degree").alias("degree"), F.sum("received").alias("received"))
+    )
+
+
 def friend_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank users by their influence in the friend network."""
     return rank_influence(read_table(spark, data_dir, "site_users"))

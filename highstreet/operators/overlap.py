@@ -53,9 +53,7 @@ class OverlapSearch:
         the least partner.
         """
         memberships = materialize(memberships)
-        sized = skew_join(
-            memberships, group_sizes(memberships, "group").where("group_size > 1"), "group"
-        )
+        sized = _in_shared_groups(memberships)
         profiles = materialize(self._profiles(memberships, sized))
         meetings = self._meet_in_groups(materialize(skew_join(sized, profiles, "member")))
         pairs = (
@@ -113,6 +111,17 @@ class OverlapSearch:
         return _as_pairs(met.where("member != partner"), met=0)
 
 
+def _in_shared_groups(memberships: DataFrame) -> DataFrame:
+    """The memberships in groups of several members, with the ``group_size``.
+
+    From here on a group is a number, which is far cheaper than a text to carry and to compare.
+    """
+    shared = group_sizes(memberships, "group").where("group_size > 1")
+    numbered = materialize(shared.withColumn("number", F.monotonically_increasing_id()))
+    sized = skew_join(memberships, numbered, "group")
+    return sized.select("member", F.col("number").alias("group"), "group_size")
+
+
 def _subsets(items: Column) -> Column:
     """All subsets of a short array, each in the array's order."""
     masks = F.sequence(F.lit(0), F.pow(2, F.size(items)).cast("int") - 1)

@@ -75,7 +75,7 @@ class StoredTable:
 
     def commit(self, rows: DataFrame, label: str = "merge") -> None:
         """Apply one change. A keyed table with many changes is folded into a new snapshot."""
-        self._write(rows, _CHANGE, label)
+        self._write(rows, _CHANGE if self.exists() else _SNAPSHOT, label)
         if self.key and len(self._since_snapshot()) > CHANGES_BEFORE_COMPACTION:
             self.compact()
 
