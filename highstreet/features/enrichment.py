@@ -8,7 +8,7 @@ from highstreet.features.listings import categorized, is_open
 from highstreet.features.opening_hours import opening_ranges, total_business_hours, weekly_hours
 from highstreet.functions.lists import category_list
 from highstreet.functions.literals import is_present
-from highstreet.operators.joins import skew_join, where_filled
+from highstreet.operators.joins import measure_salts, salted_join, where_filled
 from highstreet.sources.tables import read_table
 
 
@@ -62,7 +62,8 @@ def _with_tags_and_hours(businesses: DataFrame, tags: DataFrame) -> DataFrame:
         .withColumn("categories", category_list("categories"))
         .withColumn("category_count", F.size("categories"))
     )
-    return skew_join(listings, tags.join(hours, "business_id"), "business_id")
+    salts = measure_salts(listings, "business_id")
+    return salted_join(listings, tags.join(hours, "business_id"), "business_id", salts)
 
 
 def _list_as_text(frame: DataFrame, name: str) -> DataFrame:

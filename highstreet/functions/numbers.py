@@ -19,6 +19,6 @@ def log_count(count: Column | str) -> Column:
     return F.log1p(F.greatest(count, F.lit(0)))
 
 
-def constant_array(values: Iterable[float]) -> Column:
+def constant_array(values: Iterable[float], element_type: str = "double") -> Column:
     """An array literal. It is passed as one text, where ``lit`` would make a call per element."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<double>")
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

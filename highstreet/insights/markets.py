@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from highstreet.features.listings import business_places
 from highstreet.features.reviews import is_rated, ranking_score, score_businesses
-from highstreet.operators.joins import skew_join
+from highstreet.operators.joins import measure_salts, salted_join
 from highstreet.operators.ranking import top_k_per_group
 from highstreet.sources.tables import read_tables
 
@@ -39,8 +39,9 @@ def summarize_markets(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
         mean_stars=F.sum(F.col("stars") * F.col("ratings")) / F.sum("ratings"),
         median_stars=F.percentile("stars", 0.5, F.col("ratings")),
     )
+    placed = salted_join(rated, places, "business_id", measure_salts(rated, "business_id"))
     of_authors = _by_level(
-        skew_join(rated, places, "business_id").select("state", "city", "user_id").distinct(),
+        placed.select("state", "city", "user_id").distinct(),
         reviewer_count=F.count_distinct("user_id"),
     )
     overall_even_if_empty = businesses.sparkSession.sql("SELECT 'all' AS level")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from highstreet.features.reviews import HIGHEST_RATING, LOWEST_RATING
 from highstreet.functions.numbers import log_count
 from highstreet.models import training
-from highstreet.operators.joins import skew_join, where_filled
+from highstreet.operators.joins import measure_salts, salted_join, where_filled
 from highstreet.sources.scratch import new_folder, temporary_table
 from highstreet.sources.tables import read_table
 
@@ -60,7 +60,7 @@ def _with_features(reviews: DataFrame, path: str, own_label: Column) -> DataFram
     for key in _RECORD_KEYS:
         reader = reviews.sparkSession.read.schema(f"{key} string, reviews bigint, hits bigint")
         records = reader.parquet(f"{path}/by_{key}").toDF(key, f"{key}_reviews", f"{key}_hits")
-        rows = skew_join(rows, records, key, "left")
+        rows = salted_join(rows, records, key, measure_salts(reviews, key), "left")
         hits = F.col(f"{key}_hits") - F.zeroifnull(own_label)
         misses = F.col(f"{key}_reviews") - F.col(f"{key}_hits") - F.zeroifnull(1 - own_label)
         features += [

@@ -1,14 +1,19 @@
 """Joins that stay spread over the cluster when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from highstreet.functions.numbers import constant_array
 from highstreet.session import shuffle_partitions
 
 ROWS_PER_CHUNK = 256
 
+# The keys that share a bucket with a hot one are copied too, which adds at most an eighth.
+_BUCKETS_PER_PARTITION = 8
+
 
 def where_filled(frame: DataFrame, *names: str) -> DataFrame:
     """The rows in which none of the named columns is null, as a filter that reaches the scan."""
@@ -35,8 +40,8 @@ def skew_join(
     key changes no result and makes both hold. A lookup that Spark finds to be small is still
     broadcast. The keys must have the same types on both sides.
 
-    Partitions are split by their compressed size, which understates exact copies of a row. Where
-    the result allows it, combine such copies before the join.
+    Partitions are split by their compressed size, which understates exact copies of a row. Combine
+    such copies before the join, or use :func:`salted_join` where all of them must stay.
     """
     keys = [on] if isinstance(on, str) else list(on)
     key_hash = F.hash(*keys)
@@ -47,6 +52,33 @@ def skew_join(
     )
 
 
+def measure_salts(rows: DataFrame, key: str) -> Column:
+    """Count the keys of ``rows`` now, and give for each the number of tasks that it needs.
+
+    Keys are counted by hash bucket, a few per shuffle partition, so little is gathered.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    buckets = _BUCKETS_PER_PARTITION * partitions
+    bucket = F.pmod(F.hash(key), buckets)
+    counts = dict(rows.groupBy(bucket).count().collect())
+    rows_per_task = max(sum(counts.values()) / partitions, 1)
+    salts = (math.ceil(counts.get(index, 1) / rows_per_task) for index in range(buckets))
+    return constant_array(salts, "int")[bucket]
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, salts: Column, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to ``lookup``, splitting each key as far as :func:`measure_salts` found needed.
+
+    A row's salt is the partition that it lies in. Unlike a hash this parts exact copies, and
+    unlike a random number it is the same when a lost task runs again.
+    """
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+
+
 def group_sizes(frame: DataFrame, *keys: str) -> DataFrame:
     """The number of rows of each key, as ``group_size``."""
     return frame.groupBy(*keys).agg(F.count("*").alias("group_size"))

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from highstreet.functions.numbers import constant_array
 from highstreet.operators.joins import skew_join
 from highstreet.sources.scratch import materialize
 
@@ -60,7 +61,7 @@ def number_rows(frame: DataFrame, order: Order) -> DataFrame:
     rows = _sorted_ranges(frame, order)
     sizes = dict(rows.groupBy("_range").count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    first_position = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})[_range]")
+    first_position = constant_array(firsts, "bigint")[F.col("_range")]
     return rows.select(*frame.columns, (first_position + F.col("_row")).alias("position"))
 
 

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from highstreet.operators.batches import collapse_copies
 from highstreet.operators.components import connected_components
 from highstreet.operators.edges import EdgeIndex
-from highstreet.operators.joins import chunked_join, group_sizes, skew_join
+from highstreet.operators.joins import (
+    chunked_join,
+    group_sizes,
+    measure_salts,
+    salted_join,
+    skew_join,
+)
 from highstreet.operators.overlap import Measure, OverlapSearch
 from highstreet.operators.ranking import (
     join_leading,
@@ -60,6 +66,18 @@ def test_skew_join_splits_a_hot_key_between_two_aggregations(spark, how):
     assert "skew=true" not in plan_of(plain)
 
 
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_salted_join_spreads_exact_copies_and_keeps_them_all(spark, hot_key):
+    rows = hot_rows(spark, 6000).selectExpr(f"if(key = 0, {hot_key}, key) AS key")
+    lookup = spark.range(0, 6000, 2).selectExpr("id AS key", "-id AS value")
+
+    joined = salted_join(rows, lookup, "key", measure_salts(rows, "key"), "left")
+    found = joined.withColumn("task", F.spark_partition_id()).collect()
+
+    assert_rows(rows.join(lookup, "key", "left"), [row[:2] for row in found])
+    assert max(Counter(row["task"] for row in found).values()) < len(found) / 3
+
+
 def test_chunked_join_spreads_one_key_over_tasks(spark):
     rows = spark.range(200).selectExpr("0 AS key", "200 AS group_size", "id")
     pairs = chunked_join(rows, rows.withColumnRenamed("id", "other"), ["key"], ["other"], 5)
