@@ -27,7 +27,7 @@ class _Source(NamedTuple):
 def backfill(job: StreamJob, data_dir: str) -> DataFrame:
     """Stream all rows of the job's input tables through it in batches, and return its result.
 
-    The job first takes one file of each table and stops, which shows a broken setup at once. It
+    A new job first takes one file of each table and stops, which shows a broken setup at once. It
     then resumes from its checkpoint for the rest. An interrupted backfill can simply be repeated.
     """
     spark = job.spark
@@ -44,7 +44,9 @@ def backfill(job: StreamJob, data_dir: str) -> DataFrame:
     # gets few. The number is fixed by the job's first batch.
     partitions = min(shuffle_partitions(spark), max(len(source.files) for source in sources))
     with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        job.catch_up(*first_files)
+        # A resumed job first repeats its unfinished batch, whose files the filter would hide.
+        if not job.has_begun():
+            job.catch_up(*first_files)
         job.catch_up(*all_files)
     return job.result()
 

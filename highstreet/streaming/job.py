@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from highstreet.session import session_settings
+from highstreet.sources.files import exists
 from highstreet.sources.schemas import TABLE_SCHEMAS
 from highstreet.sources.scratch import new_folder
 from highstreet.sources.tables import read_tables
@@ -48,6 +49,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark
         self.root = f"{output_dir or new_folder(spark, 'stream')}/{self.name}"
+        self.checkpoint = f"{self.root}/checkpoint"
 
     @classmethod
     def for_tables(cls, spark: SparkSession, data_dir: str, output_dir: str | None) -> "StreamJob":
@@ -74,9 +76,13 @@ class StreamJob(ABC):
             for table in self.inputs
         ]
 
+    def has_begun(self) -> bool:
+        """Whether the job has been started on its folder before."""
+        return exists(self.spark, self.checkpoint)
+
     def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job, with a trigger such as ``processingTime="1 minute"``."""
-        writer = self.writer(*streams).option("checkpointLocation", f"{self.root}/checkpoint")
+        writer = self.writer(*streams).option("checkpointLocation", self.checkpoint)
         with session_settings(self.spark, _STATE_SETTINGS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 

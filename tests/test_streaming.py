@@ -70,6 +70,16 @@ def test_backfill_runs_several_batches_and_can_be_repeated(spark, awkward_dir, t
     assert len(committed_batches(job)) == 3
 
 
+def test_an_interrupted_backfill_loses_no_row(spark, awkward_dir, tmp_path):
+    job = totals.AuthorScores(spark, str(tmp_path))
+    backfill(job, awkward_dir)
+    forget_the_last_batch(job)
+    Path(job.table.last_folder(), SUCCESS_MARKER).unlink()
+
+    sql = defining_sql(totals.stream_user_review_scores)
+    assert_same_rows(backfill(job, awkward_dir), open_tables(awkward_dir), sql)
+
+
 def test_backfill_reads_a_table_of_many_files_in_place(spark, awkward_dir, tmp_path):
     read_table(spark, awkward_dir, "reviews").repartition(7).write.parquet(
         str(tmp_path / "reviews.parquet")
