@@ -40,6 +40,14 @@ class CheckinLog:
         added = delivered.join(known, _EVENT, "left_anti")
         self.table.commit(added.withColumn("was_delivered", F.lit(True)))
 
+    def refresh(self, data_dir: str) -> DataFrame:
+        """Load a data folder's export unless the table exists, merge its lines, and read it."""
+        spark = self.table.spark
+        if not self.table.exists():
+            self.load(read_for_parsing(spark, data_dir, "checkins"))
+        self.merge(read_for_parsing(spark, data_dir, "feed_lines"))
+        return self.table.read()
+
     def summary(self) -> DataFrame:
         """Per business: its check-ins, how many came only by delivery, the first and the latest."""
         return (
@@ -57,7 +65,5 @@ class CheckinLog:
 def merge_checkins(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the delivered check-in lists to the stored check-ins without counting any twice."""
     log = CheckinLog(spark, output_dir or new_folder(spark, "store"))
-    if not log.table.exists():
-        log.load(read_for_parsing(spark, data_dir, "checkins"))
-    log.merge(read_for_parsing(spark, data_dir, "feed_lines"))
+    log.refresh(data_dir)
     return log.summary()

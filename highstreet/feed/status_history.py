@@ -27,7 +27,7 @@ class StatusHistory:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.sightings = StoredTable(spark, f"{root}/status_sightings", _SIGHTINGS)
+        self.sightings = StoredTable(spark, f"{root}/status_sightings", _SIGHTINGS, ["line_id"])
         self.versions = StoredTable(spark, f"{root}/status_history", _VERSIONS, ["business_id"])
 
     def merge(self, feed_lines: DataFrame) -> None:

@@ -1,4 +1,4 @@
-"""Tables of current businesses and reviews, kept up to date from the deliveries."""
+"""Tables of current businesses, users and reviews, kept up to date from the deliveries."""
 
 from collections.abc import Sequence
 
@@ -10,7 +10,7 @@ from highstreet.features.reviews import MEASURES
 from highstreet.feed.records import typed_records, usable_lines
 from highstreet.operators.joins import skew_join, where_filled
 from highstreet.operators.ranking import top_k_per_group
-from highstreet.sources.schemas import BUSINESS, FEED_LINES, REVIEW, Dataset
+from highstreet.sources.schemas import BUSINESS, FEED_LINES, REVIEW, USER, Dataset
 from highstreet.sources.scratch import materialize, new_folder
 from highstreet.sources.stored_table import StoredTable
 from highstreet.sources.tables import read_for_parsing, read_table
@@ -27,10 +27,10 @@ class CurrentRecords:
     key: str
     precedence: Sequence[str]
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, root: str):
         origin = [T.StructField("source_line_id", T.LongType()), FEED_LINES["delivered_at"]]
         schema = T.StructType([*self.dataset.schema, *origin])
-        self.table = StoredTable(spark, path, schema, [self.key])
+        self.table = StoredTable(spark, f"{root}/{self.dataset.table}", schema, [self.key])
 
     def load(self, exported: DataFrame) -> None:
         """Start the table from the rows of a full export that have an id."""
@@ -74,6 +74,14 @@ class CurrentBusinesses(CurrentRecords):
     precedence = ("delivered_at", "source_line_id")
 
 
+class CurrentUsers(CurrentRecords):
+    """The latest delivered record of each user; until there is one, all their exported rows."""
+
+    dataset = USER
+    key = "user_id"
+    precedence = ("delivered_at", "source_line_id")
+
+
 class CurrentReviews(CurrentRecords):
     """One version of each review: the one last edited, whenever it was delivered."""
 
@@ -89,12 +97,19 @@ def upsert_businesses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge delivered businesses into the stored table and show where each row came from."""
-    current = CurrentBusinesses(spark, f"{output_dir or new_folder(spark, 'store')}/businesses")
+    current = CurrentBusinesses(spark, output_dir or new_folder(spark, "store"))
     shown = "business_id name city state postal_code stars review_count is_open source_line_id"
     return current.refresh(data_dir).select(*shown.split())
 
 
+def upsert_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge delivered accounts into the stored table and show where each row came from."""
+    current = CurrentUsers(spark, output_dir or new_folder(spark, "store"))
+    shown = "user_id name member_since review_count fans elite source_line_id"
+    return current.refresh(data_dir).select(*shown.split())
+
+
 def upsert_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge new and edited reviews into one current version each, ignoring stale edits."""
-    current = CurrentReviews(spark, f"{output_dir or new_folder(spark, 'store')}/reviews")
+    current = CurrentReviews(spark, output_dir or new_folder(spark, "store"))
     return current.refresh(data_dir).drop("delivered_at")

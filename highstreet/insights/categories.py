@@ -8,7 +8,7 @@ from highstreet.features.checkins import summarize_checkins
 from highstreet.features.listings import business_categories, open_businesses
 from highstreet.features.reviews import is_rated
 from highstreet.functions.sketches import distinct_sketch
-from highstreet.operators.joins import chunked_join, group_sizes, skew_join, where_filled
+from highstreet.operators.joins import chunked_join, group_sizes, where_filled
 from highstreet.operators.ranking import top_k_per_group
 from highstreet.sources.scratch import materialize, new_folder
 from highstreet.sources.tables import read_table, read_tables

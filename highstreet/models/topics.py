@@ -111,14 +111,14 @@ def _profiles(words: DataFrame, subjects: pa.Table) -> np.ndarray:
 
 def _cluster(profiles: np.ndarray, min_similarity: float) -> list[list[int]]:
     """Each profile in turn joins the most similar cluster, or begins one if none is close."""
-    clusters, totals = [], np.zeros_like(profiles)
+    clusters, totals, centres = [], np.zeros_like(profiles), np.zeros_like(profiles)
     for index, profile in enumerate(profiles):
-        similarities = _unit(totals[: len(clusters)]) @ profile
-        chosen = np.argmax([*similarities, min_similarity])
+        chosen = np.append(centres[: len(clusters)] @ profile, min_similarity).argmax()
         if chosen == len(clusters):
             clusters.append([])
         clusters[chosen].append(index)
         totals[chosen] += profile
+        centres[chosen] = _unit(totals[chosen])
     return clusters
 
 

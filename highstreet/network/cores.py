@@ -82,15 +82,15 @@ def _neighbourhoods(index: EdgeIndex, nodes: DataFrame, to_check: DataFrame) ->
     Only a neighbour in the same block is named, as ``peer``. The others are counted by level
     before the shuffle, so even a hub has few rows.
     """
-    offers = index.send(nodes.selectExpr("node", "bound AS their_bound", "block AS their_block"))
-    seen = skew_join(offers.withColumnRenamed("dst", "node"), to_check, "node")
+    others = nodes.selectExpr("node AS dst", "bound AS their_bound", "block AS their_block")
     return (
-        seen.selectExpr(
+        skew_join(index.send(to_check), others, "dst")
+        .selectExpr(
             "bound",
             "block",
-            "node",
+            "src AS node",
             "least(bound, their_bound) AS level",
-            "if(bound = their_bound AND block = their_block, src, NULL) AS peer",
+            "if(bound = their_bound AND block = their_block, dst, NULL) AS peer",
         )
         .groupBy("bound", "block", "node", "level", "peer")
         .agg(F.count("*").alias("neighbours"))

@@ -30,8 +30,7 @@ def run_daily_job(
 
     Both roots may be local paths or any URI that Spark can reach.
     """
-    inputs = stage_inputs(spark, export)
-    run_side_by_side(spark, lambda report: write_report(report, inputs, output_root), REPORTS)
+    write_reports(spark, stage_inputs(spark, export), output_root)
 
 
 def stage_inputs(spark: SparkSession, export: JsonExport | str) -> dict[str, DataFrame]:
@@ -65,6 +64,11 @@ def stage_inputs(spark: SparkSession, export: JsonExport | str) -> dict[str, Dat
     }
 
 
+def write_reports(spark: SparkSession, inputs: dict[str, DataFrame], root: str) -> None:
+    """Write all three reports under ``root`` at the same time."""
+    run_side_by_side(spark, lambda report: write_report(report, inputs, root), REPORTS)
+
+
 def write_report(report: Report, inputs: dict[str, DataFrame], root: str) -> None:
     """Rank the staged inputs for one report and write it under ``root``."""
     report.write(report.rank(*(inputs[table] for table in report.tables)), root)

@@ -5,6 +5,7 @@ They are published as headerless CSV, so the order of their columns is part of t
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,6 +90,7 @@ class Report:
     columns: str
     tables: tuple[str, ...]
     rank: Callable[..., DataFrame]
+    ranked_by: str
 
     def write(self, rows: DataFrame, root: str) -> None:
         """Write ranked rows in their order, replacing the earlier report under ``root``."""
@@ -98,6 +100,16 @@ class Report:
         """Read the report under ``root`` back, in rank order."""
         return read_csv(spark, f"{root}/{self.folder}", self.columns, keep_empty=True)
 
+    def standings(self, spark: SparkSession, root: str) -> DataFrame:
+        """Each record's place, id and score. A report is one file, which is read in its order."""
+        records = self.read(spark, root)
+        return records.select(
+            F.lit(self.folder).alias("report"),
+            (F.monotonically_increasing_id() + 1).cast("int").alias("position"),
+            records[0].alias("entity_id"),
+            F.expr(self.ranked_by).cast("double").alias("ranked_by"),
+        )
+
 
 _LISTING_COLUMNS = (
     "business_id string, name string, state string, city string, is_open int,"
@@ -112,6 +124,7 @@ USER_REPORT = Report(
     ),
     tables=("site_users", "reviews"),
     rank=best_connected_users,
+    ranked_by="friends_number",
 )
 CHECKIN_REPORT = Report(
     folder="top20_best_checkin_business.csv",
@@ -120,16 +133,23 @@ CHECKIN_REPORT = Report(
     ),
     tables=("businesses", "checkins"),
     rank=most_visited_businesses,
+    ranked_by="check_in_count",
 )
 REVIEW_REPORT = Report(
     folder="top20_business_good_reviewed.csv",
     columns=f"{_LISTING_COLUMNS}, total_users_reviewed bigint, total_rate_value_received double",
     tables=("businesses", "reviews"),
     rank=best_reviewed_businesses,
+    ranked_by="total_users_reviewed + total_rate_value_received",
 )
 REPORTS = (USER_REPORT, CHECKIN_REPORT, REVIEW_REPORT)
 
 
+def read_standings(spark: SparkSession, root: str) -> DataFrame:
+    """The :meth:`Report.standings` of all three reports under ``root``."""
+    return reduce(DataFrame.unionByName, (report.standings(spark, root) for report in REPORTS))
+
+
 def top_users_by_friends(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from highstreet.operators.summaries import one_row_each
 from highstreet.sources.tables import read_tables, register_views
 
 _KEY_PROFILE = """
@@ -38,8 +39,7 @@ def count_orphans(known: DataFrame, column: str, sources: dict[str, DataFrame])
             *(F.count_if(origin == number).alias(name) for number, name in enumerate(sources, 1)),
         )
     )
-    links = F.array(*(_link_summary(name, column) for name in sources))
-    return per_id.agg(links.alias("links")).select(F.inline("links"))
+    return one_row_each(per_id, [_link_summary(name, column) for name in sources])
 
 
 def _link_summary(source: str, column: str) -> Column:

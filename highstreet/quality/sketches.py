@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from highstreet.features.users import engagement_measures
 from highstreet.functions.sketches import distinct_sketch
 from highstreet.operators.joins import where_filled
+from highstreet.operators.summaries import one_row_each
 from highstreet.sources.schemas import DATASETS
 from highstreet.sources.tables import read_table
 
@@ -33,7 +34,7 @@ def profile_ids(frame: DataFrame, table: str, columns: Sequence[str]) -> DataFra
         )
         for column in columns
     ]
-    return _one_row_each(frame, profiles)
+    return one_row_each(frame, profiles)
 
 
 def engagement_quantiles(users: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
@@ -50,7 +51,7 @@ def engagement_quantiles(users: DataFrame, percentiles: Sequence[int] = PERCENTI
     ]
     by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "values")
     return (
-        _one_row_each(where_filled(users, "user_id").withColumns(measures), summaries)
+        one_row_each(where_filled(users, "user_id").withColumns(measures), summaries)
         .select("*", F.explode(by_percentile).alias("percentile", "approx_value"))
         .select("metric", "percentile", "value_count", "approx_value")
     )
@@ -72,7 +73,7 @@ def heavy_keys(frame: DataFrame, columns: Sequence[str], share: float = HEAVY_SH
         for column in columns
     ]
     return (
-        _one_row_each(frame, summaries)
+        one_row_each(frame, summaries)
         .select(
             "source_column", F.inline("frequent").alias("entity_id", "approx_rows"), "filled_rows"
         )
@@ -81,11 +82,6 @@ def heavy_keys(frame: DataFrame, columns: Sequence[str], share: float = HEAVY_SH
     )
 
 
-def _one_row_each(frame: DataFrame, summaries: list[Column]) -> DataFrame:
-    """Compute several structs of aggregates in one pass and make each a row."""
-    return frame.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
-
-
 def approx_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every id column of the five datasets, estimating the distinct counts."""
     profiles = [

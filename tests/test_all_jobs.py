@@ -13,6 +13,7 @@ ROWS_WITHOUT_INPUT = {
     "business_key_profile": 1,
     "market_rollup": 1,
     "orphan_references": 5,
+    "rule_violations": 11,
 }
 
 

@@ -13,7 +13,10 @@ from highstreet.feed.upserts import (
     CurrentReviews,
     upsert_businesses,
     upsert_reviews,
+    upsert_users,
 )
+from highstreet.plans.refresh import refreshed_reports
+from highstreet.plans.reports import CHECKIN_REPORT, REVIEW_REPORT, USER_REPORT
 from highstreet.sources.files import SUCCESS_MARKER
 from highstreet.sources.schemas import BUSINESSES, TABLE_SCHEMAS
 from tests.support.building import at, feed_line, listing, load_rows, review, table, write_tables
@@ -21,6 +24,7 @@ from tests.support.comparing import assert_rows, assert_same_rows, open_tables
 
 MERGES = [
     upsert_businesses,
+    upsert_users,
     upsert_reviews,
     business_status_history,
     merge_checkins,
@@ -78,3 +82,34 @@ def test_a_merge_writes_only_the_reviews_that_win(spark, tmp_path):
     assert_rows(current.table.read_last_commit().select("review_id"), [("edited",)])
     current.merge(lines)
     assert current.table.read_last_commit().isEmpty()
+
+
+def test_a_delivery_moves_all_three_reports(spark, tmp_path):
+    old, new, newer = "2023-01-01 10:00:00", "2024-01-01 10:00:00", "2024-01-01 11:00:00"
+    export = {
+        "businesses": [listing("a"), listing("b", is_open=0), {}],
+        "site_users": [{"user_id": "u", "friends": "x, y"}, {"user_id": "v"}, {}],
+        "reviews": [review("r1", "u", "a"), review("r2", "v", "b", stars=1.0), {}] * 2,
+        "checkins": [{"business_id": name, "date": f"{old}, {old}, unknown"} for name in "ab"],
+    }
+    delivery = [
+        feed_line(1, "business", listing("b")),
+        feed_line(2, "user", {"user_id": "v", "friends": "x, y, z"}),
+        feed_line(3, "review", review("r2", "v", "b", stars=5.0, date=new)),
+        feed_line(4, "checkin", {"business_id": "b", "date": f"{old}, {new}, {newer}"}),
+    ]
+    store = str(tmp_path / "store")
+
+    def check(data_dir, *rankings):
+        expected = [
+            (report.folder, position, *entry)
+            for report, ranking in zip((USER_REPORT, CHECKIN_REPORT, REVIEW_REPORT), rankings)
+            for position, entry in enumerate(ranking.items(), 1)
+        ]
+        assert_rows(refreshed_reports(spark, data_dir, store), expected)
+
+    before = write_tables(tmp_path / "before", **export)
+    check(before, {"u": 2, "v": -1}, {"a": 1}, {"a": 4, "b": 2})
+    after = write_tables(tmp_path / "after", **export, feed_lines=delivery)
+    check(after, {"v": 3, "u": 2}, {"b": 3, "a": 1}, {"b": 6, "a": 4})
+    assert CHECKIN_REPORT.read(spark, store).first()[-2:] == (newer, old)
