@@ -1,7 +1,6 @@
 """Getting the site's files into a data folder: the full export, and each daily delivery."""
 
-import logging
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from highstreet.sources.json_lines import JsonExport
 from highstreet.sources.schemas import DATASETS, Dataset
 from highstreet.sources.tables import read_table, table_path
 
-logger = logging.getLogger(__name__)
+_LINE_IDS_PER_MINUTE = 10**11
 
 
 def import_export(spark: SparkSession, export: JsonExport, data_dir: str) -> None:
@@ -35,28 +34,28 @@ def import_export(spark: SparkSession, export: JsonExport, data_dir: str) -> Non
 def receive_delivery(
     spark: SparkSession, delivery: JsonExport, delivered_at: datetime, data_dir: str
 ) -> None:
-    """Append a delivery's lines, unparsed, to ``feed_lines``, unless it has been received before.
+    """Append those lines of a delivery, unparsed, that ``feed_lines`` does not have yet.
 
-    Lines are numbered on from the last delivery in the order of their files, because merging lets
-    a later line win. A delivery need not hold every dataset.
+    A line's id follows from the minute of the delivery and the line's place in it. A later line so
+    has a greater id, which merging relies on, and receiving a delivery again only completes it.
+    A delivery need not hold every dataset.
     """
+    minute, remainder = divmod(delivered_at - datetime(1970, 1, 1), timedelta(minutes=1))
+    if remainder:
+        raise ValueError(f"the time of a delivery must be a whole minute, not {delivered_at}")
     parts = [_lines(spark, delivery, it) for it in DATASETS if exists(spark, delivery.path(it))]
     if not parts:
         raise FileNotFoundError(f"no dataset was delivered in {delivery.root}")
 
-    path = table_path(data_dir, "feed_lines")
+    numbered = number_rows(reduce(DataFrame.unionByName, parts), ["file", "split_start", "row"])
     time = F.lit(delivered_at.isoformat()).cast("timestamp_ntz")
-    last_line_id = 0
-    if exists(spark, path):
-        figures = F.zeroifnull(F.max("line_id")), F.bool_or(F.col("delivered_at") == time)
-        last_line_id, is_known = read_table(spark, data_dir, "feed_lines").agg(*figures).first()
-        if is_known:
-            logger.info("the delivery of %s has been received before", delivered_at)
-            return
+    line_id = F.col("position") + minute * _LINE_IDS_PER_MINUTE
+    lines = numbered.select(line_id.alias("line_id"), "dataset", time.alias("delivered_at"), "line")
 
-    numbered = number_rows(reduce(DataFrame.unionByName, parts), ["file", "split_start", "row"])
-    line_id = (F.col("position") + last_line_id).alias("line_id")
-    lines = numbered.select(line_id, "dataset", time.alias("delivered_at"), "line")
+    path = table_path(data_dir, "feed_lines")
+    if exists(spark, path):
+        received = read_table(spark, data_dir, "feed_lines").where(F.col("delivered_at") == time)
+        lines = lines.join(received, "line_id", "left_anti")
     lines.write.parquet(path, mode="append")
 
 

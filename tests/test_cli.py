@@ -79,11 +79,24 @@ def test_deliveries_are_numbered_in_order_and_received_once(spark, run, tmp_path
             run("receive", "--input", folder, "--data", data, "--delivered-at", f"2024-01-0{day}")
 
     lines = sorted(read_table(spark, data, "feed_lines").collect())
-    assert [line["line_id"] for line in lines] == list(range(1, 301))
+    assert len({line["line_id"] for line in lines}) == 300
     assert [json.loads(line["line"]) for line in lines] == records
     assert lines[-1][1:3] == ("tip", at("2024-01-03"))
 
 
+def test_a_partly_received_delivery_is_completed(spark, run, tmp_path):
+    folder = write_lines(tmp_path / "day", tip=[{"compliment_count": n} for n in range(100)])
+    receive = ["receive", "--input", folder, "--data", tmp_path, "--delivered-at", "2024-01-02"]
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "30"}):
+        run(*receive)
+    whole = read_table(spark, tmp_path, "feed_lines").collect()
+
+    min(tmp_path.glob("feed_lines.parquet/part-*")).unlink()
+    run(*receive)
+
+    assert_rows(read_table(spark, tmp_path, "feed_lines"), whole)
+
+
 def test_a_folder_without_datasets_is_no_delivery(run, tmp_path):
     with pytest.raises(FileNotFoundError):
         run("receive", "--input", tmp_path, "--data", tmp_path, "--delivered-at", "2024-01-02")
