@@ -19,13 +19,15 @@ from highstreet.sources.tables import read_for_parsing, read_table
 class CurrentRecords:
     """A stored table in which a delivered record replaces the rows of its id, if it is newer.
 
-    Versions are compared by the columns of ``precedence``: the greatest wins and null is least.
-    The outcome is a maximum, so neither the order of deliveries nor repeating one can change it.
+    Versions are compared by ``time_column`` and then by their line's id: the greatest wins and null
+    is least. The outcome is a maximum, so neither the order of deliveries nor repeating one can
+    change it. ``tie_breaks`` decide between exported rows, which have no line.
     """
 
     dataset: Dataset
     key: str
-    precedence: Sequence[str]
+    time_column = "delivered_at"
+    tie_breaks: Sequence[str] = ()
 
     def __init__(self, spark: SparkSession, root: str):
         origin = [T.StructField("source_line_id", T.LongType()), FEED_LINES["delivered_at"]]
@@ -38,17 +40,25 @@ class CurrentRecords:
         self.table.replace(self._to_keep(where_filled(exported, self.key).withColumns(no_origin)))
 
     def merge(self, feed_lines: DataFrame) -> None:
-        """Apply the lines of any number of deliveries, writing only the records that win."""
+        """Apply the lines of any number of deliveries, writing only the records that win.
+
+        Of the stored table, only the ids and the two columns of the version are read.
+        """
         delivered = typed_records(
             usable_lines(feed_lines, self.dataset, [self.key]),
             self.dataset,
             F.col("line_id").alias("source_line_id"),
             "delivered_at",
         )
-        challengers = materialize(self._newest(delivered)).withColumn("is_stored", F.lit(False))
-        stored = skew_join(self.table.read(), challengers.select(self.key), self.key, "left_semi")
-        versions = challengers.unionByName(stored.withColumn("is_stored", F.lit(True)))
-        self.table.commit(self._newest(versions, "is_stored").where("NOT is_stored"))
+        challengers = materialize(self._newest(delivered))
+        version, to_beat = F.struct(self.time_column, "source_line_id"), F.col("to_beat")
+        stored = (
+            skew_join(self.table.read(), challengers.select(self.key), self.key, "left_semi")
+            .groupBy(self.key)
+            .agg(F.max(version).alias("to_beat"))
+        )
+        contests = challengers.join(stored, self.key, "left")
+        self.table.commit(contests.where(to_beat.isNull() | (version > to_beat)))
 
     def refresh(self, data_dir: str) -> DataFrame:
         """Load a data folder's export unless the table exists, merge its lines, and read it."""
@@ -61,8 +71,9 @@ class CurrentRecords:
     def _to_keep(self, exported: DataFrame) -> DataFrame:
         return exported
 
-    def _newest(self, versions: DataFrame, *last_resort: str) -> DataFrame:
-        order = [F.desc_nulls_last(name) for name in (*self.precedence, *last_resort)]
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        precedence = (self.time_column, "source_line_id", *self.tie_breaks)
+        order = [F.desc_nulls_last(name) for name in precedence]
         return top_k_per_group(versions, [self.key], order, 1).drop("position")
 
 
@@ -71,7 +82,6 @@ class CurrentBusinesses(CurrentRecords):
 
     dataset = BUSINESS
     key = "business_id"
-    precedence = ("delivered_at", "source_line_id")
 
 
 class CurrentUsers(CurrentRecords):
@@ -79,7 +89,6 @@ class CurrentUsers(CurrentRecords):
 
     dataset = USER
     key = "user_id"
-    precedence = ("delivered_at", "source_line_id")
 
 
 class CurrentReviews(CurrentRecords):
@@ -87,7 +96,8 @@ class CurrentReviews(CurrentRecords):
 
     dataset = REVIEW
     key = "review_id"
-    precedence = ("date", "source_line_id", "user_id", "business_id", *MEASURES, "text")
+    time_column = "date"
+    tie_breaks = ("user_id", "business_id", *MEASURES, "text")
 
     def _to_keep(self, exported: DataFrame) -> DataFrame:
         return self._newest(exported)
