@@ -19,7 +19,7 @@ def count_competitors(
     labels = (
         business_categories(businesses)
         .groupBy("business_id")
-        .agg(F.sort_array(F.collect_list("category")).alias("labels"))
+        .agg(F.sort_array(F.collect_set("category")).alias("labels"))
     )
     points = business_locations(businesses.where(is_open())).join(labels, "business_id", "left")
     matches = nearby_matches(points.withColumnRenamed("business_id", "id"), radius_metres)

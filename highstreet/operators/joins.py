@@ -96,13 +96,13 @@ def chunked_join(
     Both sides carry the :func:`group_sizes` of ``members`` and share no other column but the keys.
     The members of a key are salted into chunks of about ``rows_per_chunk``, and a probe visits
     every chunk of its key. The work of a large key thus lands in many tasks, while a small key has
-    one chunk and is not copied.
+    one chunk and is not copied. Neither side is broadcast, as that would undo the spreading.
     """
     chunks = F.ceil(F.col("group_size") / rows_per_chunk)
     visits = probes.withColumn("_chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
     salted = members.withColumn("_chunk", F.pmod(F.xxhash64(*salt_by), chunks))
     return (
         spread(visits.drop("group_size"), *keys, "_chunk")
-        .join(salted.drop("group_size"), [*keys, "_chunk"])
+        .join(salted.drop("group_size").hint("merge"), [*keys, "_chunk"])
         .drop("_chunk")
     )

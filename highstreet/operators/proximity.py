@@ -21,7 +21,7 @@ from highstreet.functions import geo
 from highstreet.operators.joins import chunked_join, group_sizes, skew_join
 from highstreet.sources.scratch import materialize
 
-SITES_PER_TILE = 1024
+SITES_PER_TILE = 512
 
 _TILES_PER_CHUNK = 8
 _FINDINGS = "site string, weight long, metres double, other string"

@@ -87,6 +87,15 @@ def test_chunked_join_spreads_one_key_over_tasks(spark):
     assert max(Counter(row[2] for row in found).values()) < len(found) / 3
 
 
+def test_chunked_join_stays_spread_when_its_probes_could_be_broadcast(spark):
+    members = spark.range(2000).coalesce(1).selectExpr("0 AS key", "2000 AS group_size", "id")
+    probes = materialize(members.limit(3).withColumnRenamed("id", "probe"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        pairs = chunked_join(probes, materialize(members), ["key"], ["id"], 50)
+        tasks = Counter(pairs.select(F.spark_partition_id()).collect())
+    assert max(tasks.values()) < 6000 / 3
+
+
 def test_top_k_breaks_ties_by_the_columns_and_puts_nulls_last(spark):
     rows = [("d", None), (None, 2), ("c", 2), ("b", 2), ("a", 1), ("e", 3)]
     frame = spark.createDataFrame(rows, "name string, score int")
