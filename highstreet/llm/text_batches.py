@@ -58,3 +58,23 @@ def run_totals(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     firsts = np.cumsum(lengths) - lengths
     totals[filled] = np.add.reduceat(values, firsts[filled], dtype=totals.dtype)
     return totals
+
+
+def run_positions(firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The ranges that start at ``firsts`` and have the given lengths, one after another."""
+    return np.arange(lengths.sum()) + np.repeat(firsts - (lengths.cumsum() - lengths), lengths)
+
+
+def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, not copied, and the offsets that bound each text."""
+    texts = texts.cast(pa.large_binary())
+    _, offset_buffer, data_buffer = texts.buffers()
+    offsets = np.frombuffer(offset_buffer, np.int64)[texts.offset :][: len(texts) + 1]
+    data = np.frombuffer(data_buffer or b"", np.uint8)
+    return data[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The strings between consecutive offsets: the reverse of :func:`joined_bytes`."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers)
