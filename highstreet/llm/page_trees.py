@@ -38,6 +38,9 @@ _FURNITURE_NAMES = frozenset(
     "newsletter subscribe signup comment comments replies".split()
 )
 _NAME = re.compile("[A-Za-z][a-z]+|[A-Z]+(?![a-z])")
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
+# Beyond Unicode, and possibly too long for Python to read as a number.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -73,7 +76,7 @@ def parse_page(html: str) -> tuple[str, Node]:
     Broken markup is mended as far as blocks go. Elements deeper than ``MAX_DEPTH`` are flattened.
     """
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_HUGE_REFERENCE.sub("\ufffd", html))
     builder.close()
     _drop_furniture(builder.root, builder.root.prose_length())
     return builder.title, builder.root
@@ -103,6 +106,8 @@ class _TreeBuilder(HTMLParser):
         self._prose, self._in_link = 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self._unread and self._unread[0] not in _UNREAD_TAGS and self._ends_open_block(tag):
+            self._unread.clear()
         if self._unread:
             if tag == self._unread[0]:
                 self._unread.append(tag)
@@ -142,14 +147,23 @@ class _TreeBuilder(HTMLParser):
         elif self._unread[0] == "title":
             self.title += data
 
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Skip ``<![...]>`` as browsers do; the base class raises an error for most keywords."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
-        super().close()
+        if not _MARKUP_START.match(self.rawdata):
+            super().close()
         while len(self._open) > 1:
             self._close_block()
         self._end_text()
 
+    def _ends_open_block(self, tag: str) -> bool:
+        innermost = self._open[-1].tag
+        return tag in _BLOCK_TAGS and (innermost == "p" or innermost in _IMPLIED_ENDS.get(tag, ()))
+
     def _open_block(self, tag: str, label: str, is_furniture: bool) -> None:
-        while self._open[-1].tag == "p" or self._open[-1].tag in _IMPLIED_ENDS.get(tag, ()):
+        while self._ends_open_block(tag):
             self._close_block()
         self._end_text()
         if "header" in label and any(node.tag in ("article", "main") for node in self._open):

@@ -54,6 +54,7 @@ class TokenLayout:
             "parquet.page.size": str(self.page_bytes),
             "parquet.page.row.count.limit": str(self.docs_per_page),
             "parquet.page.size.row.check.min": "1",
+            "parquet.page.size.row.check.max": "4",
             "parquet.enable.dictionary": "false",
             **_ENCODING_OPTIONS[self.encoding],
         }

@@ -139,14 +139,19 @@ class Wrapper:
         marked = [child for child in node.children if _holds(child, "article", "main")]
         candidates = marked if len(marked) == 1 else node.children
         best = max(candidates, key=self._variation, default=None)
-        if best is None or (best.tag in PROSE_TAGS and not marked):
+        if best is None or any(map(self._is_running_text, candidates)):
             return None
         is_one_of_several = best.label not in ("div", "td", "tr") and any(
             other is not best and other.label == best.label and self._variation(other)
             for other in candidates
         )
         is_most = self._variation(best) >= _MAIN_SHARE * sum(map(self._variation, candidates))
-        return best if is_most and not is_one_of_several else None
+        return best if is_most and best.tag != "h1" and not is_one_of_several else None
+
+    def _is_running_text(self, node: Node) -> bool:
+        """Whether a node is a varying paragraph, list or the like, which its article lies around."""
+        is_prose = node.tag in PROSE_TAGS and node.tag != "h1" and not _holds(node, "article", "main")
+        return is_prose and self._variation(node) > 0
 
     def _variation(self, node: Node) -> float:
         """How much varying prose the pages of the site have in this place, on average."""
