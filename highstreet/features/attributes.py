@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from highstreet.features.listings import categorized
-from highstreet.functions.literals import is_present, true_keys, unquote
+from highstreet.functions.literals import (
+    is_present,
+    needs_parsing,
+    parsed_true_keys,
+    plain_true_keys,
+    unquote,
+)
 from highstreet.sources.tables import read_table
 
 
@@ -36,8 +42,14 @@ def count_attribute_values(businesses: DataFrame) -> DataFrame:
 
 
 def with_true_keys(entries: DataFrame) -> DataFrame:
-    """Add the ``true_keys`` of each attribute entry whose value is a dictionary literal."""
-    return entries.withColumn("true_keys", true_keys(F.col("attribute_value")))
+    """Add the ``true_keys`` of each attribute entry whose value is a dictionary literal.
+
+    Only the few entries with an odd literal pass through Python.
+    """
+    value = F.col("attribute_value")
+    plain = entries.where(~needs_parsing(value)).withColumn("true_keys", plain_true_keys(value))
+    odd = entries.where(needs_parsing(value)).withColumn("true_keys", parsed_true_keys(value))
+    return plain.union(odd)
 
 
 def tag_lists(businesses: DataFrame) -> DataFrame:

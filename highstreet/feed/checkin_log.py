@@ -1,31 +1,36 @@
 """One table of distinct check-ins, fed by lists that may overlap."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from highstreet.features.checkins import checkin_events
+from highstreet.feed.merging import DeliveryMerge
 from highstreet.feed.records import text_field, usable_lines
 from highstreet.sources.schemas import CHECKIN
 from highstreet.sources.scratch import materialize, new_folder
 from highstreet.sources.stored_table import StoredTable
-from highstreet.sources.tables import read_for_parsing
+from highstreet.sources.tables import for_parsing
 
 _SCHEMA = "business_id string, checked_in_at timestamp_ntz, was_delivered boolean"
 _EVENT = ["business_id", "checked_in_at"]
 
 
-class CheckinLog:
+class CheckinLog(DeliveryMerge):
     """Every pair of business and time once. All shuffles are by that pair, so none is skewed."""
 
+    dataset = CHECKIN
+
     def __init__(self, spark: SparkSession, root: str):
         self.table = StoredTable(spark, f"{root}/checkins", _SCHEMA)
 
-    def load(self, checkins: DataFrame) -> None:
+    def load(self, exported: DataFrame, **notes: Any) -> None:
         """Start the table from the lists of a full export."""
-        events = checkin_events(checkins).distinct()
-        self.table.replace(events.withColumn("was_delivered", F.lit(False)))
+        events = checkin_events(for_parsing(exported)).distinct()
+        self.table.replace(events.withColumn("was_delivered", F.lit(False)), **notes)
 
-    def merge(self, feed_lines: DataFrame) -> None:
+    def merge(self, feed_lines: DataFrame, **notes: Any) -> None:
         """Insert the delivered check-ins that are not stored yet.
 
         The stored table is first narrowed to the delivered check-ins. While a delivery is small
@@ -38,15 +43,7 @@ class CheckinLog:
         delivered = materialize(checkin_events(lists).distinct())
         known = self.table.read().join(delivered, _EVENT, "left_semi")
         added = delivered.join(known, _EVENT, "left_anti")
-        self.table.commit(added.withColumn("was_delivered", F.lit(True)))
-
-    def refresh(self, data_dir: str) -> DataFrame:
-        """Load a data folder's export unless the table exists, merge its lines, and read it."""
-        spark = self.table.spark
-        if not self.table.exists():
-            self.load(read_for_parsing(spark, data_dir, "checkins"))
-        self.merge(read_for_parsing(spark, data_dir, "feed_lines"))
-        return self.table.read()
+        self.table.commit(added.withColumn("was_delivered", F.lit(True)), **notes)
 
     def summary(self) -> DataFrame:
         """Per business: its check-ins, how many came only by delivery, the first and the latest."""

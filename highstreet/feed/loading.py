@@ -10,8 +10,8 @@ from highstreet.functions.json_values import is_blank
 from highstreet.session import run_side_by_side
 from highstreet.sources.json_lines import JsonExport, infer_json_schemas, read_json_lines
 from highstreet.sources.schemas import BUSINESS, CHECKIN, REVIEW, TIP, USER, Dataset
-from highstreet.sources.scratch import new_folder
 from highstreet.sources.tables import read_table
+from highstreet.sources.versions import new_version
 
 # The fields of reviews, check-ins and tips together.
 ACTIVITY_COLUMNS = {
@@ -77,20 +77,21 @@ def load_business_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the delivered business lines, showing each map as sorted ``key=value`` entries."""
-    export = JsonExport(output_dir or new_folder(spark, "feed-export"))
-    businesses = load_declared(read_table(spark, data_dir, "feed_lines"), BUSINESS, export)
+    lines = read_table(spark, data_dir, "feed_lines")
+    with new_version(spark, output_dir, "business_lines") as root:
+        businesses = load_declared(lines, BUSINESS, JsonExport(root))
     return businesses.withColumns({name: _map_as_text(name) for name in ("attributes", "hours")})
 
 
 def load_user_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the delivered user lines with the declared schema."""
-    export = JsonExport(output_dir or new_folder(spark, "feed-export"))
-    return load_declared(read_table(spark, data_dir, "feed_lines"), USER, export)
+    with new_version(spark, output_dir, "user_lines") as root:
+        return load_declared(read_table(spark, data_dir, "feed_lines"), USER, JsonExport(root))
 
 
 def load_inferred_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the delivered review, check-in and tip lines with schemas found from the data."""
-    export = JsonExport(output_dir or new_folder(spark, "feed-export"))
-    return load_activity(read_table(spark, data_dir, "feed_lines"), export)
+    with new_version(spark, output_dir, "activity_lines") as root:
+        return load_activity(read_table(spark, data_dir, "feed_lines"), JsonExport(root))

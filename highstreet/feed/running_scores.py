@@ -1,17 +1,19 @@
 """Business review scores that are updated by each delivery and never recomputed."""
 
 import uuid
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from highstreet.features.reviews import MEASURES, add_measures
+from highstreet.feed.merging import DeliveryMerge
 from highstreet.feed.records import text_field, typed_records, usable_lines
+from highstreet.functions.times import month_number
 from highstreet.operators.joins import where_filled
 from highstreet.sources.schemas import REVIEW
 from highstreet.sources.scratch import materialize, new_folder
 from highstreet.sources.stored_table import StoredTable
-from highstreet.sources.tables import read_for_parsing, read_table
 
 _SCORES = (
     "business_id string, reviews bigint, stars double, useful bigint, funny bigint, cool bigint,"
@@ -19,10 +21,13 @@ _SCORES = (
 )
 _LEDGER = f"{_SCORES}, review_id string, line_id bigint"
 _REVIEW = ["business_id", "review_id"]
+# The ledger's part for reviews. Its other parts hold the lines of one month's deliveries each.
+_REVIEW_PART = 0
+_LOAD = "load-"
 
 
-class RunningScores:
-    """Totals per business, and a ledger of what has been added to them.
+class RunningScores(DeliveryMerge):
+    """Totals per business, and as ``table`` a ledger of what has been added to them.
 
     The ledger has an entry for each distinct review of a business, which keeps the count of
     reviews exact, and one for each delivered line, which keeps a line from being added twice. An
@@ -30,28 +35,31 @@ class RunningScores:
     that stopped in between is recognised by the differing labels and completed by the next.
     """
 
+    dataset = REVIEW
+
     def __init__(self, spark: SparkSession, root: str):
-        self.ledger = StoredTable(spark, f"{root}/review_ledger", _LEDGER)
+        part = F.coalesce(month_number("delivered_at"), F.lit(_REVIEW_PART))
+        self.table = StoredTable(spark, f"{root}/review_ledger", _LEDGER, part=part)
         self.totals = StoredTable(spark, f"{root}/review_totals", _SCORES, ["business_id"])
 
-    def load(self, reviews: DataFrame) -> None:
-        """Store the scores of a full export. Does nothing once the ledger has been started."""
-        if not self.ledger.exists():
-            self._enter(
-                where_filled(reviews, "business_id")
-                .groupBy(*_REVIEW)
-                .agg(*(F.sum(name).alias(name) for name in MEASURES))
-                .withColumn("reviews", F.isnotnull("review_id").cast("bigint"))
-                .withColumns({"line_id": F.lit(None), "delivered_at": F.lit(None)})
-            )
+    def load(self, exported: DataFrame, **notes: Any) -> None:
+        """Store the scores of a full export."""
+        entries = (
+            where_filled(exported, "business_id")
+            .groupBy(*_REVIEW)
+            .agg(*(F.sum(name).alias(name) for name in MEASURES))
+            .withColumn("reviews", F.isnotnull("review_id").cast("bigint"))
+            .withColumns({"line_id": F.lit(None), "delivered_at": F.lit(None)})
+        )
+        self.table.replace(entries, _LOAD + uuid.uuid4().hex, **notes)
+        self.settle()
 
-    def merge(self, feed_lines: DataFrame) -> None:
+    def merge(self, feed_lines: DataFrame, **notes: Any) -> None:
         """Add the review lines that have not been added before."""
-        self._catch_up()
-        applied = where_filled(self.ledger.read(), "line_id").select("line_id")
-        lines = usable_lines(
-            feed_lines.join(applied, "line_id", "left_anti"), REVIEW, ["business_id"]
-        )
+        self.settle()
+        months = [month for (month,) in feed_lines.select(self.table.part).distinct().collect()]
+        new_lines = feed_lines.join(self.table.read(months), "line_id", "left_anti")
+        lines = usable_lines(new_lines, REVIEW, ["business_id"])
         origin = ["line_id", "delivered_at"]
         added = materialize(
             typed_records(lines, REVIEW, text_field("review_id").alias("text_id"), *origin).select(
@@ -59,10 +67,12 @@ class RunningScores:
             )
         )
         mentioned = where_filled(added, "review_id").select(*_REVIEW).distinct()
-        counted = self.ledger.read().where("reviews = 1").join(mentioned, _REVIEW, "left_semi")
+        counted = self.table.read([_REVIEW_PART]).join(mentioned, _REVIEW, "left_semi")
         unseen = mentioned.join(counted, _REVIEW, "left_anti").withColumn("reviews", F.lit(1))
-        entries = added.withColumn("reviews", F.lit(0))
-        self._enter(entries.unionByName(unseen, allowMissingColumns=True))
+        of_lines = added.withColumn("reviews", F.lit(0))
+        entries = of_lines.unionByName(unseen, allowMissingColumns=True)
+        self.table.commit(entries, uuid.uuid4().hex, **notes)
+        self.settle()
 
     def read(self) -> DataFrame:
         """The current score of every business, and the latest delivery that changed it."""
@@ -73,30 +83,27 @@ class RunningScores:
             F.col("delivered_at").alias("last_delivery"),
         )
 
-    def _enter(self, entries: DataFrame) -> None:
-        self.ledger.commit(entries, label=uuid.uuid4().hex)
-        self._catch_up()
-
-    def _catch_up(self) -> None:
-        label = self.ledger.last_label()
+    def settle(self) -> None:
+        """Add the ledger's latest commit to the totals, unless they have it."""
+        label = self.table.last_label()
         if label == self.totals.last_label():
             return
-        entries = self.ledger.read_last_commit().select(*self.totals.schema.names)
-        if self.totals.exists():
+        entries = self.table.read_last_commit().select(*self.totals.schema.names)
+        if label.startswith(_LOAD):
+            self.totals.replace(_totals(entries), label)
+        else:
             touched = entries.select("business_id").distinct()
-            entries = entries.unionByName(
-                self.totals.read().join(touched, "business_id", "left_semi")
-            )
-        sums = [F.sum(name).alias(name) for name in ("reviews", *MEASURES)]
-        latest = F.max("delivered_at").alias("delivered_at")
-        self.totals.commit(entries.groupBy("business_id").agg(*sums, latest), label)
+            earlier = self.totals.read().join(touched, "business_id", "left_semi")
+            self.totals.commit(_totals(entries.unionByName(earlier)), label)
+
+
+def _totals(entries: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("reviews", *MEASURES)]
+    return entries.groupBy("business_id").agg(*sums, F.max("delivered_at").alias("delivered_at"))
 
 
 def incremental_review_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the stored review scores of businesses up to date with the deliveries."""
-    scores = RunningScores(spark, output_dir or new_folder(spark, "store"))
-    scores.load(read_table(spark, data_dir, "reviews"))
-    scores.merge(read_for_parsing(spark, data_dir, "feed_lines"))
-    return scores.read()
+    return RunningScores(spark, output_dir or new_folder(spark, "store")).refresh(data_dir)

@@ -1,13 +1,16 @@
 """The history of each business's open flag and shown rating, which merging overwrites."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from highstreet.feed.merging import DeliveryMerge
 from highstreet.feed.records import typed_records, usable_lines
 from highstreet.sources.schemas import BUSINESS
 from highstreet.sources.scratch import new_folder
 from highstreet.sources.stored_table import StoredTable
-from highstreet.sources.tables import read_for_parsing
+from highstreet.sources.tables import no_rows
 
 _SIGHTINGS = (
     "business_id string, delivered_at timestamp_ntz, line_id bigint, is_open int, stars float"
@@ -18,7 +21,7 @@ _VERSIONS = (
 )
 
 
-class StatusHistory:
+class StatusHistory(DeliveryMerge):
     """Versions of each business's status, each valid from one delivery to the next change.
 
     The status seen in every delivery is stored too, and the versions of the businesses in a
@@ -26,17 +29,25 @@ class StatusHistory:
     falls into its right place.
     """
 
+    dataset = BUSINESS
+    starts_from_export = False
+
     def __init__(self, spark: SparkSession, root: str):
         self.sightings = StoredTable(spark, f"{root}/status_sightings", _SIGHTINGS, ["line_id"])
-        self.versions = StoredTable(spark, f"{root}/status_history", _VERSIONS, ["business_id"])
+        self.table = StoredTable(spark, f"{root}/status_history", _VERSIONS, ["business_id"])
+
+    def load(self, exported: DataFrame, **notes: Any) -> None:
+        """Start with no history: an export tells nothing of when a status began."""
+        self.sightings.replace(no_rows(exported.sparkSession, _SIGHTINGS))
+        self.table.replace(no_rows(exported.sparkSession, _VERSIONS), **notes)
 
-    def merge(self, feed_lines: DataFrame) -> None:
+    def merge(self, feed_lines: DataFrame, **notes: Any) -> None:
         """Apply the lines of any number of deliveries."""
         lines = usable_lines(feed_lines, BUSINESS, ["business_id"])
         self.sightings.commit(_last_word(typed_records(lines, BUSINESS, "delivered_at", "line_id")))
         delivered = self.sightings.read_last_commit()
         all_seen = self.sightings.read().join(delivered, "business_id", "left_semi")
-        self.versions.commit(_versions(_last_word(all_seen)))
+        self.table.commit(_versions(_last_word(all_seen)), **notes)
 
 
 def _last_word(sightings: DataFrame) -> DataFrame:
@@ -69,6 +80,4 @@ def business_status_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep and show every version of each business's open flag and rating across deliveries."""
-    history = StatusHistory(spark, output_dir or new_folder(spark, "store"))
-    history.merge(read_for_parsing(spark, data_dir, "feed_lines"))
-    return history.versions.read()
+    return StatusHistory(spark, output_dir or new_folder(spark, "store")).refresh(data_dir)

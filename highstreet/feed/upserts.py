@@ -1,22 +1,23 @@
 """Tables of current businesses, users and reviews, kept up to date from the deliveries."""
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from highstreet.features.reviews import MEASURES
+from highstreet.feed.merging import DeliveryMerge
 from highstreet.feed.records import typed_records, usable_lines
 from highstreet.operators.joins import skew_join, where_filled
 from highstreet.operators.ranking import top_k_per_group
-from highstreet.sources.schemas import BUSINESS, FEED_LINES, REVIEW, USER, Dataset
+from highstreet.sources.schemas import BUSINESS, FEED_LINES, REVIEW, USER
 from highstreet.sources.scratch import materialize, new_folder
 from highstreet.sources.stored_table import StoredTable
-from highstreet.sources.tables import read_for_parsing, read_table
 
 
-class CurrentRecords:
+class CurrentRecords(DeliveryMerge):
     """A stored table in which a delivered record replaces the rows of its id, if it is newer.
 
     Versions are compared by ``time_column`` and then by their line's id: the greatest wins and null
@@ -24,7 +25,6 @@ class CurrentRecords:
     change it. ``tie_breaks`` decide between exported rows, which have no line.
     """
 
-    dataset: Dataset
     key: str
     time_column = "delivered_at"
     tie_breaks: Sequence[str] = ()
@@ -34,12 +34,13 @@ class CurrentRecords:
         schema = T.StructType([*self.dataset.schema, *origin])
         self.table = StoredTable(spark, f"{root}/{self.dataset.table}", schema, [self.key])
 
-    def load(self, exported: DataFrame) -> None:
+    def load(self, exported: DataFrame, **notes: Any) -> None:
         """Start the table from the rows of a full export that have an id."""
         no_origin = {"source_line_id": F.lit(None), "delivered_at": F.lit(None)}
-        self.table.replace(self._to_keep(where_filled(exported, self.key).withColumns(no_origin)))
+        rows = where_filled(exported, self.key).withColumns(no_origin)
+        self.table.replace(self._to_keep(rows), **notes)
 
-    def merge(self, feed_lines: DataFrame) -> None:
+    def merge(self, feed_lines: DataFrame, **notes: Any) -> None:
         """Apply the lines of any number of deliveries, writing only the records that win.
 
         Of the stored table, only the ids and the two columns of the version are read.
@@ -58,15 +59,7 @@ class CurrentRecords:
             .agg(F.max(version).alias("to_beat"))
         )
         contests = challengers.join(stored, self.key, "left")
-        self.table.commit(contests.where(to_beat.isNull() | (version > to_beat)))
-
-    def refresh(self, data_dir: str) -> DataFrame:
-        """Load a data folder's export unless the table exists, merge its lines, and read it."""
-        spark = self.table.spark
-        if not self.table.exists():
-            self.load(read_table(spark, data_dir, self.dataset.table))
-        self.merge(read_for_parsing(spark, data_dir, "feed_lines"))
-        return self.table.read()
+        self.table.commit(contests.where(to_beat.isNull() | (version > to_beat)), **notes)
 
     def _to_keep(self, exported: DataFrame) -> DataFrame:
         return exported

@@ -9,8 +9,8 @@ from highstreet.feed.records import has_needed_ids, is_record, with_fields
 from highstreet.functions import json_values as kinds
 from highstreet.functions.json_values import is_blank, json_kind, member_values
 from highstreet.sources.schemas import BUSINESS, DATASETS
-from highstreet.sources.scratch import new_folder
 from highstreet.sources.tables import read_for_parsing
+from highstreet.sources.versions import new_version
 
 OPTIONAL_BUSINESS_FIELDS = ("state",)
 QUARANTINE = "quarantine"
@@ -114,6 +114,6 @@ def validate_feed_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Give every delivered line a verdict, filing good lines by dataset and bad ones apart."""
-    root = f"{output_dir or new_folder(spark, 'validated-feed')}/lines"
-    filed = sort_lines(read_for_parsing(spark, data_dir, "feed_lines"), root)
+    with new_version(spark, output_dir, "lines") as root:
+        filed = sort_lines(read_for_parsing(spark, data_dir, "feed_lines"), root)
     return filed.select("line_id", "dataset", "status")

@@ -32,22 +32,23 @@ def is_present(value: Column) -> Column:
     return value.isNotNull() & ~value.isin(*_SPELLINGS_OF_FALSE)
 
 
-def true_keys(value: Column) -> Column:
-    """The keys of a dictionary literal whose value equals True, joined by commas.
+def plain_true_keys(value: Column) -> Column:
+    """The keys of a plain dictionary literal whose value is True, joined by commas; else null."""
+    keys = F.array_join(F.regexp_extract_all(value, F.lit(_PLAIN_TRUE_KEY), 1), ",")
+    return F.when(value.rlike(_PLAIN_DICTIONARY), keys)
 
-    Null unless the value is a valid dictionary with text keys. Plain dictionaries are decoded in
-    the JVM. Only the rest, with escapes, nesting or numbers, is parsed in Python.
-    """
-    is_plain = value.rlike(_PLAIN_DICTIONARY)
-    in_braces = value.startswith("{") & value.endswith("}")
-    plain_keys = F.array_join(F.regexp_extract_all(value, F.lit(_PLAIN_TRUE_KEY), 1), ",")
-    return F.when(is_plain, plain_keys).otherwise(
-        parsed_true_keys(F.when(in_braces & ~is_plain, value))
-    )
+
+def needs_parsing(value: Column) -> Column:
+    """Whether a value is in braces but not plain: it has escapes, nesting, numbers or errors."""
+    in_braces = value.isNotNull() & value.startswith("{") & value.endswith("}")
+    return in_braces & ~value.rlike(_PLAIN_DICTIONARY)
 
 
 def parsed_true_keys(literal: Column) -> Column:
-    """The true keys of any dictionary literal, which is read as data and never executed."""
+    """The keys whose value equals True, in any dictionary literal with text keys; else null.
+
+    The literal is read as data and never executed.
+    """
 
     def decode(text: str) -> bytes | None:
         try:

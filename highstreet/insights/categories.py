@@ -10,8 +10,9 @@ from highstreet.features.reviews import is_rated
 from highstreet.functions.sketches import distinct_sketch
 from highstreet.operators.joins import chunked_join, group_sizes, where_filled
 from highstreet.operators.ranking import top_k_per_group
-from highstreet.sources.scratch import materialize, new_folder
+from highstreet.sources.scratch import materialize
 from highstreet.sources.tables import read_table, read_tables
+from highstreet.sources.versions import new_version
 
 TOP_PER_CATEGORY = 20
 
@@ -136,7 +137,7 @@ def approx_reviewer_reach(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store a sketch of each category's authors per year, and estimate their number from it."""
-    path = f"{output_dir or new_folder(spark, 'sketches')}/authors_by_category_and_year"
     sketches = sketch_authors(*read_tables(spark, data_dir, "businesses", "reviews"))
-    sketches.write.parquet(path)
+    with new_version(spark, output_dir, "authors_by_category_and_year") as path:
+        sketches.write.parquet(path)
     return estimate_reach(spark.read.schema(SKETCH_SCHEMA).parquet(path))

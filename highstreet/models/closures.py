@@ -14,8 +14,9 @@ from highstreet.functions.times import day_number
 from highstreet.models import training
 from highstreet.operators.joins import where_filled
 from highstreet.session import run_side_by_side
-from highstreet.sources.scratch import materialize, new_folder
+from highstreet.sources.scratch import materialize
 from highstreet.sources.tables import read_for_parsing, read_tables
+from highstreet.sources.versions import new_version
 
 FOLDS = 3
 
@@ -114,5 +115,6 @@ def closed_business_model(
     businesses, reviews, tips = read_tables(spark, data_dir, "businesses", "reviews", "tips")
     checkins = read_for_parsing(spark, data_dir, "checkins")
     profiles = business_profiles(businesses, reviews, checkins, tips)
-    model = ClosureModel.train(profiles, f"{output_dir or new_folder(spark, 'models')}/closures")
+    with new_version(spark, output_dir, "closures") as path:
+        model = ClosureModel.train(profiles, path)
     return model.score(profiles).select("business_id", "label", "closed_probability")

@@ -17,8 +17,9 @@ from highstreet.features.listings import business_places, open_businesses
 from highstreet.models.training import HOLDOUT_STARTS, dated_before
 from highstreet.operators.joins import skew_join, where_filled
 from highstreet.operators.ranking import join_leading, top_k_per_group
-from highstreet.sources.scratch import materialize, new_folder
+from highstreet.sources.scratch import materialize
 from highstreet.sources.tables import read_tables
+from highstreet.sources.versions import new_version
 
 RECOMMENDATIONS = 10
 HALF_LIFE_DAYS = 365
@@ -89,7 +90,7 @@ def recommend_businesses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write ten open, unreviewed businesses for each user, learned from reviews before 2023."""
-    path = f"{output_dir or new_folder(spark, 'models')}/recommendations"
     best = recommend(*read_tables(spark, data_dir, "reviews", "businesses"))
-    best.write.parquet(path)
+    with new_version(spark, output_dir, "recommendations") as path:
+        best.write.parquet(path)
     return spark.read.schema(best.schema).parquet(path)

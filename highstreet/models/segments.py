@@ -9,8 +9,9 @@ from highstreet.models.training import feature_vector
 from highstreet.operators.joins import where_filled
 from highstreet.operators.ranking import numbered_top_k
 from highstreet.sources.schemas import VOTE_COLUMNS
-from highstreet.sources.scratch import WorkingTable, new_folder
+from highstreet.sources.scratch import WorkingTable
 from highstreet.sources.tables import read_table
+from highstreet.sources.versions import new_version
 
 SEGMENTS = 6
 COORDINATES = ("review_count", "fans", *VOTE_COLUMNS)
@@ -55,5 +56,5 @@ def segment_users(users: DataFrame, centres_path: str, segments: int = SEGMENTS)
 
 def user_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group users into six segments of similar engagement, and write each segment's centre."""
-    path = f"{output_dir or new_folder(spark, 'models')}/segment_centres"
-    return segment_users(read_table(spark, data_dir, "site_users"), path)
+    with new_version(spark, output_dir, "segment_centres") as path:
+        return segment_users(read_table(spark, data_dir, "site_users"), path)

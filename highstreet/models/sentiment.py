@@ -11,8 +11,8 @@ from highstreet.functions.numbers import constant_array
 from highstreet.functions.text import terms
 from highstreet.models import training
 from highstreet.operators.joins import where_filled
-from highstreet.sources.scratch import new_folder
 from highstreet.sources.tables import read_for_parsing, read_table
+from highstreet.sources.versions import new_version
 
 _TERM_BUCKETS = 2**15
 # One more bucket, in which every text counts once.
@@ -105,6 +105,6 @@ def review_sentiment_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Learn sentiment from reviews before 2023, and score later reviews and the starless tips."""
-    path = f"{output_dir or new_folder(spark, 'models')}/sentiment"
     reviews = read_for_parsing(spark, data_dir, "reviews")
-    return score_sentiment(reviews, read_table(spark, data_dir, "tips"), path)
+    with new_version(spark, output_dir, "sentiment") as path:
+        return score_sentiment(reviews, read_table(spark, data_dir, "tips"), path)

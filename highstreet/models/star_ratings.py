@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from highstreet.features.reviews import HIGHEST_RATING, LOWEST_RATING, is_rated
 from highstreet.models.training import HOLDOUT_STARTS, dated_before
 from highstreet.operators.joins import skew_join, where_filled
-from highstreet.sources.scratch import WorkingTable, new_folder
+from highstreet.sources.scratch import WorkingTable
 from highstreet.sources.tables import read_table
+from highstreet.sources.versions import new_version
 
 ALTERNATIONS = 2
 
@@ -99,5 +100,5 @@ def rating_prediction_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Learn from ratings before 2023, and predict those given since."""
-    path = f"{output_dir or new_folder(spark, 'models')}/ratings"
-    return predict_later_ratings(read_table(spark, data_dir, "reviews"), path)
+    with new_version(spark, output_dir, "ratings") as path:
+        return predict_later_ratings(read_table(spark, data_dir, "reviews"), path)

@@ -11,8 +11,9 @@ from highstreet.features.reviews import HIGHEST_RATING, LOWEST_RATING
 from highstreet.functions.numbers import log_count
 from highstreet.models import training
 from highstreet.operators.joins import measure_salts, salted_join, where_filled
-from highstreet.sources.scratch import new_folder, temporary_table
+from highstreet.sources.scratch import materialize, temporary_table
 from highstreet.sources.tables import read_table
+from highstreet.sources.versions import new_version
 
 _RECORD_KEYS = ("user_id", "business_id")
 # A track record is shrunk as if it also held this many useful and as many other reviews.
@@ -91,5 +92,5 @@ def useful_review_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Learn from reviews before 2023 which ones get useful votes, and score the later ones."""
-    path = f"{output_dir or new_folder(spark, 'models')}/usefulness"
-    return score_usefulness(read_table(spark, data_dir, "reviews"), path)
+    with new_version(spark, output_dir, "usefulness") as path:
+        return score_usefulness(read_table(spark, data_dir, "reviews"), path)

@@ -2,8 +2,10 @@
 
 from collections.abc import Iterable, Iterator
 
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 BYTES_PER_RUN = 64 * 2**20
 
@@ -34,3 +36,13 @@ def collapse_copies(frame: DataFrame) -> DataFrame:
             yield from rows.group_by(names, use_threads=False).aggregate([]).to_batches()
 
     return frame.mapInArrow(collapse, frame.schema.toNullable())
+
+
+def is_first_in_batch(digest: Column) -> Column:
+    """A filter that does as much for wide rows, of which Python then sees only the digest."""
+
+    @F.pandas_udf("boolean")
+    def is_first(digests: pd.Series) -> pd.Series:
+        return ~digests.duplicated()
+
+    return is_first.asNondeterministic()(digest)

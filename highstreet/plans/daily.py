@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from highstreet.features.reviews import MEASURES
 from highstreet.plans.reports import REPORTS, Report
+from highstreet.quality.fields import warn_of_unfilled_fields
 from highstreet.quality.keys import profile_key
 from highstreet.session import run_side_by_side
 from highstreet.sources.json_lines import JsonExport
@@ -15,6 +16,7 @@ from highstreet.sources.scratch import materialize
 DEFAULT_INPUT_ROOT = "/review-data"
 DEFAULT_OUTPUT_ROOT = "/output"
 
+_REPORTED = (BUSINESS, USER, REVIEW, CHECKIN)
 _REPORTED_BUSINESS_COLUMNS = "business_id name state city is_open attributes categories hours"
 _BUSINESS_VIEW = "exported_businesses"
 
@@ -34,7 +36,7 @@ def run_daily_job(
 
 
 def stage_inputs(spark: SparkSession, export: JsonExport | str) -> dict[str, DataFrame]:
-    """Load what the reports need, by table name, and log the shape of the businesses.
+    """Load what the reports need, by table name; log the businesses' shape and unfilled fields.
 
     Parsing JSON is most of the job, so every file is parsed once: businesses and reviews, which
     are used several times, are staged as Parquet with only the needed columns. No report uses
@@ -42,10 +44,12 @@ def stage_inputs(spark: SparkSession, export: JsonExport | str) -> dict[str, Dat
     """
     if not isinstance(export, JsonExport):
         export = JsonExport(export)
-    businesses = export.read(spark, BUSINESS)
+    parsed = {it.table: export.read(spark, it) for it in _REPORTED}
+    run_side_by_side(spark, lambda it: warn_of_unfilled_fields(parsed[it.table], it), _REPORTED)
+    businesses = parsed[BUSINESS.table]
     reused = [
         businesses.select(*_REPORTED_BUSINESS_COLUMNS.split()),
-        export.read(spark, REVIEW).select(*REVIEW.ids, *MEASURES),
+        export.read(spark, REVIEW, only=[*REVIEW.ids, *MEASURES]),
     ]
     staged_businesses, staged_reviews = run_side_by_side(spark, materialize, reused)
     staged_businesses.createOrReplaceTempView(_BUSINESS_VIEW)
@@ -56,12 +60,7 @@ def stage_inputs(spark: SparkSession, export: JsonExport | str) -> dict[str, Dat
         distinct_ids,
         businesses.schema.treeString(),
     )
-    return {
-        BUSINESS.table: staged_businesses,
-        REVIEW.table: staged_reviews,
-        USER.table: export.read(spark, USER),
-        CHECKIN.table: export.read(spark, CHECKIN),
-    }
+    return parsed | {BUSINESS.table: staged_businesses, REVIEW.table: staged_reviews}
 
 
 def write_reports(spark: SparkSession, inputs: dict[str, DataFrame], root: str) -> None:

@@ -22,7 +22,7 @@ EVENT_SCHEMA = "business_id string, checked_in_at timestamp_ntz, year int"
 def write_directory(businesses: DataFrame, root: str) -> None:
     """Replace the directory under ``root``: the categorized listing rows as standard CSV."""
     rows = categorized(businesses).select(*DIRECTORY_SCHEMA.names)
-    write_csv(rows, f"{root}/{DIRECTORY_FOLDER}", DOUBLED_QUOTE)
+    write_csv(rows, f"{root}/{DIRECTORY_FOLDER}", DOUBLED_QUOTE, quote_all=True)
 
 
 def read_directory(spark: SparkSession, root: str) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from highstreet.functions.times import strict_time
 from highstreet.operators.ranking import number_rows
+from highstreet.quality.fields import warn_of_unfilled_fields
 from highstreet.session import run_side_by_side
-from highstreet.sources.files import exists
+from highstreet.sources.files import exists, list_names
 from highstreet.sources.json_lines import JsonExport
 from highstreet.sources.schemas import DATASETS, Dataset
 from highstreet.sources.tables import read_table, table_path
@@ -27,6 +28,7 @@ def import_export(spark: SparkSession, export: JsonExport, data_dir: str) -> Non
         times = {name: strict_time(F.col(name)) for name in dataset.time_columns}
         rows = export.read(spark, dataset).withColumns(times)
         rows.write.parquet(table_path(data_dir, dataset.table))
+        warn_of_unfilled_fields(read_table(spark, data_dir, dataset.table), dataset)
 
     run_side_by_side(spark, convert, DATASETS)
 
@@ -38,7 +40,8 @@ def receive_delivery(
 
     A line's id follows from the minute of the delivery and the line's place in it. A later line so
     has a greater id, which merging relies on, and receiving a delivery again only completes it.
-    A delivery need not hold every dataset.
+    A delivery need not hold every dataset. The table is partitioned by delivery and dataset, unless
+    it was begun without partitions.
     """
     minute, remainder = divmod(delivered_at - datetime(1970, 1, 1), timedelta(minutes=1))
     if remainder:
@@ -56,7 +59,8 @@ def receive_delivery(
     if exists(spark, path):
         received = read_table(spark, data_dir, "feed_lines").where(F.col("delivered_at") == time)
         lines = lines.join(received, "line_id", "left_anti")
-    lines.write.parquet(path, mode="append")
+    is_flat = any(name.endswith(".parquet") for name in list_names(spark, path))
+    lines.write.parquet(path, "append", None if is_flat else ["delivered_at", "dataset"])
 
 
 def _lines(spark: SparkSession, delivery: JsonExport, dataset: Dataset) -> DataFrame:

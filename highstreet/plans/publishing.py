@@ -3,15 +3,20 @@
 import logging
 import time
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import SparkSession
 
 from highstreet.plans.daily import stage_inputs, write_report
 from highstreet.plans.reports import REPORTS, Report
+from highstreet.sources.files import exists, move
 from highstreet.sources.json_lines import JsonExport
+from highstreet.sources.leases import sole_writer
+from highstreet.sources.scratch import unique_name
 
 RETRIES = 1
 RETRY_DELAY_SECONDS = 300
+ARCHIVE = "_archive"
 
 logger = logging.getLogger(__name__)
 
@@ -30,22 +35,45 @@ def publish_daily_reports(
     The landing folder is only read. A failed step cancels the later ones. Every step replaces its
     own output, so a retry, or a further run, ends with what an undisturbed run would publish.
     ``on_report_written`` is told of each finished report and can veto the attempt by raising.
+    A second run on either folder at the same time raises and changes nothing.
     """
     if working_root.rstrip("/") == publishing_root.rstrip("/"):
         raise ValueError("the working folder must not be the publishing folder")
     inputs = None
-    for retries_left in range(retries, -1, -1):
-        try:
-            inputs = inputs or stage_inputs(spark, landing)
-            for report in REPORTS:
-                write_report(report, inputs, working_root)
-                if on_report_written:
-                    on_report_written(report)
-            for report in REPORTS:
-                report.write(report.read(spark, working_root), publishing_root)
-            return
-        except Exception as failure:
-            if not retries_left:
-                raise
-            logger.warning("retrying in %s seconds after: %s", retry_delay_seconds, failure)
-            time.sleep(retry_delay_seconds)
+    with sole_writer(spark, publishing_root), sole_writer(spark, working_root):
+        for retries_left in range(retries, -1, -1):
+            try:
+                inputs = inputs or stage_inputs(spark, landing)
+                for report in REPORTS:
+                    write_report(report, inputs, working_root)
+                    if on_report_written:
+                        on_report_written(report)
+                publish_reports(spark, working_root, publishing_root)
+                return
+            except Exception as failure:
+                if not retries_left:
+                    raise
+                logger.warning("retrying in %s seconds after: %s", retry_delay_seconds, failure)
+                time.sleep(retry_delay_seconds)
+
+
+def publish_reports(spark: SparkSession, working_root: str, publishing_root: str) -> None:
+    """Replace all three published reports by the finished ones, or none of them.
+
+    The copies are completed beside their targets and then swapped in by renaming. If a rename
+    fails, those before it are undone. The replaced reports are kept under ``ARCHIVE``.
+    """
+    run = f"{publishing_root}/{ARCHIVE}/{unique_name(time.strftime('%Y%m%d-%H%M%S'))}"
+    incoming, replaced = f"{run}/incoming", f"{run}/replaced"
+    for report in REPORTS:
+        report.write(report.read(spark, working_root), incoming)
+
+    folders = [report.folder for report in REPORTS]
+    present = [folder for folder in folders if exists(spark, f"{publishing_root}/{folder}")]
+    moves = [(f"{publishing_root}/{folder}", f"{replaced}/{folder}") for folder in present]
+    moves += [(f"{incoming}/{folder}", f"{publishing_root}/{folder}") for folder in folders]
+    with ExitStack() as undo:
+        for source, target in moves:
+            move(spark, source, target)
+            undo.callback(move, spark, target, source)
+        undo.pop_all()

@@ -1,5 +1,7 @@
 """The reports between two full exports: made from the tables that the deliveries keep current."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,10 @@ from highstreet.session import run_side_by_side
 from highstreet.sources.scratch import new_folder
 
 
-def current_tables(spark: SparkSession, store: str, data_dir: str) -> dict[str, DataFrame]:
-    """Merge a data folder's deliveries into the tables under ``store``, and read them by name.
+def current_tables(
+    spark: SparkSession, store: str, data_dir: str, until: date = date.max
+) -> dict[str, DataFrame]:
+    """Merge the deliveries through ``until`` into the tables under ``store``, and read them by name.
 
     Check-ins come as lists of one time each, which is a shape that the reports take.
     """
@@ -22,7 +26,7 @@ def current_tables(spark: SparkSession, store: str, data_dir: str) -> dict[str,
         "reviews": CurrentReviews(spark, store),
         "checkins": CheckinLog(spark, store),
     }
-    merged = run_side_by_side(spark, lambda table: table.refresh(data_dir), list(stored.values()))
+    merged = run_side_by_side(spark, lambda it: it.refresh(data_dir, until), list(stored.values()))
     tables = dict(zip(stored, merged))
     as_list = F.col("checked_in_at").cast("string").alias("date")
     return tables | {"checkins": tables["checkins"].select("business_id", as_list)}

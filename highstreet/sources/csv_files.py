@@ -9,9 +9,14 @@ BACKSLASH = "\\"
 DOUBLED_QUOTE = '"'
 
 
-def write_csv(frame: DataFrame, path: str, escape: str = BACKSLASH) -> None:
-    """Write a frame without a header, replacing ``path``. Text loses its outer white space."""
-    frame.write.csv(path, mode="overwrite", header=False, escape=escape)
+def write_csv(
+    frame: DataFrame, path: str, escape: str = BACKSLASH, quote_all: bool = False
+) -> None:
+    """Write a frame without a header, replacing ``path``. Text loses its outer white space.
+
+    Without ``quote_all``, readers take a U+FEFF that begins a file for a byte order mark.
+    """
+    frame.write.csv(path, mode="overwrite", header=False, escape=escape, quoteAll=quote_all)
 
 
 def read_csv(

@@ -4,10 +4,11 @@ Reading never stops at bad input: a blank line gives no row, an unreadable line
 nulls, and a value of the wrong type makes only its own field null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from highstreet.session import run_side_by_side, session_settings
@@ -29,13 +30,17 @@ JSON_OPTIONS = {
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read JSON lines with a declared schema. Field names are case-sensitive.
 
-    Spark takes a line that is cut off inside a map for one with a mistyped field, and keeps its
-    first fields. So the few lines with any fault are checked once more, and emptied if broken.
+    Spark's parser ignores what follows the first value, and keeps the first fields of a line that
+    is cut off inside a map. So each line is first skimmed as the start of an array that ends with
+    the line's hash; that is in second place only if the line is exactly one value. The generator
+    keeps the optimizer from parsing the line again for every filter.
     """
-    with_faults = T.StructType([*schema, T.StructField(_FAULTY_LINE, T.StringType())])
-    rows = spark.read.schema(with_faults).options(**JSON_OPTIONS).json(path)
-    is_whole = f"{_FAULTY_LINE} IS NULL OR json_object_keys({_FAULTY_LINE}) IS NOT NULL"
-    return rows.selectExpr(*(f"if({is_whole}, `{it}`, NULL) AS `{it}`" for it in schema.names))
+    line = F.col("value")
+    seal = F.xxhash64(line).cast("string")
+    envelope = F.concat(F.lit("["), line, F.lit(","), seal, F.lit("]"))
+    whole_line = F.when(F.get_json_object(envelope, "$[1]") == seal, line)
+    record = F.explode(F.array(F.from_json(whole_line, schema, JSON_OPTIONS))).alias("record")
+    return spark.read.text(path).where(line.rlike(r"\S")).select(record).select("record.*")
 
 
 def infer_json_schemas(spark: SparkSession, paths: Sequence[str]) -> list[T.StructType]:
@@ -70,13 +75,16 @@ class JsonExport:
         """Where the dataset's lines lie."""
         return f"{self.root}/{self.file_prefix}{dataset.name}.json"
 
-    def read(self, spark: SparkSession, dataset: Dataset) -> DataFrame:
-        """Read a dataset with its declared schema."""
-        declared = dataset.json_schema
-        in_files = T.StructType(
-            [T.StructField(self._field(column.name), column.dataType) for column in declared]
-        )
-        return read_json_lines(spark, self.path(dataset), in_files).toDF(*declared.names)
+    def read(self, spark: SparkSession, dataset: Dataset, only: Collection[str] = ()) -> DataFrame:
+        """Read a dataset with its declared schema; with ``only``, parse just those columns."""
+        wanted = [column for column in dataset.json_schema if not only or column.name in only]
+        in_files = T.StructType([T.StructField(self._field(it.name), it.dataType) for it in wanted])
+        rows = read_json_lines(spark, self.path(dataset), in_files)
+        return rows.toDF(*(column.name for column in wanted))
+
+    def fields(self, dataset: Dataset) -> list[str]:
+        """The names under which the lines are expected to hold the dataset's columns."""
+        return [self._field(name) for name in dataset.schema.names]
 
     def write(self, frame: DataFrame, dataset: Dataset) -> None:
         """Write a dataset's table in the form that :meth:`read` expects."""

@@ -32,9 +32,14 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def unique_name(purpose: str) -> str:
+    """A folder name that nothing has used yet."""
+    return f"{purpose}-{uuid.uuid4().hex}"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the shared root that nothing has used yet."""
-    return f"{shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_root(spark).rstrip('/')}/{unique_name(purpose)}"
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -1,48 +1,70 @@
 """A Parquet table that changes in all-or-nothing steps."""
 
-from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
-from itertools import islice
-from typing import NamedTuple
+import json
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from highstreet.operators.joins import skew_join
-from highstreet.sources.files import is_complete, list_names
+from highstreet.sources.files import exists, list_names, locate, read_text, write_text
+from highstreet.sources.leases import sole_writer
 
-CHANGES_BEFORE_COMPACTION = 16
+LAYERS_PER_FOLD = 16
+MANIFEST = "_manifest.json"
 
-_SNAPSHOT = "snapshot"
-_CHANGE = "change"
-# Some clusters turn the marker off, and no commit would ever count.
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_PART = "part"
+_ONLY_PART = ""
 
 
-class _Commit(NamedTuple):
-    number: int
-    kind: str
-    label: str
-    path: str
+@dataclass
+class _Manifest:
+    """The state after a commit. Folders are named relative to the table.
+
+    ``layers`` lists for each part, oldest first, its folders and how often each has been folded.
+    ``latest`` lists the folders of the last commit.
+    """
+
+    label: str | None = None
+    notes: dict[str, Any] = field(default_factory=dict)
+    layers: dict[str, list[tuple[str, int]]] = field(default_factory=dict)
+    latest: list[str] = field(default_factory=list)
 
 
 class StoredTable:
-    """A folder of numbered Parquet folders, each holding a full snapshot or one change.
+    """A folder of numbered Parquet folders, each written by one commit and ended by a manifest.
+
+    A commit writes only its own rows. With a ``key`` they replace all earlier rows of the same key,
+    which must not be null; without one they are added. A stopped writer leaves the earlier table
+    readable, and a second writer at the same time fails.
+
+    ``part`` divides the rows by a number that depends on the key alone, such as a month. Parts are
+    read and compacted separately: whenever the newest ``LAYERS_PER_FOLD`` layers of one are of the
+    same generation, they are folded into one. A row is thus rewritten only a few times.
 
-    A change writes only its own rows, so its cost does not grow with the table. With a ``key``
-    they replace all earlier rows of the same key, which must not be null; without one they are
-    added. A folder counts only once Spark has marked it complete, so a stopped writer leaves the
-    earlier table readable. Nothing is ever overwritten or deleted. One writer at a time.
+    With ``retain``, folders that this object wrote are removed once that many commits have passed
+    without needing them. Those of earlier runs are never removed; :meth:`superseded` lists them.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: T.StructType | str, key: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType | str,
+        key: Sequence[str] = (),
+        part: Column | None = None,
+        retain: int | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
+        self.part = part
+        self.retain = retain
+        self._commits_unused: dict[str, int] = {}
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -50,78 +72,116 @@ class StoredTable:
 
     def last_label(self) -> str | None:
         """The label of the latest commit, by which a restarted job sees how far it had come."""
-        return next((commit.label for commit in self._newest_first()), None)
+        return self._manifest().label
 
-    def last_folder(self) -> str | None:
-        """The folder that the latest commit wrote."""
-        return next((commit.path for commit in self._newest_first()), None)
+    def notes(self) -> dict[str, Any]:
+        """The latest value of everything that commits have noted since the last replacement."""
+        return self._manifest().notes
 
     def read_last_commit(self) -> DataFrame:
         """Only the rows that the latest commit wrote."""
-        return self._scan(islice(self._newest_first(), 1))
-
-    def read(self) -> DataFrame:
-        """The current rows; none if nothing has been committed."""
-        commits = self._since_snapshot()
-        if not self.key or len(commits) < 2:
-            return self._scan(commits)
-        changed_keys = self._scan(commits[1:]).select(*self.key)
-        untouched = skew_join(self._scan(commits[:1]), changed_keys, self.key, "left_anti")
-        return self._newest_rows(commits[1:]).unionByName(untouched)
-
-    def replace(self, rows: DataFrame, label: str = "load") -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._write(rows, _SNAPSHOT, label)
-
-    def commit(self, rows: DataFrame, label: str = "merge") -> None:
-        """Apply one change. A keyed table with many changes is folded into a new snapshot."""
-        self._write(rows, _CHANGE if self.exists() else _SNAPSHOT, label)
-        if self.key and len(self._since_snapshot()) > CHANGES_BEFORE_COMPACTION:
-            self.compact()
-
-    def compact(self) -> None:
-        """Write the current rows as one snapshot, which any Parquet reader can use as it is."""
-        self.replace(self.read(), self.last_label() or "load")
-
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        number = 1 + max((attempt.number for attempt in self._attempts()), default=0)
-        typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        writer = rows.select(*typed).write.option(_MARK_SUCCESS, "true")
-        writer.parquet(f"{self.path}/{number:09d}.{kind}.{label}")
-
-    def _attempts(self) -> list[_Commit]:
-        attempts = []
-        for name in list_names(self.spark, self.path):
-            parts = name.split(".", 2)
-            if len(parts) == 3 and parts[0].isdigit():
-                attempts.append(_Commit(int(parts[0]), parts[1], parts[2], f"{self.path}/{name}"))
-        return attempts
-
-    def _newest_first(self) -> Iterator[_Commit]:
-        return (it for it in reversed(self._attempts()) if is_complete(self.spark, it.path))
-
-    def _since_snapshot(self) -> list[_Commit]:
-        """The latest snapshot and the changes after it, oldest first."""
-        commits = []
-        for commit in self._newest_first():
-            commits.append(commit)
-            if commit.kind == _SNAPSHOT:
-                break
-        return commits[::-1]
-
-    def _scan(self, commits: Iterable[_Commit]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(commit.path for commit in commits))
-
-    def _newest_rows(self, changes: list[_Commit]) -> DataFrame:
-        if len(changes) == 1:
-            return self._scan(changes)
-        numbered = [
-            self._scan([change]).withColumn("_commit", F.lit(change.number)) for change in changes
-        ]
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_commit"))
-        return (
-            reduce(DataFrame.unionByName, numbered)
-            .withColumn("_age", F.rank().over(newest_first))
-            .where("_age = 1")
-            .drop("_commit", "_age")
-        )
+        return self._scan(self._manifest().latest)
+
+    def read(self, parts: Iterable[int] | None = None) -> DataFrame:
+        """The current rows, of all parts or of the given ones; none if nothing was committed."""
+        layers = self._manifest().layers
+        wanted = layers if parts is None else layers.keys() & map(str, parts)
+        return self._combine([layers[part] for part in wanted])
+
+    def replace(self, rows: DataFrame, label: str = "load", **notes: Any) -> None:
+        """Make ``rows`` the whole content of the table, and ``notes`` all its notes."""
+        with sole_writer(self.spark, self.path):
+            self._add(_Manifest(), rows, label, notes)
+
+    def commit(self, rows: DataFrame, label: str = "merge", **notes: Any) -> None:
+        """Apply one change, and record ``notes``, which must suit JSON, in the same step."""
+        with sole_writer(self.spark, self.path):
+            self._add(self._manifest(), rows, label, notes)
+
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer needs. Ask while no commit is under way."""
+        needed = self._needed(self._manifest())
+        return [f"{self.path}/{name}" for name in self._folders() if name not in needed]
+
+    def _add(self, manifest: _Manifest, rows: DataFrame, label: str, notes: dict[str, Any]) -> None:
+        name, written = self._write(rows, label)
+        manifest.label, manifest.latest = label, list(written.values()) or [name]
+        manifest.notes.update(notes)
+        for part, folder in written.items():
+            manifest.layers.setdefault(part, []).append((folder, 0))
+        self._seal(name, manifest)
+
+        while full := [part for part in written if _is_due(manifest.layers[part])]:
+            tails = [manifest.layers[part][-LAYERS_PER_FOLD:] for part in full]
+            name, written = self._write(self._combine(tails).hint("rebalance"), "fold")
+            for part, ((_, generation), *_) in zip(full, tails):
+                manifest.layers[part][-LAYERS_PER_FOLD:] = [(written[part], generation + 1)]
+            self._seal(name, manifest)
+        if self.retain is not None:
+            self._remove_own_unused(self._needed(manifest))
+
+    def _write(self, rows: DataFrame, label: str) -> tuple[str, dict[str, str]]:
+        """Write the next numbered folder. Gives its name, and the folder of each part in it."""
+        last = max(self._folders(), default="0").partition(".")[0]
+        name = f"{int(last) + 1:09d}.{label}"
+        path = f"{self.path}/{name}"
+        typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
+        if self.part is None:
+            typed.write.parquet(path)
+            return name, {_ONLY_PART: name}
+        parted = typed.withColumn(_PART, self.part).hint("rebalance", _PART)
+        parted.write.parquet(path, partitionBy=_PART)
+        parts = (folder.partition("=")[2] for folder in list_names(self.spark, path))
+        return name, {part: f"{name}/{_PART}={part}" for part in parts if part}
+
+    def _seal(self, name: str, manifest: _Manifest) -> None:
+        write_text(self.spark, f"{self.path}/{name}/{MANIFEST}", json.dumps(asdict(manifest)))
+        self._commits_unused[name] = 0
+
+    def _folders(self) -> list[str]:
+        return [name for name in list_names(self.spark, self.path) if name[:9].isdigit()]
+
+    def _manifest(self) -> _Manifest:
+        for name in reversed(self._folders()):
+            if exists(self.spark, path := f"{self.path}/{name}/{MANIFEST}"):
+                return _Manifest(**json.loads(read_text(self.spark, path)))
+        return _Manifest()
+
+    @staticmethod
+    def _needed(manifest: _Manifest) -> set[str]:
+        folders = [folder for layers in manifest.layers.values() for folder, _ in layers]
+        return {folder.partition("/")[0] for folder in [*folders, *manifest.latest]}
+
+    def _remove_own_unused(self, needed: set[str]) -> None:
+        for name in self._commits_unused.keys() - needed:
+            self._commits_unused[name] += 1
+            if self._commits_unused[name] > self.retain:
+                file_system, own_folder = locate(self.spark, f"{self.path}/{name}")
+                file_system.delete(own_folder, True)
+                del self._commits_unused[name]
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        paths = (f"{self.path}/{folder}" for folder in folders)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _combine(self, parts: list[list[tuple[str, int]]]) -> DataFrame:
+        """The rows that some layers of each part add up to. The oldest ones are not sorted."""
+        oldest = [layers[0][0] for layers in parts]
+        later = [folder for layers in parts for folder, _ in layers[1:]]
+        if not (self.key and later):
+            return self._scan([*oldest, *later])
+        changes = self._scan(later)
+        untouched = skew_join(self._scan(oldest), changes.select(*self.key), self.key, "left_anti")
+        if any(len(layers) > 2 for layers in parts):
+            folder = F.replace("_metadata.file_path", "_metadata.file_name")
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_folder"))
+            ranked = changes.withColumn("_folder", folder).withColumn(
+                "_age", F.rank().over(newest_first)
+            )
+            changes = ranked.where("_age = 1").drop("_folder", "_age")
+        return changes.unionByName(untouched)
+
+
+def _is_due(layers: list[tuple[str, int]]) -> bool:
+    """Generations never rise towards the end, so comparing the two ends of the tail is enough."""
+    return len(layers) >= LAYERS_PER_FOLD and layers[-LAYERS_PER_FOLD][1] <= layers[-1][1]

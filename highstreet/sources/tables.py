@@ -1,6 +1,11 @@
 """Reading the Parquet tables of a data folder."""
 
+from collections.abc import Iterable
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from highstreet.sources.files import exists
 from highstreet.sources.schemas import TABLE_SCHEMAS
@@ -13,7 +18,30 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which saves the job that would look it up."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    schema = TABLE_SCHEMAS[name]
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).to(schema)
+
+
+def table_files(spark: SparkSession, data_dir: str, name: str) -> dict[str, str]:
+    """The size and modification time of each file of a table, by its path within the table."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    stamp = F.concat_ws("@", "length", F.unix_millis("modificationTime"))
+    files = reader.load(table_path(data_dir, name)).select("_metadata.file_path", stamp).collect()
+    return {unquote(path).rpartition(table_path("", name))[2]: stamp for path, stamp in files}
+
+
+def read_table_files(
+    spark: SparkSession, data_dir: str, name: str, files: Iterable[str]
+) -> DataFrame:
+    """Read only some of the :func:`table_files`."""
+    path, reader = table_path(data_dir, name), spark.read.schema(TABLE_SCHEMAS[name])
+    paths = [path + file for file in files]
+    return (reader if paths == [path] else reader.option("basePath", path)).parquet(*paths)
+
+
+def no_rows(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
+    """An empty table, which costs no task."""
+    return spark.read.schema(schema).parquet()
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -22,12 +50,17 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows will take far longer to parse than to move.
+    """Read a table and prepare it with :func:`for_parsing`."""
+    return for_parsing(read_table(spark, data_dir, name))
+
+
+def for_parsing(table: DataFrame) -> DataFrame:
+    """Prepare rows that will take far longer to parse than to move.
 
-    If it has fewer splits than there are cores, it is dealt out over all of them. A large table
-    has enough splits and is not shuffled.
+    If they lie in fewer splits than there are cores, they are dealt out over all of them. A large
+    table has enough splits and is not shuffled.
     """
-    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    cores = table.sparkSession.sparkContext.defaultParallelism
     return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores)
 
 

@@ -1,73 +1,71 @@
-"""Running a streaming job over stored tables, to give it its history before it goes live."""
+"""Running a streaming job over stored tables, to give it its history before it goes live.
 
+A micro-batch is made of whole files, however large, and a checkpoint knows files only by their
+paths. So a job does not read the tables themselves. Each run copies the needed columns of the files
+that are new into the job's own history, cut up for several batches, and notes their names.
+"""
+
+import json
 import math
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 
-from highstreet.session import session_settings, shuffle_partitions
-from highstreet.sources.schemas import TABLE_SCHEMAS
-from highstreet.sources.stored_table import StoredTable
-from highstreet.sources.tables import read_table, table_path
+from highstreet.sources.files import list_names, make_folder, move, read_text, write_text
+from highstreet.sources.leases import sole_writer
+from highstreet.sources.scratch import unique_name
+from highstreet.sources.tables import read_table_files, table_files
 from highstreet.streaming.job import StreamJob, watch_folder
 
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
-_MAX_ROWS_PER_SPLIT_FILE = 100_000
+_SOURCES = "_sources.json"
 
 
-class _Source(NamedTuple):
-    table: str
-    folder: str
-    files: list[str]
+class TableRewrittenError(RuntimeError):
+    """Files that a stream has taken in were changed or removed, so new rows cannot be told."""
 
 
 def backfill(job: StreamJob, data_dir: str) -> DataFrame:
-    """Stream all rows of the job's input tables through it in batches, and return its result.
+    """Stream the rows that the job has not seen through it in batches, and return its result.
 
-    A new job first takes one file of each table and stops, which shows a broken setup at once. It
-    then resumes from its checkpoint for the rest. An interrupted backfill can simply be repeated.
+    Every file of its input tables counts once, whenever it was added. An interrupted backfill can
+    simply be repeated. One on a table that was rewritten raises and changes nothing.
     """
-    spark = job.spark
-    sources = [_as_several_files(job, data_dir, table) for table in job.inputs]
-    first_files = [
-        watch_folder(spark, folder, table, pathGlobFilter=min(files).rpartition("/")[2])
-        for table, folder, files in sources
-    ]
-    all_files = [
-        watch_folder(spark, folder, table, maxFilesPerTrigger=_files_per_batch(len(files)))
-        for table, folder, files in sources
-    ]
-    # Every partition of state is a store to open and commit in each batch, so a small history
-    # gets few. The number is fixed by the job's first batch.
-    partitions = min(shuffle_partitions(spark), max(len(source.files) for source in sources))
-    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        # A resumed job first repeats its unfinished batch, whose files the filter would hide.
-        if not job.has_begun():
-            job.catch_up(*first_files)
-        job.catch_up(*all_files)
+    with sole_writer(job.spark, job.root):
+        new_files = {table: _new_files(job, data_dir, table) for table in job.inputs}
+        streams = []
+        for table, files in new_files.items():
+            added = _add_to_history(job, data_dir, table, files) if files else 0
+            per_batch = min(math.ceil(added / MIN_BATCHES) or math.inf, MAX_FILES_PER_BATCH)
+            options = {"recursiveFileLookup": "true", "maxFilesPerTrigger": per_batch}
+            streams.append(watch_folder(job.spark, _history(job, table), table, **options))
+        job.catch_up(*streams)
     return job.result()
 
 
-def _files_per_batch(file_count: int) -> int:
-    return min(max(math.ceil((file_count - 1) / (MIN_BATCHES - 1)), 1), MAX_FILES_PER_BATCH)
+def _history(job: StreamJob, table: str) -> str:
+    return f"{job.root}/history/{table}"
 
 
-def _as_several_files(job: StreamJob, data_dir: str, table: str) -> _Source:
-    """A batch is made of whole files. A table in too few is split; any other is read in place.
+def _new_files(job: StreamJob, data_dir: str, table: str) -> dict[str, str]:
+    history, taken = _history(job, table), {}
+    make_folder(job.spark, history)
+    for intake in list_names(job.spark, history):
+        taken |= json.loads(read_text(job.spark, f"{history}/{intake}/{_SOURCES}"))
+    files = table_files(job.spark, data_dir, table)
+    if not taken.items() <= files.items():
+        raise TableRewrittenError(f"{table} was rewritten; give {job.name} a new output folder")
+    return {name: stamp for name, stamp in files.items() if name not in taken}
 
-    The checkpoint knows files by their paths. A job that began on a split copy therefore stays on
-    it, or it would take the same rows again from the table.
-    """
-    schema = T.StructType([it for it in TABLE_SCHEMAS[table] if it.name not in job.ignored_columns])
-    copy = StoredTable(job.spark, f"{job.root}/history/{table}", schema)
-    if not copy.exists():
-        rows = read_table(job.spark, data_dir, table)
-        if len(files := rows.inputFiles()) >= MIN_BATCHES:
-            return _Source(table, table_path(data_dir, table), files)
-        rows_per_file = min(math.ceil(rows.count() / MIN_BATCHES), _MAX_ROWS_PER_SPLIT_FILE)
-        with session_settings(job.spark, {"spark.sql.files.maxRecordsPerFile": str(rows_per_file)}):
-            copy.replace(rows)
-    return _Source(table, copy.last_folder(), copy.read().inputFiles())
+
+def _add_to_history(job: StreamJob, data_dir: str, table: str, files: dict[str, str]) -> int:
+    """Copy the files' rows and names aside, move them in at once, and count the files made."""
+    spark, history = job.spark, _history(job, table)
+    rows = read_table_files(spark, data_dir, table, files).drop(*job.ignored_columns)
+    draft = f"{job.root}/history/{unique_name('_draft')}"
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / MIN_BATCHES)).parquet(draft)
+    write_text(spark, f"{draft}/{_SOURCES}", json.dumps(files))
+    file_count = len(spark.read.schema(rows.schema).parquet(draft).inputFiles())
+    move(spark, draft, f"{history}/{len(list_names(spark, history)):06d}")
+    return file_count

@@ -34,13 +34,11 @@ class FeedIngest(StreamJob):
         super().__init__(spark, output_dir)
         origin = [FEED_LINES[name] for name in _ORIGIN]
         self.tables = {
-            dataset.name: StoredTable(
-                spark, f"{self.root}/{dataset.table}", T.StructType([*dataset.schema, *origin])
-            )
+            dataset.name: self.stored_table(dataset.table, T.StructType([*dataset.schema, *origin]))
             for dataset in DATASETS
         }
         with_outcome = T.StructType([*FEED_LINES, T.StructField("outcome", T.StringType())])
-        self.quarantine = StoredTable(spark, f"{self.root}/quarantine", with_outcome)
+        self.quarantine = self.stored_table("quarantine", with_outcome)
 
     def writer(self, feed_lines: DataFrame) -> DataStreamWriter:
         outcome = (

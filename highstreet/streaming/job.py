@@ -1,17 +1,21 @@
 """What all streaming jobs have in common: a folder, a checkpoint and a way to start."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from highstreet.session import session_settings
-from highstreet.sources.files import exists
 from highstreet.sources.schemas import TABLE_SCHEMAS
 from highstreet.sources.scratch import new_folder
+from highstreet.sources.stored_table import StoredTable
 from highstreet.sources.tables import read_tables
 
+# Readers of a job's tables have this many batches to finish before replaced files are removed.
+RETAINED_BATCHES = 100
+
 # Without a watermark, state only grows. RocksDB keeps it off the heap, and a change log makes the
 # cost of a checkpoint follow the batch and not the state.
 _STATE_SETTINGS = {
@@ -38,7 +42,8 @@ class StreamJob(ABC):
     ``inputs`` names the tables that it streams and ``lookups`` those that it is constructed with.
     ``ignored_columns`` are wide columns of the inputs that it never looks at.
 
-    Starting a job again on the same folder resumes it; no row is lost or counted twice.
+    Starting a job again on the same folder resumes it; no row is lost or counted twice. Its state
+    keeps the number of shuffle partitions that the session had at the first start.
     """
 
     name: str
@@ -65,6 +70,16 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The result for everything processed so far, read from what the job has stored."""
 
+    def stored_table(
+        self,
+        name: str,
+        schema: T.StructType | str,
+        key: Sequence[str] = (),
+        part: Column | None = None,
+    ) -> StoredTable:
+        """One of the tables that the job maintains."""
+        return StoredTable(self.spark, f"{self.root}/{name}", schema, key, part, RETAINED_BATCHES)
+
     def watch(self, inbox: str) -> list[DataFrame]:
         """For each input, the stream of the files that appear anywhere under ``<inbox>/<table>``.
 
@@ -76,10 +91,6 @@ class StreamJob(ABC):
             for table in self.inputs
         ]
 
-    def has_begun(self) -> bool:
-        """Whether the job has been started on its folder before."""
-        return exists(self.spark, self.checkpoint)
-
     def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job, with a trigger such as ``processingTime="1 minute"``."""
         writer = self.writer(*streams).option("checkpointLocation", self.checkpoint)

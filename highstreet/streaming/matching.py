@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from highstreet.functions.times import day_number
-from highstreet.operators.batches import collapse_copies
+from highstreet.operators.batches import collapse_copies, is_first_in_batch
 from highstreet.operators.joins import where_filled
 from highstreet.sources.schemas import REVIEWS
 from highstreet.streaming.backfill import backfill
@@ -23,8 +23,9 @@ class UniqueReviews(StreamJob):
     def writer(self, reviews: DataFrame) -> DataStreamWriter:
         """Remember a SHA-256 digest of each row, which keeps the texts out of the state."""
         unique = (
-            collapse_copies(where_filled(reviews, "review_id"))
+            where_filled(reviews, "review_id")
             .withColumn("digest", _row_digest())
+            .where(is_first_in_batch(F.col("digest")))
             .dropDuplicates(["digest"])
         )
         return append_to(unique.select(*REVIEWS.names), f"{self.root}/reviews")

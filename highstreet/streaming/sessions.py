@@ -1,17 +1,17 @@
 """Writing sessions: runs of one user's reviews and tips without a long pause.
 
 Spark's session windows need a watermark. They would drop late events and hold back each user's
-last session. So the sessions are kept in a table, and every batch is merged into it.
+last session. So the sessions are kept in a table, and every batch is merged into the months that it
+touches. A session that runs into a new month is stored in two pieces, which reading joins.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from highstreet.functions.times import minute_of_day
+from highstreet.functions.times import minute_of_day, month_number
 from highstreet.operators.joins import where_filled
-from highstreet.sources.scratch import temporary_table
-from highstreet.sources.stored_table import StoredTable
+from highstreet.sources.scratch import WorkingTable
 from highstreet.streaming.backfill import backfill
 from highstreet.streaming.job import StreamJob, for_each_batch
 
@@ -34,7 +34,7 @@ class WritingSessions(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
         key = ["user_id", "session_start"]
-        self.table = StoredTable(spark, f"{self.root}/sessions", _COLUMNS, key)
+        self.table = self.stored_table("sessions", _COLUMNS, key, month_number("session_start"))
 
     def writer(self, reviews: DataFrame, tips: DataFrame) -> DataStreamWriter:
         events = reviews.selectExpr("user_id", "date", "true AS is_review").unionByName(
@@ -46,21 +46,28 @@ class WritingSessions(StreamJob):
         """Write the sessions that a batch of events begins, extends or joins, unless done."""
         if self.table.last_label() == label:
             return
-        with temporary_table(_spans(events)) as spans:
-            periods = spans.groupBy("user_id").agg(
-                F.expr(f"min(session_start) - {_PAUSE}").alias("earliest"),
-                F.expr(f"max(session_end) + {_PAUSE}").alias("latest"),
-            )
-            within_reach = (
-                self.result()
-                .join(periods, "user_id")
-                .where("session_end >= earliest AND session_start <= latest")
-                .select(*self.table.schema.names, F.lit(True).alias("is_stored"))
-            )
-            self.table.commit(_changes(within_reach.unionByName(spans)), label)
+        month = self.table.part.alias("month")
+        spans = WorkingTable(_spans(events).select("*", month), months=F.collect_set("month"))
+        periods = spans.rows.groupBy("user_id", "month").agg(
+            F.expr(f"min(session_start) - {_PAUSE}").alias("earliest"),
+            F.expr(f"max(session_end) + {_PAUSE}").alias("latest"),
+        )
+        within_reach = (
+            self.table.read(spans.figures["months"])
+            .select("*", month, F.lit(True).alias("is_stored"))
+            .join(periods, ["user_id", "month"])
+            .where("session_end >= earliest AND session_start <= latest")
+            .drop("earliest", "latest")
+        )
+        self.table.commit(_changes(within_reach.unionByName(spans.rows), "month"), label)
+        spans.discard()
 
     def result(self) -> DataFrame:
-        return where_filled(self.table.read(), "session_end")
+        pieces = where_filled(self.table.read(), "session_end")
+        before, after = F.expr(f"session_start - {_PAUSE}"), F.expr(f"session_end + {_PAUSE}")
+        is_inside = month_number(before) == month_number(after)
+        at_edges = pieces.where(~is_inside).withColumn("is_stored", F.lit(False))
+        return pieces.where(is_inside).unionByName(_changes(at_edges))
 
 
 def _spans(events: DataFrame) -> DataFrame:
@@ -82,9 +89,9 @@ def _spans(events: DataFrame) -> DataFrame:
     )
 
 
-def _changes(pieces: DataFrame) -> DataFrame:
+def _changes(pieces: DataFrame, *within: str) -> DataFrame:
     """Chain stored sessions and new spans; give the changed sessions and end the absorbed ones."""
-    in_order = Window.partitionBy("user_id").orderBy("session_start", "is_stored")
+    in_order = Window.partitionBy("user_id", *within).orderBy("session_start", "is_stored")
     reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     start = F.col("session_start")
     begins = reach.isNull() | (start > reach + F.expr(_PAUSE))
@@ -92,7 +99,7 @@ def _changes(pieces: DataFrame) -> DataFrame:
     return (
         pieces.withColumn("begins", begins)
         .withColumn("chain_start", F.max(F.when(F.col("begins"), start)).over(in_order))
-        .groupBy("user_id", "chain_start")
+        .groupBy("user_id", *within, "chain_start")
         .agg(
             F.struct(
                 F.max("session_end").alias("session_end"),

@@ -4,6 +4,8 @@ A batch emits the new totals of the keys that it changed. Writing those again af
 them by themselves, which makes the stored tables exact.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,10 +17,13 @@ from highstreet.operators.batches import collapse_copies
 from highstreet.operators.joins import where_filled
 from highstreet.operators.ranking import numbered_top_k
 from highstreet.plans.reports import TOP_BUSINESSES
-from highstreet.sources.stored_table import StoredTable
+from highstreet.sources.scratch import WorkingTable, materialize
 from highstreet.streaming.backfill import backfill
 from highstreet.streaming.job import StreamJob, for_each_batch
 
+# The stored ranking is up to this many times as long as the one that is shown.
+RESERVE_FACTOR = 10
+
 
 class AuthorScores(StreamJob):
     """One current row per author: their number of reviews, their score and their latest review."""
@@ -33,7 +38,7 @@ class AuthorScores(StreamJob):
             "user_id string, total_review_counts bigint, total_rate_value_received double,"
             " latest_review timestamp_ntz"
         )
-        self.table = StoredTable(spark, f"{self.root}/scores", columns, ["user_id"])
+        self.table = self.stored_table("scores", columns, ["user_id"])
 
     def writer(self, reviews: DataFrame) -> DataStreamWriter:
         scores = (
@@ -63,7 +68,7 @@ class CheckinTotals(StreamJob):
             "business_id string, check_in_count bigint, latest_checkout string,"
             " first_checkout string"
         )
-        self.table = StoredTable(spark, f"{self.root}/totals", columns, ["business_id"])
+        self.table = self.stored_table("totals", columns, ["business_id"])
 
     def writer(self, checkins: DataFrame) -> DataStreamWriter:
         totals = summarize_checkins(where_filled(checkins, "business_id"))
@@ -90,12 +95,17 @@ class BusinessLeaderboard(StreamJob):
     ):
         super().__init__(spark, output_dir)
         self.k = k
-        self.contenders = categorized(businesses).select("business_id").distinct()
+        self.businesses = businesses
         columns = (
             "business_id string, total_users_reviewed bigint, total_rate_value_received double"
         )
-        self.scores = StoredTable(self.spark, f"{self.root}/scores", columns, ["business_id"])
-        self.ranking = StoredTable(self.spark, f"{self.root}/ranking", f"position int, {columns}")
+        self.scores = self.stored_table("scores", columns, ["business_id"])
+        self.ranking = self.stored_table("ranking", f"position int, {columns}")
+
+    @cached_property
+    def contenders(self) -> DataFrame:
+        """The ids that may be ranked, worked out once for all batches."""
+        return materialize(categorized(self.businesses).select("business_id").distinct())
 
     def writer(self, reviews: DataFrame) -> DataStreamWriter:
         """Count a review when first seen: the state has a key per review, not a set of them."""
@@ -111,13 +121,34 @@ class BusinessLeaderboard(StreamJob):
         return for_each_batch(scores, self._publish)
 
     def _publish(self, changed: DataFrame, label: str) -> None:
-        """Rank all stored scores: votes can be negative, so an unchanged business may move up."""
+        """Rank the changed scores among the stored ranking, without reading any others.
+
+        All others lie behind the place where that ranking ended, so everything before that place
+        is certain. Votes can be negative; only if too few leaders are left are all scores read.
+        """
         self.scores.commit(changed, label)
-        scores = self.scores.read().join(self.contenders, "business_id", "left_semi")
-        self.ranking.replace(numbered_top_k(scores, ranking_score(), self.k), label)
+        changed = self._of_contenders(self.scores.read_last_commit())
+        earlier = self.ranking.read()
+        end = earlier.orderBy(F.desc("position")).limit(1).withColumn("is_end", F.lit(True))
+        entries = changed.union(earlier.drop("position").join(changed, "business_id", "left_anti"))
+        marked = entries.withColumn("is_end", F.lit(False)).union(end.drop("position"))
+        merged = WorkingTable(self._ranked(marked), end=F.expr("min(if(is_end, position, NULL))"))
+
+        certain = (merged.figures["end"] or RESERVE_FACTOR * self.k + 1) - 1
+        if certain >= self.k:
+            self.ranking.replace(merged.rows.where(F.col("position") <= certain), label)
+        else:
+            self.ranking.replace(self._ranked(self._of_contenders(self.scores.read())), label)
+        merged.discard()
+
+    def _of_contenders(self, scores: DataFrame) -> DataFrame:
+        return scores.join(self.contenders, "business_id", "left_semi")
+
+    def _ranked(self, scores: DataFrame) -> DataFrame:
+        return numbered_top_k(scores, ranking_score(), RESERVE_FACTOR * self.k)
 
     def result(self) -> DataFrame:
-        return self.ranking.read()
+        return self.ranking.read().where(F.col("position") <= self.k)
 
 
 def stream_user_review_scores(

@@ -2,7 +2,8 @@
 
 Reviews must be totalled per business before they are joined to its city, or the busiest business
 would be one task's work. A streaming query without a watermark cannot aggregate both before and
-after a join. So each batch is totalled on its own and added to a stored table.
+after a join. So each batch is totalled on its own and added to a stored table, of which it reads
+only the months that it touches.
 """
 
 from functools import cached_property
@@ -13,9 +14,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from highstreet.features.listings import business_places
 from highstreet.features.reviews import is_rated
+from highstreet.functions.times import month_number
 from highstreet.operators.joins import where_filled
-from highstreet.sources.scratch import materialize
-from highstreet.sources.stored_table import StoredTable
+from highstreet.sources.scratch import WorkingTable, materialize
 from highstreet.streaming.backfill import backfill
 from highstreet.streaming.job import StreamJob, for_each_batch
 
@@ -42,7 +43,7 @@ class CityWindows(StreamJob):
     def __init__(self, spark: SparkSession, businesses: DataFrame, output_dir: str | None = None):
         super().__init__(spark, output_dir)
         self.businesses = businesses
-        self.table = StoredTable(spark, f"{self.root}/windows", _COLUMNS, _KEY)
+        self.table = self.stored_table("windows", _COLUMNS, _KEY, month_number("window_start"))
 
     @cached_property
     def places(self) -> DataFrame:
@@ -57,10 +58,14 @@ class CityWindows(StreamJob):
         """Write the new totals of the windows that a batch falls into, unless that is done."""
         if self.table.last_label() == label:
             return
-        earlier = self.table.read().select(*_KEY, F.struct(*_TOTALS).alias("earlier"))
+        added = WorkingTable(
+            _window_totals(ratings, self.places), months=F.collect_set(self.table.part)
+        )
+        touched = self.table.read(added.figures["months"])
+        earlier = touched.select(*_KEY, F.struct(*_TOTALS).alias("earlier"))
         totals = {name: F.col(name) + F.zeroifnull(f"earlier.{name}") for name in _TOTALS}
-        windows = _window_totals(ratings, self.places).join(earlier, _KEY, "left")
-        self.table.commit(windows.withColumns(totals), label)
+        self.table.commit(added.rows.join(earlier, _KEY, "left").withColumns(totals), label)
+        added.discard()
 
     def result(self) -> DataFrame:
         mean_stars = (F.col("star_total") / F.col("rating_count")).alias("mean_stars")

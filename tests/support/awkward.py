@@ -41,6 +41,9 @@ BAD_TIMES = [
 ]
 AWARDS = [*[""] * 20, "2019,20,20,2021", "2018,2020,2021", " 2022,2022,", "x"]
 TEXTS = ["The soup was good.", "The staff was not good!", "", "a\nb", "寿司"]
+_RECORD = '{"business_id":"b1","user_id":"u1","name":"x"}'
+# A whole record, and then more: text, a brace, a cut-off record, a whole one, and a second value.
+OVERLONG_LINES = [_RECORD + rest for rest in (" garbage", "}", _RECORD[:18], _RECORD, ", 1")]
 MISFITS = [None, "yes", "", True, 7, 4.0, 2.5, 2**31, -(2**31), [1, 2], {"a": 1}, {"a": None}]
 
 
@@ -153,6 +156,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     tables = {dataset.table: dice.rows(dataset.name, sizes[dataset.name]) for dataset in DATASETS}
     lines = [(name, dice.line(name)) for name in dice.choices(list(sizes), k=700)]
     lines += [*dice.choices(lines, k=30), ("photo", '{"business_id":"b1"}'), ("Tip", "")]
+    lines += [(name, line) for name in sizes for line in OVERLONG_LINES]
     tables["feed_lines"] = [
         feed_line(number, dataset, line, day=dice.randint(2, 6))
         for number, (dataset, line) in enumerate(lines)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from highstreet.catalog import defining_sql, find_jobs
+from highstreet.catalog import defining_sql, find_jobs, stores_output
 from tests.support.comparing import assert_same_rows, open_tables
 from tests.support.plans import plan_of
 
@@ -33,3 +33,9 @@ def test_job_copes_with_empty_tables(spark, empty_dir, name):
 
 def test_every_job_says_what_it_is_for():
     assert [name for name, job in JOBS.items() if not job.__doc__] == []
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if stores_output(JOBS[name])])
+def test_job_can_run_twice_into_one_folder(spark, empty_dir, tmp_path, name):
+    for _ in range(2):
+        assert JOBS[name](spark, empty_dir, output_dir=str(tmp_path)).collect() == []

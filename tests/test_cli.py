@@ -91,7 +91,7 @@ def test_a_partly_received_delivery_is_completed(spark, run, tmp_path):
         run(*receive)
     whole = read_table(spark, tmp_path, "feed_lines").collect()
 
-    min(tmp_path.glob("feed_lines.parquet/part-*")).unlink()
+    min(tmp_path.glob("feed_lines.parquet/delivered_at=*/dataset=tip/part-*")).unlink()
     run(*receive)
 
     assert_rows(read_table(spark, tmp_path, "feed_lines"), whole)

@@ -12,7 +12,9 @@ import pytest
 from highstreet.feed import loading, validation
 from highstreet.sources.json_lines import JsonExport
 from highstreet.sources.schemas import BUSINESS, DATASETS, USER
-from tests.support.building import feed_line, load_rows, table
+from highstreet.sources.versions import latest_version
+from tests.support.awkward import OVERLONG_LINES
+from tests.support.building import feed_line, load_rows, table, write_tables
 from tests.support.comparing import assert_rows
 
 BY_NAME = {dataset.name: dataset for dataset in DATASETS}
@@ -82,10 +84,10 @@ def test_a_misfit_spoils_only_its_own_field(spark, data_dir, job, dataset):
     assert_rows(job(spark, data_dir), expected)
 
 
-def test_loading_never_overwrites_an_export(spark, awkward_dir, tmp_path):
+def test_loading_never_overwrites_an_export(spark, tmp_path):
     (tmp_path / "user.json").write_text("{}")
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
-        loading.load_user_lines(spark, awkward_dir, str(tmp_path))
+        loading.load_declared(table(spark, "feed_lines"), USER, JsonExport(str(tmp_path)))
     assert (tmp_path / "user.json").read_text() == "{}"
 
 
@@ -152,7 +154,8 @@ def test_every_line_gets_a_verdict_and_is_filed_unchanged(spark, data_dir, tmp_p
         "quarantine": [it for it in lines if it["status"] != "ok"],
         "tip": [it for it in lines if it["status"] == "ok" and it["dataset"] == "tip"],
     }.items():
-        filed = spark.read.parquet(str(tmp_path / "lines" / f"destination={destination}"))
+        folder = latest_version(spark, str(tmp_path), "lines")
+        filed = spark.read.parquet(f"{folder}/destination={destination}")
         assert_rows(filed, [line.values() for line in wanted])
 
 
@@ -172,3 +175,17 @@ def test_numbers_are_judged_as_written(spark):
     ]
     judged = validation.with_status(table(spark, "feed_lines", *lines))
     assert_rows(judged.select("line_id", "status"), enumerate(verdicts.values()))
+
+
+@pytest.mark.parametrize(
+    "job, dataset",
+    [
+        (loading.load_business_lines, "business"),
+        (loading.load_user_lines, "user"),
+        (loading.load_inferred_lines, "tip"),
+    ],
+)
+def test_a_record_with_anything_after_it_gives_one_row_of_nulls(spark, tmp_path, job, dataset):
+    lines = [feed_line(number, dataset, line) for number, line in enumerate(OVERLONG_LINES)]
+    rows = job(spark, write_tables(tmp_path, feed_lines=lines)).drop("dataset")
+    assert_rows(rows, [[None] * len(rows.columns)] * len(lines))

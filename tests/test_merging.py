@@ -5,9 +5,9 @@ from pathlib import Path
 import pytest
 
 from highstreet.catalog import defining_sql
-from highstreet.feed.checkin_log import merge_checkins
-from highstreet.feed.running_scores import incremental_review_scores
-from highstreet.feed.status_history import business_status_history
+from highstreet.feed.checkin_log import CheckinLog, merge_checkins
+from highstreet.feed.running_scores import RunningScores, incremental_review_scores
+from highstreet.feed.status_history import StatusHistory, business_status_history
 from highstreet.feed.upserts import (
     CurrentBusinesses,
     CurrentReviews,
@@ -15,10 +15,12 @@ from highstreet.feed.upserts import (
     upsert_reviews,
     upsert_users,
 )
+from highstreet.plans import catching_up
 from highstreet.plans.refresh import refreshed_reports
 from highstreet.plans.reports import CHECKIN_REPORT, REVIEW_REPORT, USER_REPORT
-from highstreet.sources.files import SUCCESS_MARKER
+from highstreet.sources.leases import FolderBusyError
 from highstreet.sources.schemas import BUSINESSES, TABLE_SCHEMAS
+from highstreet.sources.stored_table import MANIFEST
 from tests.support.building import at, feed_line, listing, load_rows, review, table, write_tables
 from tests.support.comparing import assert_rows, assert_same_rows, open_tables
 
@@ -33,7 +35,7 @@ MERGES = [
 
 
 def stop_before_the_last_commit(store: Path) -> None:
-    max(store.rglob(SUCCESS_MARKER), key=lambda marker: marker.stat().st_mtime_ns).unlink()
+    max(store.rglob(MANIFEST), key=lambda marker: marker.stat().st_mtime_ns).unlink()
 
 
 @pytest.mark.parametrize("job", MERGES)
@@ -54,6 +56,64 @@ def test_late_repeated_and_interrupted_deliveries(spark, awkward_dir, tmp_path,
     assert_same_rows(result, open_tables(awkward_dir), defining_sql(job))
 
 
+@pytest.mark.parametrize("kind", [CurrentReviews, CheckinLog, StatusHistory, RunningScores])
+def test_only_new_late_or_completed_deliveries_are_parsed(spark, tmp_path, monkeypatch, kind):
+    merge, parsed = kind(spark, str(tmp_path / "store")), []
+
+    def recording_merge(lines, **notes):
+        parsed.append(sorted(row["line_id"] for row in lines.collect()))
+        kind.merge(merge, lines, **notes)
+
+    monkeypatch.setattr(merge, "merge", recording_merge)
+    for days in ([3, 4], [3, 4], [3, 4, 2], [3, 4, 2, 4]):
+        lines = [feed_line(number, kind.dataset.name, {}, day) for number, day in enumerate(days)]
+        merge.refresh(write_tables(tmp_path / "data", feed_lines=[*lines, feed_line(9, "tip", {})]))
+    assert parsed == [[0, 1], [2], [1, 3]]
+
+
+@pytest.mark.parametrize("job", [upsert_businesses, merge_checkins, incremental_review_scores])
+def test_a_new_export_is_loaded_and_the_deliveries_applied_to_it(spark, awkward_dir, tmp_path, job):
+    tables = {name: load_rows(awkward_dir, name) for name in TABLE_SCHEMAS}
+    older = {name: [*rows[:20], {"business_id": "gone"}] for name, rows in tables.items()}
+    data_dir, store = tmp_path / "data", str(tmp_path / "store")
+
+    job(spark, write_tables(data_dir, **older | {"feed_lines": tables["feed_lines"]}), store)
+    result = job(spark, write_tables(data_dir, **tables), store)
+    assert_same_rows(result, open_tables(awkward_dir), defining_sql(job))
+
+
+def test_catching_up_goes_on_after_a_stop_and_admits_no_second_run(spark, tmp_path, monkeypatch):
+    export = {
+        "businesses": [listing("a"), listing("b")],
+        "reviews": [review("r1", "u", "a", stars=2.0)],
+    }
+    deliveries = [
+        feed_line(1, "tip", {}, day=2),
+        feed_line(2, "review", review("r2", "u", "b", stars=1.0), day=3),
+        feed_line(3, "review", review("r3", "u", "b", stars=5.0), day=5),
+    ]
+    data_dir = write_tables(tmp_path / "data", **export, feed_lines=deliveries)
+    root, move = str(tmp_path / "kept"), catching_up.move
+
+    def stop_on_the_second_day(session, draft, target):
+        with pytest.raises(FolderBusyError):
+            catching_up.catch_up(spark, data_dir, root)
+        if target.endswith("03"):
+            raise OSError("stopped")
+        move(session, draft, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(catching_up, "move", stop_on_the_second_day)
+        catching_up.catch_up(spark, data_dir, root)
+    assert [day.day for day in catching_up.published_days(spark, root)] == [2]
+
+    expected = [(2, 1, "a", 3.0, None), (3, 1, "a", 3.0, 1), (3, 2, "b", 2.0, None)]
+    expected += [(5, 1, "b", 8.0, 2), (5, 2, "a", 3.0, 1)]
+    for _ in range(2):
+        history = catching_up.catch_up_reports(spark, data_dir, root)
+        assert_rows(history.selectExpr("day(run_date)", *history.columns[2:]), expected)
+
+
 def test_a_delivered_business_replaces_all_its_rows_as_a_whole(spark, tmp_path):
     current = CurrentBusinesses(spark, str(tmp_path))
     current.load(table(spark, "businesses", *[listing("a"), listing("b")] * 2))

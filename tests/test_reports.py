@@ -1,17 +1,20 @@
 """The reports, the daily jobs that write them, and the exports."""
 
 import csv
+import itertools
 import logging
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
 
-from highstreet.plans import exports, reports
-from highstreet.plans.daily import run_daily_job
+from highstreet.plans import exports, publishing, reports
+from highstreet.plans.daily import run_daily_job, stage_inputs
 from highstreet.plans.publishing import publish_daily_reports
 from highstreet.plans.reports import CHECKIN_REPORT, REPORTS, REVIEW_REPORT, USER_REPORT
 from highstreet.session import session_settings
 from highstreet.sources.json_lines import JsonExport
+from highstreet.sources.leases import FolderBusyError
 from highstreet.sources.schemas import BUSINESS, DATASETS
 from highstreet.sources.tables import read_table, read_tables
 from tests.support.building import listing, review, table
@@ -20,10 +23,10 @@ from tests.support.plans import AS_IF_LARGE, plan_of
 
 
 def contents(root) -> dict[str, str]:
-    """The text of each folder under ``root``."""
+    """The text of each visible folder under ``root``."""
     return {
         folder.name: "".join(part.read_text() for part in sorted(folder.glob("part-*")))
-        for folder in Path(root).iterdir()
+        for folder in Path(root).glob("[!_]*")
     }
 
 
@@ -177,6 +180,59 @@ def test_earlier_reports_stay_when_the_retry_fails_too(spark, stale, tmp_path):
     assert contents(stale) == before
 
 
+@pytest.mark.parametrize("failing_step", range(10))
+def test_a_failure_in_any_step_of_publishing_leaves_three_old_or_three_new_reports(
+    spark, stale, tmp_path, monkeypatch, failing_step
+):
+    for report in REPORTS:
+        (tmp_path / report.folder).mkdir()
+        (tmp_path / report.folder / "part-0.csv").write_text("fresh\n")
+    steps = itertools.count()
+
+    def failing_once(action):
+        def step(*arguments):
+            if next(steps) == failing_step:
+                raise OSError("stopped")
+            action(*arguments)
+
+        return step
+
+    monkeypatch.setattr(reports, "write_csv", failing_once(reports.write_csv))
+    monkeypatch.setattr(publishing, "move", failing_once(publishing.move))
+    is_stopped = failing_step < 3 * len(REPORTS)
+    with pytest.raises(OSError, match="stopped") if is_stopped else nullcontext():
+        publishing.publish_reports(spark, str(tmp_path), stale)
+
+    beginnings = [text[:5] for text in contents(stale).values()]
+    assert beginnings == ["stale" if is_stopped else "fresh"] * 3
+
+
+def test_a_second_run_fails_while_the_first_is_active(spark, export, stale, tmp_path):
+    before = contents(stale)
+
+    def start_another(_):
+        with pytest.raises(FolderBusyError):
+            publish_daily_reports(spark, export, str(tmp_path / "other"), stale, 1, 0)
+        assert contents(stale) == before
+
+    publish_daily_reports(spark, export, str(tmp_path / "work"), stale, 0, 0, start_another)
+    assert contents(stale) != before
+
+
+def test_a_field_that_no_line_fills_is_logged(spark, export, caplog):
+    stage_inputs(spark, export)
+    assert "never filled" not in caplog.text
+    stage_inputs(spark, JsonExport(export.root, export.file_prefix))
+    warnings = [record.message for record in caplog.records if record.levelno == logging.WARNING]
+    assert warnings == ["site_users: the field 'member_since' is never filled"]
+
+
+def test_the_directory_keeps_a_leading_byte_order_mark(spark, tmp_path):
+    exports.write_directory(table(spark, "businesses", listing("\ufeffa", city="")), str(tmp_path))
+    read = exports.read_directory(spark, str(tmp_path))
+    assert_rows(read.select("business_id", "city", "stars"), [("\ufeffa", None, None)])
+
+
 def test_directory_is_standard_csv_and_a_rerun_replaces_it(spark, awkward_dir, tmp_path):
     exports.export_businesses_csv(spark, awkward_dir, str(tmp_path))
     rows = exports.export_businesses_csv(spark, awkward_dir, str(tmp_path)).collect()

@@ -2,21 +2,25 @@
 
 import itertools
 import json
+import time
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from highstreet.session import session_settings
-from highstreet.sources import stored_table
+from highstreet.sources import leases, stored_table
 from highstreet.sources.csv_files import BACKSLASH, DOUBLED_QUOTE, read_csv, write_csv
 from highstreet.sources.json_lines import JsonExport
+from highstreet.sources.leases import FolderBusyError, sole_writer
 from highstreet.sources.schemas import BUSINESS, CHECKIN, TIP
 from highstreet.sources.scratch import WorkingTable, shared_root
 from highstreet.sources.stored_table import StoredTable
 from highstreet.sources.tables import register_views
+from highstreet.sources.versions import latest_version, new_version
 from tests.support.building import at, table
 from tests.support.comparing import assert_rows
 
@@ -24,7 +28,8 @@ COLUMNS = "key string, value int"
 
 
 def rows(spark, **values):
-    return spark.createDataFrame(list(values.items()), COLUMNS)
+    columns = {"key": list(values), "value": list(values.values())}
+    return spark.createDataFrame(pa.table(columns), COLUMNS)
 
 
 @pytest.mark.parametrize("escape", [BACKSLASH, DOUBLED_QUOTE])
@@ -99,14 +104,85 @@ def test_a_commit_counts_where_success_markers_are_turned_off(spark, tmp_path):
     assert_rows(stored.read(), [("a", 1)])
 
 
-def test_many_changes_are_folded_into_a_snapshot(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "CHANGES_BEFORE_COMPACTION", 2)
-    stored = StoredTable(spark, str(tmp_path), COLUMNS, ["key"])
-    for number, key in enumerate("aba"):
-        stored.commit(rows(spark, **{key: number}), f"change-{number}")
+@pytest.mark.parametrize("key", [["key"], []], ids=["keyed", "unkeyed"])
+def test_layers_are_folded_by_generation(spark, tmp_path, monkeypatch, key):
+    monkeypatch.setattr(stored_table, "LAYERS_PER_FOLD", 3)
+    stored = StoredTable(spark, str(tmp_path), COLUMNS, key)
+    changes, layer_counts = [(name, number) for number, name in enumerate("abacabdaba")], []
+    for name, number in changes:
+        stored.commit(rows(spark, **{name: number}).coalesce(1), f"change-{number}", seen=number)
+        layer_counts.append(len(stored.read().inputFiles()))
+
+    assert layer_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert_rows(stored.read(), dict(changes).items() if key else changes)
+    assert (stored.last_label(), stored.notes()) == ("change-9", {"seen": 9})
+
+
+def test_parts_are_read_and_folded_separately(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "LAYERS_PER_FOLD", 3)
+    stored = StoredTable(spark, str(tmp_path), COLUMNS, ["key"], part=F.length("key"))
+    stored.replace(rows(spark, a=0, b=0, cc=0, ddd=0))
+    idle_files = set(stored.read([2, 3]).inputFiles())
+    stored.commit(rows(spark, a=1))
+    assert [len(stored.read([part]).inputFiles()) for part in (1, 2, 9)] == [2, 1, 0]
+
+    stored.commit(rows(spark, a=2))
+    assert len(stored.read([1]).inputFiles()) == 1
+    assert set(stored.read([2, 3]).inputFiles()) == idle_files
+    assert_rows(stored.read(), [("a", 2), ("b", 0), ("cc", 0), ("ddd", 0)])
+    assert_rows(stored.read_last_commit(), [("a", 2)])
 
-    assert_rows(spark.read.parquet(str(max(tmp_path.iterdir()))), [("a", 2), ("b", 1)])
-    assert stored.last_label() == "change-2"
+
+def test_retention_removes_only_what_the_same_run_wrote(spark, tmp_path):
+    StoredTable(spark, str(tmp_path), COLUMNS).replace(rows(spark, a=0), "earlier-run")
+    stored = StoredTable(spark, str(tmp_path), COLUMNS, retain=1)
+    for number in range(1, 4):
+        stored.replace(rows(spark, a=number), str(number))
+
+    assert [Path(folder).suffix for folder in stored.superseded()] == [".earlier-run", ".2"]
+    assert_rows(stored.read(), [("a", 3)])
+
+
+def test_a_second_writer_fails_and_changes_nothing(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), COLUMNS)
+    stored.commit(rows(spark, a=1))
+    with sole_writer(spark, stored.path):
+        before = set(tmp_path.rglob("*"))
+        with pytest.raises(FolderBusyError):
+            stored.commit(rows(spark, b=2))
+        assert set(tmp_path.rglob("*")) == before
+    stored.commit(rows(spark, c=3))
+    assert_rows(stored.read(), [("a", 1), ("c", 3)])
+
+
+def test_the_lease_of_a_killed_writer_runs_out_and_that_of_a_living_one_does_not(
+    spark, tmp_path, monkeypatch
+):
+    def is_busy():
+        try:
+            with sole_writer(spark, str(tmp_path)):
+                return False
+        except FolderBusyError:
+            return True
+
+    monkeypatch.setattr(leases, "LEASE_SECONDS", 2)
+    assert not is_busy()
+    (tmp_path / "_leases" / "killed").touch()
+    assert is_busy()
+    time.sleep(2.1)
+    with sole_writer(spark, str(tmp_path)):
+        time.sleep(2.1)
+        assert is_busy()
+
+
+def test_only_a_version_that_ended_well_is_the_latest(spark, tmp_path):
+    with new_version(spark, str(tmp_path), "model") as first:
+        rows(spark, a=1).write.parquet(first)
+    with pytest.raises(FolderBusyError), new_version(spark, str(tmp_path), "model") as second:
+        rows(spark, a=2).write.parquet(second)
+        with new_version(spark, str(tmp_path), "model"):
+            pytest.fail("a second writer got a folder")
+    assert latest_version(spark, str(tmp_path), "model") == first
 
 
 def test_working_table_lies_in_the_shared_folder_and_frees_its_earlier_files(spark):

@@ -6,10 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from highstreet.catalog import defining_sql
-from highstreet.sources.files import SUCCESS_MARKER
+from highstreet.session import session_settings
+from highstreet.sources.stored_table import MANIFEST, StoredTable
 from highstreet.sources.tables import read_table
 from highstreet.streaming import ingest, matching, sessions, totals, windows
-from highstreet.streaming.backfill import backfill
+from highstreet.streaming.backfill import TableRewrittenError, backfill
 from highstreet.streaming.job import watch_folder
 from tests.support.building import arrow_table, at, feed_line, listing, load_rows, review, table
 from tests.support.comparing import assert_rows, assert_same_rows, open_tables
@@ -74,28 +75,96 @@ def test_an_interrupted_backfill_loses_no_row(spark, awkward_dir, tmp_path):
     job = totals.AuthorScores(spark, str(tmp_path))
     backfill(job, awkward_dir)
     forget_the_last_batch(job)
-    Path(job.table.last_folder(), SUCCESS_MARKER).unlink()
+    max(Path(job.table.path).glob(f"*/{MANIFEST}")).unlink()
 
     sql = defining_sql(totals.stream_user_review_scores)
     assert_same_rows(backfill(job, awkward_dir), open_tables(awkward_dir), sql)
 
 
-def test_backfill_reads_a_table_of_many_files_in_place(spark, awkward_dir, tmp_path):
-    read_table(spark, awkward_dir, "reviews").repartition(7).write.parquet(
-        str(tmp_path / "reviews.parquet")
-    )
-    job = totals.AuthorScores(spark, str(tmp_path / "out"))
-    sql = defining_sql(totals.stream_user_review_scores)
-    assert_same_rows(backfill(job, str(tmp_path)), open_tables(awkward_dir), sql)
-    assert not Path(job.root, "history").exists()
+@pytest.mark.parametrize("file_count", [1, 2, 5])
+@pytest.mark.parametrize("kind", JOBS)
+def test_a_file_added_between_two_runs_counts_once(spark, awkward_dir, tmp_path, kind, file_count):
+    def add_file(number):
+        for name in kind.inputs:
+            (tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
+            rows = load_rows(awkward_dir, name)[number :: file_count + 1]
+            pq.write_table(arrow_table(name, rows), tmp_path / f"{name}.parquet" / f"a {number}")
+
+    def run():
+        job = kind.for_tables(spark, awkward_dir, str(tmp_path / "out"))
+        with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+            return backfill(job, str(tmp_path))
+
+    for number in range(file_count):
+        add_file(number)
+    run()
+    add_file(file_count)
+    assert_same_rows(run(), open_tables(awkward_dir), defining_sql(JOBS[kind]))
+
+
+def test_state_has_the_sessions_partitions_however_few_the_files(spark, awkward_dir, tmp_path):
+    job = totals.AuthorScores(spark, str(tmp_path))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        backfill(job, awkward_dir)
+    assert len(list(Path(job.checkpoint, "state", "0").glob("[0-9]*"))) == 16
 
 
-def test_backfill_counts_nothing_twice_after_its_table_was_rewritten(spark, awkward_dir, tmp_path):
+def test_backfill_refuses_a_table_that_was_rewritten(spark, awkward_dir, tmp_path):
     job = totals.AuthorScores(spark, str(tmp_path / "out"))
     first = backfill(job, awkward_dir).collect()
     reviews = read_table(spark, awkward_dir, "reviews")
     reviews.repartition(4).write.parquet(str(tmp_path / "reviews.parquet"))
-    assert_rows(backfill(job, str(tmp_path)), first)
+
+    with pytest.raises(TableRewrittenError):
+        backfill(job, str(tmp_path))
+    assert_rows(job.result(), first)
+
+
+@pytest.mark.parametrize("kind", [sessions.WritingSessions, windows.CityWindows])
+def test_a_batch_reads_only_the_months_that_it_touches(
+    spark, awkward_dir, tmp_path, monkeypatch, kind
+):
+    job, files_read = kind.for_tables(spark, awkward_dir, str(tmp_path)), []
+    monthly = [review("r", "u", "b0", date=at(f"2023-{month:02}-15")) for month in range(1, 13)]
+    deliver(job, reviews=monthly)
+
+    def counting_read(parts=None):
+        rows = StoredTable.read(job.table, parts)
+        files_read.append(len(rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr(job.table, "read", counting_read)
+    deliver(job, reviews=monthly[:2])
+    job.result()
+    assert files_read == [2, 12 + 2]
+
+
+def test_a_session_runs_across_the_end_of_a_month(spark, tmp_path):
+    times = ["2023-01-31 23:20", "2023-01-31 23:50", "2023-02-01 00:20", "2023-02-01 00:50:01"]
+    job = sessions.WritingSessions(spark, str(tmp_path))
+    deliver(job, tips=[{"user_id": "u", "date": at(time)} for time in times])
+
+    first, _, third, last = map(at, times)
+    assert_rows(job.result(), [("u", first, third, 0, 3), ("u", last, last, 0, 1)])
+
+
+def test_all_scores_are_read_only_when_the_leaders_run_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(totals, "RESERVE_FACTOR", 2)
+    businesses, full_reads = table(spark, "businesses", *map(listing, "abc")), []
+    job = totals.BusinessLeaderboard(spark, businesses, str(tmp_path), k=1)
+
+    def counting_read():
+        full_reads.append(1)
+        return StoredTable.read(job.scores)
+
+    def leader_after(**votes):
+        deliver(job, reviews=[review("r", "u", it, stars=0.0, cool=votes[it]) for it in votes])
+        return job.result().first()["business_id"], len(full_reads)
+
+    monkeypatch.setattr(job.scores, "read", counting_read)
+    assert leader_after(a=30, b=20, c=10, unlisted=99) == ("a", 0)
+    assert leader_after(a=-25) == ("b", 0)
+    assert leader_after(b=-15) == ("c", 1)
 
 
 def test_a_late_event_joins_two_sessions(spark, tmp_path):
@@ -129,7 +198,7 @@ def test_ingest_completes_a_batch_that_reached_only_some_tables(spark, tmp_path)
     # The cut-off line is made up for the test.
     deliver(job, feed_lines=[feed_line(1, "tip", tip), feed_line(2, "tip", '{"user_id": ')])
     forget_the_last_batch(job)
-    next(Path(job.root, "tips").rglob(SUCCESS_MARKER)).unlink()
+    next(Path(job.root, "tips").rglob(MANIFEST)).unlink()
 
     job = ingest.FeedIngest(spark, str(tmp_path))
     deliver(job)
