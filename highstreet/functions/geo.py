@@ -51,7 +51,9 @@ def corners(box: str) -> tuple[str, str]:
     return f"{box}.low", f"{box}.high"
 
 
-def is_within(metres: float, one: str | tuple[str, str], other: str | tuple[str, str]) -> Column:
+def is_within(
+    metres: float | Column, one: str | tuple[str, str], other: str | tuple[str, str]
+) -> Column:
     """Whether two things come that close in a straight line; each is a position or two corners."""
     (low, high), (other_low, other_high) = (
         (thing, thing) if isinstance(thing, str) else thing for thing in (one, other)

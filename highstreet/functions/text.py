@@ -17,11 +17,6 @@ def without_negation(term: Column | str) -> Column:
     return F.substring_index(term, " ", -1)
 
 
-def words_after_article(text: Column | str) -> Column:
-    """The lower-cased words of a text that follow "the"."""
-    return F.regexp_extract_all(F.lower(text), F.lit(rf"the (?<!\p{{L}}the )({_WORD})"), 1)
-
-
 def sentences(text: Column | str) -> Column:
     """The pieces of a text between sentence marks and line breaks."""
     return F.regexp_extract_all(text, F.lit(r"[^.!?\n]+"), 0)

@@ -24,9 +24,8 @@ def rank_within_categories(
 ) -> DataFrame:
     """The ``k`` most visited open businesses of each category, with their share of its visits."""
     counts = summarize_checkins(checkins).select("business_id", "check_in_count")
-    visited = counts.join(open_businesses(businesses), "business_id").join(
-        business_categories(businesses), "business_id"
-    )
+    of_open = counts.join(open_businesses(businesses), "business_id")
+    visited = materialize(of_open.join(business_categories(businesses), "business_id"))
     totals = visited.groupBy("category").agg(F.sum("check_in_count").alias("total"))
     leaders = top_k_per_group(visited, ["category"], [F.desc("check_in_count"), "business_id"], k)
     share = F.col("check_in_count") / F.col("total")
@@ -42,7 +41,7 @@ def compare_attribute_ratings(businesses: DataFrame, reviews: DataFrame) -> Data
     combinations are never built.
     """
     ratings = reviews.where(is_rated()).groupBy("business_id").agg(F.avg("stars").alias("rating"))
-    rated = business_categories(businesses).join(ratings, "business_id")
+    rated = materialize(business_categories(businesses).join(ratings, "business_id"))
     everyone = rated.groupBy("category").agg(
         F.count("*").alias("all_count"), F.sum("rating").alias("all_sum")
     )

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from highstreet.features.listings import business_places
 from highstreet.features.reviews import is_rated, ranking_score, score_businesses
-from highstreet.operators.joins import measure_salts, salted_join
+from highstreet.operators.joins import skew_join
 from highstreet.operators.ranking import top_k_per_group
+from highstreet.sources.scratch import materialize
 from highstreet.sources.tables import read_tables
 
 TOP_PER_CITY = 20
@@ -29,7 +30,7 @@ def summarize_markets(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     Ratings are reduced to a histogram per business before anything is joined. The exact median
     comes from those few distinct values and their frequencies, without sorting any reviews.
     """
-    places = business_places(businesses)
+    places = materialize(business_places(businesses))
     rated = reviews.where(is_rated())
     histogram = rated.groupBy("business_id", "stars").agg(F.count("*").alias("ratings"))
     of_businesses = _by_level(places, business_count=F.count("*"))
@@ -39,7 +40,7 @@ def summarize_markets(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
         mean_stars=F.sum(F.col("stars") * F.col("ratings")) / F.sum("ratings"),
         median_stars=F.percentile("stars", 0.5, F.col("ratings")),
     )
-    placed = salted_join(rated, places, "business_id", measure_salts(rated, "business_id"))
+    placed = skew_join(rated.select("business_id", "user_id").distinct(), places, "business_id")
     of_authors = _by_level(
         placed.select("state", "city", "user_id").distinct(),
         reviewer_count=F.count_distinct("user_id"),

@@ -22,8 +22,6 @@ FORECAST_STARTS = date(2023, 7, 1)
 HORIZON_MONTHS = 6
 MONTHLY_DECAY = 0.85
 
-# The season is learned from this many months. The weight of older ones in a level is below 1e-8.
-_SEASON_MONTHS = 120
 # Pulls the factor of a calendar month with few check-ins towards 1.
 _PRIOR_CHECKINS = 50
 
@@ -38,14 +36,13 @@ def forecast_checkins(
     age = starts.year * 12 + starts.month - 2 - month_number("checked_in_at")
     monthly = materialize(checkin_events(checkins).groupBy("business_id", age.alias("age")).count())
     past = monthly.where("age >= 0")
-    totals = past.where(F.col("age") < _SEASON_MONTHS).groupBy("age").sum("count")
-    season = seasonal_factors(dict(totals.collect()))
+    totals = dict(past.groupBy("age").sum("count").collect())
+    season, all_ages = seasonal_factors(totals), range(max(totals, default=0) + 1)
 
-    exposure = accumulate(MONTHLY_DECAY**age * season[age % 12] for age in range(_SEASON_MONTHS))
-    months_known = F.least(F.max("age"), F.lit(_SEASON_MONTHS - 1))
+    exposure = accumulate(MONTHLY_DECAY**age * season[age % 12] for age in all_ages)
     weighted = F.sum(F.pow(MONTHLY_DECAY, "age") * F.col("count"))
     levels = past.groupBy("business_id").agg(
-        (weighted / constant_array(exposure)[months_known]).alias("level")
+        (weighted / constant_array(exposure)[F.max("age")]).alias("level")
     )
     return (
         levels.withColumn("age", F.explode(F.sequence(F.lit(-1), F.lit(-horizon))))

@@ -13,7 +13,8 @@ from highstreet.sources.scratch import WorkingTable
 from highstreet.sources.tables import read_table
 from highstreet.sources.versions import new_version
 
-ALTERNATIONS = 2
+# Fitting ends when no offset of a business moves by more than this many stars.
+TOLERANCE = 0.01
 
 # An offset is shrunk as if its owner also had this many perfectly average ratings.
 _PRIOR_RATINGS = {"business_id": 3, "user_id": 5}
@@ -30,8 +31,8 @@ class RatingModel:
     spark: SparkSession
     path: str
 
-    def train(self, ratings: DataFrame, alternations: int = ALTERNATIONS) -> None:
-        """Fit the offsets by ridge regression, each kind in turn, and save them."""
+    def train(self, ratings: DataFrame, tolerance: float = TOLERANCE) -> None:
+        """Fit the offsets by ridge regression, each kind in turn until they settle; save them."""
         pairs = WorkingTable(
             ratings.groupBy("user_id", "business_id").agg(
                 F.count("*").alias("ratings"), F.sum("stars").alias("stars")
@@ -42,11 +43,16 @@ class RatingModel:
         self._save(self.spark.sql("SELECT :mean AS stars", args={"mean": mean}), "mean")
         residuals = pairs.rows.withColumn("residual", F.col("stars") - mean * F.col("ratings"))
 
-        business_offsets = _offsets(residuals, "business_id")
-        for _ in range(alternations - 1):
-            user_offsets = _offsets(_without(residuals, business_offsets, "business_id"), "user_id")
-            business_offsets = _offsets(_without(residuals, user_offsets, "user_id"), "business_id")
-        self._save(business_offsets, "by_business_id")
+        quality = WorkingTable(_offsets(residuals, "business_id"), moved=F.max(F.abs("shift")))
+        while (quality.figures["moved"] or 0) > tolerance:
+            earlier = quality.rows.select("business_id", "shift")
+            generosity = _offsets(_without(residuals, earlier, "business_id"), "user_id")
+            refitted = _offsets(_without(residuals, generosity, "user_id"), "business_id")
+            quality.advance(
+                refitted.join(earlier.toDF("business_id", "earlier"), "business_id"),
+                moved=F.max(F.abs(F.col("shift") - F.col("earlier"))),
+            )
+        self._save(quality.rows.select("business_id", "shift"), "by_business_id")
         unexplained = _without(residuals, self._saved_offsets("business_id"), "business_id")
         self._save(_offsets(unexplained, "user_id"), "by_user_id")
         pairs.discard()

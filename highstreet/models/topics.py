@@ -1,132 +1,187 @@
 """The themes of review and tip texts, and which of them each business is praised or blamed for.
 
-1. The *subjects* of English reviews are the words that usually follow "the": the menu, the staff.
-   That leaves out opinions and filler without any word list.
-2. Each sentence is judged by a sentiment model learned from the reviews' stars. Tips, which have
+Nothing here knows a language, and every word of every text is looked at.
+
+1. Words that go with high or with low ratings are opinions. Of the others, those that gather at
+   some businesses are surely *subjects*: the menu, the brakes. So is any word that stands in the
+   same places of a sentence as these do, such as the staff, which every business has.
+2. Each subject follows a more frequent one that is mentioned for the same businesses, if there is
+   one. Subjects that are connected in this way form a theme.
+3. Each sentence is judged by a sentiment model learned from the reviews' stars. Tips, which have
    none, count too, and one review can praise the food and blame the service.
-3. Subjects that are mentioned unusually often for the same businesses form a theme. One that is
-   mentioned everywhere alike, such as the service, is a theme of its own.
 """
 
 import math
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from highstreet.functions.text import sentences, terms, without_negation, words_after_article
+from highstreet.functions.text import sentences, terms, without_negation
 from highstreet.models.sentiment import SentimentModel, labelled_reviews
-from highstreet.operators.joins import where_filled
-from highstreet.sources.scratch import materialize, new_folder
+from highstreet.operators.components import connected_components
+from highstreet.operators.edges import both_ways
+from highstreet.operators.joins import skew_join, where_filled
+from highstreet.operators.ranking import number_rows, top_k_per_group
+from highstreet.sources.scratch import WorkingTable, materialize
 from highstreet.sources.tables import read_for_parsing, read_table
+from highstreet.sources.versions import new_version
 
-VOCABULARY_SIZE = 5_000
-MIN_SIMILARITY = 0.4
+MIN_CORRELATION = 0.3
 
 _MIN_MENTIONS = 3
-_MIN_SHARE_AFTER_ARTICLE = 0.4
+# A word gathers if it is this much more common around its own mentions than in all texts.
+_MIN_CONCENTRATION = 1.3
+# A word is judged as if it had also been seen this often in good and in bad reviews alike.
+_PRIOR_MENTIONS = 20
+_LEADERS_PER_BUSINESS = 2
+_LEADERS_PER_SUBJECT = 3
 _WORDS_IN_NAME = 3
-# Unrelated subjects come out with a similarity of about one over the square root of this.
-_PROFILE_SIZE = 256
-# A sentence takes a side if it moves the odds of a good rating by this factor, and a theme has a
-# verdict if one side outnumbers the other by this factor.
+# A leader follows only what is nearly as like it as its own best follower, or a word that two
+# trades share would unite them.
+_MIN_SHARE_OF_OWN = 0.85
+# A word or a sentence takes a side if it moves the odds of a good rating by this factor, and a
+# theme has a verdict if one side outnumbers the other by this factor.
 _CLEAR_FACTOR = 1.5
 
 
-def count_words(texts: DataFrame, sentiment: SentimentModel) -> DataFrame:
-    """Per business and possible subject: its mentions, and those in praise and in blame.
+def count_words(texts: DataFrame, sentiment: SentimentModel) -> tuple[DataFrame, DataFrame]:
+    """Count every ``word`` per ``business_id``, and per ``previous`` word, in one pass.
 
-    The possible subjects are the ``VOCABULARY_SIZE`` words that most often follow "the", which
-    they do ``after_article`` times in all texts together.
+    Both tables hold its ``mentions``, those that open a sentence, those in sentences of praise and
+    of blame, and those in reviews with good and with bad ``stars``.
     """
-    texts = where_filled(texts, "business_id", "text")
-    vocabulary = (
-        texts.select(F.explode(words_after_article("text")).alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("after_article"))
-        .orderBy(F.desc("after_article"), "word")
-        .limit(VOCABULARY_SIZE)
-    )
     evidence, clear = F.col("evidence"), math.log(_CLEAR_FACTOR)
-    return (
-        texts.select("business_id", F.explode(sentences("text")).alias("sentence"))
+    previous = F.coalesce(without_negation(F.get("terms", F.col("place") - 1)), F.lit(""))
+    sides = ["business_id", "previous"]
+    counts = materialize(
+        where_filled(texts, "business_id", "text")
+        .select("business_id", "stars", F.explode(sentences("text")).alias("sentence"))
         .withColumn("terms", terms("sentence"))
         .withColumn("evidence", sentiment.evidence("terms"))
         # For a plain explode, Spark would add a filter that splits each sentence a second time.
-        .withColumn("term", F.explode_outer("terms"))
-        .withColumn("word", without_negation("term"))
-        .join(F.broadcast(vocabulary), "word")
-        .groupBy("business_id", "word", "after_article")
+        .select("*", F.posexplode_outer("terms").alias("place", "term"))
+        .where("term IS NOT NULL")
+        .withColumns({"word": without_negation("term"), "previous": previous})
+        .groupingSets([["word", side] for side in sides], "word", *sides)
         .agg(
             F.count("*").alias("mentions"),
+            F.count_if(F.col("place") == 0).alias("openings"),
             F.count_if(evidence > clear).alias("praise_count"),
             F.count_if(evidence < -clear).alias("blame_count"),
+            F.count_if(F.col("stars").isin(4, 5)).alias("in_good"),
+            F.count_if(F.col("stars").isin(1, 2)).alias("in_bad"),
         )
     )
+    return where_filled(counts, "business_id"), where_filled(counts, "previous")
+
+
+def find_subjects(by_business: DataFrame, by_previous: DataFrame) -> DataFrame:
+    """Each subject ``word``, whether it ``gathers``, and its ``position`` by falling mentions."""
+    neutral = materialize(_neutral_words(by_business))
+    marked = skew_join(by_previous, neutral.select("word", "gathers"), "word", "left")
+    of_gathering = F.sum(F.when(F.col("gathers"), F.col("mentions")).otherwise(0))
+    places = marked.groupBy("previous").agg((of_gathering / F.sum("mentions")).alias("fit"))
+    fit = F.sum(F.col("fit") * F.col("mentions")) / F.sum("mentions")
+    fits = skew_join(by_previous, places, "previous").groupBy("word").agg(fit.alias("fit"))
+    words = WorkingTable(neutral.join(fits, "word"), usual=F.expr("avg(if(gathers, fit, NULL))"))
+    is_subject = F.col("gathers") | (F.col("fit") >= (words.figures["usual"] or 0) / 2)
+    return number_rows(words.rows.where(is_subject), [F.desc("mentions"), "word"])
+
+
+def _neutral_words(by_business: DataFrame) -> DataFrame:
+    """The words that are no opinions. One that is in most sentences of its businesses is filler."""
+    sums = {name: F.sum(name) for name in ("mentions", "openings", "in_good", "in_bad")}
+    named_sums = [total.alias(name) for name, total in sums.items()]
+    businesses = WorkingTable(by_business.groupBy("business_id").agg(*named_sums), **sums)
+    total, _, good, bad = ((businesses.figures[name] or 0) + 1 for name in sums)
+    sizes = businesses.rows.selectExpr("business_id", "mentions AS words", "openings AS sentences")
+
+    prior = _PRIOR_MENTIONS / (good + bad)
+    leaning = F.log((F.col("in_good") / good + prior) / (F.col("in_bad") / bad + prior))
+    concentration = F.col("around") * total / F.col("mentions") ** 2
+    gathers = F.expr("homes > 2 AND 2 * repeated > mentions AND 2 * mentions <= sentences")
+    return (
+        skew_join(by_business, sizes, "business_id")
+        .groupBy("word")
+        .agg(
+            *named_sums,
+            F.sum("sentences").alias("sentences"),
+            F.expr("sum(if(mentions > 1, mentions, 0))").alias("repeated"),
+            F.expr("sum(mentions / greatest(words - 1, 1) * (mentions - 1))").alias("around"),
+            F.count_if(F.col("mentions") > 1).alias("homes"),
+        )
+        .where((F.col("mentions") >= _MIN_MENTIONS) & (F.abs(leaning) < math.log(_CLEAR_FACTOR)))
+        .withColumn("gathers", gathers & (concentration >= _MIN_CONCENTRATION))
+        .select("word", "mentions", "gathers")
+    )
 
 
-def discover_themes(words: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """The ``theme`` of each subject ``word``; never more rows than ``VOCABULARY_SIZE``.
-
-    A theme is named after its most frequent subjects.
-    """
-    subjects = (
-        words.groupBy("word", "after_article")
-        .agg(F.sum("mentions").alias("mentions"))
-        .where(F.col("mentions") >= _MIN_MENTIONS)
-        .where(F.col("after_article") >= _MIN_SHARE_AFTER_ARTICLE * F.col("mentions"))
-        .toArrow()
-        .sort_by([("mentions", "descending"), ("word", "ascending")])
+def discover_themes(
+    by_business: DataFrame, subjects: DataFrame, min_correlation: float = MIN_CORRELATION
+) -> DataFrame:
+    """The ``theme`` of each subject ``word``, named after its most frequent subjects."""
+    numbered = subjects.selectExpr("word", "gathers", "position AS node")
+    cells = skew_join(by_business.select("business_id", "word", "mentions"), numbered, "word")
+    components = connected_components(both_ways(_follow_leaders(cells, min_correlation)))
+    members = materialize(
+        numbered.join(components, "node", "left").selectExpr(
+            "word", "node", "coalesce(component, node) AS component"
+        )
     )
-    rows = []
-    for members in _cluster(_profiles(words, subjects), min_similarity):
-        theme = subjects["word"].take(members).to_pylist()
-        rows += [{"word": word, "theme": ", ".join(theme[:_WORDS_IN_NAME])} for word in theme]
-    schema = pa.schema({"word": pa.string(), "theme": pa.string()})
-    return words.sparkSession.createDataFrame(pa.Table.from_pylist(rows, schema))
+    name = F.array_join(F.sort_array(F.collect_list(F.struct("node", "word")))["word"], ", ")
+    leading = top_k_per_group(members, ["component"], ["node"], _WORDS_IN_NAME)
+    names = leading.groupBy("component").agg(name.alias("theme"))
+    return skew_join(members, names, "component").select("word", "theme")
 
 
-def _profiles(words: DataFrame, subjects: pa.Table) -> np.ndarray:
-    """Per subject, a unit vector of where it is mentioned more often than its overall share.
+def _follow_leaders(cells: DataFrame, min_correlation: float) -> DataFrame:
+    """Link subjects to the leader whose share of each business's mentions is most like their own.
 
-    Each business is hashed to one coordinate and a sign. That keeps the angles between subjects
-    and makes the size independent of the number of businesses. Taking square roots of the counts
-    keeps one business with very many reviews from deciding all angles.
+    A business's leaders are the most frequent subjects that it mentions more than is usual, and a
+    subject is compared with those that it meets most. Businesses weigh by the square root of their
+    mentions, so that the busiest does not decide alone.
     """
-    business = F.xxhash64("business_id")
-    cells = (
-        words.groupBy("word", F.pmod(business, _PROFILE_SIZE).alias("coordinate"))
-        .agg(F.sum(F.signum(business) * F.sqrt("mentions")).alias("value"))
-        .toArrow()
+    sizes = WorkingTable(
+        cells.groupBy("business_id").agg(F.sum("mentions").alias("size")),
+        weight=F.sum(F.sqrt("size")),
+    )
+    weight, share = F.sqrt("size") / (sizes.figures["weight"] or 1), F.expr("mentions / size")
+    weighed = skew_join(cells.where("gathers"), sizes.rows, "business_id")
+    shares = materialize(weighed.select("business_id", "node", weight.alias("w"), share.alias("x")))
+    moments = materialize(
+        shares.groupBy("node").agg(
+            F.expr("sum(w * x)").alias("mean"),
+            F.expr("sqrt(greatest(sum(w * x * x) - pow(sum(w * x), 2), 1e-18))").alias("spread"),
+        )
     )
-    cells = cells.filter(pc.is_in(cells["word"], subjects["word"]))
-    sketches = np.zeros((subjects.num_rows, _PROFILE_SIZE))
-    subject = pc.index_in(cells["word"], subjects["word"])
-    sketches[subject.to_numpy(), cells["coordinate"].to_numpy()] = cells["value"].to_numpy()
-    everywhere = _unit(sketches.sum(axis=0))
-    return _unit(sketches - np.outer(sketches @ everywhere, everywhere))
-
-
-def _cluster(profiles: np.ndarray, min_similarity: float) -> list[list[int]]:
-    """Each profile in turn joins the most similar cluster, or begins one if none is close."""
-    clusters, totals, centres = [], np.zeros_like(profiles), np.zeros_like(profiles)
-    for index, profile in enumerate(profiles):
-        chosen = np.append(centres[: len(clusters)] @ profile, min_similarity).argmax()
-        if chosen == len(clusters):
-            clusters.append([])
-        clusters[chosen].append(index)
-        totals[chosen] += profile
-        centres[chosen] = _unit(totals[chosen])
-    return clusters
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-9)
-
 
-def judge_themes(words: DataFrame, themes: DataFrame) -> DataFrame:
+    unusual = skew_join(shares, moments, "node").where("x > mean")
+    leaders = top_k_per_group(unusual, ["business_id"], ["node"], _LEADERS_PER_BUSINESS)
+    meetings = (
+        skew_join(shares, leaders.selectExpr("business_id", "node AS leader"), "business_id")
+        .where("leader < node")
+        .groupBy("node", "leader")
+        .count()
+    )
+    pairs = top_k_per_group(meetings, ["node"], [F.desc("count"), "leader"], _LEADERS_PER_SUBJECT)
+    of_leaders = shares.selectExpr("business_id", "node AS leader", "x AS y")
+    products = (
+        skew_join(skew_join(shares, pairs, "node"), of_leaders, ["business_id", "leader"])
+        .groupBy("node", "leader")
+        .agg(F.expr("sum(w * x * y)").alias("product"))
+    )
+    of_leader = moments.toDF("leader", "their_mean", "their_spread")
+    correlation = F.expr("round((product - mean * their_mean) / (spread * their_spread), 6)")
+    compared = skew_join(products.join(moments, "node"), of_leader, "leader")
+    alike = materialize(compared.select("node", "leader", correlation.alias("correlation")))
+    followed = alike.groupBy(F.col("leader").alias("node")).agg(F.max("correlation").alias("own"))
+    least = F.greatest(_MIN_SHARE_OF_OWN * F.col("own"), F.lit(min_correlation))
+    strong = alike.join(followed, "node", "left").where(F.col("correlation") >= least)
+    best = top_k_per_group(strong, ["node"], [F.desc("correlation"), "leader"], 1)
+    return best.selectExpr("node AS src", "leader AS dst")
+
+
+def judge_themes(by_business: DataFrame, themes: DataFrame) -> DataFrame:
     """Per business and theme: the mentions, the praise, the blame and a ``verdict``."""
     praise, blame = F.col("praise_count"), F.col("blame_count")
     verdict = (
@@ -135,7 +190,7 @@ def judge_themes(words: DataFrame, themes: DataFrame) -> DataFrame:
         .otherwise("undecided")
     )
     return (
-        words.join(F.broadcast(themes), "word")
+        skew_join(by_business, themes, "word")
         .groupBy("business_id", "theme")
         .agg(*(F.sum(name).alias(name) for name in ("mentions", "praise_count", "blame_count")))
         .withColumn("verdict", verdict)
@@ -145,11 +200,10 @@ def judge_themes(words: DataFrame, themes: DataFrame) -> DataFrame:
 def review_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Discover and write the themes of the texts; show what each business is known for."""
     reviews = read_for_parsing(spark, data_dir, "reviews")
-    tips = read_table(spark, data_dir, "tips")
-    texts = reviews.select("business_id", "text").union(tips.select("business_id", "text"))
-    root = f"{output_dir or new_folder(spark, 'models')}/topics"
-    sentiment = SentimentModel.train(labelled_reviews(reviews), f"{root}/sentiment")
-    words = materialize(count_words(texts, sentiment))
-    themes = discover_themes(words)
-    themes.write.parquet(f"{root}/themes")
-    return judge_themes(words, themes)
+    texts = reviews.unionByName(read_table(spark, data_dir, "tips"), allowMissingColumns=True)
+    with new_version(spark, output_dir, "topics") as path:
+        sentiment = SentimentModel.train(labelled_reviews(reviews), f"{path}/sentiment")
+        by_business, by_previous = count_words(texts, sentiment)
+        themes = discover_themes(by_business, find_subjects(by_business, by_previous))
+        themes.write.parquet(f"{path}/themes")
+    return judge_themes(by_business, spark.read.schema(themes.schema).parquet(f"{path}/themes"))

@@ -55,13 +55,13 @@ class UsefulnessModel:
 
 def _with_features(reviews: DataFrame, path: str, own_label: Column) -> DataFrame:
     """A training row is taken out of its own track records, which would give its label away."""
-    rows = reviews.withColumn("length", F.length("text")).drop("text")
+    rows = narrow = materialize(reviews.withColumn("length", F.length("text")).drop("text"))
     features = [log_count("length")]
     features += [F.col("stars") == stars for stars in range(LOWEST_RATING, HIGHEST_RATING + 1)]
     for key in _RECORD_KEYS:
         reader = reviews.sparkSession.read.schema(f"{key} string, reviews bigint, hits bigint")
         records = reader.parquet(f"{path}/by_{key}").toDF(key, f"{key}_reviews", f"{key}_hits")
-        rows = salted_join(rows, records, key, measure_salts(reviews, key), "left")
+        rows = salted_join(rows, records, key, measure_salts(narrow, key), "left")
         hits = F.col(f"{key}_hits") - F.zeroifnull(own_label)
         misses = F.col(f"{key}_reviews") - F.col(f"{key}_hits") - F.zeroifnull(1 - own_label)
         features += [

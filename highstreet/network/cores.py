@@ -4,12 +4,13 @@ Every node starts with its degree as an upper bound, and must lower a bound of k
 of its neighbours have a bound of k or more. When nothing changes, the bounds are the core numbers.
 One drop sets off others mostly among nodes with the same bound, a *shell*. Shells are therefore the
 unit of work: a task follows such a cascade to its end, which takes far fewer Spark jobs than one
-per link of the cascade. A shell too large for a task is split into blocks.
+per link of the cascade. A shell too large for a task is split into blocks. After the first step,
+only the frontier is checked again: the nodes that a neighbour has dropped below.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from highstreet.network.graph import FriendGraph
@@ -23,32 +24,32 @@ from highstreet.sources.tables import read_table
 def core_numbers(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """The ``degree`` and ``core_number`` of each ``node`` of a stored table of two-way edges."""
     with EdgeIndex(edges) as index:
-        must_split = index.edge_count > edges_per_block
-        anchors = _anchors(edges, index.degrees, edges_per_block) if must_split else None
-        bounds = WorkingTable(index.degrees.selectExpr("node", "degree AS bound"))
-        may_drop = F.col("bound") > 1
-        while True:
-            placed = _place_in_blocks(bounds.rows.select("node", "bound"), anchors, edges_per_block)
+        anchored = _anchors(edges, index.degrees, edges_per_block)
+        start = anchored.selectExpr("*", "degree AS bound", "degree > 1 AS is_shaken")
+        state = WorkingTable(start, frontier=F.count_if("is_shaken"))
+        while state.figures["frontier"]:
+            placed = _place_in_blocks(state.rows, edges_per_block)
             checked = (
-                _neighbourhoods(index, placed, placed.where(may_drop))
+                _neighbourhoods(index, placed, placed.where("is_shaken"))
                 .groupBy("bound", "block")
                 .applyInArrow(_lower_bounds, "node long, bound long, earlier long")
             )
-            resting = bounds.rows.where(~may_drop).selectExpr("node", "bound", "bound AS earlier")
-            dropped = F.col("bound") < F.col("earlier")
-            bounds.advance(
-                checked.unionByName(resting),
-                lowest=F.min(F.when(dropped, F.col("bound"))),
-                highest=F.max(F.when(dropped, F.col("earlier"))),
-            )
-            if bounds.figures["lowest"] is None:
-                break
-            # A neighbour that drops matters only to the shells that it drops out of or past.
-            may_drop = F.col("bound").between(
-                bounds.figures["lowest"] + 1, bounds.figures["highest"]
-            )
-    cores = bounds.rows.select("node", F.col("bound").cast("int").alias("core_number"))
-    return index.degrees.join(cores, "node")
+            with temporary_table(checked.where("bound < earlier")) as drops:
+                state.advance(_after(drops, state.rows, index), frontier=F.count_if("is_shaken"))
+    return state.rows.select("node", "degree", F.col("bound").cast("int").alias("core_number"))
+
+
+def _after(drops: DataFrame, state: DataFrame, index: EdgeIndex) -> DataFrame:
+    """Lower the bounds, and shake the nodes that lose support by that, each with its chain."""
+    losses = index.send(drops).groupBy("dst").agg(F.min("bound"), F.max("earlier"))
+    lost_support = F.expr("coalesce(lowest < bound AND bound <= highest, false)")
+    return (
+        state.join(drops.selectExpr("node", "bound AS lowered"), "node", "left")
+        .join(losses.toDF("node", "lowest", "highest"), "node", "left")
+        .withColumn("bound", F.coalesce("lowered", "bound"))
+        .withColumn("is_shaken", F.max(lost_support).over(Window.partitionBy("anchor")))
+        .select(*state.columns)
+    )
 
 
 def _anchors(edges: DataFrame, degrees: DataFrame, edges_per_block: int) -> DataFrame:
@@ -61,19 +62,17 @@ def _anchors(edges: DataFrame, degrees: DataFrame, edges_per_block: int) -> Data
     chains = connected_components(skew_join(chain_edges, thin.toDF("dst"), "dst", "left_semi"))
     fitting = group_sizes(chains, "component").where(2 * F.col("group_size") <= edges_per_block)
     anchored = degrees.join(skew_join(chains, fitting, "component", "left_semi"), "node", "left")
-    return materialize(anchored.selectExpr("node", "degree", "coalesce(component, node) AS anchor"))
-
-
-def _place_in_blocks(
-    bounds: DataFrame, anchors: DataFrame | None, edges_per_block: int
-) -> DataFrame:
-    """Add each node's ``block`` within its shell. Without anchors, no shell can be too large."""
-    if anchors is None:
-        return bounds.withColumn("block", F.lit(0))
-    nodes = bounds.join(anchors, "node")
-    shells = nodes.groupBy("bound").agg(F.ceil(F.sum("degree") / edges_per_block).alias("blocks"))
-    block = F.pmod(F.xxhash64("anchor"), F.col("blocks")).alias("block")
-    return materialize(skew_join(nodes, shells, "bound").select("node", "bound", block))
+    return anchored.selectExpr("node", "degree", "coalesce(component, node) AS anchor")
+
+
+def _place_in_blocks(state: DataFrame, edges_per_block: int) -> DataFrame:
+    """Add the ``block`` of each shaken node within its shell; null for the others."""
+    blocks = F.ceil(F.sum("degree") / edges_per_block).alias("blocks")
+    shells = state.where("is_shaken").groupBy("bound").agg(blocks)
+    block = F.when(F.col("is_shaken"), F.pmod(F.xxhash64("anchor"), F.col("blocks")))
+    return skew_join(state, shells, "bound", "left").select(
+        "node", "bound", "is_shaken", block.alias("block")
+    )
 
 
 def _neighbourhoods(index: EdgeIndex, nodes: DataFrame, to_check: DataFrame) -> DataFrame:

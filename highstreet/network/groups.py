@@ -1,5 +1,7 @@
 """Splitting the users into separate networks, and into communities within those."""
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,64 +12,70 @@ from highstreet.operators.joins import skew_join
 from highstreet.sources.scratch import WorkingTable, materialize
 from highstreet.sources.tables import read_table
 
-LEVELS = 2
-SWEEPS_PER_LEVEL = 4
+MIN_GAIN = 0.002
 
 # In each sweep one node in this many stands still, or neighbours would swap places for ever.
 _STAND_STILL_ONE_IN = 4
+# Moves at the same time can undo each other, so the gain is judged over this many sweeps.
+_PATIENCE = 2
 
 
-def detect_communities(
-    edges: DataFrame, levels: int = LEVELS, sweeps_per_level: int = SWEEPS_PER_LEVEL
-) -> DataFrame:
+def detect_communities(edges: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
     """The ``community`` of every ``node`` of a table of two-way edges, by the Louvain method.
 
-    In a sweep, nodes move at once to the neighbouring community that raises modularity most. After
-    a level's sweeps, each community becomes one node of the next level. Every choice is made by a
-    hash, so the result does not depend on partitioning.
+    In a sweep, nodes move at once to the neighbouring community that raises modularity most. When
+    sweeps no longer raise it by ``min_gain``, each community becomes one node of the next level,
+    and when a whole level does not, the work is done. Every choice is made by a hash, so the result
+    does not depend on partitioning.
     """
     graph = WorkingTable(edges.withColumn("weight", F.lit(1).cast("bigint")), weight=F.count("*"))
     total_weight = max(graph.figures["weight"], 1)
     links = graph.rows
     strengths = out_degrees(links).withColumnRenamed("degree", "strength")
-    assigned = None
-    for level in range(levels):
-        state = WorkingTable(strengths.withColumn("community", F.col("node")))
+    assigned, seeds = None, itertools.count()
+    while True:
+        state = WorkingTable(strengths.withColumn("chosen", F.col("node")))
         graph.advance(skew_join(links, state.rows.selectExpr("node AS dst", "strength"), "dst"))
+        gains = []
         with EdgeIndex(graph.rows) as index:
-            for sweep in range(sweeps_per_level):
-                seed = level * sweeps_per_level + sweep
-                state.advance(_sweep(index, state.rows, total_weight, seed))
+            while len(gains) <= _PATIENCE or gains[-1] >= gains[-1 - _PATIENCE] + min_gain:
+                swept = _sweep(index, state.rows, total_weight, next(seeds))
+                state.advance(swept, gain=F.sum(F.col("own_gain").cast("decimal(28, 6)")))
+                gains.append(float(state.figures["gain"] or 0) / total_weight)
         moves = state.rows.select("node", "community")
+        if gains[-1] < min_gain:
+            return moves if assigned is None else assigned
         assigned = moves if assigned is None else _relabel(assigned, "community", moves)
         links = _contract(graph.rows, moves)
         strengths = _volumes(state.rows).toDF("node", "strength")
-    return assigned
 
 
 def _sweep(index: EdgeIndex, state: DataFrame, total_weight: int, seed: int) -> DataFrame:
-    """Every node offers its community to its neighbours, and then takes the best one on offer.
+    """Every node joins the community that it had ``chosen``, offers it around, and chooses anew.
 
-    An offer carries the community's volume and an edge its receiver's strength, so the offers are
-    only aggregated and never joined.
+    ``own_gain`` is what a node adds to modularity by not being alone. An offer carries the
+    community's volume and an edge its receiver's strength, so offers are never joined.
     """
+    state = state.select("node", "strength", F.col("chosen").alias("community"))
     members = skew_join(state, _volumes(state), "community")
-    offers = (
-        index.send(members.drop("strength"))
-        .where(F.pmod(F.xxhash64("dst", F.lit(seed)), F.lit(_STAND_STILL_ONE_IN)) > 0)
-        .selectExpr("dst AS node", "strength", "community", "weight", "volume")
-    )
-    staying = members.selectExpr(
-        "node", "strength", "community", "0L AS weight", "volume - strength AS volume"
+    offers = index.send(members.drop("strength")).selectExpr(
+        "dst AS node", "strength", "community", "weight", "volume", "false AS is_own"
     )
+    staying = members.selectExpr("node", "strength", "community", "0L", "volume - strength", "true")
     gain = F.sum("weight") - F.col("strength") / total_weight * F.min("volume")
-    best = F.max_by("community", F.struct("gain", F.xxhash64("community")))
+    is_own = F.col("is_own")
+    stands_still = F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(_STAND_STILL_ONE_IN)) == 0
+    appeal = F.struct(is_own & stands_still, "gain", F.xxhash64("community"))
     return (
-        offers.unionByName(staying)
+        offers.union(staying)
         .groupBy("node", "strength", "community")
-        .agg(gain.alias("gain"))
+        .agg(gain.alias("gain"), F.some("is_own").alias("is_own"))
         .groupBy("node", "strength")
-        .agg(best.alias("community"))
+        .agg(
+            F.max_by("community", appeal).alias("chosen"),
+            F.max(F.when(is_own, F.col("community"))).alias("community"),
+            F.max(F.when(is_own, F.col("gain"))).alias("own_gain"),
+        )
     )
 
 

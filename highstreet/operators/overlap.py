@@ -1,14 +1,17 @@
 """For every member, the k others with whom it shares the most groups: exact, despite huge groups.
 
-Pairing the members of each group is quadratic in its size, and a single celebrity or prolific
-author would dominate the job. So each member sets aside its few largest groups, its *crowds*.
-
-* In every group that at least one of two members has not set aside, the two meet and are counted.
-  A group that all its members set aside, as the largest groups are, makes no pairs at all.
-* The crowds that two members share are counted from their two short lists.
-* That leaves the pairs that share crowds only. The members with a given combination of crowds are
-  queued in tie-break order, and each meets only the head of that queue. Anyone further back who
-  shares just those crowds is beaten by everyone at the head, and so cannot be in the top k.
+Pairing the members of a group is quadratic in its size, so only small groups are paired. In the
+large ones, the *crowds*, members never meet:
+
+* Members that are in exactly the same crowds are of one *kind*, and only kinds are compared. The
+  members of a kind are queued in tie-break order. Anyone far back who shares nothing but crowds
+  with a member is beaten by everyone at the head, so only the heads of queues are candidates.
+* A crowd may still hold very many kinds. So each kind sets its few most mixed crowds *aside*, and
+  kinds are paired only in the others. What two kinds have both set aside is counted from their
+  short lists, and every combination of such crowds has a queue of its own.
+* The best candidates are chosen once per kind, and only then handed to each of its members.
+
+What stays quadratic is the number of different kinds in crowds that they have not set aside.
 """
 
 from dataclasses import dataclass
@@ -18,9 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from highstreet.operators.joins import chunked_join, group_sizes, skew_join
-from highstreet.operators.ranking import join_leading, top_k_per_group
+from highstreet.operators.ranking import join_leading, number_within_groups, top_k_per_group
 from highstreet.sources.scratch import materialize
 
+_TRAITS = ["size", "kind", "aside"]
+_KINDS = ["kind", "partner_kind"]
+
 
 class Measure(Enum):
     """How alike two members are."""
@@ -34,9 +40,9 @@ class OverlapSearch:
     """A search for each member's ``k`` best partners with at least ``min_shared`` common groups.
 
     ``skip_adjacent`` is for a symmetric graph, whose nodes are both members and groups: a member's
-    own groups are then ruled out as its partners. A group can be a crowd if it has more than
-    ``crowd_size`` members, and a member sets aside up to ``crowds_per_member``. These two only
-    move work between the two ways of meeting and never change the result.
+    own groups are then ruled out as its partners. A crowd has more than ``crowd_size`` members, and
+    up to ``crowds_per_member`` crowds with that many kinds are set aside. These two only move work
+    between the ways of meeting and never change the result.
     """
 
     k: int
@@ -53,62 +59,83 @@ class OverlapSearch:
         the least partner.
         """
         memberships = materialize(memberships)
-        sized = _in_shared_groups(memberships)
-        profiles = materialize(self._profiles(memberships, sized))
-        meetings = self._meet_in_groups(materialize(skew_join(sized, profiles, "member")))
+        seats, is_crowd = _in_shared_groups(memberships), F.col("group_size") > self.crowd_size
+        profiles, kind_pairs = self._sort_into_kinds(memberships, seats.where(is_crowd))
         pairs = (
-            meetings.unionByName(self._meet_in_queues(profiles))
-            .groupBy("low", "high")
-            .agg(
-                (F.sum("met") + F.max("shared_crowds")).alias("shared"),
-                F.max("both_sizes").alias("both_sizes"),
-            )
-            .where(F.col("shared") >= self.min_shared)
+            _meet_in_small_groups(skew_join(seats.where(~is_crowd), profiles, "member"), kind_pairs)
+            .unionByName(self._meet_in_queues(profiles.where("kind IS NOT NULL"), kind_pairs))
+            .where((F.col("shared") >= self.min_shared) & (F.col("member") != F.col("partner")))
+            .groupBy("member", "partner", "size", "partner_size")
+            .agg(F.max("shared").alias("shared"))
         )
         if self.skip_adjacent:
-            adjacent = memberships.selectExpr("member AS low", "`group` AS high")
-            pairs = pairs.join(adjacent.where("low < high"), ["low", "high"], "left_anti")
-        directions = F.stack(F.lit(2), "low", "high", "high", "low").alias("member", "partner")
-        scored = pairs.select(directions, "shared", self._score().alias("score"))
+            adjacent = memberships.withColumnRenamed("group", "partner")
+            pairs = pairs.join(adjacent, ["member", "partner"], "left_anti")
+        scored = pairs.select("member", "partner", "shared", self._score().alias("score"))
         return top_k_per_group(scored, ["member"], [F.desc("score"), "partner"], self.k)
 
     def _score(self) -> Column:
-        shared = F.col("shared")
-        return shared if self.measure is Measure.SHARED else shared / (F.col("both_sizes") - shared)
-
-    def _profiles(self, memberships: DataFrame, sized: DataFrame) -> DataFrame:
-        """Per member: the number of its groups, ``size``, and its sorted ``crowds``."""
-        large = sized.where(F.col("group_size") > self.crowd_size)
-        largest_first = [F.desc("group_size"), "group"]
-        crowds = (
-            top_k_per_group(large, ["member"], largest_first, self.crowds_per_member)
-            .groupBy("member")
-            .agg(F.sort_array(F.collect_list("group")).alias("crowds"))
-        )
-        return (
+        shared, both_sizes = F.col("shared"), F.col("size") + F.col("partner_size")
+        return shared if self.measure is Measure.SHARED else shared / (both_sizes - shared)
+
+    def _sort_into_kinds(
+        self, memberships: DataFrame, in_crowds: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """Each member's traits; and for pairs of kinds, the crowds in which they have ``met``."""
+        digest = F.struct(*(F.bit_xor(F.xxhash64("group", F.lit(it))).alias(it) for it in "ab"))
+        members = materialize(
             memberships.groupBy("member")
             .agg(F.count("*").alias("size"))
             .where(F.col("size") >= self.min_shared)
-            .join(crowds, "member", "left")
-            .withColumn("crowds", F.coalesce("crowds", F.array()))
+            .join(in_crowds.groupBy("member").agg(digest.alias("kind")), "member", "left")
         )
+        seats = skew_join(in_crowds, members, "member").select("kind", "group").distinct()
+        seats = materialize(skew_join(seats, group_sizes(seats, "group"), "group"))
+        mixed = seats.where(F.col("group_size") > self.crowd_size)
+        most_mixed_first = [F.desc("group_size"), "group"]
+        asides = (
+            top_k_per_group(mixed, ["kind"], most_mixed_first, self.crowds_per_member)
+            .groupBy("kind")
+            .agg(F.sort_array(F.collect_list("group")).alias("aside"))
+        )
+
+        def with_aside(rows: DataFrame) -> DataFrame:
+            joined = skew_join(rows, asides, "kind", "left")
+            return joined.withColumn("aside", F.coalesce("aside", F.array()))
+
+        return materialize(with_aside(members)), _pair_kinds(with_aside(seats))
+
+    def _meet_in_queues(self, profiles: DataFrame, kind_pairs: DataFrame) -> DataFrame:
+        """Each member's best partners by crowds alone, with enough to spare for those ruled out."""
+
+        def queue(kind: Column | None = None, crowds: Column | None = None) -> Column:
+            return F.struct(F.lit(kind).alias("kind"), F.lit(crowds).alias("crowds")).alias("queue")
+
+        def in_queues_of_crowds(rows: DataFrame) -> DataFrame:
+            combined = rows.withColumn("crowds", F.explode(_subsets(F.col("aside"))))
+            long_enough = combined.where(F.size("crowds") >= self.min_shared)
+            return long_enough.select(*rows.columns, queue(crowds=F.col("crowds")))
 
-    def _meet_in_groups(self, seats: DataFrame) -> DataFrame:
-        """One row per pair and common group that is not a crowd of both."""
-        is_aside = F.array_contains("crowds", F.col("group"))
-        partners = _as_partners(seats.withColumn("partner_is_aside", is_aside))
-        met = chunked_join(seats.where(~is_aside), partners, ["group"], salt_by=["partner"])
-        return _as_pairs(met.where("partner_is_aside OR member < partner"), met=1)
-
-    def _meet_in_queues(self, profiles: DataFrame) -> DataFrame:
-        """Pairs of each member with the head of the queue of every combination of its crowds."""
-        queued = profiles.withColumn("queue", F.explode(_subsets(F.col("crowds")))).where(
-            F.size("queue") >= self.min_shared
+        askers = profiles.select(*_TRAITS).distinct()
+        requests = (
+            skew_join(kind_pairs, askers, "kind")
+            .select(*_TRAITS, "met", queue(kind=F.col("partner_kind")))
+            .union(in_queues_of_crowds(askers.withColumn("met", F.lit(0))))
         )
+        by_kind = profiles.select("*", queue(kind=F.col("kind")))
+        queued = by_kind.union(in_queues_of_crowds(profiles))
+        depth = self.k + (F.col("size") + 1 if self.skip_adjacent else F.lit(1))
         order = ["partner"] if self.measure is Measure.SHARED else ["partner_size", "partner"]
-        ruled_out = F.col("size") + 1 if self.skip_adjacent else F.lit(1)
-        met = join_leading(queued, _as_partners(queued), ["queue"], order, ruled_out + self.k)
-        return _as_pairs(met.where("member != partner"), met=0)
+        candidates = (
+            join_leading(requests, _as_partners(queued), ["queue"], order, depth)
+            .groupBy("kind", "size", "partner", "partner_size")
+            .agg(F.max(F.col("met") + _both_aside()).alias("shared"))
+            .where(F.col("shared") >= self.min_shared)
+        )
+        best_first = [self._score().desc(), "partner"]
+        ranked = number_within_groups(materialize(candidates), ["kind", "size"], best_first)
+        handed = skew_join(profiles, ranked.where(F.col("position") <= depth), ["kind", "size"])
+        return handed.select("member", "size", "partner", "partner_size", "shared")
 
 
 def _in_shared_groups(memberships: DataFrame) -> DataFrame:
@@ -119,7 +146,36 @@ def _in_shared_groups(memberships: DataFrame) -> DataFrame:
     shared = group_sizes(memberships, "group").where("group_size > 1")
     numbered = materialize(shared.withColumn("number", F.monotonically_increasing_id()))
     sized = skew_join(memberships, numbered, "group")
-    return sized.select("member", F.col("number").alias("group"), "group_size")
+    return materialize(sized.select("member", F.col("number").alias("group"), "group_size"))
+
+
+def _pair_kinds(seats: DataFrame) -> DataFrame:
+    """Count, both ways and for a kind with itself, the common crowds that not both set aside."""
+    is_aside = F.array_contains("aside", F.col("group"))
+    partners = seats.withColumn("other_is_aside", is_aside).withColumnRenamed("kind", "other")
+    counts = materialize(
+        chunked_join(seats.where(~is_aside).drop("aside"), partners, ["group"], salt_by=["other"])
+        .where("other_is_aside OR kind <= other")
+        .groupBy(F.least("kind", "other").alias("low"), F.greatest("kind", "other").alias("high"))
+        .count()
+    )
+    reverse = counts.where("low != high").select("high", "low", "count")
+    return counts.union(reverse).toDF(*_KINDS, "met")
+
+
+def _meet_in_small_groups(seats: DataFrame, kind_pairs: DataFrame) -> DataFrame:
+    """The pairs that share a small group, both ways, with all the groups that they share."""
+    met = (
+        chunked_join(seats, _as_partners(seats), ["group"], salt_by=["partner"])
+        .where("member < partner")
+        .groupBy("member", "size", "partner", "partner_size", *_KINDS)
+        .agg((F.count("*") + F.max(_both_aside())).alias("shared"))
+    )
+    one, other = ["member", "size"], ["partner", "partner_size"]
+    return skew_join(met, kind_pairs, _KINDS, "left").select(
+        F.stack(F.lit(2), *one, *other, *other, *one).alias(*one, *other),
+        (F.col("shared") + F.zeroifnull("met")).alias("shared"),
+    )
 
 
 def _subsets(items: Column) -> Column:
@@ -131,18 +187,10 @@ def _subsets(items: Column) -> Column:
 
 
 def _as_partners(members: DataFrame) -> DataFrame:
-    return members.withColumnsRenamed(
-        {"member": "partner", "size": "partner_size", "crowds": "partner_crowds"}
-    )
+    traits = {name: f"partner_{name}" for name in _TRAITS}
+    return members.withColumnsRenamed({"member": "partner", **traits})
 
 
-def _as_pairs(meetings: DataFrame, met: int) -> DataFrame:
-    both_have_crowds = (F.size("crowds") > 0) & (F.size("partner_crowds") > 0)
-    shared_crowds = F.when(both_have_crowds, F.size(F.array_intersect("crowds", "partner_crowds")))
-    return meetings.select(
-        F.least("member", "partner").alias("low"),
-        F.greatest("member", "partner").alias("high"),
-        F.lit(met).alias("met"),
-        shared_crowds.otherwise(0).alias("shared_crowds"),
-        (F.col("size") + F.col("partner_size")).alias("both_sizes"),
-    )
+def _both_aside() -> Column:
+    both_have_some = (F.size("aside") > 0) & (F.size("partner_aside") > 0)
+    return F.when(both_have_some, F.size(F.array_intersect("aside", "partner_aside"))).otherwise(0)

@@ -2,9 +2,13 @@
 
 A dense district has far too many close pairs to list, so none is ever listed. Points with the same
 place and labels become one weighted site. Sites are sorted along a space-filling curve and cut into
-tiles of bounded size, which shrink where the sites are dense. Spark joins the tiles whose bounding
-boxes come within the radius, and a task reduces each such pair to one count per site. A tile that
-lies wholly inside or outside a site's radius is settled without measuring any distance.
+tiles of bounded size, which shrink where the sites are dense. Runs of 4, 16, 64 tiles and so on
+form a tree, which each tile descends by joins of names and bounding boxes alone:
+
+* A node out of reach is dropped.
+* A node wholly within the radius of all the tile's sites is settled from its totals per label set.
+  Its sites are fetched afterwards only where they may be the nearest.
+* Any other node is opened. The sites themselves are fetched just for the tiles on the boundary.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,17 +18,22 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from highstreet.functions import geo
-from highstreet.operators.joins import chunked_join, group_sizes, skew_join
-from highstreet.sources.scratch import materialize
+from highstreet.operators.joins import skew_join, spread
+from highstreet.sources.scratch import WorkingTable, materialize
 
 SITES_PER_TILE = 512
 
-_TILES_PER_CHUNK = 8
-_FINDINGS = "site string, weight long, metres double, other string"
+_CHILDREN_PER_NODE = 4
+# A row adds a weight or a candidate to a site, or asks for a node within some metres of a tile.
+_FINDINGS = "site string, weight long, metres double, other string, tile string, node string"
+_ARROW_FINDINGS = pa.schema(
+    dict.fromkeys(["site", "weight", "metres", "other", "tile", "node"], pa.string())
+    | {"weight": pa.int64(), "metres": pa.float64()}
+)
 # The curve runs through steps of this size, 21 bits of them per axis. Tiles find each other by the
 # region that they lie in, a cube of 512 steps.
 _STEP_METRES = 8
@@ -49,9 +58,7 @@ def nearby_matches(
         .groupBy(*place)
         .agg(F.min("id").alias("site"), F.count("*").alias("weight"))
     )
-    reach = geo.chord_metres(radius_metres)
-    tile_pairs = _close_tile_pairs(materialize(_tiles(sites, sites_per_tile)), reach)
-    findings = tile_pairs.mapInArrow(partial(_compare_tiles, reach=reach), _FINDINGS)
+    findings = _TileTree(sites, sites_per_tile).search(geo.chord_metres(radius_metres))
 
     members = skew_join(points, sites, place, "left").select("id", "site")
     twins = members.where("id != site").selectExpr("site", "0L", "0D", "id")
@@ -84,13 +91,13 @@ def _region(metres: str) -> str:
 
 
 def _tiles(sites: DataFrame, sites_per_tile: int) -> DataFrame:
-    """One row per run of sites along the Z-order curve, with its region and bounding box."""
+    """One row per run of sites along the Z-order curve, with its box and number in its region."""
     # Reading binary digits as octal ones spreads them three bits apart, ready to be interleaved.
     z_order = " + ".join(
         f"shiftleft(bigint(conv(bin({_step(f'at.{axis}')}), 8, 10)), {shift})"
         for shift, axis in enumerate(geo.AXES)
     )
-    return (
+    runs = materialize(
         sites.withColumn("at", geo.position())
         .withColumn("z_order", F.expr(z_order))
         .orderBy("z_order", "site")
@@ -98,47 +105,130 @@ def _tiles(sites: DataFrame, sites_per_tile: int) -> DataFrame:
         .withColumns({f"region_{axis}": F.expr(_region(f"at.{axis}")) for axis in geo.AXES})
         .groupBy(*_REGION, "run")
         .agg(
-            F.min("site").alias("tile"),
             geo.bounding_box("at").alias("box"),
             F.collect_list(F.struct(*sites.columns, "at.*")).alias("sites"),
         )
-        .drop("run")
     )
+    number = F.row_number().over(Window.partitionBy(*_REGION).orderBy("run")) - 1
+    return runs.join(runs.select(*_REGION, "run", number.alias("number")), [*_REGION, "run"])
 
 
-def _close_tile_pairs(tiles: DataFrame, reach: float) -> DataFrame:
-    searching = tiles
-    for axis in geo.AXES:
-        first, last = _region(f"box.low.{axis} - {reach}"), _region(f"box.high.{axis} + {reach}")
-        regions = F.expr(f"explode(sequence({first}, {last}))")
-        searching = searching.withColumn(f"region_{axis}", regions)
-    searched = tiles.withColumnsRenamed({it: f"other_{it}" for it in ("tile", "box", "sites")})
-    sizes = group_sizes(tiles, *_REGION)
-    pairs = chunked_join(
-        skew_join(searching, sizes, _REGION),
-        skew_join(searched, sizes, _REGION),
-        _REGION,
-        salt_by=["other_tile"],
-        rows_per_chunk=_TILES_PER_CHUNK,
-    )
-    is_close = geo.is_within(reach, geo.corners("box"), geo.corners("other_box"))
-    return pairs.where(is_close).select("tile", "sites", "other_tile", "other_sites")
+def _node(level: Column, number: Column) -> Column:
+    """The name of the node that lies that many levels above a region's tile of that number."""
+    return F.concat_ws("/", *_REGION, level, F.floor(number / F.pow(_CHILDREN_PER_NODE, level)))
+
+
+class _TileTree:
+    """The tiles of some sites, and above those of each region a tree of bounding boxes."""
+
+    def __init__(self, sites: DataFrame, sites_per_tile: int):
+        number, level = F.col("number"), F.col("level")
+        named = _tiles(sites, sites_per_tile).withColumn("tile", _node(F.lit(0), number))
+        tiles = WorkingTable(named, last=F.max("number"))
+        self._tiles, self._sites_per_tile = tiles.rows, sites_per_tile
+        self._levels = 1
+        while _CHILDREN_PER_NODE ** (self._levels - 1) <= (tiles.figures["last"] or 0):
+            self._levels += 1
+
+        lifted = self._tiles.withColumn("level", F.explode(F.lit(list(range(self._levels)))))
+        self._in_nodes = lifted.withColumn("node", _node(level, number))
+        self._nodes = materialize(
+            self._in_nodes.withColumn("corner", F.explode(F.array(*geo.corners("box"))))
+            .withColumns({"parent": _node(level + 1, number), "is_tile": level == 0})
+            .groupBy("node", "parent", "is_tile")
+            .agg(geo.bounding_box("corner").alias("node_box"))
+        )
+
+    def search(self, reach: float) -> DataFrame:
+        """Rows of ``site``, the ``weight`` of some matches, and ``metres`` to an ``other`` site."""
+        start = self._tiles.select("tile", "box", F.lit(reach).alias("metres"))
+        for axis in geo.AXES:
+            low, high = _region(f"box.low.{axis} - {reach}"), _region(f"box.high.{axis} + {reach}")
+            start = start.withColumn(f"region_{axis}", F.expr(f"explode(sequence({low}, {high}))"))
+        above_roots = start.withColumn("node", _node(F.lit(self._levels), F.lit(0)))
+        # With their corners swapped, the gap between two boxes is their greatest distance.
+        farthest = geo.corners("box")[::-1], geo.corners("node_box")[::-1]
+        is_covered = geo.is_within(reach - _SQUARED_SLACK, *farthest)
 
+        pairs = materialize(self._descend(above_roots, False, is_covered))
+        findings = materialize(
+            self._compare(pairs.where(~is_covered), pairs.where(is_covered), reach)
+        )
+        requests = findings.join(self._tiles.select("tile", "box"), "tile")
+        nearest = materialize(self._descend(requests, True, F.lit(False)).where("node != tile"))
+        further = self._compare(nearest, nearest.limit(0), reach).where("other IS NOT NULL")
+        return findings.union(further).where("site IS NOT NULL").drop("tile", "node")
+
+    def _descend(self, pairs: DataFrame, is_in_tree: bool, is_settled: Column) -> DataFrame:
+        """Open each ``node`` within ``metres`` of a tile's ``box`` that is not settled."""
+        moves = F.stack(F.lit(2), "node", F.lit(True), "parent", F.lit(False)).alias("at", "stays")
+        steps = self._nodes.select(moves, "node", "node_box", "is_tile")
+        is_close = geo.is_within(F.col("metres"), geo.corners("box"), geo.corners("node_box"))
+        stays = F.lit(is_in_tree)
+        for _ in range(self._levels):
+            place = F.col("node").alias("at"), stays.alias("stays")
+            standing = pairs.select("tile", "box", "metres", *place)
+            pairs = skew_join(standing, steps, ["at", "stays"]).where(is_close)
+            stays = F.col("is_tile") | is_settled
+        return pairs.select("tile", "box", "node", "node_box")
+
+    def _compare(self, opened: DataFrame, settled: DataFrame, reach: float) -> DataFrame:
+        """Bring to each tile its own sites once, then those of opened tiles, then totals."""
+        own = self._tiles.join(opened.union(settled), "tile", "left_semi").select("tile", "sites")
+        lists = self._tiles.select(F.col("tile").alias("node"), "sites")
+        parts = [
+            skew_join(opened.select("tile", "node"), lists, "node"),
+            skew_join(settled.drop("box"), self._totals(settled), "node"),
+        ]
+        for part in parts:
+            own = own.unionByName(part, allowMissingColumns=True)
+        order = ["tile", F.isnotnull("node"), F.isnotnull("totals")]
+        by_tile = spread(own, "tile").sortWithinPartitions(*order)
+        return by_tile.mapInArrow(partial(_compare_tiles, reach=reach), _FINDINGS)
+
+    def _totals(self, wanted: DataFrame) -> DataFrame:
+        """The weight of each label set in the wanted nodes, in lists no longer than a tile."""
+        return (
+            skew_join(self._in_nodes, wanted.select("node").distinct(), "node")
+            .select("node", F.inline("sites"))
+            .groupBy("node", "labels")
+            .agg(F.sum("weight").alias("weight"), F.min("site").alias("site"))
+            .orderBy("node", "site")
+            .withColumn("run", F.expr(f"monotonically_increasing_id() div {self._sites_per_tile}"))
+            .groupBy("node", "run")
+            .agg(F.collect_list(F.struct("site", "labels", "weight")).alias("totals"))
+            .drop("run")
+        )
 
-class _Tile:
+
+class _Labelled:
+    """Weighted sets of labels, each under the name of its least site, inside a task."""
+
+    def __init__(self, entries: pa.ListScalar):
+        field = entries.values.field
+        self.ids = field("site")
+        self.weights = field("weight").to_numpy()
+        self.labels = field("labels").flatten()
+        self.label_counts = field("labels").value_lengths().to_numpy()
+
+
+class _Tile(_Labelled):
     """The sites of one tile, inside a task."""
 
     def __init__(self, name: pa.StringScalar, sites: pa.ListScalar):
+        super().__init__(sites)
         field = sites.values.field
         self.name = name.as_py()
-        self.ids = field("site")
-        self.weights = field("weight").to_numpy()
         self.degrees = np.column_stack([field("latitude"), field("longitude")])
         self.positions = np.column_stack([field(axis) for axis in "xyz"])
-        self.labels = field("labels").flatten()
-        self.label_counts = field("labels").value_lengths().to_numpy()
 
-    def shares_label(self, other: "_Tile") -> np.ndarray:
+    def squared_distances(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
+        """From each site to the nearest and to the farthest point of a box."""
+        below, above = low - self.positions, self.positions - high
+        least = (np.maximum(np.maximum(below, above), 0) ** 2).sum(axis=1)
+        return least, (np.minimum(below, above) ** 2).sum(axis=1)
+
+    def shares_label(self, other: _Labelled) -> np.ndarray:
         """Which sites of the other tile share a label with each site, by or-ing sets of bits."""
         vocabulary, size = pc.unique(other.labels), len(other.ids)
         holders = np.zeros((len(vocabulary) + 1, size), bool)
@@ -156,9 +246,7 @@ class _Tile:
         is updated. Returns the weights and the two index arrays of the candidate pairs.
         """
         low, high = other.positions.min(axis=0), other.positions.max(axis=0)
-        below, above = low - self.positions, self.positions - high
-        least = (np.maximum(np.maximum(below, above), 0) ** 2).sum(axis=1)
-        greatest = (np.minimum(below, above) ** 2).sum(axis=1)
+        least, greatest = self.squared_distances(low, high)
         unsettled = np.flatnonzero(
             (least <= limit) & ((greatest > limit) | (least <= best + _SQUARED_SLACK))
         )
@@ -184,28 +272,40 @@ class _Tile:
 
 
 def _compare_tiles(batches: Iterable[pa.RecordBatch], reach: float) -> Iterator[pa.RecordBatch]:
-    """Per site, one row with the weight of its matches and one per candidate for the nearest."""
-    pairs = (pair for batch in batches for pair in zip(*batch.columns))
-    for _, consecutive in groupby(pairs, key=lambda pair: pair[0].as_py()):
-        tile, candidates = None, []
-        for name, sites, other_name, other_sites in consecutive:
-            if tile is None:
-                tile = _Tile(name, sites)
-                total, best = np.zeros_like(tile.weights), np.full(len(tile.ids), reach**2)
-                # A tile's own sites are usually the nearest, and rule out most of the rest.
-                at_home = tile.search(tile, reach**2, best)
-            if other_name == name:
-                other, (weights, rows, columns) = tile, at_home
-            else:
-                other = _Tile(other_name, other_sites)
-                weights, rows, columns = tile.search(other, reach**2, best)
-            total += weights
-            metres = _surface_metres(tile.degrees[rows], other.degrees[columns])
-            no_weights = np.zeros(len(rows), np.int64)
-            candidates.append([tile.ids.take(rows), no_weights, metres, other.ids.take(columns)])
-        totals = [tile.ids, total, np.zeros(len(total)), pa.nulls(len(total), tile.ids.type)]
-        names = ["site", "weight", "metres", "other"]
-        yield pa.concat_batches(pa.record_batch(part, names) for part in [totals, *candidates])
+    rows = (dict(zip(it.schema.names, row)) for it in batches for row in zip(*it.columns))
+    for _, of_tile in groupby(rows, key=lambda row: row["tile"].as_py()):
+        own = next(of_tile)
+        parts = map(pa.table, _findings(_Tile(own["tile"], own["sites"]), of_tile, reach))
+        found = pa.concat_tables([_ARROW_FINDINGS.empty_table(), *parts], promote_options="default")
+        yield from found.combine_chunks().to_batches()
+
+
+def _findings(tile: _Tile, others: Iterable[dict], reach: float) -> Iterator[dict]:
+    """Candidates for the nearest, requests for nodes that may hold nearer ones, and the weights."""
+
+    def candidates(other: _Tile, rows: np.ndarray, columns: np.ndarray) -> dict:
+        metres = _surface_metres(tile.degrees[rows], other.degrees[columns])
+        ids = {"site": tile.ids.take(rows), "other": other.ids.take(columns)}
+        return {**ids, "weight": np.zeros_like(rows), "metres": metres}
+
+    # A tile's own sites are usually the nearest, and rule out most of the rest.
+    total, best = np.zeros_like(tile.weights), np.where(tile.weights > 1, 0, reach**2)
+    yield candidates(tile, *tile.search(tile, reach**2, best)[1:])
+    for row in others:
+        if row["sites"].is_valid:
+            other = _Tile(row["node"], row["sites"])
+            weights, *nearest = tile.search(other, reach**2, best)
+            yield candidates(other, *nearest)
+        else:
+            totals = _Labelled(row["totals"])
+            weights = tile.shares_label(totals) @ totals.weights
+            corners = row["node_box"].as_py().values()
+            least, _ = tile.squared_distances(*(np.array(list(it.values())) for it in corners))
+            if (hopeful := (weights > 0) & (least <= best + _SQUARED_SLACK)).any():
+                metres = np.sqrt(best[hopeful].max() + 2 * _SQUARED_SLACK)
+                yield {"tile": [tile.name], "node": [row["node"].as_py()], "metres": [metres]}
+        total += weights
+    yield {"site": tile.ids, "weight": total}
 
 
 def _surface_metres(

@@ -16,7 +16,7 @@ from highstreet.sources.scratch import new_folder
 def current_tables(
     spark: SparkSession, store: str, data_dir: str, until: date = date.max
 ) -> dict[str, DataFrame]:
-    """Merge the deliveries through ``until`` into the tables under ``store``, and read them by name.
+    """Merge the deliveries through ``until`` into the tables under ``store``; read them by name.
 
     Check-ins come as lists of one time each, which is a shape that the reports take.
     """

@@ -14,10 +14,12 @@ from highstreet.models import (
     segments,
     sentiment,
     star_ratings,
+    suggested_categories,
     topics,
     usefulness,
 )
 from highstreet.sources.tables import read_table, read_tables, table_path
+from highstreet.sources.versions import latest_version
 from tests.support.building import at, load_rows, review, table, write_tables
 from tests.support.comparing import assert_rows
 
@@ -40,7 +42,7 @@ def test_sentiment_separates_later_reviews_and_understands_negation(spark, sampl
     scored = sentiment.review_sentiment_model(spark, sample_dir, str(tmp_path)).toPandas()
     assert area_under_curve(scored, "positive_probability") >= 0.85
 
-    saved = sentiment.SentimentModel.load(str(tmp_path / "sentiment"))
+    saved = sentiment.SentimentModel.load(latest_version(spark, str(tmp_path), "sentiment"))
     texts = [{"text": f"The service was {verdict}."} for verdict in ("superb", "not superb")]
     praise, complaint = saved.score(table(spark, "tips", *texts)).collect()
     assert praise["positive_probability"] > complaint["positive_probability"]
@@ -62,7 +64,7 @@ def test_usefulness_ranks_later_reviews(spark, sample_dir, tmp_path):
     scored = usefulness.useful_review_model(spark, sample_dir, str(tmp_path)).toPandas()
     assert area_under_curve(scored, "useful_probability") >= 0.62
 
-    saved = usefulness.UsefulnessModel.load(str(tmp_path / "usefulness"))
+    saved = usefulness.UsefulnessModel.load(latest_version(spark, str(tmp_path), "usefulness"))
     assert 0 < saved.score(table(spark, "reviews", {})).first()["useful_probability"] < 1
 
 
@@ -99,6 +101,20 @@ def test_rating_model_has_an_answer_for_strangers(spark, tmp_path):
     assert_rows(star_ratings.RatingModel(spark, str(tmp_path)).predict(pairs), scored.collect())
 
 
+def test_rating_model_settles_on_the_ridge_solution(spark, tmp_path):
+    stars = {("u", "a"): 5.0, ("u", "b"): 4.0, ("v", "b"): 1.0, ("v", "c"): 2.0, ("w", "c"): 5.0}
+    ratings = [review("r", *pair, stars=value) for pair, value in stars.items()] * 4
+    design = np.array([[name in pair for name in "uvwabc"] for pair in stars] * 4, float)
+    centred = np.array([row["stars"] for row in ratings]) - 3.4
+    offsets = np.linalg.solve(design.T @ design + np.diag([5] * 3 + [3] * 3), design.T @ centred)
+
+    model = star_ratings.RatingModel(spark, str(tmp_path))
+    model.train(table(spark, "reviews", *ratings), tolerance=1e-4)
+    rows = model.predict(table(spark, "reviews", *ratings)).collect()
+    predicted = {(row["user_id"], row["business_id"]): row["predicted_stars"] for row in rows}
+    assert predicted == pytest.approx(dict(zip(stars, 3.4 + design @ offsets)), abs=2e-4)
+
+
 def visits_and_candidates(data_dir):
     """Each user's earlier businesses, all later pairs, and the open businesses by popularity."""
     earlier, later = defaultdict(set), set()
@@ -145,7 +161,7 @@ def test_closure_model_finds_closed_businesses(spark, sample_dir, tmp_path):
     assert area_under_curve(scored.toPandas(), "closed_probability") >= 0.75
 
     tables = read_tables(spark, sample_dir, "businesses", "reviews", "checkins", "tips")
-    saved = closures.ClosureModel.load(str(tmp_path / "closures"))
+    saved = closures.ClosureModel.load(latest_version(spark, str(tmp_path), "closures"))
     again = saved.score(closures.business_profiles(*tables))
     assert_rows(again.select(scored.columns), scored.collect())
 
@@ -190,6 +206,17 @@ def test_forecast_of_a_steady_business_ignores_later_checkins(spark):
     assert_rows(forecast.forecast_checkins(checkins), expected)
 
 
+def test_the_season_is_learned_from_all_months_however_old(spark):
+    months = [f"{year}-{month:02}" for year in (2001, 2002, 2003) for month in range(1, 13)]
+    old = [f"{month}-01 12:00:00" for month in months for _ in range(300 if "-08" in month else 50)]
+    lists = [("old", ", ".join(old)), ("new", "2023-06-01 12:00:00")]
+    checkins = table(spark, "checkins", *({"business_id": it, "date": text} for it, text in lists))
+
+    rows = forecast.forecast_checkins(checkins).where("business_id = 'new'").collect()
+    by_month = {row["month_start"].month: row["forecast_count"] for row in rows}
+    assert by_month[8] > 3 * by_month[7]
+
+
 def segmented_points(spark, data_dir, output_dir):
     users = pd.read_parquet(table_path(data_dir, "site_users"))
     counters = users.groupby("user_id")[list(segments.COORDINATES)].max()
@@ -207,7 +234,8 @@ def test_users_belong_to_the_nearest_mean(spark, data_dir, tmp_path):
     assert list(centres.index) == list(range(6))
     assert np.allclose(rows["distance"], distances[np.arange(len(rows)), rows["segment"]])
     assert (distances.argmin(axis=1) == rows["segment"]).mean() >= 0.95
-    written = sorted(spark.read.parquet(str(tmp_path / "segment_centres")).collect())
+    folder = latest_version(spark, str(tmp_path), "segment_centres")
+    written = sorted(spark.read.parquet(folder).collect())
     assert [row["size"] for row in written] == list(np.bincount(rows["segment"]))
     assert np.allclose([row["centre"] for row in written], centres)
 
@@ -240,3 +268,84 @@ def test_topics_find_the_trades_and_tell_praise_from_blame(spark, tmp_path):
             ("diner0", "soup, pasta, salad", 9, 0, 9, "blamed"),
         ],
     )
+
+
+def planted_reviews(trades: dict[str, list[str]], sentence: str, verdicts: str) -> list[dict]:
+    """Made-up reviews: four businesses per trade, each of which is told good and bad things."""
+    return [
+        review("r", "u", f"{trade}-{number}", stars=stars, text=sentence.format(subject, verdict))
+        for trade, subjects in trades.items()
+        for number in range(4)
+        for subject in subjects
+        for stars, verdict in zip((5.0, 1.0) * 2, verdicts.split() * 2)
+    ]
+
+
+def found_themes(spark, folder, reviews: list[dict]) -> set[frozenset]:
+    topics.review_topics(spark, write_tables(folder, reviews=reviews), str(folder))
+    themes = pd.read_parquet(f"{latest_version(spark, str(folder), 'topics')}/themes")
+    return set(map(frozenset, themes.groupby("theme")["word"].agg(list)))
+
+
+def test_topics_need_no_articles_and_no_english(spark, tmp_path):
+    english = {"diner": ["pizza", "soup", "salad"], "inn": ["bed", "view", "lobby"]}
+    spanish = {"bar": ["comida", "terraza", "música"], "taller": ["rueda", "grúa", "pintura"]}
+    reviews = planted_reviews(english, "{1} {0}.", "Great Awful")
+    reviews += planted_reviews(spanish, "La {0} es {1}.", "excelente horrible")
+    everywhere = dict.fromkeys(english | spanish, ["staff"])
+    reviews += planted_reviews(everywhere, "{1} {0}!", "Great Awful")
+
+    planted = [*english.values(), *spanish.values(), ["staff"]]
+    assert found_themes(spark, tmp_path, reviews) == set(map(frozenset, planted))
+
+
+def test_topics_are_found_among_thousands_of_subjects(spark, tmp_path):
+    trades = {f"t{number}": [f"{letter}{number}" for letter in "abc"] for number in range(2000)}
+    reviews = planted_reviews(trades, "{0} was {1}", "great awful")
+    assert found_themes(spark, tmp_path, reviews) == set(map(frozenset, trades.values()))
+
+
+def test_without_different_trades_every_neutral_word_is_a_theme(spark, tmp_path):
+    reviews = planted_reviews({"diner": ["pizza", "staff"]}, "{1} {0}.", "Great Awful")
+    assert found_themes(spark, tmp_path, reviews) == {frozenset(["pizza"]), frozenset(["staff"])}
+
+
+def listed_categories(data_dir) -> dict[str, set]:
+    listed = defaultdict(set)
+    for row in load_rows(data_dir, "businesses"):
+        if row["business_id"] is not None:
+            listed[row["business_id"]] |= set((row["categories"] or "").lower().split(", ")) - {""}
+    return listed
+
+
+@pytest.mark.parametrize("samples", ["sample_dir", "large_sample_dir"])
+def test_suggested_categories_are_mostly_the_listed_ones(spark, request, samples):
+    data_dir = request.getfixturevalue(samples)
+    listed = listed_categories(data_dir)
+    rows = suggested_categories.category_suggestion_model(spark, data_dir).toPandas()
+
+    filed = rows[rows["business_id"].map(lambda it: bool(listed[it]))]
+    hits = filed.groupby("position")["is_listed"].mean()
+    assert hits[1] >= 0.9 and hits.sum() >= 1.2
+
+
+def test_each_business_gets_three_categories_unswayed_by_its_own(spark, awkward_dir, tmp_path):
+    def suggestions(data_dir):
+        lists, job = defaultdict(list), suggested_categories.category_suggestion_model
+        for row in sorted(job(spark, data_dir).collect()):
+            lists[row["business_id"]].append(row)
+        return lists
+
+    listed, lists = listed_categories(awkward_dir), suggestions(awkward_dir)
+    assert lists.keys() == listed.keys()
+    for business, rows in lists.items():
+        assert [row["position"] for row in rows] == [1, 2, 3]
+        assert len({row["category"] for row in rows}) == 3
+        assert rows == sorted(rows, key=lambda row: -row["score"])
+        assert all(row["is_listed"] == (row["category"] in listed[business]) for row in rows)
+
+    tables = {name: load_rows(awkward_dir, name) for name in ("businesses", "reviews", "tips")}
+    for row in tables["businesses"]:
+        row["categories"] = None if row["business_id"] == "b0" else row["categories"]
+    refiled = suggestions(write_tables(tmp_path, **tables))
+    assert [row[:4] for row in refiled["b0"]] == [row[:4] for row in lists["b0"]]

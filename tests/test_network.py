@@ -98,3 +98,8 @@ def test_communities_are_modular_and_do_not_depend_on_partitioning(spark, sample
     assert graphs.modularity(graphs.friendships(sample_dir), community) > 0.5
     with session_settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "3"}):
         assert_rows(friend_communities(spark, sample_dir), rows)
+
+
+def test_communities_keep_merging_while_modularity_rises(spark, large_sample_dir):
+    community = {row[0]: row[1] for row in friend_communities(spark, large_sample_dir).collect()}
+    assert graphs.modularity(graphs.friendships(large_sample_dir), community) >= 0.78

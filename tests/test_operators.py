@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from highstreet.operators import overlap
 from highstreet.operators.batches import collapse_copies
 from highstreet.operators.components import connected_components
 from highstreet.operators.edges import EdgeIndex
@@ -194,14 +195,39 @@ def test_overlap_search_is_exact_wherever_crowds_begin(spark, rules, crowd_size,
 
 
 def test_overlap_search_does_not_pair_the_members_of_huge_groups(spark):
-    """Pairing would make 15 billion rows."""
+    """Pairing would make 40 billion rows."""
     members = spark.range(100_000)
-    memberships = members.selectExpr("id AS member", "explode(array(1, 2, 3)) AS group")
+    memberships = members.selectExpr("id AS member", "explode(sequence(1, 8)) AS group")
     found = OverlapSearch(k=2, measure=Measure.JACCARD, min_shared=2).run(memberships)
-    expected = [(0, 3, 99_999), (1, 3, 99_999), (2, 3, 2)]
+    expected = [(0, 8, 99_999), (1, 8, 99_999), (2, 8, 2)]
     assert_rows(found.groupBy("partner", "shared").count(), expected)
 
 
+def test_pair_rows_grow_like_the_members_of_a_heavy_tail(spark, monkeypatch):
+    """Everyone is in most of eight huge groups, and in two of many small ones."""
+    search, pair_rows = OverlapSearch(k=3, measure=Measure.JACCARD, min_shared=2), []
+
+    def counting(join):
+        def counted(*arguments, **options):
+            joined = materialize(join(*arguments, **options))
+            pair_rows[-1] += joined.count()
+            return joined
+
+        return counted
+
+    for name in ("chunked_join", "join_leading"):
+        monkeypatch.setattr(overlap, name, counting(getattr(overlap, name)))
+    for size in (600, 1200):
+        dice, groups_of = random.Random(size), {}
+        for member in range(size):
+            huge = {group for group in range(8) if dice.random() < 0.85}
+            groups_of[member] = huge | set(dice.sample(range(8, size // 4), 2))
+        pair_rows.append(0)
+        found = search.run(graphs.edge_table(spark, groups_of).toDF("member", "group"))
+        assert_rows(found, best_overlaps(groups_of, search))
+    assert pair_rows[1] < 2.2 * pair_rows[0] < 600**2
+
+
 def test_components_of_long_chains_split_over_tasks(spark):
     graph = graphs.hard_graph(seed=3, chain=300)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
