@@ -38,7 +38,8 @@ def stores_output(job: Job) -> bool:
 
 def defining_sql(job: Job) -> str | None:
     """The DuckDB statement, kept beside a job's code, that spells out its result; if it has one."""
-    package = job.__module__.rpartition(".")[0]
+    if not (package := job.__module__.rpartition(".")[0]):
+        return None
     statement = resources.files(package) / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
 

@@ -27,7 +27,7 @@ def published_days(spark: SparkSession, root: str) -> list[date]:
     return [date.fromisoformat(name) for name in list_names(spark, f"{root}/days")]
 
 
-def catch_up(spark: SparkSession, data_dir: str, root: str) -> None:
+def catch_up(spark: SparkSession, root: str, data_dir: str) -> None:
     """Publish the reports of each delivery day that has none yet, the earliest first.
 
     Each day merges only its own deliveries into the tables under ``<root>/store``. Its folder
@@ -64,5 +64,5 @@ def catch_up_reports(
 ) -> DataFrame:
     """Publish the reports of every missed delivery day, and show how the ranks moved."""
     root = output_dir or new_folder(spark, "catch-up")
-    catch_up(spark, data_dir, root)
+    catch_up(spark, root, data_dir)
     return rank_history(spark, root)

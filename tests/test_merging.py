@@ -97,14 +97,14 @@ def test_catching_up_goes_on_after_a_stop_and_admits_no_second_run(spark, tmp_pa
 
     def stop_on_the_second_day(session, draft, target):
         with pytest.raises(FolderBusyError):
-            catching_up.catch_up(spark, data_dir, root)
+            catching_up.catch_up(spark, root, data_dir)
         if target.endswith("03"):
             raise OSError("stopped")
         move(session, draft, target)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(catching_up, "move", stop_on_the_second_day)
-        catching_up.catch_up(spark, data_dir, root)
+        catching_up.catch_up(spark, root, data_dir)
     assert [day.day for day in catching_up.published_days(spark, root)] == [2]
 
     expected = [(2, 1, "a", 3.0, None), (3, 1, "a", 3.0, 1), (3, 2, "b", 2.0, None)]
