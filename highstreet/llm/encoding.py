@@ -1,10 +1,11 @@
 """Inside a task: turning texts into token ids with the ``tokenizers`` library.
 
-A byte-level tokenizer never joins a visible character to a space that follows it. Texts can thus be
-cut at such places, and the library need encode each distinct word only once.
+A byte-level tokenizer never joins a visible character to white space that follows it, nor a letter
+to punctuation. Texts can be cut at such places, and the library encodes each distinct word once.
 """
 
 import json
+import os
 from itertools import chain
 
 import numpy as np
@@ -24,6 +25,8 @@ class Encoder:
     """Encodes whole texts with any tokenizer, without special tokens, truncation or padding."""
 
     def __init__(self, definition: str):
+        # Spark already runs a task on every core; more threads would only take time and memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -59,7 +62,7 @@ class WordCachingEncoder(Encoder):
         return self._ids[run_positions(firsts, counts)], run_totals(counts, words_per_text)
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
+        self._words = pa.chunked_array([], pa.large_string())
         self._ids, self._offsets = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
@@ -84,7 +87,8 @@ class WordCachingEncoder(Encoder):
         ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets[1:], side="right")
         self._offsets = np.append(self._offsets, len(self._ids) + ends)
         self._ids = np.append(self._ids, ids)
-        self._words = pa.concat_arrays([self._words, words])
+        self._words = pa.chunked_array([*self._words.chunks, words])
+        pa.default_memory_pool().release_unused()
 
 
 def encoder_for(definition: str) -> Encoder:
@@ -104,15 +108,27 @@ def encoder_for(definition: str) -> Encoder:
 
 
 def _stays_within_word(token: dict) -> bool:
-    content = token["content"]
-    return content.isascii() and " " not in content and not (token["lstrip"] or token["rstrip"])
+    data = np.frombuffer(token["content"].encode(), np.uint8)
+    looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
+    return _between(data, 0x21, 0x7E).all() and not (looks_around or _may_cut(data).any())
 
 
 def _may_cut(data: np.ndarray) -> np.ndarray:
-    """For each offset up to the end: is there a space, after a character that surely is none?
+    """For each offset up to the end, whether the two sides surely encode alike when taken apart.
 
     White space beyond ASCII begins with the byte C2 if it has two bytes, and E1 to E3 if three.
     """
     padded = np.concatenate([np.zeros(3, np.uint8), data, np.zeros(1, np.uint8)])
     third, second, last, here = padded[:-3], padded[1:-2], padded[2:-1], padded[3:]
-    return (here == 0x20) & (last > 0x20) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
+    after_visible = (last > 0x20) & (second != 0xC2) & ~_between(third, 0xE1, 0xE3)
+    is_letter = _between(padded[2:] | 0x20, ord("a"), ord("z"))
+    ends_line = after_visible & (here == ord("\n"))
+
+    may_cut = ends_line | after_visible & (here == ord(" "))
+    may_cut |= is_letter[:-1] & ((here == ord(",")) | (here == ord(".")))
+    may_cut[1:] |= ends_line[:-1] & is_letter[2:]
+    return may_cut
+
+
+def _between(data: np.ndarray, low: int, high: int) -> np.ndarray:
+    return (data >= low) & (data <= high)

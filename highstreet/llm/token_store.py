@@ -20,15 +20,14 @@ from pyspark.sql import functions as F
 from highstreet.functions.numbers import constant_array
 from highstreet.llm.corpus import estimated_bytes, ids_and_texts, read_corpus_table
 from highstreet.llm.encoding import encoder_for
-from highstreet.llm.text_batches import text_slices
 from highstreet.llm.vocabularies import read_tokenizer_definition
-from highstreet.session import shuffle_partitions
+from highstreet.session import session_settings, shuffle_partitions
 from highstreet.sources.scratch import new_folder
 
 END_ID = 0
 STORE_SCHEMA = "doc_id long, shard int, shard_offset long, n_tokens long, token_ids array<int>"
 
-_TEXT_BYTES_PER_SLICE = 4 * 2**20
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 # Without a dictionary, only the second version of the format has an encoding for integers.
 _ENCODING_OPTIONS = {
     "dictionary": {"parquet.enable.dictionary#token_ids.list.element": "true"},
@@ -78,7 +77,7 @@ def write_token_store(
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, written = encoder_for(definition.value), 0
-        for batch in text_slices(batches, _TEXT_BYTES_PER_SLICE):
+        for batch in batches:
             ids, counts = encoder.encode(batch["text"])
             offsets = np.append(0, np.cumsum(counts + 1))
             ended = np.insert(ids, np.cumsum(counts), end_id)
@@ -96,16 +95,16 @@ def write_token_store(
     wanted = math.ceil(estimated_bytes(docs) / layout.shard_bytes)
     shards = min(max(wanted, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
     order = [F.asc_nulls_last("doc_id"), "digest", "origin"]
-    (
+    rows = (
         ids_and_texts(docs)
         .withColumns({"digest": F.xxhash64("text"), "origin": F.spark_partition_id()})
         .repartitionByRange(shards, *order)
         .sortWithinPartitions(*order)
         .select("doc_id", "text", F.spark_partition_id().alias("shard"))
         .mapInArrow(encode, STORE_SCHEMA)
-        .write.options(**layout.writer_options())
-        .parquet(path)
     )
+    with session_settings(spark, _SMALL_BATCHES):
+        rows.write.options(**layout.writer_options()).parquet(path)
 
 
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:

@@ -25,7 +25,7 @@ from tests.llm.corpora import frame, sample_docs
 from tests.support.comparing import assert_rows
 from tests.support.plans import plan_of
 
-FRAGMENTS = [*"   \n\t\x00\x1c\x85\xa0 　é日😀7.'", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*"   \n\t\x00\x1c\x85\xa0 　é日😀7.,'\nZ", "'s", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
