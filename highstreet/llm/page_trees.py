@@ -93,7 +93,8 @@ def _is_furniture(node: Node, page_length: int) -> bool:
     if not node.is_furniture:
         return False
     tags = {inner.tag for inner in node.walk()}
-    return "main" not in tags and not ("h1" in tags and 2 * node.prose_length() > page_length)
+    holds_article = "h1" in tags and ("article" in tags or 2 * node.prose_length() > page_length)
+    return not (holds_article or "main" in tags)
 
 
 class _TreeBuilder(HTMLParser):
@@ -121,7 +122,7 @@ class _TreeBuilder(HTMLParser):
             self._open_block(tag, *_describe(tag, attrs))
         elif attrs and tag not in _VOID_TAGS and tag not in ("html", "head", "body"):
             _, is_furniture = _describe(tag, attrs)
-            if is_furniture:
+            if is_furniture and self._open[-1].tag != "pre":
                 self._unread.append(tag)
             elif tag == "a":
                 self._in_link = True
@@ -195,7 +196,8 @@ class _TreeBuilder(HTMLParser):
 
     def _attach(self, node: Node) -> None:
         siblings = self._open[-1].children
-        if siblings and _is_run(siblings[-1]) and _is_run(node) and siblings[-1].label == node.label:
+        is_repeat = siblings and siblings[-1].label == node.label
+        if is_repeat and _is_run(siblings[-1]) and _is_run(node):
             siblings[-1].texts += node.texts
             siblings[-1].prose += node.prose
         else:

@@ -1,8 +1,8 @@
 """Inside a task: inducing a wrapper from pages of one site, and reading their articles with it.
 
 The wrapper is a tree of slots. Each page is aligned with it by simple tree matching (Yang, 1991),
-and nodes without a partner become new slots. A slot whose text stays the same from page to page is
-template. The article is the smallest part of the tree that holds most of the text that varies.
+and nodes without a partner become new slots. A slot whose text stays the same from page to page, or
+goes round a few values, is template. The article lies around the longest run of text that varies.
 """
 
 from collections import Counter
@@ -33,8 +33,15 @@ class Slot:
     children: list["Slot"] = field(default_factory=list)
 
     def is_constant(self, text: str) -> bool:
-        """Whether several pages, and most of those with this slot, show the text in it."""
-        return self.texts[text] > max(self.pages / 2, 1)
+        """Whether several pages, and most of those with this slot, show the text, or the slot rotates."""
+        return self.rotates or self.texts[text] > max(self.pages / 2, 1)
+
+    @cached_property
+    def rotates(self) -> bool:
+        """Whether a box shows hardly any text of its own page, as adverts and teasers do."""
+        recurring = sum(pages for pages in self.texts.values() if pages > 1)
+        is_box = self.label not in PROSE_TAGS
+        return is_box and self.pages >= _SURE_PAGES and recurring > _MAIN_SHARE * self.texts.total()
 
     @cached_property
     def varying_length(self) -> int:
@@ -97,7 +104,7 @@ class Wrapper:
         def is_template(slot: Slot, text: str) -> bool:
             if not is_marked and not slot.varying_length:
                 return slot.is_constant(text)
-            is_sure = slot.texts[text] >= max(_SURE_PAGES, _SURE_SHARE * slot.pages)
+            is_sure = slot.rotates or slot.texts[text] >= max(_SURE_PAGES, _SURE_SHARE * slot.pages)
             return is_sure and not keeps_constants
 
         return "\n".join(
@@ -129,7 +136,7 @@ class Wrapper:
         lead, node = [], page
         while node.tag != "article" and (inner := self._main_child(node)):
             before = node.children[: node.children.index(inner)]
-            headlines = [index for index, sibling in enumerate(before) if self._has_headline(sibling)]
+            headlines = [at for at, sibling in enumerate(before) if self._has_headline(sibling)]
             lead = before[headlines[-1] :] if headlines else lead
             node = inner
         return [node] if self._has_headline(node) else [*lead, node]
@@ -138,20 +145,34 @@ class Wrapper:
         """The child that holds the whole article, if there is one."""
         marked = [child for child in node.children if _holds(child, "article", "main")]
         candidates = marked if len(marked) == 1 else node.children
-        best = max(candidates, key=self._variation, default=None)
-        if best is None or any(map(self._is_running_text, candidates)):
+        peaks = {child: self._peak(child) for child in candidates if child.tag != "h1"}
+        if not peaks:
+            return None
+        best = max(peaks, key=peaks.get)
+        headed = [child for child in peaks if self._has_headline(child)]
+        if len(headed) == 1 and 2 * peaks[headed[0]] >= peaks[best]:
+            best = headed[0]
+        elif peaks[best] < _MAIN_SHARE * sum(peaks.values()) or any(map(self._is_prose, peaks)):
             return None
         is_one_of_several = best.label not in ("div", "td", "tr") and any(
-            other is not best and other.label == best.label and self._variation(other)
-            for other in candidates
+            other is not best and other.label == best.label and peaks[other] for other in peaks
         )
-        is_most = self._variation(best) >= _MAIN_SHARE * sum(map(self._variation, candidates))
-        return best if is_most and best.tag != "h1" and not is_one_of_several else None
+        return None if is_one_of_several else best
 
-    def _is_running_text(self, node: Node) -> bool:
-        """Whether a node is a varying paragraph, list or the like, which its article lies around."""
-        is_prose = node.tag in PROSE_TAGS and node.tag != "h1" and not _holds(node, "article", "main")
-        return is_prose and self._variation(node) > 0
+    def _peak(self, node: Node) -> float:
+        """The most varying text that stands together in one place below a node.
+
+        Comments and teasers may outweigh an article, but each has a box of its own.
+        """
+        if not node.children or self._is_prose(node):
+            return self._variation(node)
+        blocks = [child for child in node.children if not child.children or self._is_prose(child)]
+        return max(sum(map(self._variation, blocks)), *map(self._peak, node.children))
+
+    def _is_prose(self, node: Node) -> bool:
+        """Whether a node is a varying paragraph, list or the like: a part of an article."""
+        is_part = node.tag in PROSE_TAGS and not _holds(node, "article", "main")
+        return is_part and self._variation(node) > 0
 
     def _variation(self, node: Node) -> float:
         """How much varying prose the pages of the site have in this place, on average."""
@@ -182,8 +203,7 @@ def _holds(node: Node, *tags: str) -> bool:
 
 def _outside_menus(node: Node) -> Iterator[Node]:
     """The nodes of a part, without lists that hold nothing but links."""
-    if not node.prose_length() and sum(len(inner.texts) for inner in node.walk()) >= _LINKS_IN_A_MENU:
-        return
-    yield node
-    for child in node.children:
-        yield from _outside_menus(child)
+    if node.prose_length() or sum(len(inner.texts) for inner in node.walk()) < _LINKS_IN_A_MENU:
+        yield node
+        for child in node.children:
+            yield from _outside_menus(child)

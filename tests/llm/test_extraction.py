@@ -20,6 +20,9 @@ LAYOUTS = {
     "flat": "<div>{fixed}</div><h1>{title}</h1>{body}<div>Imprint</div>",
     "headline apart": "<div class=top><h1>Site</h1></div><div class=c1><h1>{title}</h1>"
     "<div class=text>{body}</div><div class=x9><p>{noise}</p></div></div><div>{fixed}</div>",
+    "long comments": "<p>{noise}</p><div><div><h1>{title}</h1>{body}</div><div>"
+    + "<div><b>Reader</b><p>{noise} {noise}</p></div>" * 12
+    + "</div></div>",
     "named": "<form><header><h1>Site</h1></header><div id=cookieBar>{noise}</div>"
     "<div class='page has-sidebar'><main><article><header><h1>{title}</h1></header>{body}"
     "<aside>{noise}</aside><div class=ad-slot>{noise}</div></article>"
@@ -61,6 +64,19 @@ def test_copies_of_an_article_do_not_make_it_template(layout):
     assert texts == ["\n".join(article(number)) for number in numbers]
 
 
+def test_adverts_that_rotate_within_articles_are_left_out():
+    adverts = [f"<div class=x{at}>{prose(('advert', at % 3), 8)}</div>" for at in range(9)]
+    texts = extract_articles([page("nameless", *entry) for entry in enumerate(adverts)])
+    assert texts == ["\n".join(article(number)) for number in range(9)]
+
+
+@pytest.mark.parametrize("block", ["<div>{}</div>", "<div class=par><p>{}</p></div>", "{}<hr>"])
+def test_paragraphs_need_not_be_marked_as_such(block):
+    bodies = ("".join(map(block.format, article(number)[1:])) for number in range(8))
+    texts = extract_articles([f"<div>Menu</div><div>{body}</div><div>End</div>" for body in bodies])
+    assert texts == ["\n".join(article(number)[1:]) for number in range(8)]
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
