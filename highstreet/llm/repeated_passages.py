@@ -157,6 +157,7 @@ class _Cutter:
 
     def __init__(self, min_length: int, anchor_length: int):
         self._min_length, self._anchor_length = min_length, anchor_length
+        self._choices = min_length - anchor_length + 1
         size = _WINDOWS_PER_STRETCH + min_length
         self._positions = np.arange(size, dtype=np.uint64)
         self._position_mask = np.uint64(2 ** size.bit_length() - 1)
@@ -166,14 +167,14 @@ class _Cutter:
     def cut(self, text: np.ndarray) -> Iterator[np.ndarray]:
         """Per stretch of the text, four rows: its pieces' starts, lengths, buckets and anchors.
 
-        In periodic text, equal anchors follow each other. Those within one window's length stay in
-        one piece, which then has several.
+        In periodic text, equal anchors follow each other. A piece then has several, but at most
+        twice the usual windows, so that the pieces inside a long run are equal and get combined.
         """
         overlap = self._min_length - 1
         for first in range(0, len(text) - overlap, _WINDOWS_PER_STRETCH):
             stretch = text[first : first + _WINDOWS_PER_STRETCH + overlap]
             moves, buckets = self._anchors(stretch)
-            blocks = moves // self._min_length
+            blocks = moves // self._choices
             changes = (buckets[1:] != buckets[:-1]) | (blocks[1:] != blocks[:-1])
             opening = np.flatnonzero(np.concatenate([[True], changes, [True]]))
             bounds = np.append(moves, len(stretch) - overlap)[opening]
@@ -186,8 +187,8 @@ class _Cutter:
         np.cumsum(stretch * self._inverse_powers[: len(stretch)], out=sums[1:])
         hashes = (sums[length:] - sums[:-length]) * self._powers[length : len(sums)]
         least = hashes & ~self._position_mask | self._positions[: len(hashes)]
-        covered, choices = 1, self._min_length - length + 1
-        while step := min(covered, choices - covered):
+        covered = 1
+        while step := min(covered, self._choices - covered):
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
         moves = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
         return moves, hashes[least[moves] & self._position_mask].view(np.int64)
@@ -200,7 +201,7 @@ def _sort_buckets(pieces: DataFrame, min_length: int) -> DataFrame:
         return (_tied_ranges(run, min_length) for run in _whole_buckets(batches))
 
     ordered = spread(pieces, "bucket").sortWithinPartitions("bucket")
-    return ordered.mapInArrow(find, "key binary, start long, end long")
+    return stored(ordered.mapInArrow(find, "key binary, start long, end long")).rows
 
 
 def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
