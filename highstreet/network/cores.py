@@ -17,7 +17,7 @@ from highstreet.network.graph import FriendGraph
 from highstreet.operators.components import connected_components
 from highstreet.operators.edges import EDGES_PER_BLOCK, EdgeIndex, rows_of
 from highstreet.operators.joins import group_sizes, skew_join
-from highstreet.sources.scratch import WorkingTable, materialize
+from highstreet.sources.scratch import WorkingTable, materialize, temporary_table
 from highstreet.sources.tables import read_table
 
 

@@ -9,6 +9,8 @@ form a tree, which each tile descends by joins of names and bounding boxes alone
 * A node wholly within the radius of all the tile's sites is settled from its totals per label set.
   Its sites are fetched afterwards only where they may be the nearest.
 * Any other node is opened. The sites themselves are fetched just for the tiles on the boundary.
+
+Neighbouring tiles need mostly the same nodes, so they fetch them together, as a bundle.
 """
 
 from collections.abc import Iterable, Iterator
@@ -22,12 +24,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from highstreet.functions import geo
+from highstreet.functions.geo import EARTH_RADIUS_METRES
 from highstreet.operators.joins import skew_join, spread
 from highstreet.sources.scratch import WorkingTable, materialize
 
 SITES_PER_TILE = 512
 
 _CHILDREN_PER_NODE = 4
+_BUNDLE_LEVEL = 2
 # A row adds a weight or a candidate to a site, or asks for a node within some metres of a tile.
 _FINDINGS = "site string, weight long, metres double, other string, tile string, node string"
 _ARROW_FINDINGS = pa.schema(
@@ -106,7 +110,7 @@ def _tiles(sites: DataFrame, sites_per_tile: int) -> DataFrame:
         .groupBy(*_REGION, "run")
         .agg(
             geo.bounding_box("at").alias("box"),
-            F.collect_list(F.struct(*sites.columns, "at.*")).alias("sites"),
+            F.collect_list(F.struct(*sites.columns)).alias("sites"),
         )
     )
     number = F.row_number().over(Window.partitionBy(*_REGION).orderBy("run")) - 1
@@ -173,40 +177,43 @@ class _TileTree:
         return pairs.select("tile", "box", "node", "node_box")
 
     def _compare(self, opened: DataFrame, settled: DataFrame, reach: float) -> DataFrame:
-        """Bring to each tile its own sites once, then those of opened tiles, then totals."""
-        own = self._tiles.join(opened.union(settled), "tile", "left_semi").select("tile", "sites")
-        lists = self._tiles.select(F.col("tile").alias("node"), "sites")
-        parts = [
-            skew_join(opened.select("tile", "node"), lists, "node"),
-            skew_join(settled.drop("box"), self._totals(settled), "node"),
-        ]
-        for part in parts:
-            own = own.unionByName(part, allowMissingColumns=True)
-        order = ["tile", F.isnotnull("node"), F.isnotnull("totals")]
-        by_tile = spread(own, "tile").sortWithinPartitions(*order)
-        return by_tile.mapInArrow(partial(_compare_tiles, reach=reach), _FINDINGS)
+        """Bring to each bundle its own tiles, then the opened ones, then the settled totals."""
+        bundles = self._tiles.select("tile", _node(F.lit(_BUNDLE_LEVEL), F.col("number")))
+        own = opened.union(settled).selectExpr("tile", "tile AS node", "0 AS turn")
+        wanted = (
+            own.union(opened.selectExpr("tile", "node", "1"))
+            .union(settled.selectExpr("tile", "node", "2"))
+            .join(bundles.toDF("tile", "bundle"), "tile")
+            .groupBy("bundle", "turn", "node")
+            .agg(F.collect_set("tile").alias("askers"))
+        )
+        lists = self._tiles.selectExpr("tile AS node", "sites")
+        of_tiles = skew_join(wanted.where("turn < 2"), lists, "node")
+        of_nodes = skew_join(wanted.where("turn = 2"), self._totals(settled), "node")
+        parts = of_tiles.unionByName(of_nodes, allowMissingColumns=True)
+        by_bundle = spread(parts, "bundle").sortWithinPartitions("bundle", "turn")
+        return by_bundle.mapInArrow(partial(_compare_tiles, reach=reach), _FINDINGS)
 
     def _totals(self, wanted: DataFrame) -> DataFrame:
         """The weight of each label set in the wanted nodes, in lists no longer than a tile."""
         return (
-            skew_join(self._in_nodes, wanted.select("node").distinct(), "node")
-            .select("node", F.inline("sites"))
+            self._in_nodes.select("node", F.inline("sites"))
             .groupBy("node", "labels")
-            .agg(F.sum("weight").alias("weight"), F.min("site").alias("site"))
-            .orderBy("node", "site")
+            .agg(F.sum("weight").alias("weight"))
+            .join(wanted.select("node", "node_box").distinct(), "node")
+            .sortWithinPartitions("node")
             .withColumn("run", F.expr(f"monotonically_increasing_id() div {self._sites_per_tile}"))
-            .groupBy("node", "run")
-            .agg(F.collect_list(F.struct("site", "labels", "weight")).alias("totals"))
+            .groupBy("node", "node_box", "run")
+            .agg(F.collect_list(F.struct("labels", "weight")).alias("totals"))
             .drop("run")
         )
 
 
 class _Labelled:
-    """Weighted sets of labels, each under the name of its least site, inside a task."""
+    """Weighted sets of labels, inside a task."""
 
     def __init__(self, entries: pa.ListScalar):
         field = entries.values.field
-        self.ids = field("site")
         self.weights = field("weight").to_numpy()
         self.labels = field("labels").flatten()
         self.label_counts = field("labels").value_lengths().to_numpy()
@@ -219,8 +226,11 @@ class _Tile(_Labelled):
         super().__init__(sites)
         field = sites.values.field
         self.name = name.as_py()
+        self.ids = field("site")
         self.degrees = np.column_stack([field("latitude"), field("longitude")])
-        self.positions = np.column_stack([field(axis) for axis in "xyz"])
+        north, east = np.radians(self.degrees).T
+        on_sphere = np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)
+        self.positions = EARTH_RADIUS_METRES * np.column_stack(on_sphere)
 
     def squared_distances(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
         """From each site to the nearest and to the farthest point of a box."""
@@ -230,7 +240,7 @@ class _Tile(_Labelled):
 
     def shares_label(self, other: _Labelled) -> np.ndarray:
         """Which sites of the other tile share a label with each site, by or-ing sets of bits."""
-        vocabulary, size = pc.unique(other.labels), len(other.ids)
+        vocabulary, size = pc.unique(other.labels), len(other.weights)
         holders = np.zeros((len(vocabulary) + 1, size), bool)
         holder = np.repeat(np.arange(size), other.label_counts)
         holders[pc.index_in(other.labels, vocabulary).to_numpy(), holder] = True
@@ -271,47 +281,67 @@ class _Tile(_Labelled):
         return weights, hopeful[rows], columns
 
 
+class _Search:
+    """What one tile has found so far: weights, candidates for the nearest, and nodes to open."""
+
+    def __init__(self, tile: _Tile, reach: float):
+        self._tile, self._limit = tile, reach**2
+        self._total = np.zeros_like(tile.weights)
+        self._best = np.where(tile.weights > 1, 0, self._limit)
+        self._found = [{"site": tile.ids, "weight": self._total}]
+        # A tile's own sites are usually the nearest, and rule out most of the rest.
+        self._look_at(tile)
+
+    def add_sites(self, other: _Tile) -> None:
+        """Count the matches among the sites of a tile."""
+        self._total += self._look_at(other)
+
+    def add_totals(self, node: str, corners: list[np.ndarray], totals: _Labelled) -> None:
+        """Count the matches in a covered node, and ask for it if it may hold a nearer one."""
+        weights = self._tile.shares_label(totals) @ totals.weights
+        self._total += weights
+        least, _ = self._tile.squared_distances(*corners)
+        if (hopeful := (weights > 0) & (least <= self._best + _SQUARED_SLACK)).any():
+            metres = np.sqrt(self._best[hopeful].max() + 2 * _SQUARED_SLACK)
+            self._found.append({"tile": [self._tile.name], "node": [node], "metres": [metres]})
+
+    def findings(self) -> list[pa.RecordBatch]:
+        """Everything found, with nulls where a column does not apply."""
+        parts = [_ARROW_FINDINGS.empty_table(), *map(pa.table, self._found)]
+        return pa.concat_tables(parts, promote_options="default").combine_chunks().to_batches()
+
+    def _look_at(self, other: _Tile) -> np.ndarray:
+        weights, rows, columns = self._tile.search(other, self._limit, self._best)
+        if len(rows):
+            metres = _surface_metres(self._tile.degrees[rows], other.degrees[columns])
+            ids = {"site": self._tile.ids.take(rows), "other": other.ids.take(columns)}
+            self._found.append({**ids, "weight": np.zeros_like(rows), "metres": metres})
+        return weights
+
+
 def _compare_tiles(batches: Iterable[pa.RecordBatch], reach: float) -> Iterator[pa.RecordBatch]:
     rows = (dict(zip(it.schema.names, row)) for it in batches for row in zip(*it.columns))
-    for _, of_tile in groupby(rows, key=lambda row: row["tile"].as_py()):
-        own = next(of_tile)
-        parts = map(pa.table, _findings(_Tile(own["tile"], own["sites"]), of_tile, reach))
-        found = pa.concat_tables([_ARROW_FINDINGS.empty_table(), *parts], promote_options="default")
-        yield from found.combine_chunks().to_batches()
-
-
-def _findings(tile: _Tile, others: Iterable[dict], reach: float) -> Iterator[dict]:
-    """Candidates for the nearest, requests for nodes that may hold nearer ones, and the weights."""
-
-    def candidates(other: _Tile, rows: np.ndarray, columns: np.ndarray) -> dict:
-        metres = _surface_metres(tile.degrees[rows], other.degrees[columns])
-        ids = {"site": tile.ids.take(rows), "other": other.ids.take(columns)}
-        return {**ids, "weight": np.zeros_like(rows), "metres": metres}
-
-    # A tile's own sites are usually the nearest, and rule out most of the rest.
-    total, best = np.zeros_like(tile.weights), np.where(tile.weights > 1, 0, reach**2)
-    yield candidates(tile, *tile.search(tile, reach**2, best)[1:])
-    for row in others:
-        if row["sites"].is_valid:
-            other = _Tile(row["node"], row["sites"])
-            weights, *nearest = tile.search(other, reach**2, best)
-            yield candidates(other, *nearest)
-        else:
-            totals = _Labelled(row["totals"])
-            weights = tile.shares_label(totals) @ totals.weights
-            corners = row["node_box"].as_py().values()
-            least, _ = tile.squared_distances(*(np.array(list(it.values())) for it in corners))
-            if (hopeful := (weights > 0) & (least <= best + _SQUARED_SLACK)).any():
-                metres = np.sqrt(best[hopeful].max() + 2 * _SQUARED_SLACK)
-                yield {"tile": [tile.name], "node": [row["node"].as_py()], "metres": [metres]}
-        total += weights
-    yield {"site": tile.ids, "weight": total}
-
-
-def _surface_metres(
-    here: np.ndarray, there: np.ndarray, radius: float = geo.EARTH_RADIUS_METRES
-) -> np.ndarray:
+    for _, of_bundle in groupby(rows, key=lambda row: row["bundle"].as_py()):
+        searches = {}
+        for row in of_bundle:
+            node, askers = row["node"].as_py(), row["askers"].as_py()
+            if row["turn"].as_py() == 0:
+                searches[node] = _Search(_Tile(row["node"], row["sites"]), reach)
+            elif row["sites"].is_valid:
+                other = _Tile(row["node"], row["sites"])
+                for asker in askers:
+                    searches[asker].add_sites(other)
+            else:
+                corners = [np.array(list(it.values())) for it in row["node_box"].as_py().values()]
+                totals = _Labelled(row["totals"])
+                for asker in askers:
+                    searches[asker].add_totals(node, corners, totals)
+        for search in searches.values():
+            yield from search.findings()
+
+
+def _surface_metres(here: np.ndarray, there: np.ndarray) -> np.ndarray:
     """The haversine distance. Subtracting in degrees first keeps mirror images exactly tied."""
     north, east = np.sin(np.radians(there - here) / 2).T ** 2
     narrowing = np.cos(np.radians(here[:, 0])) * np.cos(np.radians(there[:, 0]))
-    return 2 * radius * np.arcsin(np.sqrt(north + narrowing * east))
+    return 2 * EARTH_RADIUS_METRES * np.arcsin(np.sqrt(north + narrowing * east))
