@@ -5,7 +5,8 @@ were given, and treat odd rows as their operators do. Between stages the documen
 the shared folder, so the loss of an executor never repeats an earlier stage.
 """
 
-from collections.abc import Callable
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from highstreet.llm.mixing import cycling_weights, mix_sources
 from highstreet.llm.simhash import drop_near_duplicates
 from highstreet.llm.token_store import read_token_store, write_token_store
 from highstreet.llm.toxicity import drop_toxic, train_from_labels
+from highstreet.session import build_session
 from highstreet.sources.scratch import new_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -40,9 +42,11 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return mix_sources(docs, cycling_weights())
 
 
-def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write the token ids into a new store under the shared folder, and return its rows."""
-    path = new_folder(spark, "tokens")
+def encode(
+    spark: SparkSession, docs: DataFrame, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the token ids into a new store, by default in the shared folder, and read it."""
+    path = output_dir or new_folder(spark, "tokens")
     write_token_store(docs, path)
     return read_token_store(spark, path)
 
@@ -56,13 +60,26 @@ STAGES: list[tuple[str, Stage]] = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
+def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take the table ``documents`` through all stages, and return the token ids of the mix."""
-    *filters, (_, last) = STAGES
     docs, previous = read_corpus_table(spark, data_dir, "documents"), None
-    for _, stage in filters:
+    for _, stage in STAGES[:-1]:
         table = stored(stage(spark, on_all_cores(docs), data_dir))
         if previous:
             previous.discard()
         docs, previous = table.rows, table
-    return last(spark, docs, data_dir)
+    return encode(spark, docs, data_dir, output_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the token store")
+    options = parser.parse_args(arguments)
+    tokens = run(build_session(), options.data, options.output)
+    tokens.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()

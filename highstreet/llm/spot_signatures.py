@@ -53,11 +53,11 @@ def spot_signatures(
         def chain(anchor: Column, first: Column) -> Column:
             return F.xxhash64(anchor, *(F.get(content, first + at) for at in range(chain_length)))
 
-        # The content words before a common word are its position less the common words before it.
-        positions = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda at: is_common(words[at]))
-        spots = F.transform(
-            positions, lambda at, rank: F.when(words[at].isin(*anchors), chain(words[at], at - rank))
-        )
+        def spot(at: Column, common_words_before: Column) -> Column:
+            return F.when(words[at].isin(*anchors), chain(words[at], at - common_words_before))
+
+        positions = F.sequence(F.lit(0), F.size(words) - 1)
+        spots = F.transform(F.filter(positions, lambda at: is_common(words[at])), spot)
         everywhere = F.transform(content, lambda word, at: chain(word, at + 1))
         chains = F.array_compact(spots)
         chosen = let(chains, lambda found: F.when(F.size(found) > 0, found).otherwise(everywhere))

@@ -14,7 +14,9 @@ KEY_BYTES = 8
 _BYTES_PER_COMPARISON = 2**20
 
 
-def suffix_ranks(text: np.ndarray, starts: np.ndarray, groups: np.ndarray, depth: int) -> np.ndarray:
+def suffix_ranks(
+    text: np.ndarray, starts: np.ndarray, groups: np.ndarray, depth: int
+) -> np.ndarray:
     """The place in the suffix array of each suffix of ``text`` that begins at one of ``starts``.
 
     Suffixes are ordered by their ``groups``, which must ascend, and then by their first ``depth``
@@ -103,7 +105,7 @@ class _BlindTries:
         return np.delete(suffixes, first)
 
     def _descend(self, suffixes: np.ndarray, stop_bits: np.ndarray) -> np.ndarray:
-        """The link by which each suffix meets a leaf, or a node that tests its stop bit or later."""
+        """The link by which each suffix meets a leaf, or a node for its stop bit or a later."""
         links, moving = self._roots[suffixes], np.arange(len(suffixes))
         while len(moving):
             nodes = self._links[links[moving]]

@@ -29,9 +29,9 @@ class Doc(NamedTuple):
 
 def prose(seed: Hashable, words: int, vocabulary: int = 5000) -> str:
     """Invented words with an article here and there."""
-    draw = random.Random(str(seed))
+    draw, common = random.Random(str(seed)), ["the", "a", "of"]
     return " ".join(
-        draw.choice(["the", "a", "of"]) if draw.random() < 0.25 else f"w{draw.randrange(vocabulary)}"
+        draw.choice(common) if draw.random() < 0.25 else f"w{draw.randrange(vocabulary)}"
         for _ in range(words)
     )
 

@@ -3,8 +3,6 @@
 import math
 from collections import Counter, defaultdict
 
-import pytest
-
 from highstreet.llm.mixing import (
     cycling_weights,
     mix_sources,
@@ -64,7 +62,7 @@ def test_excess_is_reshared_until_no_source_is_above_its_limit(spark):
     weights = named_weights({"a": 1, "b": 1, "c": 8, None: 5})
 
     plan = plan_mix(frame(spark, docs), weights)
-    assert_rows(plan.select("source", "target"), [("a", 790.0), ("b", 180.0), ("c", 30.0), (None, 0.0)])
+    assert_rows(plan.select("source", "target"), zip(sizes, [790.0, 180.0, 30.0, 0.0]))
 
 
 def test_the_mix_holds_the_planned_copies_of_odd_rows(spark):
@@ -80,10 +78,8 @@ def test_the_mix_holds_the_planned_copies_of_odd_rows(spark):
 
 def test_the_seed_moves_the_offset(spark):
     docs = frame(spark, [Doc(index, "same size") for index in range(100)])
-    picks = [
-        {row.doc_id for row in mix_sources(docs, named_weights({"web": 1}), 0.1, seed=seed).collect()}
-        for seed in (1, 2)
-    ]
+    mixes = (mix_sources(docs, named_weights({"web": 1}), 0.1, seed=seed) for seed in (1, 2))
+    picks = [{row.doc_id for row in mix.collect()} for mix in mixes]
     assert len(picks[0]) == len(picks[1]) == 10
     assert picks[0] != picks[1]
 

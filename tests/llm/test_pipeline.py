@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from highstreet.llm.corpus import read_corpus_table, stored
+from highstreet.llm.token_store import read_token_store
 from tests.llm.corpora import frame, odd_docs, sample_rows
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tmp_path, monkeypatch):
     docs, kept = read_corpus_table(spark, sample_dir, "documents"), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stored(stage(spark, docs, sample_dir)).rows
@@ -26,7 +27,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     assert not any(item in row.text for row in clean for item in items)
     assert len(kept["mixing"]) > len(mixed)
 
-    tokens = corpus_pipeline.run(spark, sample_dir).orderBy("start").select("doc_id").collect()
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    corpus_pipeline.main(["--data", sample_dir, "--output", str(tmp_path / "tokens")])
+    tokens = read_token_store(spark, str(tmp_path / "tokens")).orderBy("start").collect()
     assert [row.doc_id for row in tokens] == sorted(row.doc_id for row in kept["mixing"])
 
 

@@ -17,7 +17,7 @@ from tests.support.comparing import assert_rows
 
 def brute_force(docs: list[Doc], length: int) -> list[tuple]:
     texts = [(doc.text or "").encode() for doc in docs]
-    windows = [[hash(text[at : at + length]) for at in range(len(text) - length + 1)] for text in texts]
+    windows = [[hash(it[at : at + length]) for at in range(len(it) - length + 1)] for it in texts]
     counts = Counter(window for own in windows for window in own)
     rows = []
     for doc, text, own in zip(docs, texts, windows):

@@ -23,7 +23,8 @@ def fingerprint_of(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
     shingles = [words[at : at + 3] for at in range(max(len(words) - 2, 1))] if words else []
     bits = [f"{xxh64_intdigest(' '.join(shingle).encode(), 42):064b}" for shingle in shingles]
-    return sum(2**63 >> at for at, votes in enumerate(zip(*bits)) if 2 * votes.count("1") > len(bits))
+    wins = (2 * votes.count("1") > len(bits) for votes in zip(*bits))
+    return sum(2**63 >> at for at, is_set in enumerate(wins) if is_set)
 
 
 def signed(bits: int) -> int:

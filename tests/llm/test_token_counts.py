@@ -57,7 +57,8 @@ def test_a_word_piece_file_gives_the_lengths_of_its_own_tokenizer(spark, tmp_pat
     docs = frame(spark, [Doc(*row) for row in enumerate(texts)])
     counted = count_tokens(docs, read_word_pieces(str(tmp_path / "pieces.json")))
     ids = [tokenizer.encode(text).ids for text in texts]
-    assert_rows(counted.drop("n_words"), [(at, len(own), own.count(0)) for at, own in enumerate(ids)])
+    expected = [(doc_id, len(own), own.count(0)) for doc_id, own in enumerate(ids)]
+    assert_rows(counted.drop("n_words"), expected)
 
 
 def test_byte_level_pieces_are_decoded_and_other_kinds_refused():

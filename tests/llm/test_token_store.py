@@ -73,7 +73,8 @@ def test_the_job_gives_offsets_and_checksums(spark, sample_dir, library_ids):
     expected, start = [], 0
     for doc in sorted(sample_docs(sample_dir)):
         ids = [*library_ids(doc.text), 0]
-        expected.append((doc.doc_id, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))))
+        checksum = zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
+        expected.append((doc.doc_id, start, len(ids), checksum))
         start += len(ids)
     assert_rows(token_store_checksums(spark, sample_dir), expected)
 
