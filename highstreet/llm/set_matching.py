@@ -2,12 +2,12 @@
 
 Sets are partitioned by length so that similar ones lie in the same or in neighbouring partitions.
 Within a partition, each set is indexed under its rarest members only: two sets that share none of
-those cannot be similar. A pair is also pruned if its lengths, or the members that are left after
-the shared one, put the threshold out of reach.
+those cannot be similar. A pair is also pruned if the members that are left after the shared one, or
+the bits in which two small bitmaps of the sets differ, put the threshold out of reach.
 
 Equal sets are combined first, and a large group of near copies is not paired up either. Everyone in
-an index list is first compared with its leader alone. Only those that this does not join to the
-leader's class then meet the rest of the list.
+an index list is first compared with its leader alone, the set with the fewest rarer members. Only
+those that this does not join to the leader's class then meet the rest of the list.
 """
 
 import math
@@ -25,6 +25,7 @@ MIN_SIMILARITY = 0.8
 _LIST = ["member", "length_partition"]
 # Bounds are loosened by this much, so that rounding never prunes a pair at the threshold.
 _ROUNDING = 1e-9
+_BITMAP_WORDS = 4
 
 
 def jaccard(left: Column, right: Column) -> Column:
@@ -58,12 +59,11 @@ def _find_classes(sets: DataFrame, min_similarity: float) -> DataFrame:
     """The ``class`` of each ``set_id`` that has a similar set."""
     bound = min_similarity - _ROUNDING
     index = _prefix_index(sets, bound)
+    typicality = F.struct(F.col("left") / F.col("length"), "length", "set_id")
+    leader = F.max(F.when(F.col("is_target"), typicality))["set_id"]
     lists = (
         index.groupBy(*_LIST)
-        .agg(
-            F.min(F.when(F.col("is_target"), F.struct("length", "set_id")))["set_id"].alias("leader"),
-            F.count("*").alias("group_size"),
-        )
+        .agg(leader.alias("leader"), F.count("*").alias("group_size"))
         .where("group_size > 1 AND leader IS NOT NULL")
     )
     entries = stored(skew_join(index, lists, _LIST)).rows
@@ -72,15 +72,21 @@ def _find_classes(sets: DataFrame, min_similarity: float) -> DataFrame:
     classes = _connect(stars)
 
     entries = _with_class(_with_class(entries, classes), classes, "leader", "leader_class")
-    entries = stored(entries).rows
-    entry = F.struct("set_id", "class", "length", "left", "is_target")
+    bitmaps = sets.select("set_id", _bitmap(F.col("members")).alias("bitmap"))
+    entries = stored(skew_join(entries, bitmaps, "set_id")).rows
+    entry = F.struct("set_id", "class", "length", "left", "is_target", "bitmap")
     strays = entries.where("class != leader_class").select(*_LIST, "group_size", entry.alias("a"))
     everyone = entries.select(*_LIST, "group_size", entry.alias("b"))
-    most_shared = F.least("a.left", "b.left")
+    both_lengths = F.col("a.length") + F.col("b.length")
+    least_apart = sum(
+        F.bit_count(F.col("a.bitmap")[word].bitwiseXOR(F.col("b.bitmap")[word]))
+        for word in range(_BITMAP_WORDS)
+    )
+    most_shared = F.least("a.left", "b.left", (both_lengths - least_apart) / 2)
     others = (
         chunked_join(strays, everyone, _LIST, ["b.set_id"])
         .where("a.class != b.class AND (a.is_target OR b.is_target)")
-        .where(most_shared >= bound * (F.col("a.length") + F.col("b.length") - most_shared))
+        .where(most_shared >= bound * (both_lengths - most_shared))
         .selectExpr("least(a.set_id, b.set_id) AS src", "greatest(a.set_id, b.set_id) AS dst")
     )
     return _connect(classes.toDF("src", "dst").union(_verified(others, sets, min_similarity)))
@@ -108,6 +114,20 @@ def _prefix_index(sets: DataFrame, bound: float) -> DataFrame:
     ).rows
 
 
+def _bitmap(members: Column) -> Column:
+    """Each member flips one bit, so two sets differ in at least as many members as bits."""
+
+    def word(number: int) -> Column:
+        def flip(bits: Column, member: Column) -> Column:
+            is_here = F.pmod(F.shiftright(member, 6), _BITMAP_WORDS) == number
+            place = member.bitwiseAND(63).cast("int")
+            return bits.bitwiseXOR(F.call_function("shiftleft", is_here.cast("bigint"), place))
+
+        return F.aggregate(members, F.lit(0).cast("bigint"), flip)
+
+    return F.array(*map(word, range(_BITMAP_WORDS)))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
     pairs = pairs.distinct()
     for end in ("src", "dst"):
@@ -147,5 +167,5 @@ def _with_least_neighbour(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node with a lesser neighbour has no other."""
-    nodes = both_ways(edges).groupBy("src").agg(F.min("dst").alias("least"), F.count("*").alias("n"))
-    return nodes.where("least < src AND n > 1").count() == 0
+    is_inner = (F.min("dst") < F.col("src")) & (F.count("*") > 1)
+    return not both_ways(edges).groupBy("src").agg(is_inner.alias("inner")).where("inner").count()
