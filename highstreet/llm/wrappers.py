@@ -33,7 +33,7 @@ class Slot:
     children: list["Slot"] = field(default_factory=list)
 
     def is_constant(self, text: str) -> bool:
-        """Whether several pages, and most of those with this slot, show the text, or the slot rotates."""
+        """Whether the slot rotates, or several of its pages, and most, show the text in it."""
         return self.rotates or self.texts[text] > max(self.pages / 2, 1)
 
     @cached_property
