@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from highstreet.functions.numbers import constant_array
-from highstreet.operators.joins import skew_join
+from highstreet.operators.joins import measure_salts, salted_join
 from highstreet.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -88,16 +88,22 @@ def join_leading(
     """Join each request to the first ``depth`` entries of its key, and to no others.
 
     The depth is an expression over the request and at least 1. Entries are fetched by the page,
-    so the work follows the depths asked for and not the lengths of the lists.
+    so the work follows the depths asked for and not the lengths of the lists. A page that very many
+    requests want is salted.
     """
 
     def page(position: Column) -> Column:
         return F.floor((position - 1) / _ENTRIES_PER_PAGE)
 
-    pages = number_within_groups(entries, keys, order).withColumn("_page", page(F.col("position")))
-    wanted = requests.withColumn("_page", F.explode(F.sequence(F.lit(0), page(depth))))
+    def named(number: Column) -> Column:
+        return F.struct(*keys, number.alias("number"))
+
+    numbered = number_within_groups(entries, keys, order)
+    pages = numbered.withColumn("_page", named(page(F.col("position")))).drop(*keys)
+    asked = F.transform(F.sequence(F.lit(0), page(depth)), named)
+    wanted = materialize(requests.withColumn("_page", F.explode(asked)))
     return (
-        skew_join(wanted, pages, [*keys, "_page"])
+        salted_join(wanted, pages, "_page", measure_salts(wanted, "_page"))
         .where(F.col("position") <= depth)
         .drop("_page", "position")
     )

@@ -19,7 +19,7 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which saves the job that would look it up."""
     schema = TABLE_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(data_dir, name)).to(schema)
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)
 
 
 def table_files(spark: SparkSession, data_dir: str, name: str) -> dict[str, str]:

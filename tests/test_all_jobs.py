@@ -27,15 +27,12 @@ def test_job_gives_what_its_sql_defines(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_job_copes_with_empty_tables_and_with_a_used_folder(spark, empty_dir, tmp_path, name):
+    runs = [{"output_dir": str(tmp_path)}] * 2 if stores_output(JOBS[name]) else [{}]
+    for storage in runs:
+        rows = JOBS[name](spark, empty_dir, **storage).collect()
+        assert len(rows) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 def test_every_job_says_what_it_is_for():
     assert [name for name, job in JOBS.items() if not job.__doc__] == []
-
-
-@pytest.mark.parametrize("name", [name for name in JOBS if stores_output(JOBS[name])])
-def test_job_can_run_twice_into_one_folder(spark, empty_dir, tmp_path, name):
-    for _ in range(2):
-        assert JOBS[name](spark, empty_dir, output_dir=str(tmp_path)).collect() == []
