@@ -1,13 +1,13 @@
 """Stupid-backoff scores (Brants et al., 2007) from n-gram count tables, by grouping and joining.
 
 1. Documents are tokenized once and stored in blocks of a few megabytes.
-2. The n-grams of each block are counted and partitioned by their 64-bit hashes. A frequent n-gram is
-   one row per block, so no key is hot.
+2. The n-grams of each block are counted and partitioned by their 64-bit hashes. A frequent n-gram
+   is one row per block, so no key is hot.
 3. Grouping a partition gives its count table, which is joined to the partition's exploded n-grams.
 4. The counts return to their blocks, where each word backs off to its longest known n-gram and the
    scores are summed per document.
 
-Steps 2 and 3 take the hash range in several passes, which divides the disk that their shuffle needs.
+Steps 2 and 3 take the hash range in several passes, which divides the disk that they need.
 Every n-gram of every document is counted, and no table is pruned, broadcast or collected.
 """
 
@@ -31,14 +31,19 @@ ORDER = 3
 BACKOFF = 0.4
 PASSES = 3
 
-_NGRAMS_PER_PARTITION = 8_000_000
-_SHARDS_PER_PARTITION = 4
+_NGRAMS_PER_SHARD = 2**20
+_MAX_SHARDS_PER_PARTITION = 16
+# A hash join cannot spill, so shards with more n-grams than this are joined by sorting.
+_MAX_HASHED_NGRAMS = 2**24
 _SLOT_BITS = 32
 _SETTINGS = {
     # A row of the block table is about a megabyte.
     "spark.sql.parquet.columnarReaderBatchSize": "8",
     # Lets the join on shard and n-gram use the partitioning by shard alone.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # A shard's count table fits Spark's fixed-size hash map, which never has to grow.
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
+    "spark.sql.codegen.aggregate.map.twolevel.partialOnly": "false",
 }
 
 
@@ -62,18 +67,21 @@ def score_documents(
     if reference is not None:
         packed = packed.union(_pack(reference, is_counted=True, is_scored=False))
 
+    # Blocks that are only counted have negative numbers.
+    number = F.monotonically_increasing_id()
     with session_settings(spark, _SETTINGS):
         blocks = stored(
-            packed.withColumn("block", F.monotonically_increasing_id()),
+            packed.withColumn("block", F.when(F.col("is_scored"), number).otherwise(-1 - number)),
             all_words=F.sum("n_words"),
             counted_words=F.sum(F.when(F.col("is_counted"), F.col("n_words"))),
         )
         per_pass = (blocks.figures["all_words"] or 0) * order / passes
-        partitions = max(shuffle_partitions(spark), math.ceil(per_pass / _NGRAMS_PER_PARTITION))
-        width = partitions * _SHARDS_PER_PARTITION
+        least, wanted = shuffle_partitions(spark), math.ceil(per_pass / _NGRAMS_PER_SHARD)
+        width = min(max(wanted, least), _MAX_SHARDS_PER_PARTITION * least)
+        strategy = "shuffle_hash" if per_pass <= width * _MAX_HASHED_NGRAMS else "merge"
         shard_count = width * passes
         answers = [
-            stored(_look_up(blocks.rows, order, range(first, first + width), shard_count))
+            stored(_look_up(blocks.rows, order, range(first, first + width), shard_count, strategy))
             for first in range(0, shard_count, width)
         ]
 
@@ -82,10 +90,10 @@ def score_documents(
             return _score_block(grams, found, counted_words, backoff)
 
         counted_words = blocks.figures["counted_words"] or 0
-        found = reduce(DataFrame.union, (table.rows for table in answers)).groupBy("block")
+        found = reduce(DataFrame.union, (table.rows for table in answers))
+        asked, answered = (it.where("block >= 0").groupBy("block") for it in (blocks.rows, found))
         schema = "doc_id long, n_words long, n_backoffs long, log10_score double"
-        scored = blocks.rows.where("is_scored").groupBy("block").cogroup(found)
-        scores = stored(scored.applyInArrow(score, schema)).rows
+        scores = stored(asked.cogroup(answered).applyInArrow(score, schema)).rows
 
     for table in (blocks, *answers):
         table.discard()
@@ -117,7 +125,9 @@ def _pack(docs: DataFrame, is_counted: bool, is_scored: bool) -> DataFrame:
     return ids_and_texts(docs).mapInArrow(pack, schema).withColumns(roles)
 
 
-def _look_up(blocks: DataFrame, order: int, shards: range, shard_count: int) -> DataFrame:
+def _look_up(
+    blocks: DataFrame, order: int, shards: range, shard_count: int, strategy: str
+) -> DataFrame:
     """For the n-grams of some shards, how often other blocks have them.
 
     An n-gram's address within its block is its shard and its slot in the shard's sorted list. Both
@@ -125,19 +135,19 @@ def _look_up(blocks: DataFrame, order: int, shards: range, shard_count: int) ->
     """
     deal = partial(_deal_out, order=order, shards=shards, shard_count=shard_count)
     exploded = (
-        blocks.mapInArrow(deal, "shard long, block long, gram array<long>, own array<int>")
-        .repartition(len(shards) // _SHARDS_PER_PARTITION, "shard")
-        .select("shard", "block", F.posexplode(F.arrays_zip("gram", "own")).alias("slot", "entry"))
-        .select("shard", "block", "slot", "entry.*")
+        blocks.mapInArrow(deal, "shard int, block long, grams array<long>, counts array<int>")
+        .repartitionById(len(shards), "shard")
+        .select("shard", "block", "counts", F.posexplode("grams").alias("slot", "gram"))
+        .selectExpr("shard", "block", "slot", "gram", "counts[slot] AS own")
     )
     count_table = (
         exploded.groupBy("shard", "gram")
         .agg(F.sum("own").alias("total"), F.count("block").alias("blocks"))
         .where("blocks > 1")
     )
-    found = exploded.join(count_table.hint("shuffle_hash"), ["shard", "gram"]).select(
+    found = exploded.join(count_table.hint(strategy), ["shard", "gram"]).select(
         "block",
-        (F.shiftleft("shard", _SLOT_BITS) + F.col("slot")).alias("address"),
+        (F.col("shard") * 2**_SLOT_BITS + F.col("slot")).alias("address"),
         (F.col("total") - F.col("own")).alias("elsewhere"),
     )
     return found.mapInArrow(_bundle_by_block, "block long, address_steps binary, counts binary")
@@ -177,10 +187,10 @@ def _deal_out(
         offsets = pa.array(np.append(firsts, len(shard)), pa.int32())
         yield pa.record_batch(
             {
-                "shard": shard[firsts],
+                "shard": shard[firsts].astype(np.int32),
                 "block": np.full(len(firsts), grams.block["block"]),
-                "gram": pa.ListArray.from_arrays(offsets, distinct.view(np.int64)),
-                "own": pa.ListArray.from_arrays(offsets, own),
+                "grams": pa.ListArray.from_arrays(offsets, distinct.view(np.int64)),
+                "counts": pa.ListArray.from_arrays(offsets, own),
             }
         )
 
@@ -189,7 +199,7 @@ def _bundle_by_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """Turn each run of rows for the same block into one row, for the way back."""
     for batch in batches:
         blocks, addresses, counts = (column.to_numpy() for column in batch.columns)
-        firsts = np.flatnonzero(np.diff(blocks, prepend=-1))
+        firsts = np.flatnonzero(np.diff(blocks, prepend=blocks[0] - 1))
         runs = [slice(*bounds) for bounds in pairwise([*firsts, len(blocks)])]
         yield pa.record_batch(
             {

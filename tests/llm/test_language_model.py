@@ -56,3 +56,9 @@ def test_a_score_worked_by_hand(spark):
     factors = [3 / 8, 2 / 3, 1 / 2, 0.4 * 1 / 2, 0.4**2 * 1 / 8, 0.4**3 * 1 / 8]
     assert (row.n_words, row.n_backoffs) == (6, 6)
     assert row.log10_score == pytest.approx(math.log10(math.prod(factors)))
+
+
+def test_shards_too_large_for_a_hash_join_give_the_same_scores(spark, monkeypatch):
+    monkeypatch.setattr("highstreet.llm.language_model._MAX_HASHED_NGRAMS", 1)
+    docs = [Doc(index, prose(index, 100, 5)) for index in range(20)]
+    assert_rows(score_documents(frame(spark, docs), passes=1), brute_force(docs, None, 3))
