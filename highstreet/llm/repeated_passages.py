@@ -1,12 +1,12 @@
 """Removing every passage that the corpus repeats, found with a distributed suffix array.
 
-Only the first ``min_length`` bytes of a suffix matter, its window. A window belongs to the bucket of
-its anchor, the substring with the least hash, so equal windows meet. Neighbouring windows mostly
-share their anchor and travel together as one piece of text. Buckets with a single anchor cannot hold
-a repeat, and their bytes are never fetched. Equal pieces are combined, and the suffixes of each
+Only the first ``min_length`` bytes of a suffix matter, its window. A window belongs to the bucket
+of its anchor, the substring with the least hash, so equal windows meet. Neighbouring windows mostly
+share their anchor and travel together as one piece of text. A bucket with a single anchor cannot
+hold a repeat, and its bytes are never fetched. Equal pieces are combined, and the suffixes of each
 bucket are sorted by :mod:`highstreet.llm.suffix_sorting`; those that tie are repeats. A bucket with
-too many different pieces is split by longer anchors, in the end by the whole window. Hashes only
-route the windows: whether two are equal is decided on their bytes.
+too many different pieces is split by longer anchors, in the end by the whole window. The rolling
+hash only routes the windows: whether two are equal is decided on their bytes.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -46,12 +46,7 @@ def find_repeated_spans(
     data = F.col("text").cast("binary").alias("data")
     texts = ids_and_texts(docs).select(row_key(), data, F.lit(1).cast("bigint").alias("copies"))
     anchor_lengths = [round(share * min_length) for share in _ANCHOR_SHARES]
-    repeats = stored(
-        _find_repeats(texts, min_length, anchor_lengths, max_pieces)
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges"))
-        .select("key", _merged(F.col("ranges")).alias("spans"))
-    ).rows
+    repeats = _find_repeats(texts, min_length, anchor_lengths, max_pieces)
     return skew_join(texts, repeats, "key", "left").select(
         "key.doc_id", "data", F.coalesce("spans", F.array()).alias("spans")
     )
@@ -71,7 +66,7 @@ def remove_repeated_passages(
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove repeats of 400 bytes from every document; show how much went and a hash of the rest."""
+    """Remove repeats of 400 bytes from every document; show what went and a hash of the rest."""
     return remove_repeated_passages(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
@@ -84,7 +79,7 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def _find_repeats(
     texts: DataFrame, min_length: int, anchor_lengths: Sequence[int], max_pieces: int
 ) -> DataFrame:
-    """Ranges ``start`` to ``end`` of each ``key``, for ``data`` that occurs ``copies`` times."""
+    """The ``spans`` of each ``key`` that has any, for ``data`` that occurs ``copies`` times."""
     anchor_length, *longer_anchors = anchor_lengths
     pieces = _fetch_shared_pieces(texts, min_length, anchor_length)
     content = F.unhex(F.sha2("data", 256))
@@ -99,14 +94,18 @@ def _find_repeats(
         sortable = skew_join(distinct, crowded.rows, "bucket", "left_anti")
         to_split = skew_join(distinct, crowded.rows, "bucket", "left_semi").drop("bucket")
         split = _find_repeats(to_split, min_length, longer_anchors, max_pieces)
-        found = _sort_buckets(sortable, min_length).unionByName(split)
+        found = _sort_buckets(sortable, min_length).union(split.select("key", F.inline("spans")))
     else:
         found = _sort_buckets(distinct, min_length)
 
     places = pieces.select("key", F.col("start").alias("offset"), content.alias("piece"))
-    return skew_join(places, found.withColumnRenamed("key", "piece"), "piece").selectExpr(
-        "key", "offset + start AS start", "offset + end AS end"
-    )
+    in_text = F.expr("struct(offset + start AS start, offset + end AS end)")
+    return stored(
+        skew_join(places, found.withColumnRenamed("key", "piece"), "piece")
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_set(in_text)).alias("ranges"))
+        .select("key", _merged(F.col("ranges")).alias("spans"))
+    ).rows
 
 
 def _fetch_shared_pieces(texts: DataFrame, min_length: int, anchor_length: int) -> DataFrame:
@@ -221,7 +220,8 @@ def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _tied_ranges(pieces: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
     text, offsets = joined_bytes(pieces["data"])
     windows = np.diff(offsets) - min_length + 1
-    owners, starts = np.repeat(np.arange(len(pieces)), windows), run_positions(offsets[:-1], windows)
+    owners = np.repeat(np.arange(len(pieces)), windows)
+    starts = run_positions(offsets[:-1], windows)
     ranks = suffix_ranks(text, starts, pieces["bucket"].to_numpy()[owners], min_length)
     occurrences = np.bincount(ranks, pieces["copies"].to_numpy()[owners])[ranks]
 
