@@ -46,50 +46,66 @@ def with_similarity_classes(rows: DataFrame, min_similarity: float = MIN_SIMILAR
         raise ValueError("min_similarity must be above 0 and at most 1")
     content = F.xxhash64("signatures").alias("set_id")
     keyed = stored(rows.drop("class_id")).rows.select(content, F.struct("*").alias("row"))
-    firsts = keyed.groupBy("set_id").agg(F.min("row.doc_id"), F.first("row.signatures"))
-    sets = stored(firsts.toDF("set_id", "doc_id", "members")).rows
-
-    classified = _with_class(sets.drop("members"), _find_classes(sets, min_similarity))
-    names = classified.groupBy("class").agg(F.min("doc_id").alias("class_id"))
-    named = stored(skew_join(classified, names, "class").select("set_id", "class_id")).rows
+    least_id = F.min("row.doc_id")
+    node = F.struct(F.isnull(least_id).alias("lacks_id"), least_id.alias("doc_id"), "set_id")
+    members = F.first("row.signatures").alias("members")
+    sets = stored(keyed.groupBy("set_id").agg(node.alias("node"), members)).rows
+
+    roots = _connect(_find_links(sets, min_similarity))
+    class_id = F.coalesce("root", "node")["doc_id"].alias("class_id")
+    named = sets.join(roots, "node", "left").select("set_id", class_id)
     return skew_join(keyed, named, "set_id").select("row.*", "class_id")
 
 
-def _find_classes(sets: DataFrame, min_similarity: float) -> DataFrame:
-    """The ``class`` of each ``set_id`` that has a similar set."""
+def _find_links(sets: DataFrame, min_similarity: float) -> DataFrame:
+    """Enough links between the sets' nodes to connect every two similar ones.
+
+    A set's ``home`` is the leader of the longest list that it is similar to, or else its own node.
+    """
     bound = min_similarity - _ROUNDING
-    index = _prefix_index(sets, bound)
-    typicality = F.struct(F.col("left") / F.col("length"), "length", "set_id")
-    leader = F.max(F.when(F.col("is_target"), typicality))["set_id"]
-    lists = (
-        index.groupBy(*_LIST)
-        .agg(leader.alias("leader"), F.count("*").alias("group_size"))
-        .where("group_size > 1 AND leader IS NOT NULL")
+    entries = _with_leaders(_prefix_index(sets, bound))
+    followed = entries.where("set_id != leader").groupBy("set_id", "leader").max("group_size")
+    homes = stored(
+        _verified(followed.toDF("src", "dst", "listed"), sets, min_similarity)
+        .groupBy(F.col("src_node").alias("node"))
+        .agg(F.max(F.struct("listed", "dst_node"))["dst_node"].alias("home"))
+    ).rows
+
+    traits = sets.join(homes, "node", "left").select(
+        "set_id", F.coalesce("home", "node").alias("home"), _bitmap(F.col("members")).alias("bits")
     )
-    entries = stored(skew_join(index, lists, _LIST)).rows
-    with_leaders = entries.where("set_id != leader").selectExpr("set_id AS src", "leader AS dst")
-    stars = _verified(with_leaders, sets, min_similarity)
-    classes = _connect(stars)
-
-    entries = _with_class(_with_class(entries, classes), classes, "leader", "leader_class")
-    bitmaps = sets.select("set_id", _bitmap(F.col("members")).alias("bitmap"))
-    entries = stored(skew_join(entries, bitmaps, "set_id")).rows
-    entry = F.struct("set_id", "class", "length", "left", "is_target", "bitmap")
-    strays = entries.where("class != leader_class").select(*_LIST, "group_size", entry.alias("a"))
-    everyone = entries.select(*_LIST, "group_size", entry.alias("b"))
+    of_leaders = homes.selectExpr("node.set_id AS leader", "home AS leaders_home")
+    is_stray = F.expr("leader NOT IN (set_id, home.set_id) AND NOT home <=> leaders_home")
+    entry = F.struct("set_id", "home", "length", "left", "is_target", "bits").alias("b")
+    described = skew_join(skew_join(entries, traits, "set_id"), of_leaders, "leader", "left")
+    everyone = stored(described.select(*_LIST, "group_size", entry, is_stray.alias("stray"))).rows
+    strays = everyone.where("stray").drop("stray").withColumnRenamed("b", "a")
+
     both_lengths = F.col("a.length") + F.col("b.length")
     least_apart = sum(
-        F.bit_count(F.col("a.bitmap")[word].bitwiseXOR(F.col("b.bitmap")[word]))
+        F.bit_count(F.col("a.bits")[word].bitwiseXOR(F.col("b.bits")[word]))
         for word in range(_BITMAP_WORDS)
     )
     most_shared = F.least("a.left", "b.left", (both_lengths - least_apart) / 2)
-    others = (
+    pairs = (
         chunked_join(strays, everyone, _LIST, ["b.set_id"])
-        .where("a.class != b.class AND (a.is_target OR b.is_target)")
+        .where("a.home != b.home AND (a.is_target OR b.is_target)")
         .where(most_shared >= bound * (both_lengths - most_shared))
-        .selectExpr("least(a.set_id, b.set_id) AS src", "greatest(a.set_id, b.set_id) AS dst")
+        .selectExpr("a.set_id AS src", "b.set_id AS dst", "a.home AS one", "b.home AS other")
     )
-    return _connect(classes.toDF("src", "dst").union(_verified(others, sets, min_similarity)))
+    return homes.union(_verified(pairs.distinct(), sets, min_similarity).select("one", "other"))
+
+
+def _with_leaders(index: DataFrame) -> DataFrame:
+    """The entries of the lists that can give a pair, with their ``leader`` and ``group_size``."""
+    typicality = F.struct(F.col("left") / F.col("length"), "length", "set_id")
+    leader = F.max(F.when(F.col("is_target"), typicality))["set_id"]
+    lists = (
+        index.groupBy(*_LIST)
+        .agg(leader.alias("leader"), F.count("*").alias("group_size"))
+        .where("group_size > 1 AND leader IS NOT NULL")
+    )
+    return stored(skew_join(index, lists, _LIST)).rows
 
 
 def _prefix_index(sets: DataFrame, bound: float) -> DataFrame:
@@ -129,43 +145,36 @@ def _bitmap(members: Column) -> Column:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
-    pairs = pairs.distinct()
+    """The similar ones among pairs of set ids, with the ``src_node`` and the ``dst_node``."""
     for end in ("src", "dst"):
-        pairs = skew_join(pairs, sets.selectExpr(f"set_id AS {end}", f"members AS {end}_set"), end)
-    is_similar = jaccard(F.col("src_set"), F.col("dst_set")) >= min_similarity
-    return stored(pairs.where(is_similar).select("src", "dst")).rows
-
-
-def _with_class(
-    rows: DataFrame, classes: DataFrame, column: str = "set_id", name: str = "class"
-) -> DataFrame:
-    """Look up the class of the sets in a column; a set without one is its own."""
-    joined = skew_join(rows, classes.toDF(column, name), column, "left")
-    return joined.withColumn(name, F.coalesce(name, column))
+        pairs = skew_join(pairs, sets.toDF(end, f"{end}_node", f"{end}_set"), end)
+    return pairs.where(jaccard(F.col("src_set"), F.col("dst_set")) >= min_similarity)
 
 
 def _connect(links: DataFrame) -> DataFrame:
-    """Each linked ``set_id`` but the least of its component, with that least one as its ``class``.
+    """Each linked ``node`` but the least of its component, with that least one as its ``root``.
 
     In turn, the greater and the lesser neighbours of every node are linked to its least neighbour
     instead, until only stars remain (Kiveris et al., 2014). This needs nothing but SQL.
     """
-    downwards = links.selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst")
-    edges = stored(downwards.distinct())
-    while not _are_stars(edges.rows):
-        greater = _with_least_neighbour(both_ways(edges.rows)).where("dst > src")
-        edges.advance(greater.selectExpr("dst AS src", "least(src, least) AS dst").distinct())
+    downwards = links.select(F.greatest(*links.columns), F.least(*links.columns))
+    edges = stored(downwards.toDF("src", "dst"))
+    while True:
+        turned = _with_least_neighbour(both_ways(edges.rows)).selectExpr(
+            "dst AS src",
+            "least(src, least) AS dst",
+            "dst > src AS is_greater",
+            "least < src AND neighbours > 1 AS is_inner",
+        )
+        edges.advance(turned, inner=F.count_if("is_inner"))
+        greater = edges.rows.where("is_greater").select("src", "dst")
+        if not edges.figures["inner"]:
+            return greater.toDF("node", "root")
         moved = F.when(F.col("dst") == F.col("least"), F.col("src")).otherwise(F.col("dst"))
-        lesser = _with_least_neighbour(edges.rows).select(moved, "least")
+        lesser = _with_least_neighbour(greater).select(moved, "least")
         edges.advance(lesser.toDF("src", "dst").distinct())
-    return edges.rows.toDF("set_id", "class")
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    return skew_join(edges, edges.groupBy("src").agg(F.min("dst").alias("least")), "src")
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node with a lesser neighbour has no other."""
-    is_inner = (F.min("dst") < F.col("src")) & (F.count("*") > 1)
-    return not both_ways(edges).groupBy("src").agg(is_inner.alias("inner")).where("inner").count()
+    figures = F.min("dst").alias("least"), F.count("*").alias("neighbours")
+    return skew_join(edges, edges.groupBy("src").agg(*figures), "src")
