@@ -212,14 +212,30 @@ def _bundle_by_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _corpus_counts(grams: _BlockGrams, found: pa.Table) -> list[np.ndarray]:
     """How often each n-gram of ``grams.by_order`` occurs at other counted places."""
-    distinct, entries, own = np.unique(
-        np.concatenate(grams.by_order), return_inverse=True, return_counts=True
-    )
-    counts, shards = (own - 1) * grams.block["is_counted"], grams.shards_of(distinct)
-    for bundle in found.to_pylist():
-        shard, slot = np.divmod(np.cumsum(_unsqueeze(bundle["address_steps"])), 2**_SLOT_BITS)
-        counts[np.searchsorted(shards, shard) + slot] += _unsqueeze(bundle["counts"])
-    return np.split(counts[entries], np.cumsum(list(map(len, grams.by_order)))[:-1])
+    hashes = np.concatenate(grams.by_order)
+    ascending = _sorting_order(hashes)
+    ordered = hashes[ascending]
+    firsts = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
+    own = np.diff(firsts, append=len(ordered))
+
+    counts = (own - 1) * grams.block["is_counted"]
+    if len(found):
+        steps, elsewhere = (map(_unsqueeze, found[it].to_pylist()) for it in found.column_names[1:])
+        addresses = np.concatenate(list(map(np.cumsum, steps)))
+        sizes = np.bincount(grams.shards_of(ordered[firsts]))
+        slots = (np.cumsum(sizes) - sizes)[addresses >> _SLOT_BITS] + addresses % 2**_SLOT_BITS
+        counts[slots] += np.concatenate(list(elsewhere))
+    in_place = np.empty_like(ascending)
+    in_place[ascending] = np.repeat(counts, own)
+    return np.split(in_place, np.cumsum(list(map(len, grams.by_order)))[:-1])
+
+
+def _sorting_order(hashes: np.ndarray) -> np.ndarray:
+    """``argsort``, faster: sort the hashes with their positions as low bits, then mend ties."""
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    tagged = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)
+    nearly = (np.sort(tagged) & low_bits).view(np.int64)
+    return nearly[np.argsort(hashes[nearly], kind="stable")]
 
 
 def _score_block(grams: _BlockGrams, found: pa.Table, all_words: int, backoff: float) -> pa.Table:
