@@ -63,7 +63,7 @@ def _add_to_history(job: StreamJob, data_dir: str, table: str, files: dict[str,
     """Copy the files' rows and names aside, move them in at once, and count the files made."""
     spark, history = job.spark, _history(job, table)
     rows = read_table_files(spark, data_dir, table, files).drop(*job.ignored_columns)
-    draft = f"{job.root}/history/{unique_name('_draft')}"
+    draft = f"{job.root}/history/{unique_name('draft')}"
     rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / MIN_BATCHES)).parquet(draft)
     write_text(spark, f"{draft}/{_SOURCES}", json.dumps(files))
     file_count = len(spark.read.schema(rows.schema).parquet(draft).inputFiles())
