@@ -26,6 +26,7 @@ _LIST = ["member", "length_partition"]
 # Bounds are loosened by this much, so that rounding never prunes a pair at the threshold.
 _ROUNDING = 1e-9
 _BITMAP_WORDS = 4
+_LINKS_PER_TASK = 100_000
 
 
 def jaccard(left: Column, right: Column) -> Column:
@@ -155,10 +156,12 @@ def _connect(links: DataFrame) -> DataFrame:
     """Each linked ``node`` but the least of its component, with that least one as its ``root``.
 
     In turn, the greater and the lesser neighbours of every node are linked to its least neighbour
-    instead, until only stars remain (Kiveris et al., 2014). This needs nothing but SQL.
+    instead, until only stars remain (Kiveris et al., 2014). This needs nothing but SQL. Links never
+    grow in number and are far fewer than documents, so their count sizes the tasks and files.
     """
     downwards = links.select(F.greatest(*links.columns), F.least(*links.columns))
-    edges = stored(downwards.toDF("src", "dst"))
+    edges = stored(downwards.toDF("src", "dst"), links=F.count("*"))
+    tasks = edges.figures["links"] // _LINKS_PER_TASK + 1
     while True:
         turned = _with_least_neighbour(both_ways(edges.rows)).selectExpr(
             "dst AS src",
@@ -166,13 +169,13 @@ def _connect(links: DataFrame) -> DataFrame:
             "dst > src AS is_greater",
             "least < src AND neighbours > 1 AS is_inner",
         )
-        edges.advance(turned, inner=F.count_if("is_inner"))
+        edges.advance(turned.coalesce(tasks), inner=F.count_if("is_inner"))
         greater = edges.rows.where("is_greater").select("src", "dst")
         if not edges.figures["inner"]:
             return greater.toDF("node", "root")
         moved = F.when(F.col("dst") == F.col("least"), F.col("src")).otherwise(F.col("dst"))
         lesser = _with_least_neighbour(greater).select(moved, "least")
-        edges.advance(lesser.toDF("src", "dst").distinct())
+        edges.advance(lesser.toDF("src", "dst").distinct().coalesce(tasks))
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
