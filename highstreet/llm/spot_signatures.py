@@ -15,6 +15,8 @@ from highstreet.llm.set_matching import MIN_SIMILARITY, jaccard, with_similarity
 from highstreet.llm.words import let, plain_words
 
 CHAIN_LENGTH = 2
+# Prose seldom goes on for more words than this without an anchor.
+LONGEST_PROSE_GAP = 24
 
 # Articles and forms of "to be" in English, German, French and Spanish.
 ANCHORS = """
@@ -42,8 +44,9 @@ def spot_signatures(
     """The sorted 64-bit hashes of a text's distinct signatures.
 
     A chain skips anchors and stop words, and may be cut short by the end of the text. The start of
-    the text is an anchor too. In a text without any other, such as one in another language, a chain
-    starts at every content word. Only a null text or one without words has no signature.
+    the text is an anchor too. Where more than ``LONGEST_PROSE_GAP`` words in a row, or all words,
+    are no anchors, as in a table or another language, a chain starts at every content word among
+    them. Only a null text or one without words has no signature.
     """
 
     def is_common(word: Column) -> Column:
@@ -53,15 +56,29 @@ def spot_signatures(
         def chain(anchor: Column, first: Column) -> Column:
             return F.xxhash64(anchor, *(F.get(content, first + at) for at in range(chain_length)))
 
+        def mark(at: Column, first: Column) -> Column:
+            return F.struct(at.alias("at"), first.alias("first"))
+
         def spot(at: Column, common_words_before: Column) -> Column:
-            return F.when(words[at].isin(*anchors), chain(words[at], at - common_words_before))
+            return F.when(words[at].isin(*anchors), mark(at, at - common_words_before))
+
+        def in_gap(start: Column, end: Column) -> Column:
+            length = end["at"] - start["at"] - 1
+            is_bare = (length > LONGEST_PROSE_GAP) | (length == F.size(words))
+            inside = F.slice(content, start["first"] + 1, end["first"] - start["first"])
+            everywhere = F.transform(inside, lambda word, at: chain(word, start["first"] + at + 1))
+            return F.when(is_bare, everywhere).otherwise(F.array())
+
+        def chains(spots: Column) -> Column:
+            starts = F.concat(F.array(mark(F.lit(-1), F.lit(0))), spots)
+            ends = F.concat(spots, F.array(mark(F.size(words), F.size(content))))
+            anchored = F.transform(spots, lambda found: chain(words[found["at"]], found["first"]))
+            return F.concat(anchored, F.flatten(F.zip_with(starts, ends, in_gap)))
 
         positions = F.sequence(F.lit(0), F.size(words) - 1)
         spots = F.transform(F.filter(positions, lambda at: is_common(words[at])), spot)
-        everywhere = F.transform(content, lambda word, at: chain(word, at + 1))
-        chains = F.array_compact(spots)
-        chosen = let(chains, lambda found: F.when(F.size(found) > 0, found).otherwise(everywhere))
-        return F.sort_array(F.array_union(chosen, F.array(chain(words[0], F.lit(0)))))
+        found = let(F.array_compact(spots), chains)
+        return F.sort_array(F.array_union(found, F.array(chain(words[0], F.lit(0)))))
 
     def of_words(words: Column) -> Column:
         content = F.filter(words, lambda word: ~is_common(word))

@@ -1,13 +1,14 @@
 """SpotSigs and the search for similar sets, against plain Python and all pairs."""
 
 import random
-from itertools import combinations
+from itertools import combinations, groupby
 
 import pytest
 
 from highstreet.llm.set_matching import with_similarity_classes
 from highstreet.llm.spot_signatures import (
     ANCHORS,
+    LONGEST_PROSE_GAP,
     STOP_WORDS,
     compare_texts,
     group_by_spot_signatures,
@@ -26,7 +27,12 @@ def signatures_of(text: str | None) -> set[tuple]:
             spots.append((word, len(content)))
         elif word not in COMMON_WORDS:
             content.append(word)
-    spots = spots or [(word, at + 1) for at, word in enumerate(content)]
+    is_bare = []
+    for _, group in groupby(words, ANCHORS.__contains__):
+        run = list(group)
+        is_long = len(run) > LONGEST_PROSE_GAP or len(run) == len(words)
+        is_bare += [is_long for word in run if word not in COMMON_WORDS]
+    spots += [(word, at + 1) for at, word in enumerate(content) if is_bare[at]]
     spots += [(word, 0) for word in words[:1]]
     return {(anchor, *content[first : first + 2]) for anchor, first in spots}
 
@@ -63,6 +69,18 @@ def test_likeness_follows_the_story_and_not_the_menu(spark):
     assert "Python" not in plan_of(compared)
 
 
+def test_a_long_list_is_fingerprinted_with_or_without_an_anchored_line(spark):
+    # The lists and the footer are made up for the test.
+    parts, towns = (" ".join(f"{name}{at}" for at in range(200)) for name in ("part", "town"))
+    footer = "\nThis is the end of our page\n"
+    pairs = [(parts, parts + footer), (parts, footer + parts), (footer + parts, footer + towns)]
+    compared = compare_texts(spark.createDataFrame(pairs, ["text", "other"]), "other").collect()
+
+    assert all(len(row.signatures) >= 200 and len(row.other_signatures) >= 200 for row in compared)
+    with_footer, with_header, unrelated = (row.near_other for row in compared)
+    assert with_footer > 0.9 and with_header > 0.9 and unrelated < 0.05
+
+
 @pytest.mark.parametrize("least", [0.5, 0.8, 1.0])
 def test_pruning_loses_no_link_among_tightly_packed_sets(spark, least):
     draw = random.Random(least)
