@@ -8,12 +8,14 @@ goes round a few values, is template. The article lies around the longest run of
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, lru_cache
+
+import numpy as np
 
 from highstreet.llm.page_trees import PROSE_TAGS, Node, parse_page
 
-# Templates lie at the ends of a long list of children. Those further in need no alignment.
-_ALIGNED_AT_EACH_END = 24
+# With more pairs of children than this, an equally large matching is found faster with arrays.
+_PAIRS_WITHOUT_ARRAYS = 2500
 _MAIN_SHARE = 2 / 3
 # Articles may share a line by chance, so it takes this many pages to make it template within one.
 _SURE_PAGES, _SURE_SHARE = 5, 0.9
@@ -32,6 +34,12 @@ class Slot:
     prose: dict[str, int] = field(default_factory=dict)
     children: list["Slot"] = field(default_factory=list)
 
+    def walk(self) -> Iterator["Slot"]:
+        """This slot and all below it."""
+        yield self
+        for child in self.children:
+            yield from child.walk()
+
     def is_constant(self, text: str) -> bool:
         """Whether the slot rotates, or several of its pages, and most, show the text in it."""
         return self.rotates or self.texts[text] > max(self.pages / 2, 1)
@@ -62,7 +70,13 @@ def match_trees(slot: Slot, node: Node) -> tuple[int, _Matching]:
 
     A pair with a common text counts double, which decides between otherwise equal matchings.
     """
-    nodes = _aligned_children(node)
+    is_wide = len(slot.children) * len(node.children) > _PAIRS_WITHOUT_ARRAYS
+    size, pairs = _match_many(slot, node) if is_wide else _match_few(slot, node)
+    return size + 1 + any(text in slot.texts for text in node.texts), pairs
+
+
+def _match_few(slot: Slot, node: Node) -> tuple[int, _Matching]:
+    nodes = node.children
     above: list[tuple[int, _Matching]] = [(0, [])] * (len(nodes) + 1)
     for child_slot in slot.children:
         row = [above[0]]
@@ -75,8 +89,58 @@ def match_trees(slot: Slot, node: Node) -> tuple[int, _Matching]:
                     best = size_before + size, [*pairs, (child_slot, child, below)]
             row.append(best)
         above = row
-    size, pairs = above[-1]
-    return size + 1 + any(text in slot.texts for text in node.texts), pairs
+    return above[-1]
+
+
+def _match_many(slot: Slot, node: Node) -> tuple[int, _Matching]:
+    """Align long lists of children by halving, without a table of all pairs (Hirschberg, 1975).
+
+    Children that differ only in texts which the other side lacks are of one kind: they match alike.
+    """
+    slots, nodes = slot.children, node.children
+    shown = {text for inner in node.walk() for text in inner.texts}
+    shared = {text for inner in slot.walk() for text in inner.texts if text in shown}
+
+    def kind(tree: Slot | Node) -> tuple:
+        return tree.label, frozenset(shared.intersection(tree.texts)), *map(kind, tree.children)
+
+    def first_of_kind(trees: Sequence[Slot | Node]) -> list[int]:
+        firsts: dict[tuple, int] = {}
+        return [firsts.setdefault(kind(tree), at) for at, tree in enumerate(trees)]
+
+    slot_kinds = first_of_kind(slots)
+    examples, node_kinds = np.unique(first_of_kind(nodes), return_inverse=True)
+
+    @lru_cache(maxsize=1024)
+    def sizes(row: int) -> np.ndarray:
+        own, others = slots[row], (nodes[at] for at in examples)
+        found = (match_trees(own, other)[0] if own.label == other.label else 0 for other in others)
+        return np.fromiter(found, np.int32)
+
+    def best_sizes(rows: range, kinds: np.ndarray) -> np.ndarray:
+        best = np.zeros(len(kinds) + 1, np.int32)
+        for row in rows:
+            paired = best[:-1] + sizes(slot_kinds[row])[kinds]
+            best[1:] = np.maximum.accumulate(np.maximum(best[1:], paired))
+        return best
+
+    def align(rows: range, start: int, end: int) -> list[tuple[Slot, Node]]:
+        kinds = node_kinds[start:end]
+        if start == end:
+            return []
+        if len(rows) == 1:
+            gains = sizes(slot_kinds[rows[0]])[kinds]
+            return [(slots[rows[0]], nodes[start + gains.argmax()])] if gains.any() else []
+        upper, lower = rows[: len(rows) // 2], rows[len(rows) // 2 :]
+        cut = end - (best_sizes(upper, kinds)[::-1] + best_sizes(lower[::-1], kinds[::-1])).argmax()
+        return align(upper, start, cut) + align(lower, cut, end)
+
+    total, pairs = 0, []
+    for child_slot, child in align(range(len(slots)), 0, len(nodes)):
+        size, below = match_trees(child_slot, child)
+        total += size
+        pairs.append((child_slot, child, below))
+    return total, pairs
 
 
 class Wrapper:
@@ -121,12 +185,12 @@ class Wrapper:
         slot.texts.update(dict.fromkeys(node.texts, weight))
         slot.prose.update(zip(node.texts, node.prose))
         partners = {child: (child_slot, below) for child_slot, child, below in matching}
-        aligned, place = set(_aligned_children(node)), 0
+        place = 0
         for child in node.children:
             child_slot, below = partners.get(child) or (Slot(child.label), [])
             if child in partners:
-                place = slot.children.index(child_slot) + 1
-            elif child in aligned:
+                place = slot.children.index(child_slot, place) + 1
+            else:
                 slot.children.insert(place, child_slot)
                 place += 1
             self._absorb(child_slot, child, below, weight if child in partners else 1)
@@ -191,12 +255,6 @@ def extract_articles(htmls: Sequence[str]) -> list[str]:
     return [wrapper.main_text(page) for _, page in pages]
 
 
-def _aligned_children(node: Node) -> list[Node]:
-    if len(node.children) <= 2 * _ALIGNED_AT_EACH_END:
-        return node.children
-    return node.children[:_ALIGNED_AT_EACH_END] + node.children[-_ALIGNED_AT_EACH_END:]
-
-
 def _holds(node: Node, *tags: str) -> bool:
     return any(inner.tag in tags for inner in node.walk())
 

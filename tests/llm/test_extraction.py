@@ -1,10 +1,12 @@
 """Wrapper induction on made-up sites, and extraction from the sample pages."""
 
 import html
+import random
 import re
 
 import pytest
 
+from highstreet.llm import wrappers
 from highstreet.llm.extraction import extract_main_text, page_main_texts
 from highstreet.llm.page_trees import parse_page
 from highstreet.llm.wrappers import Slot, extract_articles, match_trees
@@ -70,6 +72,36 @@ def test_adverts_that_rotate_within_articles_are_left_out():
     assert texts == ["\n".join(article(number)) for number in range(9)]
 
 
+@pytest.mark.parametrize("tags", [("div", "div"), ("h2", "p")])
+@pytest.mark.parametrize("pool", [1, 3])
+def test_a_box_in_the_middle_of_long_articles_is_left_out(tags, pool):
+    articles = [[prose((number, at), 10) for at in range(200)] for number in range(9)]
+    pages = []
+    for number, texts in enumerate(articles):
+        blocks = [f"<{tag}>{text}</{tag}>" for tag, text in zip(tags * 100, texts)]
+        blocks.insert(100, f"<div class=box>{prose(('box', number % pool), 8)}</div>")
+        pages.append(f"<div>Menu</div><div>{''.join(blocks)}</div><div>End</div>")
+    assert extract_articles(pages) == ["\n".join(texts) for texts in articles]
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_long_lists_of_children_get_the_largest_matching(seed, monkeypatch):
+    def as_slot(node) -> Slot:
+        slot = Slot(node.label, children=[as_slot(child) for child in node.children])
+        slot.texts.update(node.texts)
+        return slot
+
+    draw = random.Random(seed)
+    blocks = ["<div>{}</div>", "<h2>{}</h2>", "<div><p>{}</p></div>", "<div><h3>a</h3>{}</div>"]
+    one, other = (
+        parse_page("".join(draw.choice(blocks).format(draw.randrange(99)) for _ in range(90)))[1]
+        for _ in range(2)
+    )
+    size, _ = match_trees(as_slot(one), other)
+    monkeypatch.setattr(wrappers, "_match_many", wrappers._match_few)
+    assert size == match_trees(as_slot(one), other)[0]
+
+
 @pytest.mark.parametrize("block", ["<div>{}</div>", "<div class=par><p>{}</p></div>", "{}<hr>"])
 def test_paragraphs_need_not_be_marked_as_such(block):
     bodies = ("".join(map(block.format, article(number)[1:])) for number in range(8))
