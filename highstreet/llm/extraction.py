@@ -1,13 +1,21 @@
 """Extracting the main text of web pages by wrapper induction over the pages of each host.
 
-A few dozen pages show a site's template as well as all of them do. A host is therefore dealt into
-cohorts of that size, which spread over the cluster and each induce a wrapper of their own. Every
-page is in one cohort, is shuffled once and is parsed once.
+A host is dealt into cohorts of a few dozen pages, which spread over the cluster and are each aligned
+on their own. What is constant or rotates is decided from all pages of the host:
+
+1. The wrapper of one cohort is the host's outline, by which all cohorts name their slots alike.
+2. Spark counts the articles of every slot, and of every text in it, over the whole host.
+3. Each cohort is aligned again and read with those counts.
+
+Aligning twice spares storing the parsed pages. A host of one cohort needs only the last step.
 """
 
-from collections.abc import Iterable, Iterator
+import json
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import groupby, islice
+from hashlib import blake2b
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -16,7 +24,7 @@ from pyspark.sql import functions as F
 
 from highstreet.llm.corpus import read_corpus_table, stored
 from highstreet.llm.text_batches import slice_bounds
-from highstreet.llm.wrappers import extract_articles
+from highstreet.llm.wrappers import Slot, Tally, Wrapper, article_key, induce_wrapper
 from highstreet.operators.joins import skew_join, spread
 
 PAGES_PER_COHORT = 32
@@ -24,6 +32,10 @@ PAGES_PER_COHORT = 32
 # The host of a URL, without user, port or a leading "www.".
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(?:www\.)?([^/?#:\s]+)"
 _RESULT = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
+_SIGHTINGS = pa.schema(dict.fromkeys(["cohort", "slot", "text", "article"], pa.int64()))
+
+# Turns the guide of a cohort, which is empty on a small host, and its pages into rows.
+_Reader = Callable[[dict, list[dict]], pa.RecordBatch]
 
 
 def host_of(url: Column) -> Column:
@@ -50,16 +62,31 @@ def extract_main_text(pages: DataFrame, pages_per_cohort: int = PAGES_PER_COHORT
 
     draw = F.xxhash64("page_id", "url", "html")
     number = F.when(F.isnull("host"), draw).otherwise(F.pmod(draw, F.coalesce("cohorts", F.lit(1))))
-    dealt = skew_join(rows, large_hosts, "host", "left").select(
-        F.xxhash64("host", number).alias("cohort"), "page_id", "url", "html"
-    )
-    extract = partial(_extract_cohorts, max_pages=4 * pages_per_cohort)
-    return (
-        spread(dealt, "cohort")
-        .sortWithinPartitions(*dealt.columns)
-        .mapInArrow(extract, "page_id bigint, url string, text string")
-        .withColumn("n_chars", F.length("text").cast("bigint"))
+    dealt = skew_join(rows, large_hosts, "host", "left").withColumn("number", number)
+    dealt = dealt.withColumn("cohort", F.xxhash64("host", "number"))
+    of_large_hosts = dealt.where("cohorts > 1")
+    by_cohort = partial(_by_cohort, max_pages=4 * pages_per_cohort)
+
+    cohorts = stored(of_large_hosts.select("host", "cohort").distinct()).rows
+    firsts = cohorts.groupBy("host").agg(F.min("cohort").alias("cohort"))
+    first_pages = skew_join(rows, large_hosts.join(firsts, "host"), "host").where(
+        F.xxhash64("host", number) == F.col("cohort")
     )
+    outlines = stored(
+        by_cohort(first_pages, None, _outline, "cohort bigint, outline string")
+        .join(firsts, "cohort")
+        .groupBy("host")
+        .agg(F.max(F.struct(F.length("outline"), "outline"))["outline"].alias("outline"))
+    ).rows
+    guides = skew_join(cohorts, outlines, "host")
+    columns = "cohort bigint, slot bigint, text bigint, article bigint"
+    sightings = stored(by_cohort(of_large_hosts, guides, _sightings, columns))
+    tallies = stored(_tally_slots(sightings.rows)).rows
+    sightings.discard()
+
+    guides = guides.join(tallies, "cohort")
+    texts = by_cohort(dealt, guides, _main_texts, "page_id bigint, url string, text string")
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +94,92 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
 
 
-def _extract_cohorts(batches: Iterable[pa.RecordBatch], max_pages: int) -> Iterator[pa.RecordBatch]:
+def _tally_slots(sightings: DataFrame) -> DataFrame:
+    """For each ``cohort``, the host-wide ``tallies`` of its slots. Copies of articles count once."""
+    counts = sightings.groupBy("slot", "text").agg(F.count_distinct("article").alias("articles"))
+    slots = counts.groupBy("slot").agg(
+        F.expr("max(articles)").alias("pages"),
+        F.expr("sum(if(text IS NOT NULL, articles, 0))").alias("shown"),
+        F.expr("sum(if(text IS NOT NULL AND articles > 1, articles, 0))").alias("recurring"),
+    )
+    usual = (
+        skew_join(counts.where("text IS NOT NULL AND articles > 1"), slots, "slot")
+        .where("2 * articles > pages")
+        .groupBy("slot")
+        .agg(F.collect_list(F.array("text", "articles")).alias("usual"))
+    )
+    tallies = slots.where("shown > 0").join(usual, "slot", "left")
+    wanted = sightings.where("text IS NULL").select("cohort", "slot").distinct()
+    listed = F.collect_list(F.struct(*tallies.columns)).alias("tallies")
+    return skew_join(wanted, tallies, "slot").groupBy("cohort").agg(listed)
+
+
+def _by_cohort(
+    pages: DataFrame, guides: DataFrame | None, read: _Reader, schema: str, max_pages: int
+) -> DataFrame:
+    """Read the pages cohort by cohort. A cohort's row of ``guides`` is sent once, ahead of them."""
+    rows = pages.selectExpr("cohort", "page_id", "url", "html", "string(NULL) AS guide")
+    if guides is not None:
+        packed = guides.selectExpr("cohort", "'' AS html", "to_json(struct(*)) AS guide")
+        rows = rows.unionByName(packed, allowMissingColumns=True)
+    return (
+        spread(rows, "cohort")
+        .sortWithinPartitions("cohort", F.isnull("guide"), "page_id", "url", "html")
+        .mapInArrow(partial(_read_cohorts, read=read, max_pages=max_pages), schema)
+    )
+
+
+def _read_cohorts(
+    batches: Iterable[pa.RecordBatch], read: _Reader, max_pages: int
+) -> Iterator[pa.RecordBatch]:
     """Take the cohorts one by one. One that repeated rows have swollen is taken in parts."""
     slices = (batch[rows] for batch in batches for rows in slice_bounds(batch["html"]))
     pages = (page for rows in slices for page in rows.to_pylist())
-    for _, cohort in groupby(pages, itemgetter("cohort")):
+    for _, rows in groupby(pages, itemgetter("cohort")):
+        first = next(rows)
+        guide = json.loads(first["guide"] or "{}")
+        cohort = rows if guide else chain([first], rows)
         while part := list(islice(cohort, max_pages)):
-            texts = extract_articles([page["html"] for page in part])
-            results = [{**page, "text": text} for page, text in zip(part, texts)]
-            yield pa.RecordBatch.from_pylist(results, _RESULT)
+            yield read(guide, part)
+
+
+def _outline(guide: dict, rows: list[dict]) -> pa.RecordBatch:
+    wrapper, _ = induce_wrapper([row["html"] for row in rows])
+    outline = json.dumps(wrapper.outline())
+    return pa.record_batch({"cohort": [rows[0]["cohort"]], "outline": [outline]})
+
+
+def _sightings(guide: dict, rows: list[dict]) -> pa.RecordBatch:
+    """Which article shows which text in which slot. A null text stands for the slot itself."""
+    wrapper, pages = induce_wrapper([row["html"] for row in rows])
+    keys, seen = _slot_keys(wrapper, guide), {}
+    for title, page in pages:
+        article = _digest(json.dumps(article_key(title, page)))
+        for node in page.walk():
+            if (slot := wrapper.slot_of(node)).texts:
+                for text in (None, *map(_digest, node.texts)):
+                    seen[rows[0]["cohort"], keys[slot], text, article] = None
+    return pa.record_batch(list(zip(*seen)) or [[]] * len(_SIGHTINGS), schema=_SIGHTINGS)
+
+
+def _main_texts(guide: dict, rows: list[dict]) -> pa.RecordBatch:
+    wrapper, pages = induce_wrapper([row["html"] for row in rows])
+    if guide:
+        tallies = {tally["slot"]: tally for tally in guide["tallies"]}
+        for slot, key in _slot_keys(wrapper, guide).items():
+            tally = tallies[key]
+            usual = dict(tally.get("usual", ()))
+            texts = Counter({text: usual.get(_digest(text), 0) for text in slot.texts if usual})
+            slot.site_tally = Tally(tally["pages"], tally["shown"], tally["recurring"], texts)
+    results = [{**row, "text": wrapper.main_text(page)} for row, (_, page) in zip(rows, pages)]
+    return pa.RecordBatch.from_pylist(results, _RESULT)
+
+
+def _slot_keys(wrapper: Wrapper, guide: dict) -> dict[Slot, int]:
+    """For each slot with texts, the hash of its host and path."""
+    paths = wrapper.paths(json.loads(guide["outline"]))
+    return {slot: _digest(f"{guide['host']} {path}") for slot, path in paths.items() if slot.texts}
+
+
+def _digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "big", signed=True)

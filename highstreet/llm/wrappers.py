@@ -9,6 +9,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
+from typing import NamedTuple
 
 import numpy as np
 
@@ -24,15 +25,31 @@ _LINKS_IN_A_MENU = 3
 _Matching = list[tuple["Slot", Node, "_Matching"]]
 
 
+class Tally(NamedTuple):
+    """A slot's pages, the texts shown on them, those that recur, and the pages of each text.
+
+    Texts on no more than half of the pages decide nothing and may be missing from ``texts``.
+    """
+
+    pages: int
+    shown: int
+    recurring: int
+    texts: Counter
+
+
 @dataclass(eq=False)
 class Slot:
-    """A place in the pages of a site. ``texts`` counts the pages that show each text there."""
+    """A place in the pages of a site. ``texts`` counts the aligned pages that show each text there.
+
+    If the site has more pages than those, ``site_tally`` holds the counts of all.
+    """
 
     label: str
     pages: int = 0
     texts: Counter = field(default_factory=Counter)
     prose: dict[str, int] = field(default_factory=dict)
     children: list["Slot"] = field(default_factory=list)
+    site_tally: Tally | None = None
 
     def walk(self) -> Iterator["Slot"]:
         """This slot and all below it."""
@@ -42,14 +59,25 @@ class Slot:
 
     def is_constant(self, text: str) -> bool:
         """Whether the slot rotates, or several of its pages, and most, show the text in it."""
-        return self.rotates or self.texts[text] > max(self.pages / 2, 1)
+        return self.rotates or self.tally.texts[text] > max(self.tally.pages / 2, 1)
+
+    def is_surely_constant(self, text: str) -> bool:
+        """Whether the slot rotates, or many of its pages, and nearly all, show the text in it."""
+        least = max(_SURE_PAGES, _SURE_SHARE * self.tally.pages)
+        return self.rotates or self.tally.texts[text] >= least
+
+    @cached_property
+    def tally(self) -> Tally:
+        """The counts over all pages of the site."""
+        recurring = sum(pages for pages in self.texts.values() if pages > 1)
+        return self.site_tally or Tally(self.pages, self.texts.total(), recurring, self.texts)
 
     @cached_property
     def rotates(self) -> bool:
         """Whether a box shows hardly any text of its own page, as adverts and teasers do."""
-        recurring = sum(pages for pages in self.texts.values() if pages > 1)
+        pages, shown, recurring, _ = self.tally
         is_box = self.label not in PROSE_TAGS
-        return is_box and self.pages >= _SURE_PAGES and recurring > _MAIN_SHARE * self.texts.total()
+        return is_box and pages >= _SURE_PAGES and recurring > _MAIN_SHARE * shown
 
     @cached_property
     def varying_length(self) -> int:
@@ -153,11 +181,48 @@ class Wrapper:
 
     def add(self, title: str, page: Node) -> None:
         """Align a page. Copies of an article count once, or the article would seem constant."""
-        longest = max((text for node in page.walk() for text in node.texts), key=len, default="")
-        is_new = (title, longest) not in self._articles
-        self._articles.add((title, longest))
+        article = article_key(title, page)
+        is_new = article not in self._articles
+        self._articles.add(article)
         self._absorb(self._root, page, match_trees(self._root, page)[1], int(is_new))
 
+    def slot_of(self, node: Node) -> Slot:
+        """The slot of a node of a page that has been added."""
+        return self._slots[node]
+
+    def outline(self) -> list:
+        """The slots as nested lists of a label, the texts that recur, and the children."""
+
+        def listed(slot: Slot) -> list:
+            recurring = [text for text, pages in slot.texts.items() if pages > 1]
+            return [slot.label, recurring, [listed(child) for child in slot.children]]
+
+        return listed(self._root)
+
+    def paths(self, outline: list) -> dict[Slot, str]:
+        """Name each slot by its partner in an outline, so that the wrappers of a site agree.
+
+        Slots without a partner are numbered by parent and label.
+        """
+        paths: dict[Slot, str] = {}
+
+        def as_tree(label: str, texts: list[str], children: list) -> Node:
+            return Node(label, label, texts=texts, children=[as_tree(*child) for child in children])
+
+        def name(slot: Slot, path: str, matching: _Matching) -> None:
+            paths[slot], unmatched = path, Counter()
+            for child, partner, below in matching:
+                name(child, str(numbers[partner]), below)
+            for child in slot.children:
+                if child not in paths:
+                    unmatched[child.label] += 1
+                    name(child, f"{path}/{child.label}/{unmatched[child.label]}", [])
+
+        tree = as_tree(*outline)
+        numbers = {node: number for number, node in enumerate(tree.walk())}
+        name(self._root, "0", match_trees(self._root, tree)[1])
+        return paths
+
     def main_text(self, page: Node) -> str:
         """The blocks of the article of a page, once all pages have been added."""
         parts = self._article_parts(page)
@@ -168,8 +233,7 @@ class Wrapper:
         def is_template(slot: Slot, text: str) -> bool:
             if not is_marked and not slot.varying_length:
                 return slot.is_constant(text)
-            is_sure = slot.rotates or slot.texts[text] >= max(_SURE_PAGES, _SURE_SHARE * slot.pages)
-            return is_sure and not keeps_constants
+            return slot.is_surely_constant(text) and not keeps_constants
 
         return "\n".join(
             text
@@ -247,11 +311,22 @@ class Wrapper:
         return any(inner.tag == "h1" and self._variation(inner) for inner in node.walk())
 
 
-def extract_articles(htmls: Sequence[str]) -> list[str]:
-    """The main text of each of some pages of one site, by the wrapper that they induce together."""
+def article_key(title: str, page: Node) -> tuple[str, str]:
+    """What the copies of an article have in common: the title and the longest text."""
+    return title, max((text for node in page.walk() for text in node.texts), key=len, default="")
+
+
+def induce_wrapper(htmls: Sequence[str]) -> tuple[Wrapper, list[tuple[str, Node]]]:
+    """The wrapper of some pages of one site, and the title and tree of each."""
     wrapper, pages = Wrapper(), [parse_page(html) for html in htmls]
     for title, page in pages:
         wrapper.add(title, page)
+    return wrapper, pages
+
+
+def extract_articles(htmls: Sequence[str]) -> list[str]:
+    """The main text of each of some pages of one site, by the wrapper that they induce together."""
+    wrapper, pages = induce_wrapper(htmls)
     return [wrapper.main_text(page) for _, page in pages]
 
 

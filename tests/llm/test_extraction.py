@@ -152,6 +152,28 @@ def test_the_job_gives_the_articles_of_the_sample_pages(spark, large_sample_dir)
     assert_rows(page_main_texts(spark, large_sample_dir), expected)
 
 
+def test_templates_are_judged_from_all_pages_of_a_host(spark):
+    def with_advert(at: int) -> str:
+        markup = page("nameless", at, f"<div>{prose(('advert', at % 100), 8)}</div>")
+        return markup.replace("<body>", "<body><div>Sale</div>") if at % 2 else markup
+
+    def in_boxes(at: int) -> str:
+        return f"<div>Menu</div><div><div>{'</div><div>'.join(article(at))}</div></div>"
+
+    sites = {
+        "adverts": [(with_advert(at), article(at)) for at in range(600)],
+        "often": [
+            (page("nameless", at, "<p>Bye</p>" * is_shown), article(at) + ["Bye"] * is_shown)
+            for at, is_shown in enumerate([True] * 260 + [False] * 40)
+        ],
+        "copies": [(in_boxes(at), article(at)) for at in range(3, 400, 4)] * 3,
+    }
+    cases = [(f"//{host}.example", *case) for host, pages in sites.items() for case in pages]
+    rows = [(at, url, markup) for at, (url, markup, _) in enumerate(cases)]
+    extracted = extract_main_text(frame(spark, rows, "pages")).select("page_id", "text")
+    assert_rows(extracted, [(at, "\n".join(case[2])) for at, case in enumerate(cases)])
+
+
 def test_odd_rows_and_a_host_of_many_cohorts(spark):
     urls = ["http://big.example/a", "HTTPS://WWW.Big.example:8080?b", "//user@big.example#c"]
     rows = [(at, urls[at % 3], page("nameless", at), "\n".join(article(at))) for at in range(200)]
