@@ -13,14 +13,14 @@ Nothing here knows a language, and every word of every text is looked at.
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from highstreet.functions.text import sentences, terms, without_negation
 from highstreet.models.sentiment import SentimentModel, labelled_reviews
 from highstreet.operators.components import connected_components
 from highstreet.operators.edges import both_ways
-from highstreet.operators.joins import skew_join, where_filled
+from highstreet.operators.joins import chunked_join, skew_join, where_filled
 from highstreet.operators.ranking import number_rows, top_k_per_group
 from highstreet.sources.scratch import WorkingTable, materialize
 from highstreet.sources.tables import read_for_parsing, read_table
@@ -33,8 +33,8 @@ _MIN_MENTIONS = 3
 _MIN_CONCENTRATION = 1.3
 # A word is judged as if it had also been seen this often in good and in bad reviews alike.
 _PRIOR_MENTIONS = 20
-_LEADERS_PER_BUSINESS = 2
-_LEADERS_PER_SUBJECT = 3
+# Correlations are rounded to six places, so their bounds must leave this much room.
+_ROUNDING = 1e-6
 _WORDS_IN_NAME = 3
 # A leader follows only what is nearly as like it as its own best follower, or a word that two
 # trades share would unite them.
@@ -137,48 +137,86 @@ def discover_themes(
 def _follow_leaders(cells: DataFrame, min_correlation: float) -> DataFrame:
     """Link subjects to the leader whose share of each business's mentions is most like their own.
 
-    A business's leaders are the most frequent subjects that it mentions more than is usual, and a
-    subject is compared with those that it meets most. Businesses weigh by the square root of their
+    Any more frequent subject can be the leader. Businesses weigh by the square root of their
     mentions, so that the busiest does not decide alone.
     """
     sizes = WorkingTable(
-        cells.groupBy("business_id").agg(F.sum("mentions").alias("size")),
+        cells.groupBy("business_id").agg(
+            F.sum("mentions").alias("size"), F.count_if("gathers").alias("group_size")
+        ),
         weight=F.sum(F.sqrt("size")),
     )
     weight, share = F.sqrt("size") / (sizes.figures["weight"] or 1), F.expr("mentions / size")
     weighed = skew_join(cells.where("gathers"), sizes.rows, "business_id")
-    shares = materialize(weighed.select("business_id", "node", weight.alias("w"), share.alias("x")))
-    moments = materialize(
-        shares.groupBy("node").agg(
-            F.expr("sum(w * x)").alias("mean"),
-            F.expr("sqrt(greatest(sum(w * x * x) - pow(sum(w * x), 2), 1e-18))").alias("spread"),
-        )
+    shares = materialize(
+        weighed.select("business_id", "group_size", "node", weight.alias("w"), share.alias("x"))
     )
+    alike = materialize(_correlated_pairs(shares, min_correlation))
+    followed = alike.groupBy(F.col("leader").alias("node")).agg(F.max("correlation").alias("own"))
+    least = F.greatest(_MIN_SHARE_OF_OWN * F.col("own"), F.lit(min_correlation))
+    strong = alike.join(followed, "node", "left").where(F.col("correlation") >= least)
+    best = top_k_per_group(strong, ["node"], [F.desc("correlation"), "leader"], 1)
+    return best.selectExpr("node AS src", "leader AS dst")
 
-    unusual = skew_join(shares, moments, "node").where("x > mean")
-    leaders = top_k_per_group(unusual, ["business_id"], ["node"], _LEADERS_PER_BUSINESS)
-    meetings = (
-        skew_join(shares, leaders.selectExpr("business_id", "node AS leader"), "business_id")
+
+def _correlated_pairs(shares: DataFrame, min_correlation: float) -> DataFrame:
+    """Every ``node`` and more frequent ``leader`` that meet and reach the least ``correlation``.
+
+    A subject's *tail* is its shares at the businesses with the most subjects, as far as their norm
+    stays below ``min_correlation`` times its spread. By the Cauchy-Schwarz inequality the tail adds
+    less than that to any correlation, so every such leader is also met outside it. The tail is read
+    only for the pairs that it could still lift far enough.
+    """
+    least = max(min_correlation - _ROUNDING, 0.0)
+    moments = materialize(_moments_and_tails(shares, least))
+    marked = skew_join(shares, moments.select("node", "tail_from"), "node")
+    in_tail = F.expr("group_size >= tail_from").eqNullSafe(True)
+    of_leaders = shares.selectExpr("business_id", "group_size", "node AS leader", "x AS y")
+    heads = (
+        chunked_join(marked.where(~in_tail), of_leaders, ["business_id"], ["leader"])
         .where("leader < node")
         .groupBy("node", "leader")
-        .count()
+        .agg(F.expr("sum(w * x * y)").alias("head"))
     )
-    pairs = top_k_per_group(meetings, ["node"], [F.desc("count"), "leader"], _LEADERS_PER_SUBJECT)
-    of_leaders = shares.selectExpr("business_id", "node AS leader", "x AS y")
-    products = (
-        skew_join(skew_join(shares, pairs, "node"), of_leaders, ["business_id", "leader"])
+    of_leader = moments.selectExpr("node AS leader", "mean AS their_mean", "spread AS their_spread")
+    most = F.expr("((head - (mean - tail_mean) * their_mean) / their_spread + tail_norm) / spread")
+    pairs = materialize(
+        skew_join(skew_join(heads, moments, "node"), of_leader, "leader").where(most >= least)
+    )
+    wanted = skew_join(marked.where(in_tail), pairs.select("node", "leader"), "node")
+    tails = (
+        skew_join(wanted, of_leaders.drop("group_size"), ["business_id", "leader"])
         .groupBy("node", "leader")
-        .agg(F.expr("sum(w * x * y)").alias("product"))
+        .agg(F.expr("sum(w * x * y)").alias("tail"))
+    )
+    covariance = F.expr("head + coalesce(tail, 0) - mean * their_mean")
+    correlation = F.round(covariance / F.expr("spread * their_spread"), 6)
+    return (
+        pairs.join(tails, ["node", "leader"], "left")
+        .select("node", "leader", correlation.alias("correlation"))
+        .where(F.col("correlation") >= min_correlation)
+    )
+
+
+def _moments_and_tails(shares: DataFrame, least: float) -> DataFrame:
+    """Each subject's mean and spread, and the smallest ``group_size`` in its tail, if it has one."""
+    levels = shares.groupBy("node", "group_size").agg(
+        F.expr("sum(w * x)").alias("total"), F.expr("sum(w * x * x)").alias("squares")
+    )
+    subject = Window.partitionBy("node")
+    variance = F.sum("squares").over(subject) - F.sum("total").over(subject) ** 2
+    so_far = F.sum("squares").over(subject.orderBy(F.desc("group_size")))
+    return (
+        levels.withColumns({"variance": variance, "in_tail": so_far < least**2 * variance})
+        .groupBy("node")
+        .agg(
+            F.sum("total").alias("mean"),
+            F.expr("sqrt(greatest(max(variance), 1e-18))").alias("spread"),
+            F.expr("min(if(in_tail, group_size, NULL))").alias("tail_from"),
+            F.expr("sum(if(in_tail, total, 0))").alias("tail_mean"),
+            F.expr("sqrt(sum(if(in_tail, squares, 0)))").alias("tail_norm"),
+        )
     )
-    of_leader = moments.toDF("leader", "their_mean", "their_spread")
-    correlation = F.expr("round((product - mean * their_mean) / (spread * their_spread), 6)")
-    compared = skew_join(products.join(moments, "node"), of_leader, "leader")
-    alike = materialize(compared.select("node", "leader", correlation.alias("correlation")))
-    followed = alike.groupBy(F.col("leader").alias("node")).agg(F.max("correlation").alias("own"))
-    least = F.greatest(_MIN_SHARE_OF_OWN * F.col("own"), F.lit(min_correlation))
-    strong = alike.join(followed, "node", "left").where(F.col("correlation") >= least)
-    best = top_k_per_group(strong, ["node"], [F.desc("correlation"), "leader"], 1)
-    return best.selectExpr("node AS src", "leader AS dst")
 
 
 def judge_themes(by_business: DataFrame, themes: DataFrame) -> DataFrame:

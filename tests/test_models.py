@@ -305,6 +305,40 @@ def test_topics_are_found_among_thousands_of_subjects(spark, tmp_path):
     assert found_themes(spark, tmp_path, reviews) == set(map(frozenset, trades.values()))
 
 
+def themes_of_counts(spark, mentions: np.ndarray) -> set[frozenset]:
+    """The themes of a table with a row per business and a column per subject, commonest first."""
+    cells = [(str(row), str(word), int(n)) for (row, word), n in np.ndenumerate(mentions) if n]
+    subjects = [(str(word), True, word) for word in range(mentions.shape[1])]
+    themes = topics.discover_themes(
+        spark.createDataFrame(cells, "business_id string, word string, mentions long"),
+        spark.createDataFrame(subjects, "word string, gathers boolean, position long"),
+    )
+    return {frozenset(map(int, words)) for _, words in themes.toPandas().groupby("theme")["word"]}
+
+
+def test_a_rare_pair_beside_frequent_subjects_is_one_theme(spark):
+    mentions = np.zeros((60, 8), int)
+    mentions[:40, :3], mentions[40:, 3:6], mentions[:3, 6:] = 30, 30, 2
+    assert themes_of_counts(spark, mentions) == set(map(frozenset, [(0, 1, 2), (3, 4, 5), (6, 7)]))
+
+
+def test_themes_are_those_of_comparing_all_subjects(spark):
+    draw = np.random.default_rng(1)
+    mentions = draw.integers(1, 9, (70, 60)) * (draw.random((70, 60)) < draw.random((70, 1)))
+    mentions = mentions[mentions.any(axis=1)]
+    sizes = mentions.sum(axis=1)
+    covariances = np.cov(mentions.T / sizes, aweights=np.sqrt(sizes))
+    spreads = np.sqrt(covariances.diagonal())
+    alike = np.tril(covariances / np.outer(spreads, spreads), -1).round(6)
+
+    roots = np.arange(60)
+    for word, row in enumerate(alike):
+        if row.max() >= max(0.85 * alike[:, word].max(), topics.MIN_CORRELATION):
+            roots[word] = roots[row.argmax()]
+    expected = {frozenset(np.flatnonzero(roots == root).tolist()) for root in roots}
+    assert themes_of_counts(spark, mentions) == expected
+
+
 def test_without_different_trades_every_neutral_word_is_a_theme(spark, tmp_path):
     reviews = planted_reviews({"diner": ["pizza", "staff"]}, "{1} {0}.", "Great Awful")
     assert found_themes(spark, tmp_path, reviews) == {frozenset(["pizza"]), frozenset(["staff"])}
