@@ -71,21 +71,21 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` is ``confirmed``, and from all as unlabelled text.
 
-    ``prior`` is the share of toxic documents in the corpus. The fit uses at most ``max_positives``
-    and ``max_unlabelled`` documents, chosen by the hashes of their ids: one text for a repeated id
-    and none for a null id. Without any confirmed document, the model scores every text 0.
+    ``prior`` is the share of toxic documents in the corpus. The lexicon is counted on all
+    documents, with one text for a repeated id. The fit of its weights uses at most
+    ``max_positives`` and ``max_unlabelled`` of them, chosen by the hashes of their ids, and none
+    with a null id. Without any confirmed document, the model scores every text 0.
     """
     if not 0 < prior < 1:
         raise ValueError("the prior must lie strictly between 0 and 1")
-    sample = stored(
-        _draw_sample(ids_and_texts(docs), confirmed, max_positives, max_unlabelled),
-        positives=F.count_if("is_positive"),
-        unlabelled=F.count_if("is_unlabelled"),
-    )
-    if not sample.figures["positives"]:
+    docs, confirmed = ids_and_texts(docs), confirmed.select("doc_id").distinct()
+    marked = _mark_documents(docs, confirmed)
+    positives, unlabelled = marked.agg(F.count_if("is_positive"), F.count("*")).first()
+    if not positives:
         return ToxicityModel(pa.array([], pa.string()), np.zeros(0), -math.inf)
 
-    lexicon = _telling_terms(sample.rows, **sample.figures)
+    lexicon = _telling_terms(marked, positives, unlabelled)
+    sample = stored(_draw_sample(docs, confirmed, max_positives, max_unlabelled))
     describe = partial(_feature_entries, lexicon=lexicon)
     entries = sample.rows.mapInArrow(describe, "doc_id bigint, term bigint, value double").toArrow()
     entries = entries.sort_by([("doc_id", "ascending"), ("term", "ascending")])
@@ -138,6 +138,20 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= REJECTION_SCORE).cast("int"))
 
 
+def _mark_documents(docs: DataFrame, confirmed: DataFrame) -> DataFrame:
+    """Every document once, with its roles. Those without an id are told apart by their texts."""
+    digest = F.when(F.isnull("doc_id"), F.xxhash64("text")).alias("digest")
+    key = F.struct("doc_id", digest).alias("key")
+    confirmed_key = F.struct(F.col("doc_id").cast("bigint"), F.lit(None).cast("bigint"))
+    positives = confirmed.select(confirmed_key.cast("struct<doc_id: bigint, digest: bigint>"))
+    return (
+        docs.groupBy(key)
+        .agg(F.min("text").alias("text"))
+        .join(positives.toDF("key").withColumn("is_confirmed", F.lit(True)), "key", "left")
+        .selectExpr("text", "is_confirmed IS NOT NULL AS is_positive", "true AS is_unlabelled")
+    )
+
+
 def _draw_sample(
     docs: DataFrame, confirmed: DataFrame, max_positives: int, max_unlabelled: int
 ) -> DataFrame:
@@ -157,18 +171,20 @@ def _draw_sample(
     return spread(texts.agg(F.min("text").alias("text")), "doc_id")
 
 
-def _telling_terms(sample: DataFrame, positives: int, unlabelled: int) -> pa.Array:
+def _telling_terms(docs: DataFrame, positives: int, unlabelled: int) -> pa.Array:
     """The terms that are in at least twice as many positives as expected, beyond chance."""
     found = F.col("in_positives")
     expected = F.greatest("in_unlabelled", F.lit(1)) * positives / unlabelled
     evidence = 2 * (found * F.log(found / expected) - (found - expected))
-    terms = (
-        sample.mapInArrow(_count_users, "term string, in_positives double, in_unlabelled double")
+    terms = stored(
+        docs.mapInArrow(_count_users, "term string, in_positives double, in_unlabelled double")
         .groupBy("term")
         .agg(*(F.sum(name).alias(name) for name in ("in_positives", "in_unlabelled")))
         .where((found >= 2) & (found >= 2 * expected) & (evidence >= _LEAST_EVIDENCE))
     )
-    return terms.select("term").toArrow()["term"].combine_chunks().sort()
+    lexicon = terms.rows.select("term").toArrow()["term"].combine_chunks().sort()
+    terms.discard()
+    return lexicon
 
 
 def _count_users(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

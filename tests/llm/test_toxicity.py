@@ -98,6 +98,15 @@ def test_a_bounded_sample_is_enough_and_whole_texts_are_scored(spark):
     assert [score >= 0.5 for (score,) in scored.collect()] == [False, False, False, True]
 
 
+def test_the_lexicon_is_counted_on_all_documents_however_small_the_sample(spark):
+    confirmed = spark.createDataFrame([(doc_id,) for doc_id in TOXIC_IDS], "doc_id bigint")
+    whole = train_toxicity_model(frame(spark, corpus()), confirmed, 1 / 6)
+    sampled = train_toxicity_model(frame(spark, corpus() * 2), confirmed, 1 / 6, 5, 20)
+
+    assert {"grobnik", "zarfling", "mudwump", "snerk"} <= set(sampled.lexicon.to_pylist())
+    assert sampled.lexicon.equals(whole.lexicon)
+
+
 @pytest.mark.parametrize("docs", [odd_docs(), []], ids=["odd", "empty"])
 def test_without_confirmed_examples_every_score_is_zero(spark, docs):
     model = train_from_labels(frame(spark, docs), frame(spark, [], "labels"))
