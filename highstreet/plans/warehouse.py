@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from highstreet.features.checkins import checkin_events
 from highstreet.features.listings import business_places
-from highstreet.operators.joins import skew_join, where_filled
+from highstreet.operators.joins import measure_salts, salted_join, where_filled
 from highstreet.operators.ranking import number_rows, top_k_per_group
+from highstreet.operators.sizing import small_tasks
 from highstreet.session import run_side_by_side
-from highstreet.sources.tables import read_for_parsing, read_tables
+from highstreet.sources.scratch import temporary_table
+from highstreet.sources.tables import for_parsing, read_tables
 from highstreet.sources.versions import new_version
 
 FACTS = "activity"
@@ -57,7 +59,8 @@ def write_warehouse(
         "users": where_filled(users, "user_id").select("user_id").distinct(),
     }
     run_side_by_side(spark, write_numbered, list(members))
-    write(FACTS, _facts(events, tables["businesses"], tables["users"]))
+    with temporary_table(_daily_totals(events)) as daily:
+        write(FACTS, _facts(daily, tables))
     write("calendar", _calendar(tables[FACTS]))
     verify_keys(tables)
     return tables
@@ -75,13 +78,28 @@ def verify_keys(tables: dict[str, DataFrame]) -> None:
     run_side_by_side(tables[FACTS].sparkSession, verify, list(DIMENSION_KEYS))
 
 
-def _facts(events: DataFrame, businesses: DataFrame, users: DataFrame) -> DataFrame:
-    """Events are totalled before the joins, and again after, as unknown ids fall together."""
+def _daily_totals(events: DataFrame) -> DataFrame:
     date_key = F.zeroifnull(F.year("date") * 10_000 + F.month("date") * 100 + F.day("date"))
-    daily = events.groupBy("activity", "business_id", "user_id", date_key.alias("date_key")).agg(
+    return events.groupBy("activity", "business_id", "user_id", date_key.alias("date_key")).agg(
         F.count("*").alias("event_count"), F.sum("stars").alias("total_stars")
     )
-    keyed = skew_join(skew_join(daily, businesses, "business_id", "left"), users, "user_id", "left")
+
+
+def _look_up(rows: DataFrame, **dimensions: DataFrame) -> DataFrame:
+    """Add to stored rows the columns of each dimension, which is passed under the name of its key.
+
+    All check-ins have the same missing user. Their rows compress so well that adaptive execution
+    would leave them in one task, so frequent keys are counted and salted.
+    """
+    joined = rows
+    for key, dimension in dimensions.items():
+        joined = salted_join(joined, dimension, key, measure_salts(rows, key), "left")
+    return joined
+
+
+def _facts(daily: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Events are totalled before the joins, and again after, as unknown ids fall together."""
+    keyed = _look_up(daily, business_id=tables["businesses"], user_id=tables["users"])
     keys = (F.zeroifnull(key).alias(key) for key in DIMENSION_KEYS.values())
     totals = (F.sum(name).alias(name) for name in ("event_count", "total_stars"))
     return keyed.groupBy("activity", *keys).agg(*totals)
@@ -101,12 +119,10 @@ def activity_warehouse(
 
     Each run is a new version, which replaces all four tables at once when it has been verified.
     """
-    names = ("businesses", "site_users", "reviews", "tips")
-    businesses, users, reviews, tips = read_tables(spark, data_dir, *names)
-    events = distinct_events(reviews, tips, read_for_parsing(spark, data_dir, "checkins"))
-    with new_version(spark, output_dir, "warehouse") as path:
+    inputs = read_tables(spark, data_dir, "businesses", "site_users", "reviews", "tips", "checkins")
+    businesses, users, reviews, tips, checkins = inputs
+    with small_tasks(*inputs), new_version(spark, output_dir, "warehouse") as path:
+        events = distinct_events(reviews, tips, for_parsing(checkins))
         tables = write_warehouse(businesses, users, events, path)
-    placed = skew_join(tables[FACTS], tables["businesses"], "business_key")
-    return skew_join(placed, tables["users"], "user_key").select(
-        *tables[FACTS].columns, "business_id", "state", "city", "user_id"
-    )
+    shown = _look_up(tables[FACTS], business_key=tables["businesses"], user_key=tables["users"])
+    return shown.select(*tables[FACTS].columns, "business_id", "state", "city", "user_id")
