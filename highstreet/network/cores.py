@@ -6,6 +6,9 @@ One drop sets off others mostly among nodes with the same bound, a *shell*. Shel
 unit of work: a task follows such a cascade to its end, which takes far fewer Spark jobs than one
 per link of the cascade. A shell too large for a task is split into blocks. After the first step,
 only the frontier is checked again: the nodes that a neighbour has dropped below.
+
+Tables with a row per node compress so well that Spark would gather and broadcast them in every
+step, so their joins ask for a merge.
 """
 
 import numpy as np
@@ -44,8 +47,8 @@ def _after(drops: DataFrame, state: DataFrame, index: EdgeIndex) -> DataFrame:
     losses = index.send(drops).groupBy("dst").agg(F.min("bound"), F.max("earlier"))
     lost_support = F.expr("coalesce(lowest < bound AND bound <= highest, false)")
     return (
-        state.join(drops.selectExpr("node", "bound AS lowered"), "node", "left")
-        .join(losses.toDF("node", "lowest", "highest"), "node", "left")
+        state.join(drops.selectExpr("node", "bound AS lowered").hint("merge"), "node", "left")
+        .join(losses.toDF("node", "lowest", "highest").hint("merge"), "node", "left")
         .withColumn("bound", F.coalesce("lowered", "bound"))
         .withColumn("is_shaken", F.max(lost_support).over(Window.partitionBy("anchor")))
         .select(*state.columns)
@@ -57,11 +60,12 @@ def _anchors(edges: DataFrame, degrees: DataFrame, edges_per_block: int) -> Data
 
     A chain unravels one node at a time, so it must not be scattered over blocks.
     """
-    thin = degrees.where("degree = 2").select("node")
+    thin = degrees.where("degree = 2").select("node").hint("merge")
     chain_edges = skew_join(edges, thin.toDF("src"), "src", "left_semi")
     chains = connected_components(skew_join(chain_edges, thin.toDF("dst"), "dst", "left_semi"))
     fitting = group_sizes(chains, "component").where(2 * F.col("group_size") <= edges_per_block)
-    anchored = degrees.join(skew_join(chains, fitting, "component", "left_semi"), "node", "left")
+    short_chains = skew_join(chains, fitting.hint("merge"), "component", "left_semi")
+    anchored = degrees.join(short_chains.hint("merge"), "node", "left")
     return anchored.selectExpr("node", "degree", "coalesce(component, node) AS anchor")
 
 
@@ -83,7 +87,7 @@ def _neighbourhoods(index: EdgeIndex, nodes: DataFrame, to_check: DataFrame) ->
     """
     others = nodes.selectExpr("node AS dst", "bound AS their_bound", "block AS their_block")
     return (
-        skew_join(index.send(to_check), others, "dst")
+        skew_join(index.send(to_check), others.hint("merge"), "dst")
         .selectExpr(
             "bound",
             "block",

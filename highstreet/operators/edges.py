@@ -38,7 +38,8 @@ class EdgeIndex:
 
         most_partitions = shuffle_partitions(edges.sparkSession)
         share = max(math.ceil(self.edge_count / most_partitions), min_edges_per_partition)
-        partitions = max(math.ceil(self.edge_count / share), 1)
+        # A single partition is not known to be partitioned by source, and would be shuffled again.
+        partitions = max(math.ceil(self.edge_count / share), 2)
         self._hub_edges = None
         if (degrees.figures["highest"] or 0) > share:
             hubs = self.degrees.where(F.col("degree") > share).collect()
@@ -46,11 +47,17 @@ class EdgeIndex:
             self._hub_edges = edges.where(self._from_hub).repartition(partitions, "dst").persist()
             edges = edges.where(~self._from_hub)
         self._edges = edges.repartition(partitions, "src").sortWithinPartitions("src").persist()
+        # Spark knows the partitioning of a cache only once it is filled.
+        self._edges.count()
 
     def send(self, state: DataFrame) -> DataFrame:
-        """Join each row of ``state``, one per ``node``, to that node's outgoing edges."""
+        """Join each row of ``state``, one per ``node``, to that node's outgoing edges.
+
+        The state goes straight to the edges. A broadcast would take it through the process that
+        runs the job, in every step.
+        """
         state = state.withColumnRenamed("node", "src")
-        sent = self._edges.join(state, "src")
+        sent = self._edges.join(state.hint("merge"), "src")
         if self._hub_edges is None:
             return sent
         hub_state = F.broadcast(state.where(self._from_hub))
