@@ -14,8 +14,9 @@ from highstreet.features.listings import business_categories
 from highstreet.functions.text import terms
 from highstreet.operators.joins import skew_join, where_filled
 from highstreet.operators.ranking import top_k_per_group
+from highstreet.operators.sizing import small_tasks
 from highstreet.sources.scratch import materialize
-from highstreet.sources.tables import read_for_parsing, read_tables
+from highstreet.sources.tables import read_tables
 from highstreet.sources.versions import new_version
 
 SUGGESTIONS = 3
@@ -27,7 +28,11 @@ _MIN_SURPRISE = 4
 
 
 def business_clues(businesses: DataFrame, reviews: DataFrame, tips: DataFrame) -> DataFrame:
-    """The distinct clues of each business, as hashes that also tell their origin."""
+    """The distinct clues of each business, as hashes that also tell their origin.
+
+    Both the texts and the clues are kept together by business, so a task that combines them holds
+    only its own businesses. Spark splits up a business that has too many for one task.
+    """
 
     def clues(rows: DataFrame, origin: str, values: Column) -> DataFrame:
         found = rows.select("business_id", F.explode(values).alias("value"))
@@ -37,8 +42,10 @@ def business_clues(businesses: DataFrame, reviews: DataFrame, tips: DataFrame) -
     return (
         clues(businesses, "name", terms("name"))
         .union(clues(businesses, "attribute", F.map_keys("attributes")))
-        .union(clues(texts, "text", terms("text")))
+        .union(clues(texts.hint("rebalance", "business_id"), "text", terms("text")))
         .distinct()
+        .hint("rebalance", "business_id")
+        .sortWithinPartitions("business_id")
     )
 
 
@@ -111,17 +118,18 @@ def category_suggestion_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Suggest three categories for every business, by a model that never saw its own."""
-    businesses, tips = read_tables(spark, data_dir, "businesses", "tips")
-    reviews = read_for_parsing(spark, data_dir, "reviews")
-    clues = materialize(business_clues(businesses, reviews, tips))
-    categories = materialize(business_categories(businesses))
-    with new_version(spark, output_dir, "categories") as path:
-        model = CategoryModel(spark, path)
-        model.train(clues, categories)
+    businesses, reviews, tips = read_tables(spark, data_dir, "businesses", "reviews", "tips")
     ids = where_filled(businesses, "business_id").select("business_id").distinct()
+    with small_tasks(businesses, reviews, tips):
+        clues = materialize(business_clues(businesses, reviews, tips))
+        categories = materialize(business_categories(businesses))
+        with new_version(spark, output_dir, "categories") as path:
+            model = CategoryModel(spark, path)
+            model.train(clues, categories)
+        suggested = materialize(model.suggest(ids, clues))
+    listed = categories.withColumn("found", F.lit(True))
     return (
-        model.suggest(ids, clues)
-        .join(categories.withColumn("found", F.lit(True)), ["business_id", "category"], "left")
+        suggested.join(listed, ["business_id", "category"], "left")
         .withColumn("is_listed", F.isnotnull("found"))
         .select("business_id", "position", "category", "score", "is_listed")
     )
