@@ -1,7 +1,8 @@
 """For every member, the k others with whom it shares the most groups: exact, despite huge groups.
 
-Pairing the members of a group is quadratic in its size, so only small groups are paired. In the
-large ones, the *crowds*, members never meet:
+Pairing the members of a group is quadratic in its size, so only the smaller groups are paired, by
+:mod:`highstreet.operators.pairing`: as many of them as keep the pairs in proportion to the input.
+In the large ones, the *crowds*, members never meet:
 
 * Members that are in exactly the same crowds are of one *kind*, and only kinds are compared. The
   members of a kind are queued in tie-break order. Anyone far back who shares nothing but crowds
@@ -16,16 +17,28 @@ What stays quadratic is the number of different kinds in crowds that they have n
 
 from dataclasses import dataclass
 from enum import Enum
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from highstreet.operators.joins import chunked_join, group_sizes, skew_join
-from highstreet.operators.ranking import join_leading, number_within_groups, top_k_per_group
+from highstreet.operators.pairing import PAIRS_PER_BLOCK, contending_pairs
+from highstreet.operators.ranking import (
+    join_leading,
+    number_rows,
+    number_within_groups,
+    top_k_per_group,
+)
 from highstreet.sources.scratch import materialize
 
+Counts = TypeVar("Counts")
+
 _TRAITS = ["size", "kind", "aside"]
 _KINDS = ["kind", "partner_kind"]
+_PAIR = ["member", "size", "partner", "partner_size"]
+# The members of a paired group travel as one row.
+_LONGEST_LIST = 2**14
 
 
 class Measure(Enum):
@@ -40,9 +53,10 @@ class OverlapSearch:
     """A search for each member's ``k`` best partners with at least ``min_shared`` common groups.
 
     ``skip_adjacent`` is for a symmetric graph, whose nodes are both members and groups: a member's
-    own groups are then ruled out as its partners. A crowd has more than ``crowd_size`` members, and
-    up to ``crowds_per_member`` crowds with that many kinds are set aside. These two only move work
-    between the ways of meeting and never change the result.
+    own groups are then ruled out as its partners. Groups of up to ``crowd_size`` members are
+    paired, and larger ones too while that makes no more than so many pairs per membership. Up to
+    ``crowds_per_member`` crowds with more than that many kinds are set aside. These two and
+    ``pairs_per_block`` only move work between the ways of meeting and never change the result.
     """
 
     k: int
@@ -51,6 +65,7 @@ class OverlapSearch:
     skip_adjacent: bool = False
     crowd_size: int = 64
     crowds_per_member: int = 4
+    pairs_per_block: int = PAIRS_PER_BLOCK
 
     def run(self, memberships: DataFrame) -> DataFrame:
         """Search distinct, non-null rows of ``member`` and ``group``.
@@ -59,36 +74,83 @@ class OverlapSearch:
         the least partner.
         """
         memberships = materialize(memberships)
-        seats, is_crowd = _in_shared_groups(memberships), F.col("group_size") > self.crowd_size
-        profiles, kind_pairs = self._sort_into_kinds(memberships, seats.where(is_crowd))
-        pairs = (
-            _meet_in_small_groups(skew_join(seats.where(~is_crowd), profiles, "member"), kind_pairs)
-            .unionByName(self._meet_in_queues(profiles.where("kind IS NOT NULL"), kind_pairs))
-            .where((F.col("shared") >= self.min_shared) & (F.col("member") != F.col("partner")))
-            .groupBy("member", "partner", "size", "partner_size")
-            .agg(F.max("shared").alias("shared"))
+        if dict(memberships.dtypes)["member"] == "bigint":
+            return self._search(memberships)
+        numbers = number_rows(memberships.select("member").distinct(), ["member"])
+        nodes = ["member", "group"] if self.skip_adjacent else ["member"]
+        found = self._search(materialize(_translate(memberships, nodes, numbers)))
+        return _translate(found, ["member", "partner"], numbers.select("position", "member"))
+
+    def _search(self, memberships: DataFrame) -> DataFrame:
+        """:meth:`run` for stored memberships whose members are numbers."""
+        seats = _in_shared_groups(memberships)
+        limit, has_crowds = self._pairing_limit(seats)
+        is_crowd = F.col("group_size") > limit
+        members = self._describe_members(memberships, seats, is_crowd)
+        askers = members.drop("kind").withColumn("depth", self._depth())
+        pairs = contending_pairs(
+            seats.where(~is_crowd), askers, self._likeness, self.min_shared, self.pairs_per_block
         )
+        if has_crowds:
+            in_crowds = members.where("crowds > 0").select("member", "size", "kind")
+            profiles, kind_pairs = self._sort_into_kinds(in_crowds, seats.where(is_crowd))
+            pairs = (
+                _add_common_crowds(pairs, profiles, kind_pairs)
+                .unionByName(self._meet_in_queues(profiles, kind_pairs))
+                .where((F.col("shared") >= self.min_shared) & (F.col("member") != F.col("partner")))
+                .groupBy(*_PAIR)
+                .agg(F.max("shared").alias("shared"))
+            )
         if self.skip_adjacent:
             adjacent = memberships.withColumnRenamed("group", "partner")
             pairs = pairs.join(adjacent, ["member", "partner"], "left_anti")
         scored = pairs.select("member", "partner", "shared", self._score().alias("score"))
         return top_k_per_group(scored, ["member"], [F.desc("score"), "partner"], self.k)
 
-    def _score(self) -> Column:
-        shared, both_sizes = F.col("shared"), F.col("size") + F.col("partner_size")
+    def _likeness(self, shared: Counts, both_sizes: Counts) -> Counts:
         return shared if self.measure is Measure.SHARED else shared / (both_sizes - shared)
 
+    def _score(self) -> Column:
+        return self._likeness(F.col("shared"), F.col("size") + F.col("partner_size"))
+
+    def _depth(self) -> Column:
+        """How many others a member needs for ``k`` to be left when some have been ruled out."""
+        return self.k + (F.col("size") if self.skip_adjacent else F.lit(0))
+
+    def _pairing_limit(self, seats: DataFrame) -> tuple[int, bool]:
+        """The size up to which groups are paired, and whether any group is larger."""
+        doublings = F.ceil(F.log2("group_size"))
+        size_class = F.when(F.col("group_size") > self.crowd_size, doublings)
+        figures = F.max("group_size"), F.sum("group_size"), F.count("*")
+        classes = sorted(row[1:] for row in seats.groupBy(size_class).agg(*figures).collect())
+        limit, budget = self.crowd_size, self.crowd_size * sum(count for *_, count in classes)
+        for largest, pairs, _ in classes:
+            budget -= pairs
+            if budget < 0 or largest > max(_LONGEST_LIST, limit):
+                return limit, True
+            limit = max(limit, largest)
+        return limit, False
+
+    def _describe_members(
+        self, memberships: DataFrame, seats: DataFrame, is_crowd: Column
+    ) -> DataFrame:
+        """Each member's ``size``, ``kind``, number of ``crowds`` and ``load`` of other pairs."""
+        digests = (
+            F.bit_xor(F.when(is_crowd, F.xxhash64("group", F.lit(it)))).alias(it) for it in "ab"
+        )
+        traits = seats.groupBy("member").agg(
+            F.struct(*digests).alias("kind"),
+            F.count_if(is_crowd).alias("crowds"),
+            F.sum(F.when(~is_crowd, F.col("group_size"))).alias("load"),
+        )
+        sizes = memberships.groupBy("member").agg(F.count("*").alias("size"))
+        large_enough = sizes.where(F.col("size") >= self.min_shared)
+        return materialize(large_enough.join(traits.hint("merge"), "member"))
+
     def _sort_into_kinds(
-        self, memberships: DataFrame, in_crowds: DataFrame
+        self, members: DataFrame, in_crowds: DataFrame
     ) -> tuple[DataFrame, DataFrame]:
         """Each member's traits; and for pairs of kinds, the crowds in which they have ``met``."""
-        digest = F.struct(*(F.bit_xor(F.xxhash64("group", F.lit(it))).alias(it) for it in "ab"))
-        members = materialize(
-            memberships.groupBy("member")
-            .agg(F.count("*").alias("size"))
-            .where(F.col("size") >= self.min_shared)
-            .join(in_crowds.groupBy("member").agg(digest.alias("kind")), "member", "left")
-        )
         seats = skew_join(in_crowds, members, "member").select("kind", "group").distinct()
         seats = materialize(skew_join(seats, group_sizes(seats, "group"), "group"))
         mixed = seats.where(F.col("group_size") > self.crowd_size)
@@ -124,7 +186,7 @@ class OverlapSearch:
         )
         by_kind = profiles.select("*", queue(kind=F.col("kind")))
         queued = by_kind.union(in_queues_of_crowds(profiles))
-        depth = self.k + (F.col("size") + 1 if self.skip_adjacent else F.lit(1))
+        depth = self._depth() + 1
         order = ["partner"] if self.measure is Measure.SHARED else ["partner_size", "partner"]
         candidates = (
             join_leading(requests, _as_partners(queued), ["queue"], order, depth)
@@ -138,6 +200,14 @@ class OverlapSearch:
         return handed.select("member", "size", "partner", "partner_size", "shared")
 
 
+def _translate(rows: DataFrame, names: list[str], lookup: DataFrame) -> DataFrame:
+    """In the named columns, replace each value of the lookup's first column by its second."""
+    for name in names:
+        joined = skew_join(rows, lookup.toDF(name, "translated"), name)
+        rows = joined.withColumn(name, F.col("translated")).select(*rows.columns)
+    return rows
+
+
 def _in_shared_groups(memberships: DataFrame) -> DataFrame:
     """The memberships in groups of several members, with the ``group_size``.
 
@@ -163,19 +233,14 @@ def _pair_kinds(seats: DataFrame) -> DataFrame:
     return counts.union(reverse).toDF(*_KINDS, "met")
 
 
-def _meet_in_small_groups(seats: DataFrame, kind_pairs: DataFrame) -> DataFrame:
-    """The pairs that share a small group, both ways, with all the groups that they share."""
-    met = (
-        chunked_join(seats, _as_partners(seats), ["group"], salt_by=["partner"])
-        .where("member < partner")
-        .groupBy("member", "size", "partner", "partner_size", *_KINDS)
-        .agg((F.count("*") + F.max(_both_aside())).alias("shared"))
-    )
-    one, other = ["member", "size"], ["partner", "partner_size"]
-    return skew_join(met, kind_pairs, _KINDS, "left").select(
-        F.stack(F.lit(2), *one, *other, *other, *one).alias(*one, *other),
-        (F.col("shared") + F.zeroifnull("met")).alias("shared"),
-    )
+def _add_common_crowds(pairs: DataFrame, profiles: DataFrame, kind_pairs: DataFrame) -> DataFrame:
+    """Complete the count of ``shared`` groups for the pairs of which both are in some crowd."""
+    traits = profiles.drop("size")
+    described = skew_join(pairs.where("unseen > 0"), traits, "member")
+    described = skew_join(described, _as_partners(traits), "partner")
+    in_all = F.col("shared") + _both_aside() + F.zeroifnull("met")
+    completed = skew_join(described, kind_pairs, _KINDS, "left").select(*_PAIR, in_all)
+    return pairs.where("unseen = 0").select(*_PAIR, "shared").union(completed)
 
 
 def _subsets(items: Column) -> Column:

@@ -21,3 +21,20 @@ def plan_of(frame: DataFrame) -> str:
             skipped_depth = depth if "== Initial Plan ==" in line else math.inf
             kept.append(line)
     return "\n".join(kept)
+
+
+def shuffled_rows(frame: DataFrame) -> int:
+    """Collect a frame, and count the rows that its shuffles wrote."""
+    frame.collect()
+    total, nodes = 0, [frame._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        name, children = node.nodeName(), node.children()
+        nodes += [children.apply(at) for at in range(children.size())]
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif name == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+    return total
