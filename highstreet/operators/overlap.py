@@ -102,7 +102,7 @@ class OverlapSearch:
                 .agg(F.max("shared").alias("shared"))
             )
         if self.skip_adjacent:
-            adjacent = memberships.withColumnRenamed("group", "partner")
+            adjacent = memberships.withColumnRenamed("group", "partner").hint("merge")
             pairs = pairs.join(adjacent, ["member", "partner"], "left_anti")
         scored = pairs.select("member", "partner", "shared", self._score().alias("score"))
         return top_k_per_group(scored, ["member"], [F.desc("score"), "partner"], self.k)
