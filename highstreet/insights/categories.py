@@ -10,11 +10,13 @@ from highstreet.features.reviews import is_rated
 from highstreet.functions.sketches import distinct_sketch
 from highstreet.operators.joins import chunked_join, group_sizes, where_filled
 from highstreet.operators.ranking import top_k_per_group
+from highstreet.operators.sizing import estimated_bytes
 from highstreet.sources.scratch import materialize
 from highstreet.sources.tables import read_table, read_tables
 from highstreet.sources.versions import new_version
 
 TOP_PER_CATEGORY = 20
+MAX_BROADCAST_LISTING_BYTES = 2**20
 
 SKETCH_SCHEMA = "category string, review_year int, authors binary"
 
@@ -38,15 +40,21 @@ def compare_attribute_ratings(businesses: DataFrame, reviews: DataFrame) -> Data
     """Per category and attribute, the mean rating of the businesses with and without it.
 
     The businesses without an attribute are the category's total minus those with it, so absent
-    combinations are never built.
+    combinations are never built. Spark judges exploded rows by the size of the listings that they
+    come from and would broadcast them, so all but very small tables are joined by merging.
     """
+    is_small = estimated_bytes(businesses) <= MAX_BROADCAST_LISTING_BYTES
+
+    def by_business(rows: DataFrame, others: DataFrame) -> DataFrame:
+        return rows.join(others if is_small else others.hint("merge"), "business_id")
+
     ratings = reviews.where(is_rated()).groupBy("business_id").agg(F.avg("stars").alias("rating"))
-    rated = materialize(business_categories(businesses).join(ratings, "business_id"))
+    rated = materialize(by_business(business_categories(businesses), ratings))
     everyone = rated.groupBy("category").agg(
         F.count("*").alias("all_count"), F.sum("rating").alias("all_sum")
     )
     having = (
-        rated.join(present_attributes(businesses), "business_id")
+        by_business(rated, present_attributes(businesses))
         .groupBy("category", "attribute")
         .agg(F.count("*").alias("with_count"), F.sum("rating").alias("with_sum"))
     )
