@@ -14,6 +14,8 @@ MEASURES = ("stars", *VOTE_COLUMNS)
 LOWEST_RATING = 1
 HIGHEST_RATING = 5
 
+_UNIQUE = "highstreet.unique"
+
 
 def is_rated() -> Column:
     """Whether a review's stars lie on the rating scale."""
@@ -47,14 +49,21 @@ def score_authors(reviews: DataFrame) -> DataFrame:
     )
 
 
+def with_unique_ids(reviews: DataFrame) -> DataFrame:
+    """Vouch that no ``review_id`` occurs twice in rows that will be scored as they are."""
+    return reviews.withMetadata("review_id", {_UNIQUE: True})
+
+
 def score_businesses(reviews: DataFrame) -> DataFrame:
     """Per business, the number of distinct reviews and the totals over all its rows.
 
     ``total_users_reviewed`` keeps the name that report readers know, but counts review ids. Its
     first shuffle is by business and review, which spreads the busiest business over all tasks.
+    Reviews :func:`with_unique_ids` are counted where they lie and do without that shuffle.
     """
+    count = F.count if reviews.schema["review_id"].metadata.get(_UNIQUE) else F.count_distinct
     return reviews.groupBy("business_id").agg(
-        F.count_distinct("review_id").alias("total_users_reviewed"),
+        count("review_id").alias("total_users_reviewed"),
         *measure_totals(),
         value_received(),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from highstreet.features.checkins import checkin_events
 from highstreet.feed.merging import DeliveryMerge
 from highstreet.feed.records import text_field, usable_lines
+from highstreet.operators.joins import sifted_join
 from highstreet.sources.schemas import CHECKIN
 from highstreet.sources.scratch import materialize, new_folder
 from highstreet.sources.stored_table import StoredTable
@@ -26,22 +27,25 @@ class CheckinLog(DeliveryMerge):
         self.table = StoredTable(spark, f"{root}/checkins", _SCHEMA)
 
     def load(self, exported: DataFrame, **notes: Any) -> None:
-        """Start the table from the lists of a full export."""
-        events = checkin_events(for_parsing(exported)).distinct()
+        """Start the table from the lists of a full export.
+
+        The check-ins of a business lie together, so they are totalled before any later shuffle.
+        """
+        events = checkin_events(for_parsing(exported)).repartitionByRange(*_EVENT).distinct()
         self.table.replace(events.withColumn("was_delivered", F.lit(False)), **notes)
 
     def merge(self, feed_lines: DataFrame, **notes: Any) -> None:
         """Insert the delivered check-ins that are not stored yet.
 
-        The stored table is first narrowed to the delivered check-ins. While a delivery is small
-        enough to broadcast, the table is then only scanned and never shuffled.
+        The stored table is first narrowed to the delivered check-ins, so most of it is only scanned
+        and never shuffled.
         """
         names = CHECKIN.schema.names
         lists = usable_lines(feed_lines, CHECKIN, names).select(
             *(text_field(name).alias(name) for name in names)
         )
         delivered = materialize(checkin_events(lists).distinct())
-        known = self.table.read().join(delivered, _EVENT, "left_semi")
+        known = sifted_join(self.table.read(), delivered, "left_semi")
         added = delivered.join(known, _EVENT, "left_anti")
         self.table.commit(added.withColumn("was_delivered", F.lit(True)), **notes)
 

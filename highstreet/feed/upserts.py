@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from highstreet.features.reviews import MEASURES
 from highstreet.feed.merging import DeliveryMerge
 from highstreet.feed.records import typed_records, usable_lines
-from highstreet.operators.joins import skew_join, where_filled
+from highstreet.operators.joins import sifted_join, where_filled
 from highstreet.operators.ranking import top_k_per_group
 from highstreet.sources.schemas import BUSINESS, FEED_LINES, REVIEW, USER
 from highstreet.sources.scratch import materialize, new_folder
@@ -54,7 +54,7 @@ class CurrentRecords(DeliveryMerge):
         challengers = materialize(self._newest(delivered))
         version, to_beat = F.struct(self.time_column, "source_line_id"), F.col("to_beat")
         stored = (
-            skew_join(self.table.read(), challengers.select(self.key), self.key, "left_semi")
+            sifted_join(self.table.read(), challengers.select(self.key), "left_semi")
             .groupBy(self.key)
             .agg(F.max(version).alias("to_beat"))
         )

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from highstreet.features.reviews import with_unique_ids
 from highstreet.feed.checkin_log import CheckinLog
 from highstreet.feed.upserts import CurrentBusinesses, CurrentReviews, CurrentUsers
 from highstreet.plans.daily import write_reports
@@ -29,7 +30,10 @@ def current_tables(
     merged = run_side_by_side(spark, lambda it: it.refresh(data_dir, until), list(stored.values()))
     tables = dict(zip(stored, merged))
     as_list = F.col("checked_in_at").cast("string").alias("date")
-    return tables | {"checkins": tables["checkins"].select("business_id", as_list)}
+    return tables | {
+        "reviews": with_unique_ids(tables["reviews"]),
+        "checkins": tables["checkins"].select("business_id", as_list),
+    }
 
 
 def refreshed_reports(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from highstreet.operators.joins import skew_join
+from highstreet.operators.joins import sifted_join
 from highstreet.sources.files import exists, list_names, locate, read_text, write_text
 from highstreet.sources.leases import sole_writer
 
@@ -171,7 +171,7 @@ class StoredTable:
         if not (self.key and later):
             return self._scan([*oldest, *later])
         changes = self._scan(later)
-        untouched = skew_join(self._scan(oldest), changes.select(*self.key), self.key, "left_anti")
+        untouched = sifted_join(self._scan(oldest), changes.select(*self.key), "left_anti")
         if any(len(layers) > 2 for layers in parts):
             folder = F.replace("_metadata.file_path", "_metadata.file_name")
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_folder"))
