@@ -18,6 +18,7 @@ MIN_GAIN = 0.002
 _STAND_STILL_ONE_IN = 4
 # Moves at the same time can undo each other, so the gain is judged over this many sweeps.
 _PATIENCE = 2
+_OFFERS_PER_PART = 50_000
 
 
 def detect_communities(edges: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
@@ -54,7 +55,8 @@ def _sweep(index: EdgeIndex, state: DataFrame, total_weight: int, seed: int) ->
     """Every node joins the community that it had ``chosen``, offers it around, and chooses anew.
 
     ``own_gain`` is what a node adds to modularity by not being alone. An offer carries the
-    community's volume and an edge its receiver's strength, so offers are never joined.
+    community's volume and an edge its receiver's strength, so offers are never joined. Those to one
+    node meet in one task and are shuffled only once; a hub's are split into parts by community.
     """
     state = state.select("node", "strength", F.col("chosen").alias("community"))
     members = skew_join(state, _volumes(state), "community")
@@ -68,10 +70,14 @@ def _sweep(index: EdgeIndex, state: DataFrame, total_weight: int, seed: int) ->
     appeal = F.struct(is_own & stands_still, "gain", F.xxhash64("community"))
     return (
         offers.union(staying)
-        .groupBy("node", "strength", "community")
+        .withColumn("part", F.pmod("community", F.ceil(F.col("strength") / _OFFERS_PER_PART)))
+        .repartition("node", "part")
+        .groupBy("node", "part", "strength", "community")
         .agg(gain.alias("gain"), F.some("is_own").alias("is_own"))
-        .groupBy("node", "strength")
+        .where(is_own | ~stands_still)
+        .groupBy("node")
         .agg(
+            F.max("strength").alias("strength"),
             F.max_by("community", appeal).alias("chosen"),
             F.max(F.when(is_own, F.col("community"))).alias("community"),
             F.max(F.when(is_own, F.col("gain"))).alias("own_gain"),
