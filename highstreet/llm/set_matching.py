@@ -11,6 +11,7 @@ those that this does not join to the leader's class then meet the rest of the li
 """
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from highstreet.llm.corpus import stored
 from highstreet.llm.words import let
 from highstreet.operators.edges import both_ways
 from highstreet.operators.joins import chunked_join, skew_join
+from highstreet.sources.scratch import WorkingTable
 
 MIN_SIMILARITY = 0.8
 
@@ -26,7 +28,9 @@ _LIST = ["member", "length_partition"]
 # Bounds are loosened by this much, so that rounding never prunes a pair at the threshold.
 _ROUNDING = 1e-9
 _BITMAP_WORDS = 4
+_BITS = [f"bits_{word}" for word in range(_BITMAP_WORDS)]
 _LINKS_PER_TASK = 100_000
+_PASSES = 2
 
 
 def jaccard(left: Column, right: Column) -> Column:
@@ -50,11 +54,12 @@ def with_similarity_classes(rows: DataFrame, min_similarity: float = MIN_SIMILAR
     least_id = F.min("row.doc_id")
     node = F.struct(F.isnull(least_id).alias("lacks_id"), least_id.alias("doc_id"), "set_id")
     members = F.first("row.signatures").alias("members")
-    sets = stored(keyed.groupBy("set_id").agg(node.alias("node"), members)).rows
+    sets = stored(keyed.groupBy("set_id").agg(node.alias("node"), members))
 
-    roots = _connect(_find_links(sets, min_similarity))
+    roots = _connect(_find_links(sets.rows, min_similarity))
     class_id = F.coalesce("root", "node")["doc_id"].alias("class_id")
-    named = sets.join(roots, "node", "left").select("set_id", class_id)
+    named = stored(sets.rows.join(roots, "node", "left").select("set_id", class_id)).rows
+    sets.discard()
     return skew_join(keyed, named, "set_id").select("row.*", "class_id")
 
 
@@ -73,26 +78,25 @@ def _find_links(sets: DataFrame, min_similarity: float) -> DataFrame:
     ).rows
 
     traits = sets.join(homes, "node", "left").select(
-        "set_id", F.coalesce("home", "node").alias("home"), _bitmap(F.col("members")).alias("bits")
+        "set_id", F.coalesce("home", "node").alias("home"), *_bitmap(F.col("members"))
     )
     of_leaders = homes.selectExpr("node.set_id AS leader", "home AS leaders_home")
     is_stray = F.expr("leader NOT IN (set_id, home.set_id) AND NOT home <=> leaders_home")
-    entry = F.struct("set_id", "home", "length", "left", "is_target", "bits").alias("b")
+    entry = ["set_id", "home", "length", "left", "is_target", *_BITS]
     described = skew_join(skew_join(entries, traits, "set_id"), of_leaders, "leader", "left")
-    everyone = stored(described.select(*_LIST, "group_size", entry, is_stray.alias("stray"))).rows
-    strays = everyone.where("stray").drop("stray").withColumnRenamed("b", "a")
-
-    both_lengths = F.col("a.length") + F.col("b.length")
-    least_apart = sum(
-        F.bit_count(F.col("a.bits")[word].bitwiseXOR(F.col("b.bits")[word]))
-        for word in range(_BITMAP_WORDS)
-    )
-    most_shared = F.least("a.left", "b.left", (both_lengths - least_apart) / 2)
+    everyone = stored(described.select(*_LIST, "group_size", *entry, is_stray.alias("stray"))).rows
+    as_stray = {name: f"stray_{name}" for name in entry}
+    strays = everyone.where("stray").drop("stray").withColumnsRenamed(as_stray)
+
+    # These tests are compiled into the join's innermost loop; plain columns keep that code short.
+    both_lengths = F.col("stray_length") + F.col("length")
+    least_apart = sum(F.bit_count(F.col(as_stray[it]).bitwiseXOR(F.col(it))) for it in _BITS)
+    most_shared = F.least("stray_left", "left", (both_lengths - least_apart) * 0.5)
     pairs = (
-        chunked_join(strays, everyone, _LIST, ["b.set_id"])
-        .where("a.home != b.home AND (a.is_target OR b.is_target)")
-        .where(most_shared >= bound * (both_lengths - most_shared))
-        .selectExpr("a.set_id AS src", "b.set_id AS dst", "a.home AS one", "b.home AS other")
+        chunked_join(strays, everyone, _LIST, ["set_id"])
+        .where("stray_home.set_id != home.set_id AND (stray_is_target OR is_target)")
+        .where(most_shared >= bound / (1 + bound) * both_lengths)
+        .selectExpr("stray_set_id AS src", "set_id AS dst", "stray_home AS one", "home AS other")
     )
     return homes.union(_verified(pairs.distinct(), sets, min_similarity).select("one", "other"))
 
@@ -115,23 +119,38 @@ def _prefix_index(sets: DataFrame, bound: float) -> DataFrame:
     A set is listed in its own partition and in the one below. It is a target, to be found by longer
     sets, only in its own, and there under fewer members. Members of one set only are left out.
     """
-    length = F.size("members").alias("length")
-    members = sets.select("set_id", length, F.explode("members").alias("member"))
-    shared = stored(members.groupBy("member").count().where("count > 1")).rows
+    shared = _shared_members(sets)
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "member")
     own = F.floor(F.log("length") / -math.log(bound))
     left, length = F.col("left"), F.col("length")
     is_target = (F.col("length_partition") == own) & (left >= 2 * bound / (1 + bound) * length)
-    return stored(
-        skew_join(members, shared, "member")
+    index = stored(
+        reduce(DataFrame.union, (table.rows for table in shared))
         .withColumn("left", F.row_number().over(commonest_first))
         .where(left >= bound * length)
         .withColumn("length_partition", F.explode(F.array(own, own - 1)))
         .select(*_LIST, "set_id", "length", "left", is_target.alias("is_target"))
-    ).rows
+    )
+    for table in shared:
+        table.discard()
+    return index.rows
+
+
+def _shared_members(sets: DataFrame) -> list[WorkingTable]:
+    """Each set's ``length`` and its members that other sets have too, with their ``count``.
+
+    This is the largest shuffle, so the members are taken in several passes, which divides its disk.
+    """
+    length = F.size("members").alias("length")
+    members = sets.select("set_id", length, F.explode("members").alias("member"))
+    counts = stored(members.groupBy("member").count().where("count > 1"))
+    turns = (F.pmod(F.xxhash64("member"), _PASSES) == number for number in range(_PASSES))
+    shared = [stored(skew_join(members.where(it), counts.rows.where(it), "member")) for it in turns]
+    counts.discard()
+    return shared
 
 
-def _bitmap(members: Column) -> Column:
+def _bitmap(members: Column) -> list[Column]:
     """Each member flips one bit, so two sets differ in at least as many members as bits."""
 
     def word(number: int) -> Column:
@@ -142,7 +161,7 @@ def _bitmap(members: Column) -> Column:
 
         return F.aggregate(members, F.lit(0).cast("bigint"), flip)
 
-    return F.array(*map(word, range(_BITMAP_WORDS)))
+    return [word(number).alias(name) for number, name in enumerate(_BITS)]
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
