@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from highstreet.insights.categories import approx_reviewer_reach, estimate_reach
 from highstreet.quality import sketches
 from highstreet.sources.schemas import COMPLIMENT_COLUMNS, VOTE_COLUMNS
+from highstreet.sources.versions import latest_version
 from tests.support.building import load_rows
 from tests.support.comparing import assert_rows
 
@@ -92,4 +93,5 @@ def test_reach_comes_from_the_stored_sketches(spark, data_dir, tmp_path):
         assert is_near(in_year, len(authors[category, year]), 0.05)
         assert is_near(to_date, len(so_far[category]), 0.05)
     (stored,) = tmp_path.iterdir()
-    assert_rows(estimate_reach(spark.read.parquet(str(stored))), reach)
+    version = latest_version(spark, str(tmp_path), stored.name)
+    assert_rows(estimate_reach(spark.read.parquet(version)), reach)
