catch_up_reports: merge and total once for all missed days

Symptom: Every missed day ran four merges and totalled all stored reviews and check-ins again, and the published reports were read back twice.
Evidence: On 0.01 GB the job had read 5,290,824 rows in 357 Parquet scans and 240 exchanges when its 1,500 MB memory limit stopped it, unfinished.
Fix: Merge the deliveries of all missed days at once, note on which days each row counts, and rank each day from subtotals made once. Previous positions come from one window. A run that goes on after a stop now loads the export again.
Effect: at 1 GB of input CPU 3186 -> 1411 s, shuffle 7.08 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 27.07 -> 8.94 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 10755 -> 4782 s, shuffle 50.47 -> 25.79 GB, spill 8.75 -> 0.96 GB, read 162.76 -> 53.21 GB, longest task 34 -> 19 s, peak JVM execution memory of a task 1879 -> 1476 MB; with hot keys, at 1 GB of input CPU 3376 -> 1489 s, shuffle 6.79 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 26.34 -> 8.80 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -10,34 +10,41 @@ from highstreet.operators.ranking import number_rows
 from highstreet.sources.tables import read_table
 
 
-def summarize_checkins(checkins: DataFrame) -> DataFrame:
+def summarize_checkins(checkins: DataFrame, *within: str) -> DataFrame:
     """Per business, the number of list pieces and the greatest and least of them as text.
 
     This is the reports' view: malformed pieces count too. Each list is reduced where it lies, so
     one row per list is shuffled and not one per check-in. Works on streams as well.
+
+    Summaries ``within`` further columns are subtotals, and may be given again in place of lists.
     """
+    are_lists = "date" in checkins.columns
+    subtotals = _reduce_lists(checkins, *within) if are_lists else checkins
+    return subtotals.groupBy("business_id", *within).agg(
+        F.sum("check_in_count").alias("check_in_count"),
+        F.max("latest_checkout").alias("latest_checkout"),
+        F.min("first_checkout").alias("first_checkout"),
+    )
+
+
+def _reduce_lists(checkins: DataFrame, *keep: str) -> DataFrame:
     return (
         where_filled(checkins, "date")
-        .select("business_id", time_list("date").alias("pieces"))
+        .select("business_id", *keep, time_list("date").alias("pieces"))
         .select(
             "business_id",
-            F.size("pieces").alias("size"),
-            F.array_max("pieces").alias("greatest"),
-            F.array_min("pieces").alias("least"),
-        )
-        .groupBy("business_id")
-        .agg(
-            F.sum("size").alias("check_in_count"),
-            F.max("greatest").alias("latest_checkout"),
-            F.min("least").alias("first_checkout"),
+            *keep,
+            F.size("pieces").alias("check_in_count"),
+            F.array_max("pieces").alias("latest_checkout"),
+            F.array_min("pieces").alias("first_checkout"),
         )
     )
 
 
-def checkin_events(checkins: DataFrame) -> DataFrame:
+def checkin_events(checkins: DataFrame, *keep: str) -> DataFrame:
     """One row of ``business_id`` and ``checked_in_at`` per well-formed check-in, repeats kept."""
     times = where_filled(checkins, "business_id", "date").select(
-        "business_id", F.explode(listed_times("date")).alias("checked_in_at")
+        "business_id", F.explode(listed_times("date")).alias("checked_in_at"), *keep
     )
     return where_filled(times, "checked_in_at")
 

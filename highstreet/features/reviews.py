@@ -15,6 +15,7 @@ LOWEST_RATING = 1
 HIGHEST_RATING = 5
 
 _UNIQUE = "highstreet.unique"
+_SUBTOTALLED = "subtotalled_reviews"
 
 
 def is_rated() -> Column:
@@ -45,7 +46,7 @@ def ranking_score() -> Column:
 def score_authors(reviews: DataFrame) -> DataFrame:
     """Per user, the number of review rows with an id and the totals over all their rows."""
     return reviews.groupBy("user_id").agg(
-        F.count("review_id").alias("total_review_counts"), *measure_totals(), value_received()
+        _review_count(reviews).alias("total_review_counts"), *measure_totals(), value_received()
     )
 
 
@@ -54,6 +55,20 @@ def with_unique_ids(reviews: DataFrame) -> DataFrame:
     return reviews.withMetadata("review_id", {_UNIQUE: True})
 
 
+def subtotal_reviews(reviews: DataFrame, *keys: str) -> DataFrame:
+    """Combine reviews with unique ids into one row per key, which is scored like all of them."""
+    sums = (F.sum(name).alias(name) for name in MEASURES)
+    return reviews.groupBy(*keys).agg(F.count("review_id").alias(_SUBTOTALLED), *sums)
+
+
+def _review_count(reviews: DataFrame, distinct: bool = False) -> Column:
+    if _SUBTOTALLED in reviews.columns:
+        return F.sum(_SUBTOTALLED)
+    if distinct and not reviews.schema["review_id"].metadata.get(_UNIQUE):
+        return F.count_distinct("review_id")
+    return F.count("review_id")
+
+
 def score_businesses(reviews: DataFrame) -> DataFrame:
     """Per business, the number of distinct reviews and the totals over all its rows.
 
@@ -61,9 +76,8 @@ def score_businesses(reviews: DataFrame) -> DataFrame:
     first shuffle is by business and review, which spreads the busiest business over all tasks.
     Reviews :func:`with_unique_ids` are counted where they lie and do without that shuffle.
     """
-    count = F.count if reviews.schema["review_id"].metadata.get(_UNIQUE) else F.count_distinct
     return reviews.groupBy("business_id").agg(
-        count("review_id").alias("total_users_reviewed"),
+        _review_count(reviews, distinct=True).alias("total_users_reviewed"),
         *measure_totals(),
         value_received(),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from highstreet.features.checkins import checkin_events
 from highstreet.feed.merging import DeliveryMerge
 from highstreet.feed.records import text_field, usable_lines
+from highstreet.feed.validity import always_valid
 from highstreet.operators.joins import sifted_join
 from highstreet.sources.schemas import CHECKIN
 from highstreet.sources.scratch import materialize, new_folder
@@ -34,20 +35,32 @@ class CheckinLog(DeliveryMerge):
         events = checkin_events(for_parsing(exported)).repartitionByRange(*_EVENT).distinct()
         self.table.replace(events.withColumn("was_delivered", F.lit(False)), **notes)
 
-    def merge(self, feed_lines: DataFrame, **notes: Any) -> None:
+    def merge(self, feed_lines: DataFrame, by_day: bool = False, **notes: Any) -> DataFrame:
         """Insert the delivered check-ins that are not stored yet.
 
         The stored table is first narrowed to the delivered check-ins, so most of it is only scanned
-        and never shuffled.
+        and never shuffled. Gives the new check-ins; with ``by_day``, each is ``valid_from`` the day
+        of its first delivery.
         """
         names = CHECKIN.schema.names
         lists = usable_lines(feed_lines, CHECKIN, names).select(
-            *(text_field(name).alias(name) for name in names)
+            *(text_field(name).alias(name) for name in names), "delivered_at"
         )
-        delivered = materialize(checkin_events(lists).distinct())
-        known = sifted_join(self.table.read(), delivered, "left_semi")
-        added = delivered.join(known, _EVENT, "left_anti")
-        self.table.commit(added.withColumn("was_delivered", F.lit(True)), **notes)
+        first_day = F.min(F.col("delivered_at").cast("date")).alias("valid_from")
+        events = checkin_events(lists, "delivered_at").groupBy(*_EVENT).agg(first_day)
+        delivered = materialize(events if by_day else events.drop("valid_from"))
+        known = sifted_join(self.table.read(), delivered.select(*_EVENT), "left_semi")
+        added = delivered.join(known, _EVENT, "left_anti").withColumn("was_delivered", F.lit(True))
+        if by_day:
+            added = materialize(added)
+        self.table.commit(added, **notes)
+        return added
+
+    def replay(self, feed_lines: DataFrame, **notes: Any) -> DataFrame:
+        """Merge once. No check-in ever ceases to be valid."""
+        earlier = always_valid(self.table.read())
+        added = self.merge(feed_lines, by_day=True, **notes)
+        return earlier.unionByName(added, allowMissingColumns=True)
 
     def summary(self) -> DataFrame:
         """Per business: its check-ins, how many came only by delivery, the first and the latest."""

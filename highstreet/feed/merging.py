@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from highstreet.feed.validity import always_valid
 from highstreet.sources.leases import sole_writer
 from highstreet.sources.schemas import Dataset
 from highstreet.sources.stored_table import StoredTable
@@ -30,14 +31,23 @@ class DeliveryMerge(ABC):
         """Start anew from a full export."""
 
     @abstractmethod
-    def merge(self, feed_lines: DataFrame, **notes: Any) -> None:
+    def merge(self, feed_lines: DataFrame, **notes: Any) -> DataFrame | None:
         """Apply the lines of any deliveries. A line that was applied before changes nothing."""
 
-    def refresh(self, data_dir: str, until: date = date.max) -> DataFrame:
+    def replay(self, feed_lines: DataFrame, **notes: Any) -> DataFrame:
+        """Merge once, and give each row that daily merges would have held, with its validity."""
+        raise NotImplementedError(f"{type(self).__name__} cannot show its earlier days")
+
+    def refresh(
+        self, data_dir: str, until: date = date.max, since: date | None = None
+    ) -> DataFrame:
         """Bring the table up to a data folder's deliveries through the day ``until``, and read it.
 
         A delivery is parsed only if it is new, however late, or its number of lines has changed.
         The table starts anew if the export has other rows than before, or ``until`` lies behind it.
+
+        With ``since``, the rows of all days from then on are given, as by :meth:`replay`. A table
+        that has come past that day starts anew too.
         """
         spark, delivery = self.table.spark, F.col("delivered_at")
         lines = read_table(spark, data_dir, "feed_lines").where(
@@ -45,12 +55,15 @@ class DeliveryMerge(ABC):
         )
         with sole_writer(spark, f"{self.table.path}/_refresh"):
             self.settle()
-            applied = self._applied_to_current_export(data_dir, until)
+            applied = self._applied_to_current_export(data_dir, since or until)
             counts = dict(lines.groupBy(delivery.cast("string")).count().collect())
             if pending := [time for time, count in counts.items() if applied.get(time) != count]:
                 is_pending = delivery.isin([F.lit(time).cast("timestamp_ntz") for time in pending])
-                self.merge(for_parsing(lines.where(is_pending)), applied=applied | counts)
-            return self.read()
+                new_lines = for_parsing(lines.where(is_pending))
+                if since:
+                    return self.replay(new_lines, applied=applied | counts)
+                self.merge(new_lines, applied=applied | counts)
+            return always_valid(self.read()) if since else self.read()
 
     def settle(self) -> None:
         """Finish what a stopped run left half done. A merge of a single commit leaves nothing."""

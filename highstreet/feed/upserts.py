@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from highstreet.features.reviews import MEASURES
 from highstreet.feed.merging import DeliveryMerge
 from highstreet.feed.records import typed_records, usable_lines
-from highstreet.operators.joins import sifted_join, where_filled
+from highstreet.operators.joins import sift, sifted_join, skew_join, where_filled
 from highstreet.operators.ranking import top_k_per_group
 from highstreet.sources.schemas import BUSINESS, FEED_LINES, REVIEW, USER
 from highstreet.sources.scratch import materialize, new_folder
@@ -40,10 +40,11 @@ class CurrentRecords(DeliveryMerge):
         rows = where_filled(exported, self.key).withColumns(no_origin)
         self.table.replace(self._to_keep(rows), **notes)
 
-    def merge(self, feed_lines: DataFrame, **notes: Any) -> None:
+    def merge(self, feed_lines: DataFrame, by_day: bool = False, **notes: Any) -> DataFrame:
         """Apply the lines of any number of deliveries, writing only the records that win.
 
         Of the stored table, only the ids and the two columns of the version are read.
+        Gives the winners; with ``by_day``, those of every day, each with its validity.
         """
         delivered = typed_records(
             usable_lines(feed_lines, self.dataset, [self.key]),
@@ -51,7 +52,8 @@ class CurrentRecords(DeliveryMerge):
             F.col("line_id").alias("source_line_id"),
             "delivered_at",
         )
-        challengers = materialize(self._newest(delivered))
+        days = [F.col("delivered_at").cast("date")] if by_day else []
+        challengers = materialize(self._newest(delivered, *days))
         version, to_beat = F.struct(self.time_column, "source_line_id"), F.col("to_beat")
         stored = (
             sifted_join(self.table.read(), challengers.select(self.key), "left_semi")
@@ -59,15 +61,40 @@ class CurrentRecords(DeliveryMerge):
             .agg(F.max(version).alias("to_beat"))
         )
         contests = challengers.join(stored, self.key, "left")
-        self.table.commit(contests.where(to_beat.isNull() | (version > to_beat)), **notes)
+        winners = contests.where(to_beat.isNull() | (version > to_beat)).drop("to_beat")
+        if by_day:
+            winners = materialize(self._with_validity(winners, version))
+        self.table.commit(winners.where("valid_to IS NULL") if by_day else winners, **notes)
+        return winners
+
+    def replay(self, feed_lines: DataFrame, **notes: Any) -> DataFrame:
+        """Merge once. The rows stored before are valid until the first winner of their id."""
+        earlier = self.table.read()
+        winners = self.merge(feed_lines, by_day=True, **notes)
+        ends = winners.groupBy(self.key).agg(F.min("valid_from").alias("valid_to"))
+        doubtful, untouched = sift(earlier, winners.select(self.key))
+        ended = skew_join(doubtful, ends.hint("merge"), self.key, "left")
+        stored = ended.unionByName(untouched, allowMissingColumns=True)
+        return winners.unionByName(stored, allowMissingColumns=True)
+
+    def _with_validity(self, records: DataFrame, version: Column) -> DataFrame:
+        """A record counts from its delivery to the first delivery of a newer one, if that is later.
+
+        A window holds one record per day at most.
+        """
+        day = F.col("delivered_at").cast("date")
+        newest_first = Window.partitionBy(self.key).orderBy(version.desc(), day)
+        newer = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+        dated = records.withColumns({"valid_from": day, "valid_to": F.min(day).over(newer)})
+        return dated.where("valid_to IS NULL OR valid_from < valid_to")
 
     def _to_keep(self, exported: DataFrame) -> DataFrame:
         return exported
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
+    def _newest(self, versions: DataFrame, *within: Column) -> DataFrame:
         precedence = (self.time_column, "source_line_id", *self.tie_breaks)
         order = [F.desc_nulls_last(name) for name in precedence]
-        return top_k_per_group(versions, [self.key], order, 1).drop("position")
+        return top_k_per_group(versions, [self.key, *within], order, 1).drop("position")
 
 
 class CurrentBusinesses(CurrentRecords):

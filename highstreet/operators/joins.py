@@ -56,14 +56,14 @@ def skew_join(
     )
 
 
-def sifted_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """A ``left_semi`` or ``left_anti`` join of a large table to all columns of far fewer ``keys``.
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match one of ``keys`` in all its columns, and those that surely do not.
 
     Each key sets one bit of a bitmap of fixed size, which is broadcast. A row whose bit is not set
-    has no match and stays where it is. Only the others are shuffled and compared exactly.
+    has no match. No row is shuffled, and all rows of a small table stay in doubt.
     """
     if estimated_bytes(rows) < MIN_BYTES_TO_SIFT:
-        return skew_join(rows, keys, keys.columns, how)
+        return rows, rows.limit(0)
     digest = F.xxhash64(*keys.columns)
     word, place = F.pmod(F.shiftright(digest, 6), _SIEVE_WORDS), digest.bitwiseAND(63).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
@@ -71,6 +71,17 @@ def sifted_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     marked = rows.withColumn("_word", word).join(F.broadcast(sieve), "_word", "left")
     may_match = F.zeroifnull("_bits").bitwiseAND(bit) != 0
     doubtful, unmatched = (marked.where(it).select(*rows.columns) for it in (may_match, ~may_match))
+    return doubtful, unmatched
+
+
+def sifted_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A ``left_semi`` or ``left_anti`` join of a large table to all columns of far fewer ``keys``.
+
+    Only the rows that :func:`sift` leaves in doubt are shuffled and compared exactly.
+    """
+    if estimated_bytes(rows) < MIN_BYTES_TO_SIFT:
+        return skew_join(rows, keys, keys.columns, how)
+    doubtful, unmatched = sift(rows, keys)
     compared = skew_join(doubtful, keys.hint("merge"), keys.columns, how)
     return compared.unionByName(unmatched) if how == "left_anti" else compared
 

@@ -4,15 +4,20 @@ import logging
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from highstreet.plans.daily import write_reports
+from highstreet.features.checkins import summarize_checkins
+from highstreet.features.reviews import subtotal_reviews
+from highstreet.feed.validity import VALIDITY, always_valid, valid_on
+from highstreet.operators.joins import where_filled
+from highstreet.plans.daily import REPORTED_BUSINESS_COLUMNS, write_reports
 from highstreet.plans.refresh import current_tables
 from highstreet.plans.reports import read_standings
+from highstreet.session import run_side_by_side
 from highstreet.sources.files import list_names, move
 from highstreet.sources.leases import sole_writer
-from highstreet.sources.scratch import new_folder, unique_name
+from highstreet.sources.scratch import materialize, new_folder, unique_name
 from highstreet.sources.tables import no_rows, read_table
 
 _STANDINGS = (
@@ -30,20 +35,55 @@ def published_days(spark: SparkSession, root: str) -> list[date]:
 def catch_up(spark: SparkSession, root: str, data_dir: str) -> None:
     """Publish the reports of each delivery day that has none yet, the earliest first.
 
-    Each day merges only its own deliveries into the tables under ``<root>/store``. Its folder
-    appears whole, by one rename, and is never touched again, so a stopped run can be repeated.
+    The deliveries of all those days are merged at once into the tables under ``<root>/store``.
+    A day's folder appears whole, by one rename, and is never touched again, so a stopped run can be
+    repeated; tables that it had taken past the first unpublished day are then loaded anew.
     A second run on the same root at the same time raises and changes nothing.
     """
     with sole_writer(spark, root):
         deliveries = read_table(spark, data_dir, "feed_lines").select("delivered_at")
         days = {day for (day,) in deliveries.selectExpr("date(delivered_at)").distinct().collect()}
-        for day in sorted(days.difference(published_days(spark, root))):
+        missed = sorted(days.difference(published_days(spark, root)))
+        for day, inputs in _inputs_by_day(spark, f"{root}/store", data_dir, missed).items():
             draft = f"{root}/_drafts/{unique_name(str(day))}"
-            write_reports(spark, current_tables(spark, f"{root}/store", data_dir, day), draft)
+            write_reports(spark, inputs, draft)
             move(spark, draft, f"{root}/days/{day}")
             logger.info("published the reports of %s", day)
 
 
+def _inputs_by_day(
+    spark: SparkSession, store: str, data_dir: str, days: list[date]
+) -> dict[date, dict[str, DataFrame]]:
+    """What the reports of each day are made from, by table name.
+
+    Several days share subtotals of the reviews and check-ins that count on the same days. A review
+    is in one subtotal for its author and in one for its business. The other id of a subtotal is
+    null, so each report joins only its own kind.
+    """
+    if len(days) < 2:
+        return {day: current_tables(spark, store, data_dir, day) for day in days}
+    tables = current_tables(spark, store, data_dir, until=days[-1], since=days[0])
+    shared = [
+        tables["businesses"].select(*REPORTED_BUSINESS_COLUMNS.split(), *VALIDITY),
+        tables["site_users"],
+        _subtotal_checkins(tables["checkins"]),
+        subtotal_reviews(where_filled(tables["reviews"], "user_id"), "user_id", *VALIDITY),
+        subtotal_reviews(where_filled(tables["reviews"], "business_id"), "business_id", *VALIDITY),
+    ]
+    listings, users, visits, by_author, by_business = run_side_by_side(spark, materialize, shared)
+    reviews = by_author.unionByName(by_business, allowMissingColumns=True)
+    dated = {"businesses": listings, "site_users": users, "checkins": visits, "reviews": reviews}
+    return {day: {name: valid_on(rows, day) for name, rows in dated.items()} for day in days}
+
+
+def _subtotal_checkins(checkins: DataFrame) -> DataFrame:
+    """Summarizing sorts its rows, so the many that count on every day go without their validity."""
+    is_undated = F.isnull("valid_from") & F.isnull("valid_to")
+    earlier = summarize_checkins(checkins.where(is_undated))
+    added = summarize_checkins(checkins.where(~is_undated), *VALIDITY)
+    return always_valid(earlier).unionByName(added)
+
+
 def rank_history(spark: SparkSession, root: str) -> DataFrame:
     """Every published record, with the best ``previous_position`` of its id on the run before."""
     of_days = (
@@ -51,10 +91,9 @@ def rank_history(spark: SparkSession, root: str) -> DataFrame:
         for run, day in enumerate(published_days(spark, root))
     )
     standings = reduce(DataFrame.union, of_days, no_rows(spark, _STANDINGS))
-    before = standings.groupBy((F.col("run") + 1).alias("run"), "report", "entity_id").agg(
-        F.min("position").alias("previous_position")
-    )
-    return standings.join(before, ["run", "report", "entity_id"], "left").select(
+    run_before = Window.partitionBy("report", "entity_id").orderBy("run").rangeBetween(-1, -1)
+    previous = F.when(F.isnotnull("entity_id"), F.min("position").over(run_before))
+    return standings.withColumn("previous_position", previous).select(
         "run_date", "report", "position", "entity_id", "ranked_by", "previous_position"
     )
 

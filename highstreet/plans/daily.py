@@ -16,8 +16,9 @@ from highstreet.sources.scratch import materialize
 DEFAULT_INPUT_ROOT = "/review-data"
 DEFAULT_OUTPUT_ROOT = "/output"
 
+REPORTED_BUSINESS_COLUMNS = "business_id name state city is_open attributes categories hours"
+
 _REPORTED = (BUSINESS, USER, REVIEW, CHECKIN)
-_REPORTED_BUSINESS_COLUMNS = "business_id name state city is_open attributes categories hours"
 _BUSINESS_VIEW = "exported_businesses"
 
 logger = logging.getLogger(__name__)
@@ -48,7 +49,7 @@ def stage_inputs(spark: SparkSession, export: JsonExport | str) -> dict[str, Dat
     run_side_by_side(spark, lambda it: warn_of_unfilled_fields(parsed[it.table], it), _REPORTED)
     businesses = parsed[BUSINESS.table]
     reused = [
-        businesses.select(*_REPORTED_BUSINESS_COLUMNS.split()),
+        businesses.select(*REPORTED_BUSINESS_COLUMNS.split()),
         export.read(spark, REVIEW, only=[*REVIEW.ids, *MEASURES]),
     ]
     staged_businesses, staged_reviews = run_side_by_side(spark, materialize, reused)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from highstreet.features.reviews import with_unique_ids
 from highstreet.feed.checkin_log import CheckinLog
 from highstreet.feed.upserts import CurrentBusinesses, CurrentReviews, CurrentUsers
+from highstreet.feed.validity import VALIDITY
 from highstreet.plans.daily import write_reports
 from highstreet.plans.reports import read_standings
 from highstreet.session import run_side_by_side
@@ -15,11 +16,16 @@ from highstreet.sources.scratch import new_folder
 
 
 def current_tables(
-    spark: SparkSession, store: str, data_dir: str, until: date = date.max
+    spark: SparkSession,
+    store: str,
+    data_dir: str,
+    until: date = date.max,
+    since: date | None = None,
 ) -> dict[str, DataFrame]:
     """Merge the deliveries through ``until`` into the tables under ``store``; read them by name.
 
     Check-ins come as lists of one time each, which is a shape that the reports take.
+    With ``since``, the tables hold the rows of all days from then on, each with its ``VALIDITY``.
     """
     stored = {
         "businesses": CurrentBusinesses(spark, store),
@@ -27,12 +33,14 @@ def current_tables(
         "reviews": CurrentReviews(spark, store),
         "checkins": CheckinLog(spark, store),
     }
-    merged = run_side_by_side(spark, lambda it: it.refresh(data_dir, until), list(stored.values()))
+    merges = list(stored.values())
+    merged = run_side_by_side(spark, lambda it: it.refresh(data_dir, until, since), merges)
     tables = dict(zip(stored, merged))
+    validity = VALIDITY if since else ()
     as_list = F.col("checked_in_at").cast("string").alias("date")
     return tables | {
         "reviews": with_unique_ids(tables["reviews"]),
-        "checkins": tables["checkins"].select("business_id", as_list),
+        "checkins": tables["checkins"].select("business_id", as_list, *validity),
     }
 
 

@@ -1,13 +1,17 @@
-"""A day's reports do not shuffle the whole history again."""
+"""A day's reports do not read or shuffle the whole history again."""
+
+import pytest
 
 from highstreet.features.reviews import score_businesses
 from highstreet.operators import joins
+from highstreet.plans import catching_up
 from highstreet.plans.refresh import current_tables
+from highstreet.plans.reports import REPORTS
 from highstreet.session import session_settings
 from highstreet.sources.stored_table import StoredTable
-from tests.support.building import at, feed_line, review, write_tables
+from tests.support.building import at, feed_line, listing, review, write_tables
 from tests.support.comparing import assert_rows
-from tests.support.plans import AS_IF_LARGE, shuffled_rows
+from tests.support.plans import AS_IF_LARGE, plan_of, shuffled_rows
 
 
 def test_reading_a_changed_table_shuffles_little_more_than_the_changes(spark, tmp_path):
@@ -53,3 +57,90 @@ def test_merged_reviews_are_counted_where_they_lie(spark, tmp_path, monkeypatch)
     assert shuffled_rows(scores) < 100
     assert_rows(scores, [(2000, 6002.0)])
     assert_rows(tables["checkins"], [("b", time) for time in visits])
+
+
+def test_missed_days_share_one_merge_and_read_only_subtotals(spark, tmp_path, monkeypatch):
+    visits = ", ".join(f"2020-01-01 10:00:{second:02d}" for second in range(60))
+    data_dir = write_tables(
+        tmp_path / "data",
+        reviews=[review(f"r{it}", "u", "b") for it in range(500)],
+        checkins=[{"business_id": "b", "date": visits}],
+        feed_lines=[feed_line(it, "review", review(f"n{it}", "u", "b"), it) for it in (2, 3, 4)],
+    )
+    sizes, write_reports = [], catching_up.write_reports
+
+    def counting(session, inputs, root):
+        sizes.append(inputs["reviews"].count() + inputs["checkins"].count())
+        write_reports(session, inputs, root)
+
+    monkeypatch.setattr(catching_up, "write_reports", counting)
+    history = catching_up.catch_up_reports(spark, data_dir, str(tmp_path))
+
+    assert len(list(tmp_path.glob("store/reviews/*.merge"))) == 1
+    assert len(sizes) == 3 and max(sizes) < 10
+    assert plan_of(history).count("FileScan csv") == 3 * len(REPORTS)
+
+
+@pytest.mark.parametrize("min_bytes_to_sift", [0, joins.MIN_BYTES_TO_SIFT])
+def test_catching_up_gives_what_daily_merges_give(spark, tmp_path, monkeypatch, min_bytes_to_sift):
+    old, mid, new = (f"{year}-01-01 10:00:00" for year in (2019, 2021, 2023))
+    export = {
+        "businesses": [listing("a"), listing("a"), listing("b"), listing("c"), listing(None)],
+        "site_users": [*[{"user_id": "u", "friends": "x, y"}] * 2, {"user_id": "v"}, {}],
+        "reviews": [
+            *[review("moved", "u", "a", date=at(mid))] * 2,
+            review("kept", None, "b", date=at(mid), cool=None),
+            review("undated", "v", "c"),
+            review("adrift", "w", None),
+            review(None, "u", "a"),
+        ],
+        "checkins": [{"business_id": "a", "date": f"{mid}, {mid}, x"}, {"date": mid}, {}],
+    }
+    deliveries = [
+        ("review", review("kept", "u", "a", stars=5.0, date=old), 2),
+        ("review", review("early", "v", "a", stars=4.0, date=new), 2),
+        ("checkin", {"business_id": "b", "date": mid}, 2),
+        ("user", {"user_id": "w", "friends": "x, y, z"}, 2),
+        ("review", review("early", "u", "b", stars=1.0, date=old), 3),
+        ("review", review("moved", "w", "b", stars=None, date=mid), 3),
+        ("review", review("undated", None, None), 3),
+        ("business", listing("a", is_open=0), 3),
+        ("business", listing("a", name="Renamed"), 3),
+        ("checkin", {"business_id": "a", "date": f"{old}, {mid}"}, 3),
+        # A line that is cut off, made up for the test.
+        ("user", '{"user_id": "u", "fri', 3),
+        ("review", review("moved", "u", "c", useful=-2, date=new), 5),
+        ("review", review("early", "u", "c", stars=2.0, date=mid), 5),
+        ("business", listing("a", categories=None), 5),
+        ("business", listing(None), 5),
+        ("checkin", {"business_id": "b", "date": f"{mid}, {new}"}, 5),
+        ("user", {"user_id": "w"}, 5),
+    ]
+    lines = [feed_line(number, *it) for number, it in enumerate(deliveries)]
+    data_dir = write_tables(tmp_path / "data", **export, feed_lines=lines)
+    root = str(tmp_path / "at-once")
+    with monkeypatch.context() as patch:
+        patch.setattr(joins, "MIN_BYTES_TO_SIFT", min_bytes_to_sift)
+        catching_up.catch_up(spark, root, data_dir)
+
+    days = catching_up.published_days(spark, root)
+    assert [day.day for day in days] == [2, 3, 5]
+    for day in days:
+        daily = current_tables(spark, str(tmp_path / "daily"), data_dir, day)
+        for report in REPORTS:
+            expected = report.rank(*(daily[name] for name in report.tables)).collect()
+            assert expected and report.read(spark, f"{root}/days/{day}").collect() == expected
+    for name, stored in current_tables(spark, f"{root}/store", data_dir).items():
+        assert sorted(map(repr, stored.collect())) == sorted(map(repr, daily[name].collect()))
+
+
+def test_a_previous_position_is_the_best_of_the_same_id_one_run_before(spark, tmp_path):
+    for day, ids in {"02": ["a", "", "b", "a"], "03": ["", "a"], "07": ["b", "a"]}.items():
+        for report in REPORTS:
+            folder = tmp_path / "days" / f"2024-01-{day}" / report.folder
+            folder.mkdir(parents=True)
+            (folder / "part-0.csv").write_text("".join(f"{it},name\n" for it in ids))
+
+    history = catching_up.rank_history(spark, str(tmp_path)).where("day(run_date) > 2")
+    moves = history.selectExpr("day(run_date)", "entity_id", "previous_position")
+    assert_rows(moves, [(3, None, None), (3, "a", 1), (7, "b", None), (7, "a", 2)] * len(REPORTS))
