edited_fingerprints: leave sets that cannot match where they lie

Symptom: Finding near duplicates shuffled 5.82 times the input, though most documents have no near duplicate.
Evidence: On 0.51 GB, 2,966 MB were written and 3,458 MB read. Indexing every member of every set wrote 1,121 MB, and combining, verifying and labelling moved all sets whole four times, 1,195 MB.
Fix: First rule out, by an exact bound on their unshared neighbouring members, the rows that nothing can be similar to. Only the others are indexed and compared as before. A bitmap of fixed size keeps the rest out of the wide shuffles.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1114 -> 1055 s, shuffle 2.97 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 4.37 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 210 MB; at 6 GB of input CPU 6965 -> 5777 s, shuffle 36.04 -> 19.99 GB, spill 4.97 -> 0.00 GB, read 45.13 -> 40.32 GB, longest task 28 -> 34 s, peak JVM execution memory of a task 1074 -> 503 MB.

@@ -8,6 +8,8 @@ the bits in which two small bitmaps of the sets differ, put the threshold out of
 Equal sets are combined first, and a large group of near copies is not paired up either. Everyone in
 an index list is first compared with its leader alone, the set with the fewest rarer members. Only
 those that this does not join to the leader's class then meet the rest of the list.
+
+A set that has too much of its own to be similar to any other is neither indexed nor shuffled.
 """
 
 import math
@@ -17,9 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from highstreet.llm.corpus import stored
-from highstreet.llm.words import let
+from highstreet.llm.words import let, shingle_hashes
 from highstreet.operators.edges import both_ways
-from highstreet.operators.joins import chunked_join, skew_join
+from highstreet.operators.joins import chunked_join, sift, skew_join
 from highstreet.sources.scratch import WorkingTable
 
 MIN_SIMILARITY = 0.8
@@ -31,6 +33,8 @@ _BITMAP_WORDS = 4
 _BITS = [f"bits_{word}" for word in range(_BITMAP_WORDS)]
 _LINKS_PER_TASK = 100_000
 _PASSES = 2
+# The share of a set that is examined beyond the least that could rule it out.
+_MARGIN = 0.1
 
 
 def jaccard(left: Column, right: Column) -> Column:
@@ -50,17 +54,55 @@ def with_similarity_classes(rows: DataFrame, min_similarity: float = MIN_SIMILAR
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
     content = F.xxhash64("signatures").alias("set_id")
-    keyed = stored(rows.drop("class_id")).rows.select(content, F.struct("*").alias("row"))
+    number, length = F.monotonically_increasing_id(), F.size("signatures")
+    labels = [content, number.alias("number"), length.alias("length")]
+    keyed = stored(rows.drop("class_id").select(*labels, F.struct("*").alias("row"))).rows
+    matchable = stored(_matchable(keyed, min_similarity - _ROUNDING)).rows
+    doubtful, alone = sift(keyed, matchable)
+
     least_id = F.min("row.doc_id")
     node = F.struct(F.isnull(least_id).alias("lacks_id"), least_id.alias("doc_id"), "set_id")
     members = F.first("row.signatures").alias("members")
-    sets = stored(keyed.groupBy("set_id").agg(node.alias("node"), members))
+    distinct = doubtful.groupBy("set_id").agg(node.alias("node"), members)
+    sets = stored(distinct.join(matchable.hint("merge"), "set_id", "left_semi"))
 
     roots = _connect(_find_links(sets.rows, min_similarity))
     class_id = F.coalesce("root", "node")["doc_id"].alias("class_id")
     named = stored(sets.rows.join(roots, "node", "left").select("set_id", class_id)).rows
     sets.discard()
-    return skew_join(keyed, named, "set_id").select("row.*", "class_id")
+    return (
+        skew_join(doubtful, named, "set_id", "left")
+        .unionByName(alone, allowMissingColumns=True)
+        .select("row.*", F.coalesce("class_id", "row.doc_id").alias("class_id"))
+    )
+
+
+def _matchable(keyed: DataFrame, bound: float) -> DataFrame:
+    """The distinct ``set_id`` of all rows that another row could be similar or equal to.
+
+    Take the pairs of neighbours among a set's sorted members. In another set, a missing member
+    breaks at most two of them and an added member one, so a similar set lacks no more pairs than
+    ``2 * (1 - bound) * length``. A row with more pairs than that to itself has no match. Unlike
+    single members, pairs stay rare in a large corpus. The bound also holds among the members of a
+    hash range, so only a range is shuffled that is wide enough to exceed it.
+    """
+    most_lost = 2 * (1 - bound)
+
+    def is_examined(member: Column) -> Column:
+        return F.pmod(F.xxhash64(member), 100) < round(100 * (most_lost + _MARGIN))
+
+    neighbours = shingle_hashes(F.sort_array(F.filter("row.signatures", is_examined)), 2)
+    unshared = (
+        keyed.select("number", F.explode(neighbours).alias("pair"))
+        .groupBy("pair")
+        .agg(F.count("*").alias("holders"), F.min("number").alias("number"))
+        .where("holders = 1")
+        .groupBy("number")
+        .count()
+    )
+    counted = keyed.join(unshared, "number", "left")
+    may_match = F.isnull("count") | (F.col("count") <= most_lost * F.col("length"))
+    return counted.where(may_match).select("set_id").distinct()
 
 
 def _find_links(sets: DataFrame, min_similarity: float) -> DataFrame:

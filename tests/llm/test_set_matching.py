@@ -1,15 +1,20 @@
-"""The disk that matching sets takes."""
+"""The disk and the shuffles that matching sets takes."""
+
+import pytest
 
 from highstreet.llm import set_matching
+from highstreet.operators import joins
 from highstreet.session import session_settings
 from tests.support.comparing import assert_rows
-from tests.support.plans import shuffled_rows
+from tests.support.plans import AS_IF_LARGE, shuffled_rows
 
 
-def test_no_step_shuffles_all_members_together_with_their_sets(spark, monkeypatch):
+@pytest.mark.parametrize("copies", [1, 2])
+def test_no_step_shuffles_all_members_together_with_their_sets(spark, monkeypatch, copies):
     rows = spark.range(40).selectExpr(
         "id AS doc_id", "array_append(sequence(id * 500, id * 500 + 498), 99999) AS signatures"
     )
+    rows = rows.crossJoin(spark.range(copies)).drop("id")
     shuffled, store = [], set_matching.stored
 
     def counting(frame, **figures):
@@ -20,5 +25,55 @@ def test_no_step_shuffles_all_members_together_with_their_sets(spark, monkeypatc
     monkeypatch.setattr(set_matching, "stored", counting)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         found = set_matching.with_similarity_classes(rows).select("doc_id", "class_id")
-        assert_rows(found, [(number, number) for number in range(40)])
+        assert_rows(found, [(number, number) for number in range(40)] * copies)
     assert max(shuffled) < 0.6 * 40 * 500
+
+
+def test_sets_without_a_possible_match_are_neither_indexed_nor_moved(spark, monkeypatch):
+    rows = spark.range(500).selectExpr(
+        "id AS doc_id", "sequence(id % 499 * 300, id % 499 * 300 + 299) AS signatures"
+    )
+    shuffled, store = [], set_matching.stored
+
+    def counting(frame, **figures):
+        shuffled.append(shuffled_rows(frame))
+        return store(frame, **figures)
+
+    monkeypatch.setattr(set_matching, "stored", counting)
+    monkeypatch.setattr(joins, "MIN_BYTES_TO_SIFT", 0)
+    with session_settings(spark, AS_IF_LARGE):
+        found = set_matching.with_similarity_classes(rows).select("doc_id", "class_id")
+        assert shuffled_rows(found) < 20
+        assert_rows(found, [(number, number % 499) for number in range(500)])
+    assert sum(shuffled) < 0.6 * 500 * 300
+
+
+@pytest.mark.parametrize("sieve_words", [1, joins._SIEVE_WORDS])
+def test_ruling_out_keeps_sets_at_the_threshold_and_odd_rows(spark, monkeypatch, sieve_words):
+    # The worst case: all members are examined, and each missing one breaks two pairs of its own.
+    examined = spark.range(10_000).where("pmod(xxhash64(id), 100) < 10").collect()
+    members = sorted(member for (member,) in examined)
+    one, other = members[:100], members[100:200]
+    cases = [
+        (1, one, 1),
+        (2, sorted(set(one) - set(one[1:41:2])), 1),
+        (3, other, 3),
+        (4, sorted(set(other) - set(other[1:43:2])), 4),
+        (None, one, 1),
+        (None, members[200:300], None),
+        *[(None, members[300:400], None)] * 2,
+        *[(5, members[400:500], 5)] * 2,
+        (2, members[500:600], 2),
+        (6, [], 6),
+        (7, [], 6),
+        (8, None, 6),
+        *[(it, [*range(1000 * it, 1000 * it + 100)], it) for it in range(20, 120)],
+    ]
+    monkeypatch.setattr(joins, "MIN_BYTES_TO_SIFT", 0)
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", sieve_words)
+
+    rows = spark.createDataFrame(cases, "doc_id long, signatures array<long>, number long")
+    found = set_matching.with_similarity_classes(rows)
+    assert found.columns == [*rows.columns, "class_id"]
+    expected = [(doc_id, class_id, class_id) for doc_id, _, class_id in cases]
+    assert_rows(found.drop("signatures"), expected)
