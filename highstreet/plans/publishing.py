@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from highstreet.plans.daily import stage_inputs, write_report
 from highstreet.plans.reports import REPORTS, Report
-from highstreet.sources.files import exists, move
+from highstreet.sources.files import exists, list_entries, move
 from highstreet.sources.json_lines import JsonExport
 from highstreet.sources.leases import sole_writer
 from highstreet.sources.scratch import unique_name
@@ -34,18 +34,22 @@ def publish_daily_reports(
 
     The landing folder is only read. A failed step cancels the later ones. Every step replaces its
     own output, so a retry, or a further run, ends with what an undisturbed run would publish.
+    A retry keeps the reports that this run has finished, unless their files have changed since.
     ``on_report_written`` is told of each finished report and can veto the attempt by raising.
     A second run on either folder at the same time raises and changes nothing.
     """
     if working_root.rstrip("/") == publishing_root.rstrip("/"):
         raise ValueError("the working folder must not be the publishing folder")
-    inputs = None
+    inputs, finished = None, {}
     with sole_writer(spark, publishing_root), sole_writer(spark, working_root):
         for retries_left in range(retries, -1, -1):
             try:
                 inputs = inputs or stage_inputs(spark, landing)
                 for report in REPORTS:
-                    write_report(report, inputs, working_root)
+                    folder = f"{working_root}/{report.folder}"
+                    if finished.get(folder) != _file_stamps(spark, folder):
+                        write_report(report, inputs, working_root)
+                        finished[folder] = _file_stamps(spark, folder)
                     if on_report_written:
                         on_report_written(report)
                 publish_reports(spark, working_root, publishing_root)
@@ -57,6 +61,12 @@ def publish_daily_reports(
                 time.sleep(retry_delay_seconds)
 
 
+def _file_stamps(spark: SparkSession, folder: str) -> dict[str, tuple[int, int]]:
+    """The size and modification time of each file in a folder, by name."""
+    entries = list_entries(spark, folder)
+    return {name: (it.getLen(), it.getModificationTime()) for name, it in entries.items()}
+
+
 def publish_reports(spark: SparkSession, working_root: str, publishing_root: str) -> None:
     """Replace all three published reports by the finished ones, or none of them.
 

@@ -173,6 +173,32 @@ def test_a_stopped_attempt_publishes_nothing_and_the_retry_everything(
     assert contents(export.root) == landed
 
 
+@pytest.mark.parametrize("is_damaged", [False, True])
+def test_a_retry_keeps_only_the_intact_reports_of_its_own_run(
+    spark, export, expected_reports, stale, tmp_path, monkeypatch, is_damaged
+):
+    work, made, write_report = tmp_path / "work", [], publishing.write_report
+    for report in REPORTS:
+        report.write(spark.range(1), str(work))
+    stops = iter([False, True])
+
+    def recording(report, *arguments):
+        made.append(report)
+        write_report(report, *arguments)
+
+    def stop_after_the_second(_):
+        if next(stops, False):
+            if is_damaged:
+                next((work / USER_REPORT.folder).glob("part-*")).write_text("")
+            raise OSError("stopped")
+
+    monkeypatch.setattr(publishing, "write_report", recording)
+    publish_daily_reports(spark, export, str(work), stale, 1, 0, stop_after_the_second)
+
+    assert made == [USER_REPORT, CHECKIN_REPORT, *[USER_REPORT] * is_damaged, REVIEW_REPORT]
+    assert contents(stale) == expected_reports
+
+
 def test_earlier_reports_stay_when_the_retry_fails_too(spark, stale, tmp_path):
     before = contents(stale)
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
